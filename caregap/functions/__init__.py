@@ -1,5 +1,11 @@
 """Column expressions. All are built-in Spark functions, so no Python runs on the executors."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+
+
+def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column

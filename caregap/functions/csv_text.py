@@ -26,16 +26,18 @@ def split_records(content: ColumnOrName) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
-def count_fields(record: ColumnOrName) -> Column:
-    """The number of fields in a well-formed record."""
-    return F.length(F.regexp_replace(record, r'"[^"]*+"|[^",]++', "")) + 1
-
-
 def split_fields(record: ColumnOrName) -> Column:
     """The fields of a well-formed record as written; :func:`unquote` gives their values."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(F.contains(record, F.lit('"')), with_quotes).otherwise(F.split(record, ","))
+
+
+def count_fields(record: ColumnOrName) -> Column:
+    """The number of fields in a well-formed record."""
+    return F.array_size(split_fields(record))
 
 
 def unquote(field: Column) -> Column:
     """The value of a field: no enclosing quotes, and one quote for each doubled one."""
-    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caregap.functions import ColumnOrName
+from caregap.functions import ColumnOrName, as_column
 
 # What the registries write for a missing value. Case matters.
 NULL_TOKENS = ("", "NA", "N/A", "NULL")
@@ -16,6 +16,10 @@ PLACE_STOP_WORDS = ("county", "cnty")
 # Any run of Unicode white space, except the lone space before a word, which needs no rewriting.
 _UNTIDY_SPACE = r"(?U)(?! \S)\s+"
 
+# ASCII words between single spaces that are no null token. Most values are like that, and testing
+# for it costs far less than cleaning them.
+_ALREADY_CLEAN = rf"\A(?!(?:{'|'.join(NULL_TOKENS)})\z)[!-~]++(?: [!-~]++)*+\z"
+
 
 def strip_blanks(text: ColumnOrName) -> Column:
     """Remove outer spaces and tabs, but no other white space."""
@@ -45,7 +49,8 @@ def squish(text: ColumnOrName) -> Column:
 
 def clean_text(text: ColumnOrName) -> Column:
     """The cleaning that every raw registry value gets. The result may be empty."""
-    return squish(tokens_to_null(text))
+    text = as_column(text)
+    return F.when(text.rlike(_ALREADY_CLEAN), text).otherwise(squish(tokens_to_null(text)))
 
 
 def title_case(text: ColumnOrName) -> Column:

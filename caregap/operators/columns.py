@@ -3,11 +3,10 @@
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregap.errors import InputError
-from caregap.functions.headers import clean_column_names
 
 
 def first_among(names: Iterable[str], accepted: Collection[str]) -> str | None:
@@ -26,10 +25,13 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None
         raise InputError(f"{table} lacks required columns: {', '.join(missing)}")
 
 
-def with_clean_names(rows: DataFrame) -> DataFrame:
-    """The table under snake-case column names."""
-    names = clean_column_names(rows.columns)
-    return rows if names == rows.columns else rows.toDF(*names)
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however it is used later.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, even
+    into a lambda, where it then runs once per array element. It never does so below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def text_columns(names: Iterable[str]) -> str:

@@ -15,6 +15,7 @@ SITES_PER_LEAF = 64
 
 _AXES = "xyz"
 _CELL = [f"cell_{axis}" for axis in _AXES]
+_PARENT = [f"parent_{axis}" for axis in _AXES]
 _BITS_PER_LEVEL = 3
 
 # Cells are a millimeter wide at this depth, so dividing them further separates nothing.
@@ -52,7 +53,7 @@ def nearest_sites(
 
     pairs, open_sites = [], all_sites
     for level in range(1, _MAX_LEVEL + 1):
-        cubes = materialize(_narrow(searches, open_sites.withColumns(_cell(level)), origin_key))
+        cubes = materialize(_narrow(searches, open_sites, origin_key, level))
         filed = all_sites.withColumns(_cell(level))
         is_leaf = (F.col("n_sites") <= sites_per_leaf) | F.lit(level == _MAX_LEVEL)
         leaves = cubes.where(is_leaf).select(origin_key, "lon", "lat", *_CELL)
@@ -73,32 +74,32 @@ def _cell(level: int) -> dict[str, Column]:
     return {cell: F.expr(f"floor({axis} * {per_unit})") for cell, axis in zip(_CELL, _AXES)}
 
 
-def _narrow(searches: DataFrame, sites: DataFrame, origin_key: str) -> DataFrame:
+def _narrow(searches: DataFrame, sites: DataFrame, origin_key: str, level: int) -> DataFrame:
     """Replace each cube under search with those of its children that may hold the nearest site.
 
-    Distances here are squared chords. No site is nearer than the box around its cube's sites, and
-    some site is no farther than their mean distance, which follows from their centroid.
+    Distances here are squared chords. No site is nearer than the box around its cube's sites (the
+    ``gap``), and some site is no farther than their mean distance, which follows from their
+    centroid. The least such mean is the origin's ``reach``.
     """
     summaries = [F.expr(f"{f}({a}) AS {f}_{a}") for f in ("min", "max", "avg") for a in _AXES]
-    children = (
-        sites.groupBy(*[F.col(cell).alias(f"child_{cell}") for cell in _CELL])
-        .agg(F.count("*").alias("n_sites"), *summaries)
-        .selectExpr("*", *[f"shiftright(child_{c}, {_BITS_PER_LEVEL}) AS {c}" for c in _CELL])
+    cubes = materialize(
+        sites.withColumns(_cell(level)).groupBy(*_CELL).agg(F.count("*").alias("n_sites"), *summaries)
     )
-    to_box = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in _AXES)
-    to_mean = "2 - 2 * (x * avg_x + y * avg_y + z * avg_z)"
+    gap = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in _AXES)
+    mean = "2 - 2 * (x * avg_x + y * avg_y + z * avg_z)"
+    reach = f"least(reach, nvl2(n_sites, greatest({gap}, {mean}) + {_SLACK}, NULL)) AS reach"
     origin = [origin_key, "lon", "lat", *_AXES]
+
+    # The cube around the origin itself usually rules out most others before they are shuffled.
+    at_home = searches.withColumnsRenamed(dict(zip(_CELL, _PARENT))).withColumns(_cell(level))
+    bounded = lookup_join(at_home, cubes, _CELL).selectExpr(*origin, *_PARENT, reach)
+    children = cubes.withColumns(
+        {parent: F.shiftright(cell, _BITS_PER_LEVEL) for parent, cell in zip(_PARENT, _CELL)}
+    )
     return (
-        lookup_join(searches, children, _CELL, "inner")
-        .withColumn("gap", F.expr(to_box))
-        .where("gap <= reach")
-        .selectExpr(
-            *origin,
-            *[f"child_{cell} AS {cell}" for cell in _CELL],
-            "n_sites",
-            "gap",
-            f"least(reach, greatest(gap, {to_mean}) + {_SLACK}) AS reach",
-        )
+        lookup_join(bounded, children, _PARENT, "inner")
+        .where(f"{gap} <= reach")
+        .selectExpr(*origin, *_CELL, "n_sites", f"{gap} AS gap", reach)
         .withColumn("reach", F.min("reach").over(Window.partitionBy(origin_key)))
         .where("gap <= reach")
         .drop("gap")

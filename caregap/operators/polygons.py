@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregap.functions.geo import latitude, mercator_y
+from caregap.operators.columns import with_costly_column
 from caregap.operators.joins import lookup_join
 from caregap.operators.ranking import ascending, descending, first_per_key
 
@@ -154,12 +155,13 @@ def interior_points(shapes: DataFrame) -> DataFrame:
         # Web Mercator is linear in longitude, so only the heights need converting.
         return F.struct(vertex.x.alias("x"), mercator_y(vertex.y).alias("y"))
 
-    parts = polygons(shapes).withColumn(
-        "polygon", F.transform("polygon", lambda ring: F.transform(ring, projected))
+    parts = with_costly_column(
+        polygons(shapes), "polygon", F.transform("polygon", lambda ring: F.transform(ring, projected))
+    )
+    heights = F.expr("sort_array(array_distinct(flatten(polygon).y))")
+    scanned = with_costly_column(parts, "heights", heights).select(
+        *carried, "polygon_index", "polygon", _scan_height(F.col("heights")).alias("scan_y")
     )
-    scanned = parts.withColumn(
-        "heights", F.expr("sort_array(array_distinct(flatten(polygon).y))")
-    ).select(*carried, "polygon_index", "polygon", _scan_height(F.col("heights")).alias("scan_y"))
     crossing = "tail.x + (scan_y - tail.y) / (head.y - tail.y) * (head.x - tail.x)"
     # The crossings of one polygon are no more than the vertices that its input row held.
     stretches = (

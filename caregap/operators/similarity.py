@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregap.operators.columns import stack
 from caregap.operators.joins import lookup_join
+from caregap.session import spread
 
 MAX_EDITS = 2
 
@@ -23,36 +25,43 @@ def similar_texts(
     and long words are found by that. Neither table should repeat a text within ``on``.
     """
     limit = _LONGEST_FOR_DELETIONS
-    filed = f"if(length({word}) <= {limit}, {_deletions(word)}, {_thirds(word, leeway=0)})"
-    sought = f"""concat(
-        if(length({query}) <= {limit + MAX_EDITS}, {_deletions(query)}, array()),
-        if(length({query}) > {limit - MAX_EDITS}, {_thirds(query, leeway=MAX_EDITS)}, array())
-    )"""
+    filed = [
+        _deletions(words.where(F.length(word) <= limit), word),
+        _thirds(words.where(F.length(word) > limit), word, leeway=0),
+    ]
+    sought = [
+        _deletions(queries.where(F.length(query) <= limit + MAX_EDITS), query),
+        _thirds(queries.where(F.length(query) > limit - MAX_EDITS), query, leeway=MAX_EDITS),
+    ]
+    # Spark sizes a table as it was before exploding, and would broadcast a hundred times too much.
     return (
-        lookup_join(
-            queries.selectExpr("*", f"explode(array_distinct({sought})) AS _signature"),
-            words.selectExpr("*", f"explode(array_distinct({filed})) AS _signature"),
-            [*on, "_signature"],
-            "inner",
-        )
+        lookup_join(stack(sought), stack(filed).hint("merge"), [*on, "_signature"], "inner")
         .drop("_signature")
+        .distinct()
         .withColumn("distance", F.levenshtein(query, word, MAX_EDITS))
         .where("distance >= 0")
-        .distinct()
     )
 
 
-def _deletions(text: str) -> str:
-    """Hashes of the text without its characters i and j; a position past the end deletes none."""
-    variant = f"concat(left({text}, i - 1), substr({text}, i + 1, j - i - 1), substr({text}, j + 1))"
-    return f"""flatten(transform(sequence(1, length({text}) + 1), i ->
-        transform(sequence(i + 1, length({text}) + 2), j -> xxhash64({variant}))))"""
+def _deletions(rows: DataFrame, text: str) -> DataFrame:
+    """Signatures of the text without its characters i and j; a position past the end is none."""
+    variant = f"concat(left({text}, _i - 1), substr({text}, _i + 1, _j - _i - 1), substr({text}, _j + 1))"
+    return (
+        spread(rows)
+        .selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _i")
+        .selectExpr("*", f"explode(sequence(_i + 1, length({text}) + 2)) AS _j")
+        .selectExpr(*rows.columns, f"xxhash64({variant}) AS _signature")
+    )
 
 
-def _thirds(text: str, leeway: int) -> str:
-    """Hashes of the thirds of a word of length n, for each n and shift within the leeway."""
-    start, end = "int(third * n div 3)", "int((third + 1) * n div 3)"
-    piece = f"substr({text}, greatest({start} + shift, 0) + 1, {end} - {start})"
-    return f"""flatten(transform(sequence(length({text}) - {leeway}, length({text}) + {leeway}), n ->
-        flatten(transform(sequence(0, 2), third ->
-            transform(sequence(-{leeway}, {leeway}), shift -> xxhash64(n, third, {piece}))))))"""
+def _thirds(rows: DataFrame, text: str, leeway: int) -> DataFrame:
+    """Signatures of the thirds of a word of length n, for each n and shift within the leeway."""
+    start, end = "int(_third * _n div 3)", "int((_third + 1) * _n div 3)"
+    piece = f"substr({text}, greatest({start} + _shift, 0) + 1, {end} - {start})"
+    lengths = f"sequence(length({text}) - {leeway}, length({text}) + {leeway})"
+    return (
+        rows.selectExpr("*", f"explode({lengths}) AS _n")
+        .selectExpr("*", "explode(sequence(0, 2)) AS _third")
+        .selectExpr("*", f"explode(sequence(-{leeway}, {leeway})) AS _shift")
+        .selectExpr(*rows.columns, f"xxhash64(_n, _third, {piece}) AS _signature")
+    )

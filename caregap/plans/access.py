@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caregap.functions.codes import state_code_of
 from caregap.functions.geo import is_location
 from caregap.functions.numbers import parse_number, rate_per_population
+from caregap.operators.columns import with_costly_column
 from caregap.operators.graph import both_ways, connected_components, nearest_sources
 from caregap.operators.joins import lookup_join
 from caregap.operators.nearest import nearest_sites
@@ -24,9 +25,8 @@ def with_location(facilities: DataFrame) -> DataFrame:
     """Add ``lon`` and ``lat`` as numbers; both are null unless they make a usable location."""
     lon, lat = F.col("lon"), F.col("lat")
     usable = is_location(lon, lat)
-    parsed = facilities.withColumns(
-        {"lon": parse_number("longitude"), "lat": parse_number("latitude")}
-    )
+    parsed = with_costly_column(facilities, "lon", parse_number("longitude"))
+    parsed = with_costly_column(parsed, "lat", parse_number("latitude"))
     return parsed.withColumns({"lon": F.when(usable, lon), "lat": F.when(usable, lat)})
 
 

@@ -119,14 +119,12 @@ def tiers_per_release(study: Study, releases: Sequence[date]) -> DataFrame:
         rows = study.cleaned(registry).where(F.col("release_date").isin(*releases))
         return ingest.one_row_per_provider(rows, registry, per)
 
-    placed = study.place(providers(AGENCIES), providers(FACILITIES))
+    counts = study.supply_of(providers(AGENCIES), providers(FACILITIES), *per)
     counties = study.counties.withColumn(
         "release_date", F.explode(F.lit(list(releases)).cast("array<date>"))
     )
     residents = study.population_in(study.settings.vintage)
-    rates = materialize(
-        supply.county_rates(counties, residents, supply.count_providers(placed, per), per)
-    )
+    rates = materialize(supply.county_rates(counties, residents, counts, per))
     minimum, by = study.settings.min_pop_65p, [*per, "state"]
     metrics = tiers.assign_tiers(rates, tiers.quartile_cuts(rates, minimum, by), minimum, by)
     return metrics.select(*per, *supply.COUNTY_KEY, "hha_n", "snf_n", supply.RATE, "tier")

@@ -134,7 +134,7 @@ class Study:
     @cached_property
     def corrected_agencies(self) -> DataFrame:
         """The agencies after the manual ZIP corrections."""
-        return postal.correct_zips(self.agencies, self.inputs["zip_overrides"])
+        return self.correct(self.agencies)
 
     @cached_property
     def placed_agencies(self) -> DataFrame:
@@ -142,14 +142,29 @@ class Study:
         self.inputs.require(AGENCIES.feed, *ZIP_INPUTS)
         return postal.place_by_zip(self.corrected_agencies, self.zip_lookup)
 
-    def place(self, agencies: DataFrame, facilities: DataFrame) -> DataFrame:
-        """Place any clean agencies and facilities in counties, and stack them."""
-        corrected = postal.correct_zips(agencies, self.inputs["zip_overrides"])
+    def correct(self, agencies: DataFrame) -> DataFrame:
+        """Apply the manual ZIP corrections to any clean agencies."""
+        return postal.correct_zips(agencies, self.inputs["zip_overrides"])
+
+    def place(self, corrected_agencies: DataFrame, facilities: DataFrame) -> DataFrame:
+        """Place any agencies and facilities in counties, and stack them."""
         return supply.stack_providers(
-            postal.place_by_zip(corrected, self.zip_lookup),
+            postal.place_by_zip(corrected_agencies, self.zip_lookup),
             names.place_by_name(facilities, self.name_lookup),
         )
 
+    def supply_of(self, agencies: DataFrame, facilities: DataFrame, *per: str) -> DataFrame:
+        """Count any clean providers per county, separately for each value of ``per``.
+
+        Providers are tallied by ZIP or county name first and only the tallies are placed, so a
+        crowded ZIP is one row by the time it is joined.
+        """
+        tallies = self.place(
+            supply.tally(self.correct(agencies), *per, "zip5"),
+            supply.tally(facilities, *per, "county_raw"),
+        )
+        return supply.count_providers(tallies, per, "weight")
+
     @cached_property
     def providers(self) -> DataFrame:
         """The placed providers of both registries."""
@@ -159,7 +174,8 @@ class Study:
     @cached_property
     def supply(self) -> DataFrame:
         """Provider counts of the counties that have any."""
-        return supply.count_providers(self.providers)
+        self.inputs.require(*FEEDS, *NAME_INPUTS, *ZIP_INPUTS)
+        return self.supply_of(self.agencies, self.facilities)
 
     @cached_property
     def counties(self) -> DataFrame:

@@ -42,19 +42,27 @@ def provider_directory(providers: DataFrame) -> DataFrame:
     return providers.select(*_DIRECTORY_COLUMNS)
 
 
-def count_providers(providers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Providers of each registry per county, from one row per provider.
+def tally(providers: DataFrame, *by: str) -> DataFrame:
+    """Collapse the providers of a state that agree in ``by`` to one row with their ``weight``."""
+    return providers.groupBy("state", *by).agg(F.count("ccn").alias("weight"))
 
-    A row without a key makes its county appear but is not counted.
+
+def count_providers(
+    providers: DataFrame, per: Sequence[str] = (), weight: str = "nvl2(ccn, 1, 0)"
+) -> DataFrame:
+    """Providers of each registry per county.
+
+    ``weight`` is SQL for the number of providers that a row stands for. By default that is one,
+    while a row without a key makes its county appear but is not counted.
     """
     counts = [
-        F.expr(f"count_if(registry = '{registry.code}' AND ccn IS NOT NULL) AS {registry.code}_n")
+        F.expr(f"sum(if(registry = '{registry.code}', {weight}, 0)) AS {registry.code}_n")
         for registry in REGISTRIES
     ]
     return (
         providers.where("county_geoid != ''")
         .groupBy(*per, *COUNTY_KEY)
-        .agg(*counts, F.count("ccn").alias("providers_total"))
+        .agg(*counts, F.expr(f"sum({weight}) AS providers_total"))
     )
 
 

@@ -30,7 +30,7 @@ def tier_labels(min_pop_65p: int) -> tuple[str, ...]:
 
 def for_tier(values: Sequence[str]) -> Column:
     """The one of four values that belongs to the row's ``tier``; null without a tier."""
-    return F.element_at(F.lit(list(values)), F.col("tier"))
+    return F.elt("tier", *map(F.lit, values))
 
 
 def is_eligible(min_pop_65p: int) -> Column:

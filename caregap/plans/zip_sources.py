@@ -90,10 +90,7 @@ def lookup_candidates(responses: DataFrame, states: DataFrame) -> DataFrame:
 
     Failed requests and unreadable bodies give no rows. A repeated response gives its rows again.
     """
-
-    def field(name: str) -> Column:
-        return F.try_variant_get("result", f"$.{name}", "string")
-
+    field = F.col("result").getItem
     answered = with_state_code(responses.where("http_status < 400"), states)
     results = answered.select("*", F.posexplode(_results("body")).alias("index", "result"))
     candidates = results.select(
@@ -115,7 +112,7 @@ def _results(body: str) -> Column:
     # Spark's parser stops after the first complete value and overlooks whatever follows. Inside
     # an envelope, trailing text is a syntax error.
     envelope = F.try_parse_json(F.concat(F.lit('{"body":['), body, F.lit("]}")))
-    return F.try_variant_get(envelope, "$.body[0].data.results", "array<variant>")
+    return F.try_variant_get(envelope, "$.body[0].data.results", "array<map<string, string>>")
 
 
 def candidate_preference() -> list[Column]:

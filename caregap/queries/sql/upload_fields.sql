@@ -2,12 +2,12 @@ WITH texts AS (
     SELECT file_id, regexp_replace(content, '^\x{FEFF}', '') AS text FROM registry_files
 ), tokenized AS (
     SELECT file_id, text,
-        regexp_extract_all(text || chr(10), '("(?:[^"]|"")*"|[^",\n]*?)(?:,|\r?\n)') AS tokens
+        regexp_extract_all(text || chr(13) || chr(10), '("(?:[^"]|"")*"|[^",\n]*?)(?:,|\r?\n)') AS tokens
     FROM texts
 ), tokens AS (
     SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS nth
     FROM tokenized
-    WHERE array_to_string(tokens, '') = text || chr(10)
+    WHERE array_to_string(tokens, '') = text || chr(13) || chr(10)
 ), lined AS (
     SELECT file_id, nth, regexp_replace(token, '(,|\r?\n)$', '') AS field,
         count(*) FILTER (ends_with(token, chr(10))) OVER (

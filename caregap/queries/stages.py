@@ -137,7 +137,7 @@ def summary_chart_tables(
     """The bars of the eligibility, largest-gap and match-method charts, from the CSV reports."""
     run = _new_run(spark, input_folder, output_folder)
     study = run.study
-    study.store("placed_agencies", "placed_facilities")
+    study.store("agencies", "zip_lookup")
     with run.outputs.publishing() as publish:
         publish.report("qc_match_methods", quality.match_methods(study.placed_agencies))
         publish.report("qc_tier_counts", quality.tier_counts(study.stored_metrics))

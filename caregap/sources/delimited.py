@@ -22,12 +22,13 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
     """Write CSV files with a header, even without rows. Null and empty text are both empty."""
-    _writer(rows).csv(path, sep=sep)
+    _writer(rows, len(rows.columns)).csv(path, sep=sep)
 
 
 def write_csv_folders(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Like :func:`write_csv`, with a subfolder per value of a column. Returns the rows read back."""
-    _writer(rows).option("partitionOverwriteMode", "static").partitionBy(column).csv(path)
+    writer = _writer(rows, len(rows.columns) - 1).option("partitionOverwriteMode", "static")
+    writer.partitionBy(column).csv(path)
     written = read_csv(rows.sparkSession, path, schema=rows.schema)
     if not written.inputFiles():
         write_csv(rows.limit(0), path)
@@ -71,6 +72,8 @@ def read_text_columns(
     return rows.toDF(*names)
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def _writer(rows: DataFrame, fields_per_line: int) -> DataFrameWriter:
+    # A lone empty field needs quotes, or its line would be skipped as blank.
+    empty = '""' if fields_per_line == 1 else ""
     writer = rows.write.mode("overwrite")
-    return writer.options(**_DIALECT, header=True, lineSep="\n", emptyValue="")
+    return writer.options(**_DIALECT, header=True, lineSep="\n", emptyValue=empty, nullValue=empty)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregap.errors import InputError
-from caregap.operators.columns import empty_table, first_among, require_columns, with_clean_names
+from caregap.functions.headers import clean_column_names
+from caregap.operators.columns import empty_table, first_among, require_columns
 from caregap.registries import ARRIVAL_COLUMNS, CCN, REGISTRIES, STATE, Registry
 from caregap.session import map_concurrently
 from caregap.sources.delimited import read_text_columns
@@ -94,9 +95,14 @@ class Inputs:
 
 
 def declared_columns(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns of an input table, by name. A value of the wrong type becomes null."""
+    """The declared columns of an input table. A value of the wrong type becomes null.
+
+    Columns are found by name, whatever their case and however their words are separated.
+    """
     table = TABLES[name]
-    rows = with_clean_names(rows)
+    declared = {column.replace("_", ""): column for column in table.columns}
+    given = clean_column_names(rows.columns)
+    rows = rows.toDF(*[declared.get(column.replace("_", ""), column) for column in given])
     require_columns(rows, table.required, name)
     if table.layouts and not any(set(layout) <= set(rows.columns) for layout in table.layouts):
         raise InputError(f"{name} has none of the known column layouts: {table.layouts}")
@@ -114,7 +120,7 @@ def registry_columns(feed: DataFrame, registry: Registry) -> DataFrame:
     Each field comes from the first of its headers that the feed has, even where that value is
     null. Only the key, the state and the field that locates a provider must be there.
     """
-    feed = with_clean_names(feed)
+    feed = feed.toDF(*clean_column_names(feed.columns))
     found = {field: first_among(field.headers, feed.columns) for field in registry.fields}
     for field in (CCN, STATE, registry.locator):
         if found[field] is None:

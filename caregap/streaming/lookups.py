@@ -55,9 +55,8 @@ class MatchMonitor(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.hold("rows", batch.select("state", "address", "city", "zip", "received_at"))
-        corrected = postal.correct_zips(rows, self.study.inputs["zip_overrides"])
         counts = (
-            postal.place_by_zip(corrected, self.study.zip_lookup)
+            postal.place_by_zip(self.study.correct(rows), self.study.zip_lookup)
             .groupBy("state", utc_date("received_at").alias("received_on"))
             .agg(*[F.expr(f"count_if({test}) AS {name}") for name, test in self._OUTCOMES.items()])
         )
@@ -157,7 +156,7 @@ class LookupWaits(StreamJob):
 
     def _new_waits(self, arrivals: DataFrame) -> DataFrame:
         agencies = arrivals.where("ccn IS NOT NULL AND zip IS NOT NULL").drop("zip5")
-        corrected = postal.correct_zips(agencies, self.study.inputs["zip_overrides"])
+        corrected = self.study.correct(agencies)
         return lookup_join(corrected, self.study.known_zips, ZIP_KEY, "anti").select(*self._WAIT_KEY)
 
     def _waits_within_reach(self, answers: DataFrame) -> DataFrame:

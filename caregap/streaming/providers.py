@@ -139,9 +139,9 @@ class SupplyCounter(StreamJob):
         return self.hold(f"{registry.code}_swaps", changed)
 
     def _count_changes(self, swaps: dict[Registry, DataFrame]) -> DataFrame:
-        placed = self.study.place(swaps[AGENCIES], swaps[FACILITIES]).where("county_geoid != ''")
+        placed = self.study.place(self.study.correct(swaps[AGENCIES]), swaps[FACILITIES])
         counted = "nvl2(ccn, sign, 0)"
-        return placed.selectExpr(
+        return placed.where("county_geoid != ''").selectExpr(
             *supply.COUNTY_KEY,
             *[f"if(registry = '{r.code}', {counted}, 0) AS {r.code}_n" for r in REGISTRIES],
             f"{counted} AS providers_total",

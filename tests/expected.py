@@ -56,3 +56,9 @@ def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small result as sorted tuples, nulls last."""
+    rows = [tuple(row) for row in frame.select(*columns or frame.columns).collect()]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
