@@ -31,6 +31,9 @@ def _parser() -> argparse.ArgumentParser:
         default=Settings.min_pop_65p,
         help="fewest residents aged 65+ that a ranked county has (default: %(default)s)",
     )
+    parser.add_argument(
+        "--keep-key-letters", action="store_true", help="keep the letters of certification numbers"
+    )
     parser.add_argument(
         "--offline", action="store_true", help="use the stored ZIP cache and no lookup responses"
     )
@@ -55,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             build_session(),
             args.input_folder,
             args.output_folder,
-            Settings(args.vintage, args.min_pop_65p, args.offline),
+            Settings(args.vintage, args.min_pop_65p, args.keep_key_letters, args.offline),
             args.state,
             multi_line=not args.single_line_csv,
         )

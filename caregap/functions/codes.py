@@ -22,8 +22,9 @@ def provider_key(text: ColumnOrName) -> Column:
 
 
 def alphanumeric_key(text: ColumnOrName) -> Column:
-    """A certification number with its letters kept, but without case or punctuation."""
-    return F.regexp_replace(F.upper(text), "[^A-Z0-9]+", "")
+    """Like :func:`provider_key`, but with the letters kept, in capitals."""
+    has_digits = F.regexp_like(text, F.lit("[0-9]"))
+    return F.when(has_digits, F.regexp_replace(F.upper(text), "[^A-Z0-9]+", ""))
 
 
 def phone_digits(text: ColumnOrName) -> Column:

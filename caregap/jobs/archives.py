@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregap.functions.dates import utc_date
+from caregap.operators.columns import text_columns
 from caregap.plans import history, supply, tiers
 from caregap.plans.study import Study
-from caregap.session import map_concurrently, materialize, new_folder
+from caregap.registries import LISTING_DETAILS, LISTING_KEY
+from caregap.session import map_concurrently, materialize, scratch_folder
 from caregap.sources.files import Folder
 from caregap.sources.merged_table import MergedTable
 
-_LISTING_SCHEMA = ", ".join(
-    [f"{name} string" for name in (*history.LISTING_KEY, *history.LISTING_DETAILS)]
-    + ["release_date date", "received_at timestamp"]
+_LISTING_SCHEMA = (
+    f"{text_columns(LISTING_KEY + LISTING_DETAILS)}, release_date date, received_at timestamp"
 )
 
 
@@ -30,7 +31,7 @@ def merge_by_month(cleaned: DataFrame, listings: MergedTable) -> None:
     The rows are first laid out by month, so that each batch reads only its own.
     """
     spark = cleaned.sparkSession
-    path = new_folder(spark, "months")
+    path = f"{scratch_folder(spark)}/arrivals"
     keyed = cleaned.where("ccn IS NOT NULL").withColumn(
         "month", F.trunc(utc_date("received_at"), "month")
     )

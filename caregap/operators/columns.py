@@ -28,8 +28,8 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however it is used later.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, even
-    into a lambda, where it then runs once per array element. It never does so below a generator.
+    Spark copies a projected expression into the filters and projections that use it, even into a
+    lambda, where it then runs once per array element. It never does so with a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 

@@ -35,19 +35,29 @@ def substring_join(
     """Pair rows with the patterns of the same key that occur in their text, once per occurrence.
 
     Testing each row against each pattern of its key is quadratic in a hot key. Instead each text
-    is cut into the pieces that have the length and first character of some pattern, and those are
-    matched by equality. The work per row then depends on its text, not on the number of patterns.
+    is cut into pieces that are matched by equality, so the work per row depends on its text and
+    not on the number of patterns. Pieces are cut only where some pattern's first character stands,
+    first to the length of the shortest pattern and then, where that stem is known, in full.
     """
-    # Neither set grows with the patterns: one is bounded by their length, one by the alphabet.
-    outlines = patterns.groupBy(*on).agg(
-        F.expr(f"collect_set(length({pattern})) AS _lengths"),
+    # Neither set grows with the patterns: one is bounded by the alphabet, one by their length.
+    openings = patterns.groupBy(*on).agg(
         F.expr(f"collect_set(left({pattern}, 1)) AS _initials"),
+        F.expr(f"min(length({pattern})) AS _shortest"),
     )
-    pieces = (
-        lookup_join(rows, outlines, on, "inner")
+    stems = (
+        lookup_join(patterns, openings, on, "inner")
+        .groupBy(*on, F.expr(f"left({pattern}, _shortest) AS _stem"))
+        .agg(F.expr(f"collect_set(length({pattern})) AS _lengths"))
+    )
+    starts = (
+        lookup_join(rows, openings, on, "inner")
         .selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _start")
         .where(f"array_contains(_initials, substr({text}, _start, 1))")
-        .selectExpr(*rows.columns, "_start", "explode(_lengths) AS _length")
+        .selectExpr(*rows.columns, "_start", f"substr({text}, _start, _shortest) AS _stem")
+    )
+    pieces = (
+        lookup_join(starts, stems, [*on, "_stem"], "inner")
+        .selectExpr("*", "explode(_lengths) AS _length")
         .where(f"_start + _length - 1 <= length({text})")
         .selectExpr(*rows.columns, f"substr({text}, _start, _length) AS {pattern}")
     )

@@ -80,9 +80,8 @@ def audit_sample(placed: DataFrame, size: int = AUDIT_SAMPLE_SIZE, seed: int = 0
     """
     stratum = ["state", "match_method"]
     columns = ["state", "ccn", "match_method", "zip5", "county_geoid"]
-    agencies = materialize(
-        placed.where("ccn IS NOT NULL").select(*columns).fillna(UNMATCHED, ["match_method"])
-    )
+    labelled = placed.select(*columns).fillna(UNMATCHED, ["match_method"])
+    agencies = materialize(labelled).where("ccn IS NOT NULL")
     # At most four methods per state.
     sizes = F.broadcast(agencies.groupBy(*stratum).agg(F.count("*").alias("stratum_size")))
     lottery = [F.xxhash64(F.lit(seed), "state", "ccn"), F.col("ccn")]

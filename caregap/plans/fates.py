@@ -32,9 +32,9 @@ def trace_rows(study: Study) -> Fates:
     Rows get a number of their own to be traced by. Joining on the provider key instead would send
     all copies of a much repeated provider to one task.
     """
+    letters = study.settings.keep_key_letters
     cleaned = stack(
-        ingest.tagged(ingest.clean_fields(study.inputs[registry.feed], registry), registry)
-        for registry in REGISTRIES
+        ingest.tagged(ingest.clean_fields(study.inputs[r.feed], r, letters), r) for r in REGISTRIES
     ).withColumnRenamed("state", "state_as_given")
     states = F.broadcast(study.states.select("state"))
     rows = materialize(
@@ -44,7 +44,7 @@ def trace_rows(study: Study) -> Fates:
     )
 
     def kept(registry: Registry) -> DataFrame:
-        own = rows.where(f"registry = '{registry.code}' AND state IS NOT NULL")
+        own = ingest.rows_of(rows, registry).where("state IS NOT NULL")
         order = ingest.preference(registry) + ascending("row_id")
         return first_per_key(own.select("row_id", *registry.columns), PROVIDER_KEY, order)
 

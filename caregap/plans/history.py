@@ -10,18 +10,17 @@ from caregap.operators.columns import stack
 from caregap.operators.ranking import ascending, descending, first_per_key
 from caregap.plans import ingest, supply, tiers
 from caregap.plans.study import Study
-from caregap.registries import AGENCIES, FACILITIES, PROVIDER_KEY, REGISTRIES, Registry
+from caregap.registries import (
+    AGENCIES,
+    FACILITIES,
+    LISTING_DETAILS,
+    LISTING_KEY,
+    PROVIDER_KEY,
+    REGISTRIES,
+    Registry,
+)
 from caregap.session import materialize
 
-LISTING_KEY = ["registry", *PROVIDER_KEY]
-
-# The details of both registries. Each registry's own fields stand in its order of preference and
-# the other's are null, so one sort serves both.
-LISTING_DETAILS = [
-    *("provider_name", "address", "county_raw", "city", "zip"),
-    *("phone", "latitude", "longitude"),
-]
-
 
 def newest_listings(rows: DataFrame) -> DataFrame:
     """Each provider's row from its latest release, and within that the one received last."""
@@ -113,10 +112,10 @@ def tiers_per_release(study: Study, releases: Sequence[date]) -> DataFrame:
 
     The release is one more key throughout, so any number of releases takes one pass.
     """
-    per = ["release_date"]
+    per, release = ["release_date"], F.col("release_date")
 
     def providers(registry: Registry) -> DataFrame:
-        rows = study.cleaned(registry).where(F.col("release_date").isin(*releases))
+        rows = study.cleaned(registry).where(release.isNotNull() & release.isin(*releases))
         return ingest.one_row_per_provider(rows, registry, per)
 
     counts = study.supply_of(providers(AGENCIES), providers(FACILITIES), *per)

@@ -5,20 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregap.functions.codes import alphanumeric_key
 from caregap.functions.text import tidy_place_name
 from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans.states import in_known_states
 from caregap.registries import PROVIDER_KEY, Registry
 
 
-def clean_fields(feed: DataFrame, registry: Registry) -> DataFrame:
+def clean_fields(feed: DataFrame, registry: Registry, keep_key_letters: bool = False) -> DataFrame:
     """Clean each field of the registry in place. Other columns pass through."""
-    return feed.withColumns({field.name: field.clean(field.name) for field in registry.fields})
+    cleaned = {field.name: field.clean(field.name) for field in registry.fields}
+    if keep_key_letters:
+        cleaned["ccn"] = alphanumeric_key("ccn")
+    return feed.withColumns(cleaned)
 
 
-def clean_feed(feed: DataFrame, registry: Registry, states: DataFrame) -> DataFrame:
+def clean_feed(
+    feed: DataFrame, registry: Registry, states: DataFrame, keep_key_letters: bool = False
+) -> DataFrame:
     """The cleaned rows of the listed states, repeats included. Works on streams too."""
-    return in_known_states(clean_fields(feed, registry), states)
+    return in_known_states(clean_fields(feed, registry, keep_key_letters), states)
 
 
 def preference(registry: Registry) -> list[Column]:
@@ -46,3 +52,8 @@ def with_county_name(facilities: DataFrame) -> DataFrame:
 def tagged(rows: DataFrame, registry: Registry) -> DataFrame:
     """Put the registry's code in front, ready for stacking with the other registry."""
     return rows.select(F.lit(registry.code).alias("registry"), "*")
+
+
+def rows_of(stacked: DataFrame, registry: Registry) -> DataFrame:
+    """One registry's rows of a stack; the reverse of :func:`tagged`."""
+    return stacked.where(F.col("registry") == registry.code).drop("registry")

@@ -54,10 +54,17 @@ def vintages_in(population: DataFrame) -> list[int]:
     return sorted(row.vintage for row in population.select("vintage").distinct().collect())
 
 
-def unknown_pulls(conformed: DataFrame) -> DataFrame:
-    """The pulls whose layout was not recognized, with the number of counties left without data."""
-    return (
-        conformed.where(F.col("layout") == UNKNOWN_LAYOUT)
-        .groupBy(state_code_of("county_geoid").alias("state_code"), "vintage")
-        .agg(F.count("*").alias("n_counties"))
+def pull_profile(conformed: DataFrame) -> DataFrame:
+    """Each pull's layout, and its counties whose figures are missing or cannot be right."""
+    pulls = conformed.groupBy(state_code_of("county_geoid").alias("state_code"), "vintage", "layout")
+    return pulls.agg(
+        F.count("*").alias("n_counties"),
+        F.expr("count_if(total_pop IS NULL OR pop_65p IS NULL) AS n_missing"),
+        F.expr("count_if(least(total_pop, pop_65p) <= 0) AS n_not_positive"),
+        F.expr("count_if(pop_65p > total_pop AND total_pop > 0) AS n_older_than_total"),
     )
+
+
+def unknown_pulls(conformed: DataFrame) -> DataFrame:
+    """The pulls whose layout was not recognized, and whose counties are thus without data."""
+    return pull_profile(conformed).where(F.col("layout") == UNKNOWN_LAYOUT)

@@ -101,10 +101,8 @@ def land_weighted_agencies(placed: DataFrame, overlaps: DataFrame) -> DataFrame:
     Agencies are counted per ZIP first, so a crowded ZIP meets its overlaps once.
     """
     groups = materialize(
-        placed.where("ccn IS NOT NULL AND county_geoid IS NOT NULL")
-        .groupBy(*ZIP_KEY, "county_geoid", "match_method")
-        .agg(F.count("*").alias("agencies"))
-    )
+        placed.groupBy(*ZIP_KEY, "county_geoid", "match_method").agg(F.expr("count(ccn) AS agencies"))
+    ).where("agencies > 0 AND county_geoid IS NOT NULL")
     land = overlaps.where("arealand_part > 0").withColumnRenamed("zcta5", "zip5")
     zip_land = land.groupBy(*ZIP_KEY).agg(
         F.sum("arealand_part").alias("zip_land"), F.lit(BY_OVERLAP).alias("match_method")

@@ -52,9 +52,13 @@ class Study:
         """The county boundaries."""
         return self.inputs["county_shapes"]
 
+    def clean(self, feed: DataFrame, registry: Registry) -> DataFrame:
+        """Clean any rows of a registry, and keep those of the states under study."""
+        return ingest.clean_feed(feed, registry, self.states, self.settings.keep_key_letters)
+
     def cleaned(self, registry: Registry) -> DataFrame:
         """All cleaned rows of one registry, before deduplication."""
-        return ingest.clean_feed(self.inputs[registry.feed], registry, self.states)
+        return self.clean(self.inputs[registry.feed], registry)
 
     @cached_property
     def cleaned_rows(self) -> DataFrame:

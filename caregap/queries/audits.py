@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caregap.operators.columns import stack
-from caregap.plans import audits, quality
+from caregap.plans import audits, population, quality, upkeep
 from caregap.plans.study import Study
 from caregap.registries import AGENCIES, REGISTRIES
 
@@ -57,3 +57,32 @@ def qc_orphan_codes(spark: SparkSession, input_folder: str) -> DataFrame:
 def agency_networks(spark: SparkSession, input_folder: str) -> DataFrame:
     """Groups of agencies tied by shared phones or offices, which overstate independent supply."""
     return audits.networks(Study.of(spark, input_folder).agencies)
+
+
+def qc_cleaning_effects(spark: SparkSession, input_folder: str) -> DataFrame:
+    """How many raw values of each registry field cleaning kept, rewrote or discarded."""
+    inputs = Study.of(spark, input_folder).inputs
+    return stack(upkeep.cleaning_effects(inputs[r.feed], r) for r in REGISTRIES)
+
+
+def qc_override_usage(spark: SparkSession, input_folder: str) -> DataFrame:
+    """How many agencies each manual ZIP correction still corrects."""
+    study = Study.of(spark, input_folder)
+    return upkeep.override_usage(study.inputs["zip_overrides"], study.corrected_agencies)
+
+
+def qc_alias_usage(spark: SparkSession, input_folder: str) -> DataFrame:
+    """How many facilities each alias redirects, and whether it leads to or away from a county."""
+    study = Study.of(spark, input_folder)
+    return upkeep.alias_usage(study.aliases, study.crosswalk, study.facilities)
+
+
+def qc_shadowed_counties(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The counties that lose all their facilities to a county of the same name and state."""
+    study = Study.of(spark, input_folder)
+    return upkeep.shadowed_counties(study.crosswalk, study.placed_facilities)
+
+
+def qc_population_pulls(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The layout of each state's population pull per vintage, and its unusable figures."""
+    return population.pull_profile(Study.of(spark, input_folder).population)

@@ -6,7 +6,7 @@ from caregap.jobs import archives
 from caregap.plans import history
 from caregap.plans.study import Study
 from caregap.queries import open_outputs
-from caregap.registries import AGENCIES, ARRIVAL_COLUMNS
+from caregap.registries import AGENCIES, ARRIVAL_COLUMNS, LISTING_KEY
 from caregap.sources.outputs import Kind
 
 
@@ -17,9 +17,7 @@ def registry_upsert(
     path = open_outputs(spark, output_folder).folder / "current_listings"
     listings = archives.current_listings(spark, path)
     archives.merge_by_month(Study.of(spark, input_folder).cleaned_rows, listings)
-    return listings.read().select(
-        *history.LISTING_KEY, "provider_name", "city", "zip", *ARRIVAL_COLUMNS
-    )
+    return listings.read().select(*LISTING_KEY, "provider_name", "city", "zip", *ARRIVAL_COLUMNS)
 
 
 def agency_history(

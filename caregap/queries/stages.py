@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caregap.jobs.runner import Run
 from caregap.plans import quality, rankings
+from caregap.plans.supply import COUNTY_KEY, RATE
 from caregap.queries import open_outputs
 from caregap.registries import PROVIDER_KEY
 from caregap.session import map_concurrently, materialize
@@ -163,3 +164,14 @@ def single_state_run(
     run = Run(spark, input_folder, open_outputs(spark, output_folder).folder.path, state=state)
     run.start()
     return run.outputs.dataset("preparedness_metrics")
+
+
+def resume_stopped_run(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None
+) -> DataFrame:
+    """Finish the run in ``output_folder`` from wherever it stopped, and return the county tiers."""
+    run = _new_run(spark, input_folder, output_folder)
+    run.resume()
+    return run.outputs.dataset("preparedness_metrics").select(
+        *COUNTY_KEY, "hha_n", "snf_n", "providers_total", RATE, "provider_density_quartile", "tier"
+    )

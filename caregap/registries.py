@@ -85,3 +85,10 @@ AGENCIES = Registry(
     "hha", "agency_feed", (NAME, ADDRESS, AGENCY_CITY, AGENCY_ZIP, PHONE), locator=AGENCY_ZIP
 )
 REGISTRIES = (AGENCIES, FACILITIES)
+
+# The key and details of both registries in one table. Each registry's own fields stand in its
+# order of preference and the other's are null, so one sort serves both.
+LISTING_KEY = ("registry", *PROVIDER_KEY)
+LISTING_DETAILS = tuple(
+    field.name for field in (NAME, ADDRESS, COUNTY, CITY, ZIP, PHONE, LATITUDE, LONGITUDE)
+)

@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from caregap.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -51,9 +53,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped by application for easy retention."""
-    application = spark.conf.get("spark.app.id")
-    return f"{shared_folder(spark)}/caregap-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/caregap-{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    folder = Folder(spark, new_folder(spark, "scratch"))
+    folder.create_until_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     which later joins need in order to choose between a broadcast and a shuffle.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

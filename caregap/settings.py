@@ -10,11 +10,13 @@ class Settings:
     Attributes:
         vintage: Year of the population estimates that rates are based on.
         min_pop_65p: Fewest residents aged 65 or over that a county needs to be ranked.
+        keep_key_letters: Tell ``45E001`` from ``45F001``. By default only digits make the key.
         offline: Place agencies from the ZIP cache alone and ignore the lookup responses.
     """
 
     vintage: int = 2023
     min_pop_65p: int = 1000
+    keep_key_letters: bool = False
     offline: bool = False
 
     def __post_init__(self) -> None:

@@ -57,6 +57,14 @@ class Folder:
         finally:
             stream.close()
 
+    def create_until_exit(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        path = self._hadoop_path(self.path)
+        if self._files.exists(path):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(path)
+        self._files.deleteOnExit(path)
+
     def remove(self, name: str) -> None:
         """Delete a subfolder. Callers pass only what they wrote themselves in this run."""
         self._files.delete(self._hadoop_path(self / name), True)

@@ -8,6 +8,7 @@ from caregap.functions.headers import clean_column_names
 from caregap.operators.columns import empty_table, first_among, require_columns
 from caregap.registries import ARRIVAL_COLUMNS, CCN, REGISTRIES, STATE, Registry
 from caregap.session import map_concurrently
+from caregap.sources import geojson
 from caregap.sources.delimited import read_text_columns
 from caregap.sources.files import Folder, escape_glob
 from caregap.sources.tables import TABLES, Table
@@ -18,8 +19,8 @@ _REGISTRY_OF_FEED = {registry.feed: registry for registry in REGISTRIES}
 class Inputs:
     """The input tables in one folder, checked and brought to their declared columns.
 
-    A table is ``<name>.parquet`` or delimited text with a header (``<name>.csv``, or
-    ``zcta_overlaps.txt``), and either may be a file or a folder of files.
+    A table is ``<name>.parquet`` or text (``<name>.csv`` with a header, ``zcta_overlaps.txt``,
+    ``county_shapes.geojsonl``), and either may be a file or a folder of files.
 
     Args:
         state: Keep only this state's geography, and through it only this state's providers.
@@ -55,6 +56,8 @@ class Inputs:
         if self.folder.has(typed):
             return self.spark.read.parquet(self.folder / typed)
         if self.folder.has(text):
+            if table.suffix == geojson.SUFFIX:
+                return geojson.read_boundaries(self.spark, self.folder / text)
             return read_text_columns(self.spark, self.folder / text, table.sep, self._multi_line)
         if table.optional:
             return empty_table(self.spark, table.schema)
@@ -102,16 +105,11 @@ def declared_columns(rows: DataFrame, name: str) -> DataFrame:
     table = TABLES[name]
     declared = {column.replace("_", ""): column for column in table.columns}
     given = clean_column_names(rows.columns)
-    rows = rows.toDF(*[declared.get(column.replace("_", ""), column) for column in given])
+    rows = _renamed(rows, [declared.get(column.replace("_", ""), column) for column in given])
     require_columns(rows, table.required, name)
     if table.layouts and not any(set(layout) <= set(rows.columns) for layout in table.layouts):
         raise InputError(f"{name} has none of the known column layouts: {table.layouts}")
-    return rows.selectExpr(
-        *[
-            f"try_cast({column if column in rows.columns else 'NULL'} AS {kind}) AS {column}"
-            for column, kind in table.columns.items()
-        ]
-    )
+    return _project(rows, {column: (column, kind) for column, kind in table.columns.items()})
 
 
 def registry_columns(feed: DataFrame, registry: Registry) -> DataFrame:
@@ -120,19 +118,31 @@ def registry_columns(feed: DataFrame, registry: Registry) -> DataFrame:
     Each field comes from the first of its headers that the feed has, even where that value is
     null. Only the key, the state and the field that locates a provider must be there.
     """
-    feed = feed.toDF(*clean_column_names(feed.columns))
+    feed = _renamed(feed, clean_column_names(feed.columns))
     found = {field: first_among(field.headers, feed.columns) for field in registry.fields}
     for field in (CCN, STATE, registry.locator):
         if found[field] is None:
             raise InputError(
                 f"{registry.feed} has no {field.name} column; expected one of {field.headers}"
             )
-    types = TABLES[registry.feed].columns
-    return feed.selectExpr(
-        *[f"cast({header or 'NULL'} AS string) AS {field.name}" for field, header in found.items()],
-        *[
-            f"try_cast({name} AS {types[name]}) AS {name}"
-            for name in ARRIVAL_COLUMNS
-            if name in feed.columns
-        ],
-    )
+    kinds = TABLES[registry.feed].columns
+    fields = {field.name: (header, "string") for field, header in found.items()}
+    arrival = {name: (name, kinds[name]) for name in ARRIVAL_COLUMNS if name in feed.columns}
+    return _project(feed, fields | arrival)
+
+
+def _renamed(rows: DataFrame, names: list[str]) -> DataFrame:
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
+def _project(rows: DataFrame, columns: dict[str, tuple[str | None, str]]) -> DataFrame:
+    """Make each named column from a source column and a type; null if there is no such source."""
+    types = dict(rows.dtypes)
+
+    def expression(name: str, source: str | None, kind: str) -> str:
+        # A needless cast or alias can keep Spark from seeing that two plans share this scan.
+        if source == name and types.get(source) == kind:
+            return name
+        return f"try_cast({source if source in types else 'NULL'} AS {kind}) AS {name}"
+
+    return rows.selectExpr(*[expression(name, *origin) for name, origin in columns.items()])

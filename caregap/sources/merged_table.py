@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caregap.operators.columns import empty_table
 from caregap.sources.files import Folder
 
-Combine = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class _Part(NamedTuple):
@@ -44,7 +44,7 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        combine: Combine | None = None,
+        combine: Transform | None = None,
         snapshot_every: int = 8,
     ):
         self._spark = spark
@@ -54,10 +54,13 @@ class MergedTable:
         self._snapshot_every = snapshot_every
         self._written: list[_Part] = []
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished merge; empty before the first."""
+    def read(self, choose_keys: Transform | None = None) -> DataFrame:
+        """The table as of the last finished merge; empty before the first.
+
+        ``choose_keys`` narrows it to the rows of some keys, so that only those are combined.
+        """
         parts = self._live_parts()
-        rows = self._scan(parts)
+        rows = choose_keys(self._scan(parts)) if choose_keys else self._scan(parts)
         return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:

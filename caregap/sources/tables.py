@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from caregap.sources import geojson
+
 GEOMETRY_TYPE = "array<array<array<struct<x:double,y:double>>>>"
 
 # The two pairs of columns in which a population pull gives all residents and those aged 65+.
@@ -22,8 +24,8 @@ class Table:
         optional: Whether an absent table reads as an empty one.
         state_key: Column that holds a row's state abbreviation, if any.
         code_key: Column that starts with a row's state code, if any.
-        suffix: File name ending of the table as delimited text.
-        sep: Field separator of that text.
+        suffix: File name ending of the table as text.
+        sep: Field separator of that text, if it is delimited.
     """
 
     columns: dict[str, str]
@@ -69,7 +71,11 @@ TABLES = {
     ),
     "state_codes": Table(_text("state", "state_code"), state_key="state"),
     "county_codes": Table(_text("state_code", "county_code", "county"), code_key="state_code"),
-    "county_shapes": Table(_text("geoid", "name") | {"geometry": GEOMETRY_TYPE}, code_key="geoid"),
+    "county_shapes": Table(
+        _text("geoid", "name") | {"geometry": GEOMETRY_TYPE},
+        code_key="geoid",
+        suffix=geojson.SUFFIX,
+    ),
     "county_aliases": Table(_text("state", "from_name", "to_name"), state_key="state"),
     "county_population": Table(
         {"geoid": "string", "vintage": "int"}

@@ -5,11 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from caregap.plans.ingest import clean_feed
 from caregap.plans.study import Study
 from caregap.registries import Registry
+from caregap.session import scratch_folder
 from caregap.sources.inputs import registry_columns
-from caregap.sources.merged_table import Combine, MergedTable
+from caregap.sources.merged_table import MergedTable, Transform
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -27,6 +27,7 @@ class StreamJob(ABC):
         self.spark = study.inputs.spark
         self.folder = folder
         self._max_bytes_per_batch = max_bytes_per_batch
+        self._scratch = scratch_folder(self.spark)
 
     def prepare(self) -> None:
         """Do what must be done before the first batch of each start; by default nothing."""
@@ -66,14 +67,14 @@ class StreamJob(ABC):
 
     def clean(self, raw: DataFrame, registry: Registry) -> DataFrame:
         """Raw feed rows, cleaned and filtered exactly as the batch run does."""
-        return clean_feed(registry_columns(raw, registry), registry, self.study.states)
+        return self.study.clean(registry_columns(raw, registry), registry)
 
-    def table(self, name: str, schema: str, combine: Combine | None = None) -> MergedTable:
+    def table(self, name: str, schema: str, combine: Transform | None = None) -> MergedTable:
         """One of this job's stored tables."""
         return MergedTable(self.spark, f"{self.folder}/{name}", schema, combine)
 
     def hold(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows that a batch reads more than once, in a place that the next batch reuses."""
-        path = f"{self.folder}/work/{name}"
+        path = f"{self._scratch}/{name}"
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -7,28 +7,25 @@ from pyspark.sql import functions as F
 
 from caregap.functions.dates import utc_date
 from caregap.operators.columns import stack, sum_by, text_columns
+from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans import ingest, supply, uploads
-from caregap.registries import AGENCIES, FACILITIES, PROVIDER_KEY, REGISTRIES, Registry
+from caregap.registries import AGENCIES, FACILITIES, LISTING_DETAILS, LISTING_KEY, REGISTRIES
 from caregap.sources.merged_table import MergedTable
 from caregap.sources.tables import TABLES
 from caregap.streaming.job import StreamJob
 
 
-def _kept_rows(job: StreamJob, registry: Registry) -> MergedTable:
-    return job.table(
-        f"{registry.code}_providers",
-        text_columns(registry.columns),
-        lambda rows: ingest.one_row_per_provider(rows, registry),
-    )
-
-
 class AgencyIngest(StreamJob):
     """Keeps one clean row per agency. An arriving row takes over only if it sorts first."""
 
     @cached_property
     def agencies(self) -> MergedTable:
         """The clean agencies."""
-        return _kept_rows(self, AGENCIES)
+        return self.table(
+            "agencies",
+            text_columns(AGENCIES.columns),
+            lambda rows: ingest.one_row_per_provider(rows, AGENCIES),
+        )
 
     def source(self) -> DataFrame:
         return self.clean(self.stream(AGENCIES.feed), AGENCIES)
@@ -87,18 +84,18 @@ class SupplyCounter(StreamJob):
     county's counts and the new one put in.
     """
 
-    _COUNTS = ("hha_n", "snf_n", "providers_total")
+    _COUNTS = ("hha_n", "snf_n", "providers_total", "n_rows")
 
     @cached_property
-    def providers(self) -> dict[Registry, MergedTable]:
-        """The kept row of each provider, by registry."""
-        return {registry: _kept_rows(self, registry) for registry in REGISTRIES}
+    def providers(self) -> MergedTable:
+        """The kept row of each provider."""
+        return self.table("providers", text_columns(LISTING_KEY + LISTING_DETAILS), _kept_rows)
 
     @cached_property
     def counts(self) -> MergedTable:
         """The counts per county. ``n_rows`` includes the kept rows that have no key."""
-        measures = ", ".join(f"{name} bigint" for name in (*self._COUNTS, "n_rows"))
-        is_live = " OR ".join(f"{name} != 0" for name in (*self._COUNTS, "n_rows"))
+        measures = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        is_live = " OR ".join(f"{name} != 0" for name in self._COUNTS)
         return self.table(
             "counts",
             f"{text_columns(supply.COUNTY_KEY)}, {measures}",
@@ -115,31 +112,31 @@ class SupplyCounter(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        swaps = {registry: self._swaps(batch, registry) for registry in REGISTRIES}
+        swaps = self.hold("swaps", self._swaps(self.hold("arrived", _kept_rows(batch))))
         # The counts go first: their changes can only be worked out while the providers lack the
         # batch, so a replay must never find the providers ahead of the counts.
         self.counts.merge(self._count_changes(swaps), batch_id)
-        for registry, table in self.providers.items():
-            table.merge(swaps[registry].where("sign = 1"), batch_id)
+        self.providers.merge(swaps.where("sign = 1"), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("n_rows")
 
-    def _swaps(self, batch: DataFrame, registry: Registry) -> DataFrame:
+    def _swaps(self, arrived: DataFrame) -> DataFrame:
         """The rows that take over, with ``sign`` 1, and those that they displace, with -1."""
-        own = batch.where(F.col("registry") == registry.code)
-        arrived = self.hold(f"{registry.code}_arrived", ingest.one_row_per_provider(own, registry))
         # As a struct, the missing key of a state compares equal to itself.
-        key = F.struct(*PROVIDER_KEY).alias("key")
-        kept = self.providers[registry].read()
-        before = kept.select("*", key).join(arrived.select(key), "key", "left_semi").drop("key")
-        after = ingest.one_row_per_provider(stack([before, arrived]), registry)
+        key = F.struct(*LISTING_KEY).alias("key")
+
+        def concerned(rows: DataFrame) -> DataFrame:
+            return rows.select("*", key).join(arrived.select(key), "key", "left_semi").drop("key")
+
+        before = self.providers.read(concerned)
+        after = _kept_rows(stack([before, arrived]))
         signed = stack([after.selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign")])
-        changed = sum_by(signed, registry.columns).where("sign != 0")
-        return self.hold(f"{registry.code}_swaps", changed)
+        return sum_by(signed, LISTING_KEY + LISTING_DETAILS).where("sign != 0")
 
-    def _count_changes(self, swaps: dict[Registry, DataFrame]) -> DataFrame:
-        placed = self.study.place(self.study.correct(swaps[AGENCIES]), swaps[FACILITIES])
+    def _count_changes(self, swaps: DataFrame) -> DataFrame:
+        agencies, facilities = (ingest.rows_of(swaps, r) for r in (AGENCIES, FACILITIES))
+        placed = self.study.place(self.study.correct(agencies), facilities)
         counted = "nvl2(ccn, sign, 0)"
         return placed.where("county_geoid != ''").selectExpr(
             *supply.COUNTY_KEY,
@@ -147,3 +144,8 @@ class SupplyCounter(StreamJob):
             f"{counted} AS providers_total",
             "sign AS n_rows",
         )
+
+
+def _kept_rows(rows: DataFrame) -> DataFrame:
+    listings = rows.select(*LISTING_KEY, *LISTING_DETAILS)
+    return first_per_key(listings, LISTING_KEY, ascending(*LISTING_DETAILS))
