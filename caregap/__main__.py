@@ -1,73 +1,106 @@
-"""The command line: ``python -m caregap INPUT OUTPUT``, or the same through ``spark-submit``."""
+"""The command line: ``python -m caregap run|query|list``, or the same through ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
 
+from caregap.catalog import ready_made_queries
 from caregap.errors import InputError, StageError
 from caregap.jobs.runner import Run
 from caregap.jobs.stages import STAGES
 from caregap.session import build_session
 from caregap.settings import Settings
+from caregap.sources.outputs import Kind, Outputs
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="caregap", description="Tier counties by care providers per older resident."
+def _run(args: argparse.Namespace) -> None:
+    settings = Settings(args.vintage, args.min_pop_65p, args.keep_key_letters, args.offline)
+    run = Run(
+        build_session(),
+        args.input_folder,
+        args.output_folder,
+        settings,
+        args.state,
+        multi_line=not args.single_line_csv,
     )
-    parser.add_argument("input_folder", help="folder that holds the input tables")
-    parser.add_argument("output_folder", help="folder for the datasets, reports and chart tables")
-    parser.add_argument("--state", help="run for this state alone, for example TX")
-    parser.add_argument(
+    if args.stage:
+        run.run_stage(args.stage)
+    elif args.resume:
+        run.resume()
+    else:
+        run.start()
+
+
+def _query(args: argparse.Namespace) -> None:
+    spark, query = build_session(), ready_made_queries()[args.name]
+    folders = [args.input_folder]
+    if "output_folder" in inspect.signature(query).parameters:
+        folders.append(args.output_folder)
+    Outputs(spark, args.output_folder).write_table(Kind.ANSWER, args.name, query(spark, *folders))
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _add_run_options(run: argparse.ArgumentParser) -> None:
+    run.add_argument("--state", help="run for this state alone, for example TX")
+    run.add_argument(
         "--vintage",
         type=int,
         default=Settings.vintage,
         help="year of the population estimates (default: %(default)s)",
     )
-    parser.add_argument(
+    run.add_argument(
         "--min-pop-65p",
         type=int,
         default=Settings.min_pop_65p,
         help="fewest residents aged 65+ that a ranked county has (default: %(default)s)",
     )
-    parser.add_argument(
+    run.add_argument(
         "--keep-key-letters", action="store_true", help="keep the letters of certification numbers"
     )
-    parser.add_argument(
+    run.add_argument(
         "--offline", action="store_true", help="use the stored ZIP cache and no lookup responses"
     )
-    parser.add_argument(
+    run.add_argument(
         "--single-line-csv",
         action="store_true",
         help="promise that no CSV field holds a line break, so that large files can be split",
     )
-    extent = parser.add_mutually_exclusive_group()
+    extent = run.add_mutually_exclusive_group()
     extent.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     extent.add_argument("--stage", choices=[stage.name for stage in STAGES], help="run one stage")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="caregap", description="Tier counties by care providers per older resident."
+    )
+    commands = parser.add_subparsers(required=True)
+    run = commands.add_parser("run", help="publish all datasets, reports and chart tables")
+    run.set_defaults(command=_run)
+    _add_run_options(run)
+    query = commands.add_parser("query", help="store the answer to one ready-made query")
+    query.set_defaults(command=_query)
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see 'list'")
+    for command in (run, query):
+        command.add_argument("input_folder", help="folder that holds the input tables")
+        command.add_argument("output_folder", help="folder to write to")
+    commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run as the arguments say, and return the exit status."""
+    """Do as the arguments say, and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("caregap").setLevel(logging.INFO)
     try:
-        run = Run(
-            build_session(),
-            args.input_folder,
-            args.output_folder,
-            Settings(args.vintage, args.min_pop_65p, args.keep_key_letters, args.offline),
-            args.state,
-            multi_line=not args.single_line_csv,
-        )
-        if args.stage:
-            run.run_stage(args.stage)
-        elif args.resume:
-            run.resume()
-        else:
-            run.start()
+        args.command(args)
     except (InputError, StageError) as error:
         print(error, file=sys.stderr)
         return 1

@@ -1,7 +1,5 @@
 """What a run keeps for later runs: answered ZIP lookups and converted population vintages."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from caregap.plans.population import POPULATION_SCHEMA, vintages_in
@@ -27,11 +25,20 @@ class PopulationCache:
             outputs.spark, outputs.folder / "cache/population", POPULATION_SCHEMA
         )
 
-    def vintages(self, vintages: Iterable[int]) -> DataFrame:
-        """These vintages, storing any that are new."""
-        return self._store.get(vintages, lambda: self._study.population)
+    def vintage(self, vintage: int) -> DataFrame:
+        """One vintage, stored first if it is new. It has no rows until the source delivers it."""
+        if vintage not in self._store.stored():
+            self._store_new({vintage} & self._delivered())
+        return self._store.read([vintage])
 
     def all_vintages(self) -> DataFrame:
-        """Every vintage that is stored or that the source lists."""
-        listed = vintages_in(self._study.inputs["county_population"])
-        return self.vintages({*listed, *self._store.stored()})
+        """Every vintage that is stored or that the source has."""
+        self._store_new(self._delivered())
+        return self._store.read(self._store.stored())
+
+    def _delivered(self) -> set[int]:
+        return vintages_in(self._study.inputs["county_population"])
+
+    def _store_new(self, vintages: set[int]) -> None:
+        if new := vintages - self._store.stored():
+            self._store.add(self._study.population, new)

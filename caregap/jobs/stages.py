@@ -77,7 +77,7 @@ def geocode_by_postal_code(study: Study, stored: Outputs, publish: Publisher) ->
     Only an offline run reads what earlier runs cached. Otherwise a repeated run would report its
     own earlier lookups as cache hits, and so differ from the first.
     """
-    corrected = postal.correct_zips(stored.dataset("ingest_agencies"), study.inputs["zip_overrides"])
+    corrected = study.correct(stored.dataset("ingest_agencies"))
     cache, cached, fresh = zip_cache(stored), study.cached_zips, materialize(study.fresh_zips)
     if study.settings.offline:
         cached = newest_entries(stack([cached, cache.read()]))
@@ -113,7 +113,7 @@ def population_snapshot(study: Study, stored: Outputs, publish: Publisher) -> No
 def supply_demand_rates(study: Study, stored: Outputs, publish: Publisher) -> None:
     """Give every county its population and provider rates, and report the holes in coverage."""
     counts = stored.dataset("area_supply")
-    residents = PopulationCache(study, stored).vintages([study.settings.vintage])
+    residents = PopulationCache(study, stored).vintage(study.settings.vintage)
     rates = publish.dataset(
         "supply_demand_rates", supply.county_rates(study.counties, residents, counts)
     )
@@ -141,12 +141,13 @@ def tier_map_layer(study: Study, stored: Outputs, publish: Publisher) -> None:
     publish.chart("tier_map_legend", maps.tier_legend(metrics, study.settings.min_pop_65p))
 
 
-def trend_chart_tables(_: Study, stored: Outputs, publish: Publisher) -> None:
-    """Build the axes, points and trend line of the chart of density against aging."""
+def trend_chart_tables(study: Study, stored: Outputs, publish: Publisher) -> None:
+    """Build the axes, points and trend of the chart of density against aging, and chart notes."""
     metrics = stored.dataset("preparedness_metrics")
     limits = publish.chart("scatter_axes", charts.scatter_limits(metrics))
     points = publish.chart("scatter_dataset", charts.scatter_points(metrics, limits))
     publish.chart("linear_trend", charts.trend_lines(points))
+    publish.chart("chart_notes", charts.chart_notes(metrics, limits, study.settings.min_pop_65p))
 
 
 def summary_chart_tables(_: Study, stored: Outputs, publish: Publisher) -> None:

@@ -75,16 +75,12 @@ def _weighted_sample(
     because a few outliers can deserve a group of their own.
     """
     spread = " + ".join(f"pow({name}, 2)" for name in features)
+    uniform = "((shiftrightunsigned(xxhash64(first_key), 32) + 1) / pow(2, 32))"
     drawn = (
         rows.groupBy(*features)
         .agg(F.count("*").alias("copies"), F.min(key).alias("first_key"))
         .selectExpr("*", f"copies * (1 + ({spread}) / {len(features)}) AS importance")
-        .selectExpr(
-            *features,
-            "copies",
-            "importance",
-            "importance * pow(2, 32) / (shiftrightunsigned(xxhash64(first_key), 32) + 1) AS priority",
-        )
+        .selectExpr(*features, "copies", "importance", f"importance / {uniform} AS priority")
         .orderBy(F.desc("priority"), *features)
         .take(size + 1)
     )
@@ -112,7 +108,8 @@ def _starting_centers(points: np.ndarray, weights: np.ndarray, k: int) -> np.nda
             if np.array_equal(clusters, before):
                 break
             for cluster in np.unique(clusters):
-                centers[cluster] = np.average(points, axis=0, weights=weights * (clusters == cluster))
+                members = clusters == cluster
+                centers[cluster] = np.average(points[members], axis=0, weights=weights[members])
             before = clusters
         return centers
 

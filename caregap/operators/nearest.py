@@ -82,9 +82,8 @@ def _narrow(searches: DataFrame, sites: DataFrame, origin_key: str, level: int)
     centroid. The least such mean is the origin's ``reach``.
     """
     summaries = [F.expr(f"{f}({a}) AS {f}_{a}") for f in ("min", "max", "avg") for a in _AXES]
-    cubes = materialize(
-        sites.withColumns(_cell(level)).groupBy(*_CELL).agg(F.count("*").alias("n_sites"), *summaries)
-    )
+    by_cube = sites.withColumns(_cell(level)).groupBy(*_CELL)
+    cubes = materialize(by_cube.agg(F.count("*").alias("n_sites"), *summaries))
     gap = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in _AXES)
     mean = "2 - 2 * (x * avg_x + y * avg_y + z * avg_z)"
     reach = f"least(reach, nvl2(n_sites, greatest({gap}, {mean}) + {_SLACK}, NULL)) AS reach"

@@ -78,7 +78,7 @@ def _successors(border: DataFrame, by: str) -> DataFrame:
     """
     spokes = border.selectExpr(
         by, "node", "stack(2, true, head, tail, false, tail, head) AS (arrives, corner, far)"
-    ).selectExpr(by, "corner", "atan2(far.y - corner.y, far.x - corner.x) AS angle", "arrives", "node")
+    ).selectExpr("*", "atan2(far.y - corner.y, far.x - corner.x) AS angle")
     fans = spokes.groupBy(by, "corner").agg(
         F.expr("sort_array(collect_list(struct(angle, arrives, node))) AS fan")
     )

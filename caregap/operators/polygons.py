@@ -99,7 +99,10 @@ def locate_points(points: DataFrame, shapes: DataFrame) -> DataFrame:
             "*", "if(tail.y < head.y, tail, head) AS low", "if(tail.y < head.y, head, tail) AS high"
         )
         .selectExpr(
-            *("geoid", "polygon_index", "low", "high"),
+            "geoid",
+            "polygon_index",
+            "low",
+            "high",
             f"explode(sequence({band('low.y')}, {band('high.y')})) AS band",
         )
     )
@@ -155,9 +158,8 @@ def interior_points(shapes: DataFrame) -> DataFrame:
         # Web Mercator is linear in longitude, so only the heights need converting.
         return F.struct(vertex.x.alias("x"), mercator_y(vertex.y).alias("y"))
 
-    parts = with_costly_column(
-        polygons(shapes), "polygon", F.transform("polygon", lambda ring: F.transform(ring, projected))
-    )
+    on_the_map = F.transform("polygon", lambda ring: F.transform(ring, projected))
+    parts = with_costly_column(polygons(shapes), "polygon", on_the_map)
     heights = F.expr("sort_array(array_distinct(flatten(polygon).y))")
     scanned = with_costly_column(parts, "heights", heights).select(
         *carried, "polygon_index", "polygon", _scan_height(F.col("heights")).alias("scan_y")
@@ -170,7 +172,8 @@ def interior_points(shapes: DataFrame) -> DataFrame:
         .groupBy(*carried, "polygon_index", "scan_y")
         .agg(F.expr(f"sort_array(collect_list({crossing})) AS xs"))
         .selectExpr("*", "explode(sequence(0, size(xs) - 2, 2)) AS entry")
-        .selectExpr("*", "xs[entry + 1] - xs[entry] AS width", "(xs[entry] + xs[entry + 1]) / 2 AS lon")
+        .selectExpr("*", "xs[entry + 1] - xs[entry] AS width")
+        .selectExpr("*", "(xs[entry] + xs[entry + 1]) / 2 AS lon")
     )
     widest = descending("width") + ascending("polygon_index", "entry")
     return first_per_key(stretches, ["geoid"], widest).select(

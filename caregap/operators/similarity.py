@@ -45,7 +45,7 @@ def similar_texts(
 
 def _deletions(rows: DataFrame, text: str) -> DataFrame:
     """Signatures of the text without its characters i and j; a position past the end is none."""
-    variant = f"concat(left({text}, _i - 1), substr({text}, _i + 1, _j - _i - 1), substr({text}, _j + 1))"
+    variant = f"overlay(overlay({text}, '', _j, 1), '', _i, 1)"
     return (
         spread(rows)
         .selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _i")

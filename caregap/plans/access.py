@@ -88,7 +88,10 @@ def pooled_rates(metrics: DataFrame, cuts: DataFrame, borders: DataFrame) -> Dat
         .join(pools, "county_geoid", "left")
         .fillna(0, list(totals))
         .select(
-            *("state", "county_geoid", "tier", *totals),
+            "state",
+            "county_geoid",
+            "tier",
+            *totals,
             rate.alias("pooled_rate"),
             isolated.alias("isolated_gap"),
         )

@@ -36,7 +36,10 @@ def recoverable_zips(feed: DataFrame, states: DataFrame, dominant: DataFrame) ->
 
 
 def key_collisions(feed: DataFrame, registry: Registry, states: DataFrame) -> DataFrame:
-    """The provider keys that stand for several certification numbers once letters are dropped."""
+    """The provider keys that stand for several certification numbers once letters are dropped.
+
+    Rows are counted per number first, so only a key's distinct numbers are ever put in a list.
+    """
     sourced = clean_feed(feed.withColumn("source_id", alphanumeric_key("ccn")), registry, states)
     collisions = (
         sourced.where("ccn IS NOT NULL")
@@ -80,8 +83,11 @@ def source_disagreements(
         "cached_geoid": cached,
         "lookup_geoid": fresh,
     }
+    answers = (
+        rows.selectExpr(*ZIP_KEY, f"county_geoid AS {name}") for name, rows in sources.items()
+    )
     return (
-        stack(rows.selectExpr(*ZIP_KEY, f"county_geoid AS {name}") for name, rows in sources.items())
+        stack(answers)
         .groupBy(*ZIP_KEY)
         .agg(*[F.max(name).alias(name) for name in sources])
         .where(F.least(*sources) != F.greatest(*sources))
@@ -145,11 +151,12 @@ def orphan_codes(
             shapes.selectExpr("'boundaries' AS source", "geoid AS county_geoid", "1L AS n"),
         ]
     )
+    is_padded_form = F.col("padded_geoid") == pad_code("county_geoid")
     return (
         mentions.groupBy("source", "county_geoid")
         .agg(F.sum("n").alias("n"))
         .join(listed, "county_geoid", "left_anti")
-        .join(listed.toDF("padded_geoid"), pad_code("county_geoid") == F.col("padded_geoid"), "left")
+        .join(listed.toDF("padded_geoid"), is_padded_form, "left")
         .select("source", "county_geoid", "n", "padded_geoid")
     )
 

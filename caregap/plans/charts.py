@@ -22,10 +22,13 @@ POINT_GROUPS = (
 )
 POINT_COLORS = ("#C65D57", "#E3A84A", "#5B7DAA", "#BDBDBD")
 
-# Published wording of the trend's caption and of the eligibility bars.
+# Published wording of the charts' captions, notes and bars.
 TREND_CAPTION = (
     "Eligible counties trend: slope = %.2f providers per 10k 65+ per +1.0 in aging share; R² = %.3f"
 )
+MAP_NOTE = "County facility presence for HHAs + SNFs. Eligibility threshold: ≥%s residents age 65+."
+SCATTER_NOTE = "Y-axis capped at 95th percentile (%s). Not ranked: < %s residents age 65+."
+ELIGIBILITY_NOTE = "Zero-provider eligible counties: %d"
 ELIGIBLE_LABEL = "Eligible (ranked)"
 INELIGIBLE_LABEL = "Not eligible / not ranked"
 
@@ -39,9 +42,17 @@ def _plottable(metrics: DataFrame) -> DataFrame:
 def scatter_limits(metrics: DataFrame) -> DataFrame:
     """Each state's axis limits, which leave out the extremes that would squash the chart."""
     share, rate = F.col("aging_share"), F.col(RATE)
-    tails = {"p02": Quantile(share, 0.02), "p98": Quantile(share, 0.98), "p95": Quantile(rate, 0.95)}
+    tails = {
+        "share_p02": Quantile(share, 0.02),
+        "share_p98": Quantile(share, 0.98),
+        "rate_p95": Quantile(rate, 0.95),
+    }
     return exact_quantiles(_plottable(metrics), ["state"], tails).selectExpr(
-        "state", "greatest(0, p02) AS x_low", "least(1, p98) AS x_high", "0D AS y_low", "p95 AS y_high"
+        "state",
+        "greatest(0, share_p02) AS x_low",
+        "least(1, share_p98) AS x_high",
+        "0D AS y_low",
+        "rate_p95 AS y_high",
     )
 
 
@@ -51,7 +62,11 @@ def scatter_points(metrics: DataFrame, limits: DataFrame) -> DataFrame:
         with_cuts(_plottable(metrics), limits)
         .where(f"aging_share BETWEEN x_low AND x_high AND {RATE} BETWEEN y_low AND y_high")
         .select(
-            *("state", "county_geoid", "aging_share", RATE, "tier"),
+            "state",
+            "county_geoid",
+            "aging_share",
+            RATE,
+            "tier",
             for_tier(POINT_GROUPS).alias("point_group"),
             for_tier(POINT_COLORS).alias("color"),
         )
@@ -79,6 +94,24 @@ def trend_lines(points: DataFrame) -> DataFrame:
     return lines.withColumn("caption", caption)
 
 
+def chart_notes(metrics: DataFrame, limits: DataFrame, min_pop_65p: int) -> DataFrame:
+    """The sentence that each of a state's charts needs in order to be read correctly."""
+    minimum, cap = F.lit(f"{min_pop_65p:,}"), F.expr("format_number(y_high, '0.#')")
+    notes = {
+        "tier_map": F.format_string(MAP_NOTE, minimum),
+        "scatter": F.when(cap.isNotNull(), F.format_string(SCATTER_NOTE, cap, minimum)),
+        "eligibility": F.format_string(ELIGIBILITY_NOTE, "without_providers"),
+    }
+    return (
+        metrics.groupBy("state")
+        .agg(F.count_if("zero_provider_eligible").alias("without_providers"))
+        .join(limits, "state", "left")
+        .withColumns(notes)
+        .unpivot("state", list(notes), "chart", "note")
+        .dropna()
+    )
+
+
 def eligibility_bars(tier_counts: DataFrame) -> DataFrame:
     """Two bars per state: the counties that are ranked and those that are not."""
     bars = tier_counts.selectExpr(

@@ -25,7 +25,7 @@ _COUNTERS = 10_000
 
 
 def estimated_cuts(rates: DataFrame, min_pop_65p: int) -> DataFrame:
-    """Approximate quantiles of the ranked counties' rates, per state and for ``ALL``, in one pass."""
+    """One-pass quantiles of the ranked counties' rates, per state and for ``ALL`` states."""
     probabilities = [percent / 100 for percent in CUT_PERCENTS]
     scopes = (
         rates.where(is_eligible(min_pop_65p))
@@ -88,5 +88,6 @@ def audit_sample(placed: DataFrame, size: int = AUDIT_SAMPLE_SIZE, seed: int = 0
     return (
         top_per_group(agencies, stratum, lottery, size)
         .join(sizes, stratum)
-        .selectExpr(*columns, "stratum_size", f"stratum_size / least(stratum_size, {size}) AS weight")
+        .select(*columns, "stratum_size")
+        .withColumn("weight", F.expr(f"stratum_size / least(stratum_size, {size})"))
     )

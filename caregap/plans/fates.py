@@ -62,11 +62,16 @@ def trace_rows(study: Study) -> Fates:
         )
     )
     fate = F.expr("coalesce(fate, if(state IS NULL, 'unknown_state', 'duplicate'))")
-    traced = rows.join(outcomes.drop("registry", "state"), "row_id", "left").withColumn("fate", fate)
-    return Fates(outcomes.where("fate = 'counted'"), traced.where("fate != 'counted'").drop("row_id"))
+    lost = (
+        rows.join(outcomes.drop("registry", "state"), "row_id", "left")
+        .withColumn("fate", fate)
+        .where("fate != 'counted'")
+    )
+    return Fates(outcomes.where("fate = 'counted'"), lost.drop("row_id"))
 
 
 def count_fates(fates: Fates) -> DataFrame:
     """The number of rows per registry, state and fate. They add up to the rows of the feeds."""
     key = ["registry", "state", "fate"]
-    return stack(part.select(*key) for part in fates).groupBy(*key).agg(F.count("*").alias("n_rows"))
+    rows = stack(part.select(*key) for part in fates)
+    return rows.groupBy(*key).agg(F.count("*").alias("n_rows"))

@@ -94,9 +94,13 @@ def changes_between_releases(rows: DataFrame) -> DataFrame:
         .withColumn("change_type", change)
         .where("change_type IS NOT NULL")
         .selectExpr(
-            *(*LISTING_KEY, "release_date", "change_type"),
-            *("old.provider_name AS old_name", "new.provider_name AS new_name"),
-            *("old.zip AS old_zip", "new.zip AS new_zip"),
+            *LISTING_KEY,
+            "release_date",
+            "change_type",
+            "old.provider_name AS old_name",
+            "new.provider_name AS new_name",
+            "old.zip AS old_zip",
+            "new.zip AS new_zip",
         )
     )
 

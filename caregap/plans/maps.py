@@ -45,12 +45,17 @@ def tier_layer(metrics: DataFrame, shapes: DataFrame, labels: DataFrame) -> Data
         shapes.selectExpr("geoid AS county_geoid", "geometry")
         .join(metrics.join(points, "county_geoid", "left"), "county_geoid", "left")
         .select(
-            *("county_geoid", "state", "tier", "preparedness_4cat"),
+            "county_geoid",
+            "state",
+            "tier",
+            "preparedness_4cat",
             for_tier(FILL_COLORS).alias("fill_color"),
             F.when(F.col("tier") == ZERO_PROVIDERS, F.col("county_name")).alias("label"),
             F.expr("size(geometry) AS n_polygons"),
             F.expr("bigint(size(flatten(flatten(geometry)))) AS n_vertices"),
-            *("label_lon", "label_lat", "geometry"),
+            "label_lon",
+            "label_lat",
+            "geometry",
         )
     )
 

@@ -131,8 +131,10 @@ def distances_to_peers(clustered: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def forecast_demand(rates: DataFrame, population: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
-    """Each county's older residents in ``year`` at its past growth, and the rate at today's supply."""
+def forecast_demand(
+    rates: DataFrame, population: DataFrame, year: int = FORECAST_YEAR
+) -> DataFrame:
+    """Each county's older residents in ``year`` at its past growth, and the resulting rate."""
     fit = least_squares(F.log("pop_65p"), F.col("vintage") - year)
     enough = F.count("*") >= MIN_VINTAGES
     future = f"pop_65p_{year}"
@@ -149,7 +151,11 @@ def forecast_demand(rates: DataFrame, population: DataFrame, year: int = FORECAS
         rates.join(growth, "county_geoid", "left")
         .fillna(0, ["n_vintages"])
         .select(
-            *(*COUNTY_KEY, "providers_total", "n_vintages", "growth_factor", future),
+            *COUNTY_KEY,
+            "providers_total",
+            "n_vintages",
+            "growth_factor",
+            future,
             rate_per_population(F.col("providers_total"), F.col(future)).alias(f"rate_{year}"),
         )
     )

@@ -49,15 +49,15 @@ def conform_population(population: DataFrame) -> DataFrame:
     )
 
 
-def vintages_in(population: DataFrame) -> list[int]:
+def vintages_in(population: DataFrame) -> set[int]:
     """The years that a population table covers."""
-    return sorted(row.vintage for row in population.select("vintage").distinct().collect())
+    return {row.vintage for row in population.select("vintage").distinct().collect()}
 
 
 def pull_profile(conformed: DataFrame) -> DataFrame:
     """Each pull's layout, and its counties whose figures are missing or cannot be right."""
-    pulls = conformed.groupBy(state_code_of("county_geoid").alias("state_code"), "vintage", "layout")
-    return pulls.agg(
+    state_code = state_code_of("county_geoid").alias("state_code")
+    return conformed.groupBy(state_code, "vintage", "layout").agg(
         F.count("*").alias("n_counties"),
         F.expr("count_if(total_pop IS NULL OR pop_65p IS NULL) AS n_missing"),
         F.expr("count_if(least(total_pop, pop_65p) <= 0) AS n_not_positive"),

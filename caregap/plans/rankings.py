@@ -51,17 +51,22 @@ def extreme_counties(metrics: DataFrame, limit: int = EXTREME_COUNTIES) -> DataF
     """Each state's worst and best supplied ranked counties. A small state's lists can overlap."""
     measures = (RATE, "providers_total", "pop_65p")
     lists = {
-        f"Bottom {limit} (eligible, lowest density)": ascending(*measures, "county_geoid"),
-        f"Top {limit} (eligible, highest density)": descending(*measures) + ascending("county_geoid"),
+        f"Bottom {limit} (eligible, lowest density)": ascending(*measures),
+        f"Top {limit} (eligible, highest density)": descending(*measures),
     }
-    ranked = metrics.where("eligible_for_rate")
-    both = stack(
-        top_per_group(ranked, ["state"], order, limit).withColumn("rank_group", F.lit(title))
-        for title, order in lists.items()
-    )
-    return both.select(
-        *("state", "rank_group", "position", "county_name", "county_geoid"),
-        *("pop_65p", "providers_total"),
+
+    def titled_list(title: str) -> DataFrame:
+        ranked = metrics.where("eligible_for_rate").withColumn("rank_group", F.lit(title))
+        return top_per_group(ranked, ["state"], lists[title] + ascending("county_geoid"), limit)
+
+    return stack(map(titled_list, lists)).select(
+        "state",
+        "rank_group",
+        "position",
+        "county_name",
+        "county_geoid",
+        "pop_65p",
+        "providers_total",
         rounded_ratio(F.col("providers_total"), F.col("pop_65p"), 2, RATE_BASE).alias(RATE),
     )
 
@@ -96,11 +101,14 @@ def provider_shortfall(metrics: DataFrame, cuts: DataFrame) -> DataFrame:
     # Solving for the count can land one off when the rate would sit right on the cut, so the
     # counts around the estimate are tried with the very formula that decides the tiers.
     estimate = F.floor(cut * older / RATE_BASE)
-    enough = [
-        F.when(rate_per_population(estimate + step, older) > cut, estimate + step) for step in (0, 1)
-    ]
+    enough = [F.when(rate_per_population(n, older) > cut, n) for n in (estimate, estimate + 1)]
     gaps = with_cuts(metrics.where(F.col("tier").isin(*GAP_TIERS)), cuts).select(
-        *("state", "county_geoid", "tier", "pop_65p", "providers_total", "q1_cut"),
+        "state",
+        "county_geoid",
+        "tier",
+        "pop_65p",
+        "providers_total",
+        "q1_cut",
         (F.coalesce(*enough, estimate + 2) - present).alias("providers_needed"),
     )
     urgency = ascending("tier") + descending("pop_65p") + ascending("county_geoid")

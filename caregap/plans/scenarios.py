@@ -100,9 +100,10 @@ def land_weighted_agencies(placed: DataFrame, overlaps: DataFrame) -> DataFrame:
 
     Agencies are counted per ZIP first, so a crowded ZIP meets its overlaps once.
     """
-    groups = materialize(
-        placed.groupBy(*ZIP_KEY, "county_geoid", "match_method").agg(F.expr("count(ccn) AS agencies"))
-    ).where("agencies > 0 AND county_geoid IS NOT NULL")
+    per_zip = placed.groupBy(*ZIP_KEY, "county_geoid", "match_method").agg(
+        F.count("ccn").alias("agencies")
+    )
+    groups = materialize(per_zip).where("agencies > 0 AND county_geoid IS NOT NULL")
     land = overlaps.where("arealand_part > 0").withColumnRenamed("zcta5", "zip5")
     zip_land = land.groupBy(*ZIP_KEY).agg(
         F.sum("arealand_part").alias("zip_land"), F.lit(BY_OVERLAP).alias("match_method")
@@ -130,6 +131,7 @@ def tier_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             f"tier AS {age}_tier",
         )
 
+    pairs = [f"{age}_{what}" for what in ("pop_65p", "quartile", "tier") for age in ("old", "new")]
     cause = (
         F.when(F.isnull("old_pop_65p") | F.isnull("new_pop_65p"), "missing_population")
         .when(F.isnull("old_quartile") | F.isnull("new_quartile"), "eligibility")
@@ -139,9 +141,5 @@ def tier_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         side(old, "old")
         .join(side(new, "new"), ["county_geoid", "state"], "full")
         .where("NOT (old_tier <=> new_tier AND old_quartile <=> new_quartile)")
-        .select(
-            *COUNTY_KEY,
-            *[f"{age}_{what}" for what in ("pop_65p", "quartile", "tier") for age in ("old", "new")],
-            cause.alias("cause"),
-        )
+        .select(*COUNTY_KEY, *pairs, cause.alias("cause"))
     )

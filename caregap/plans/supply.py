@@ -22,8 +22,17 @@ RATE_OF = {"providers_total": RATE, "hha_n": "hha_per_10k_65p", "snf_n": "snf_pe
 _COUNTS = ["hha_n", "snf_n", "providers_total"]
 
 _DIRECTORY_COLUMNS = (
-    *("registry", "state", "ccn", "provider_name", "address", "city", "zip", "phone"),
-    *("county_name", "county_geoid", "match_method"),
+    "registry",
+    "state",
+    "ccn",
+    "provider_name",
+    "address",
+    "city",
+    "zip",
+    "phone",
+    "county_name",
+    "county_geoid",
+    "match_method",
 )
 
 

@@ -81,8 +81,8 @@ def repair_cache(cache: DataFrame) -> DataFrame:
 
 def newest_entries(cache: DataFrame) -> DataFrame:
     """One entry per state and ZIP of a typed cache."""
-    order = descending("retrieval_date", "hud_tot_ratio") + ascending("county_geoid", "match_source")
-    return first_per_key(cache, ZIP_KEY, order)
+    newest = descending("retrieval_date", "hud_tot_ratio")
+    return first_per_key(cache, ZIP_KEY, newest + ascending("county_geoid", "match_source"))
 
 
 def lookup_candidates(responses: DataFrame, states: DataFrame) -> DataFrame:

@@ -51,3 +51,10 @@ def scatter_dataset(spark: SparkSession, input_folder: str) -> DataFrame:
 def linear_trend(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each state's trend of provider density on the share of older residents."""
     return charts.trend_lines(scatter_dataset(spark, input_folder))
+
+
+def chart_notes(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The notes under each state's charts: the minimum, the axis cap and the gaps counted."""
+    study = Study.of(spark, input_folder)
+    limits = charts.scatter_limits(study.stored_metrics)
+    return charts.chart_notes(study.stored_metrics, limits, study.settings.min_pop_65p)

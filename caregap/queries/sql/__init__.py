@@ -30,5 +30,6 @@ def prerequisites(name: str) -> list[str]:
 
 def standalone(name: str) -> str:
     """A statement together with all that it builds on, as one query over the input tables."""
-    steps = [f"{step} AS MATERIALIZED (\n{statement(step)})" for step in [*prerequisites(name), name]]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    steps = [*prerequisites(name), name]
+    clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{statement(step)})" for step in steps)
+    return f"WITH {clauses}\nSELECT * FROM {name}"

@@ -9,7 +9,8 @@ SELECT state, count(*) AS n_points,
     min(x) AS x_min, max(x) AS x_max,
     intercept + slope * x_min AS y_at_min, intercept + slope * x_max AS y_at_max,
     printf(
-        'Eligible counties trend: slope = %.2f providers per 10k 65+ per +1.0 in aging share; R² = %.3f',
+        'Eligible counties trend: slope = %.2f providers per 10k 65+ '
+            || 'per +1.0 in aging share; R² = %.3f',
         slope, r2
     ) AS caption
 FROM points

@@ -1,9 +1,9 @@
 -- uses: alias_targets, area_name_crosswalk, ingest_facilities
 SELECT *,
-    (SELECT min(geoid) FROM area_name_crosswalk c WHERE c.state = a.state AND county_name = from_name)
+    (SELECT min(geoid) FROM area_name_crosswalk WHERE state = a.state AND county_name = from_name)
         AS from_geoid,
-    (SELECT min(geoid) FROM area_name_crosswalk c WHERE c.state = a.state AND county_name = to_name)
+    (SELECT min(geoid) FROM area_name_crosswalk WHERE state = a.state AND county_name = to_name)
         AS to_geoid,
-    (SELECT count(*) FROM ingest_facilities f WHERE f.state = a.state AND county_name = from_name)
+    (SELECT count(*) FROM ingest_facilities WHERE state = a.state AND county_name = from_name)
         AS n_facilities
 FROM alias_targets a

@@ -4,7 +4,8 @@ WITH listed AS (
 ), mentioned AS (
     SELECT 'supply' AS source, county_geoid, sum(providers_total)::BIGINT AS n
     FROM area_supply GROUP BY county_geoid
-    UNION ALL SELECT 'population', geoid, count(DISTINCT vintage) FROM county_population GROUP BY geoid
+    UNION ALL SELECT 'population', geoid, count(DISTINCT vintage)
+    FROM county_population GROUP BY geoid
     UNION ALL SELECT 'boundaries', geoid, 1 FROM county_shapes
 )
 SELECT mentioned.*, code AS padded_geoid

@@ -5,7 +5,8 @@ WITH slots AS (
     JOIN (SELECT DISTINCT registry, release_date FROM registry_listings) USING (registry)
 ), compared AS (
     SELECT registry, state, ccn, release_date,
-        lag(received_at IS NOT NULL) OVER releases AS was_listed, received_at IS NOT NULL AS is_listed,
+        lag(received_at IS NOT NULL) OVER releases AS was_listed,
+        received_at IS NOT NULL AS is_listed,
         lag(provider_name) OVER releases AS old_name, provider_name AS new_name,
         lag(zip) OVER releases AS old_zip, zip AS new_zip
     FROM slots

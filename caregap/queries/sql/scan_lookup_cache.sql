@@ -2,7 +2,8 @@ WITH typed AS (
     SELECT state,
         lpad(nullif(regexp_replace(zip5, '[^0-9]', '', 'g'), '')[:5], 5, '0') AS zip5,
         trim(county_geoid, ' ' || chr(9)) AS county_geoid,
-        try_cast(regexp_extract(hud_tot_ratio, '^[ \t]*([-+0-9.eE]+)[ \t]*$', 1) AS DOUBLE) AS ratio,
+        try_cast(regexp_extract(hud_tot_ratio, '^[ \t]*([-+0-9.eE]+)[ \t]*$', 1) AS DOUBLE)
+            AS ratio,
         match_source,
         try_cast(regexp_extract(retrieval_date, '^\d{4}-\d{2}-\d{2}$') AS DATE) AS retrieval_date
     FROM zip_lookup_cache

@@ -1,6 +1,7 @@
 -- uses: registry_rows
 WITH counts AS (
-    SELECT registry, state, nullif(if(registry = 'snf', county_name, zip), '') AS value, count(*) AS n
+    SELECT registry, state, nullif(if(registry = 'snf', county_name, zip), '') AS value,
+        count(*) AS n
     FROM registry_rows
     GROUP BY ALL
 )

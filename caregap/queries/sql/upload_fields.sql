@@ -2,7 +2,8 @@ WITH texts AS (
     SELECT file_id, regexp_replace(content, '^\x{FEFF}', '') AS text FROM registry_files
 ), tokenized AS (
     SELECT file_id, text,
-        regexp_extract_all(text || chr(13) || chr(10), '("(?:[^"]|"")*"|[^",\n]*?)(?:,|\r?\n)') AS tokens
+        regexp_extract_all(text || chr(13) || chr(10), '("(?:[^"]|"")*"|[^",\n]*?)(?:,|\r?\n)')
+            AS tokens
     FROM texts
 ), tokens AS (
     SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS nth

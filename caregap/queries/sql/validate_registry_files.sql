@@ -7,7 +7,8 @@ WITH headers AS (
     GROUP BY file_id
 ), shapes AS (
     SELECT file_id, zip_column, n_columns, count(*) - 1 AS n_records,
-        count(*) FILTER (width < n_columns) AS n_short, count(*) FILTER (width > n_columns) AS n_long
+        count(*) FILTER (width < n_columns) AS n_short,
+        count(*) FILTER (width > n_columns) AS n_long
     FROM (SELECT file_id, record_no, count(*) AS width FROM upload_fields GROUP BY ALL)
     JOIN headers USING (file_id)
     GROUP BY ALL

@@ -33,7 +33,8 @@ SESSION_DEFAULTS = {
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings; ``conf`` overrides them."""
-    builder = SparkSession.builder.appName("caregap").config(map={**SESSION_DEFAULTS, **(conf or {})})
+    settings = {**SESSION_DEFAULTS, **(conf or {})}
+    builder = SparkSession.builder.appName("caregap").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

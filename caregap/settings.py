@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from caregap.errors import InputError
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -21,4 +23,4 @@ class Settings:
 
     def __post_init__(self) -> None:
         if self.min_pop_65p <= 0:
-            raise ValueError("min_pop_65p must be positive: an empty county has no rate to rank")
+            raise InputError("min_pop_65p must be positive: an empty county has no rate to rank")

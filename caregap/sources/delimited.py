@@ -3,13 +3,12 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caregap.errors import InputError
 from caregap.functions.headers import clean_column_names
 from caregap.session import map_concurrently
-from caregap.sources.files import Folder, escape_glob
+from caregap.sources.files import escape_glob
 
 # RFC 4180 quoting, in which a backslash is ordinary text and white space belongs to the value.
 _DIALECT = {
@@ -26,7 +25,7 @@ def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def write_csv_folders(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Like :func:`write_csv`, with a subfolder per value of a column. Returns the rows read back."""
+    """Like :func:`write_csv`, with a subfolder per value of a column. Returns what was stored."""
     writer = _writer(rows, len(rows.columns) - 1).option("partitionOverwriteMode", "static")
     writer.partitionBy(column).csv(path)
     written = read_csv(rows.sparkSession, path, schema=rows.schema)

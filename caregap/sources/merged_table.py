@@ -64,7 +64,7 @@ class MergedTable:
         return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Merge a batch in. Rising ``batch_id`` values, if given, make a replayed batch harmless."""
+        """Merge a batch in. Rising ``batch_id`` values, if given, make a replay harmless."""
         parts = self._live_parts()
         next_id = parts[-1].batch_id + 1 if parts else 0
         batch_id = next_id if batch_id is None else batch_id

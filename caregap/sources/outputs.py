@@ -21,14 +21,15 @@ class Kind(StrEnum):
     DATASET = "dataset"
     REPORT = "report"
     CHART = "chart"
+    ANSWER = "answer"
 
 
 class Outputs:
     """Published results, each in a subfolder of its own that the next run replaces.
 
-    ``datasets/<name>`` and ``charts/<name>`` are Parquet. ``reports/<name>`` is CSV, as is
-    ``datasets_csv/<name>``, the copy of a dataset for people without Spark. A report or chart
-    may be written in parts, named ``<name>/<part>``.
+    ``datasets/<name>``, ``charts/<name>`` and the ``answers/<name>`` of single queries are Parquet.
+    ``reports/<name>`` is CSV, as is ``datasets_csv/<name>``, the copy of a dataset for people
+    without Spark. An output may be written in parts, named ``<name>/<part>``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -49,21 +50,22 @@ class Outputs:
 
     def dataset(self, name: str) -> DataFrame:
         """Read a stored dataset."""
-        return self.spark.read.parquet(self.path(Kind.DATASET, name))
+        return self.read(Kind.DATASET, name)
 
     def chart(self, name: str) -> DataFrame:
-        """Read a stored chart table, with all its parts."""
-        return self.spark.read.parquet(self.path(Kind.CHART, name), recursiveFileLookup=True)
+        """Read a stored chart table."""
+        return self.read(Kind.CHART, name)
 
     def report(self, name: str, **types: str) -> DataFrame:
-        """Read a stored report. Columns are text, so codes keep their zeros, unless given a type."""
-        rows = read_csv(self.spark, self.path(Kind.REPORT, name), recursiveFileLookup=True)
+        """Read a stored report. Columns without a given type are text, so codes keep zeros."""
+        rows = self.read(Kind.REPORT, name)
         return rows.withColumns({column: rows[column].cast(kind) for column, kind in types.items()})
 
     def read(self, kind: Kind, name: str) -> DataFrame:
-        """Read a stored output of any kind."""
-        readers = {Kind.DATASET: self.dataset, Kind.REPORT: self.report, Kind.CHART: self.chart}
-        return readers[kind](name)
+        """Read a stored output of any kind, with all its parts."""
+        if kind == Kind.REPORT:
+            return read_csv(self.spark, self.path(kind, name), recursiveFileLookup=True)
+        return self.spark.read.parquet(self.path(kind, name), recursiveFileLookup=True)
 
     def write_table(self, kind: Kind, name: str, rows: DataFrame) -> DataFrame:
         """Store an output as Parquet, and return the stored table."""
@@ -106,7 +108,8 @@ class Publisher:
 
     def alongside(self, work: Callable[[], object]) -> None:
         """Start work whose result the caller does not need."""
-        self._pending.append(self._pool.submit(inheritable_thread_target(self._outputs.spark)(work)))
+        in_job_group = inheritable_thread_target(self._outputs.spark)
+        self._pending.append(self._pool.submit(in_job_group(work)))
 
     def wait(self) -> None:
         """Wait for everything started alongside, and raise the first error."""

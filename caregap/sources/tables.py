@@ -67,7 +67,8 @@ TABLES = {
         | _ARRIVAL
     ),
     "registry_files": Table(
-        {"file_id": "bigint", "received_at": "timestamp"} | _text("registry", "file_name", "content")
+        {"file_id": "bigint", "received_at": "timestamp"}
+        | _text("registry", "file_name", "content")
     ),
     "state_codes": Table(_text("state", "state_code"), state_key="state"),
     "county_codes": Table(_text("state_code", "county_code", "county"), code_key="state_code"),

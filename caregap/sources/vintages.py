@@ -1,8 +1,8 @@
-"""A store that computes each vintage of a table once and reuses it afterwards."""
+"""A store that holds each vintage of a table once, for reuse."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregap.operators.columns import empty_table
@@ -10,7 +10,7 @@ from caregap.sources.files import Folder
 
 
 class VintageStore:
-    """A Parquet table partitioned by ``vintage``, in which a stored vintage never changes."""
+    """A Parquet table partitioned by ``vintage``. A vintage counts only once it is whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
@@ -21,31 +21,17 @@ class VintageStore:
         """The vintages that are stored in full."""
         return {int(name.removeprefix("vintage=")) for name in self._folder.committed()}
 
-    def get(self, vintages: Iterable[int], produce: Callable[[], DataFrame]) -> DataFrame:
-        """The rows of these vintages. ``produce`` is called only if one is not stored in full.
+    def add(self, rows: DataFrame, vintages: Collection[int]) -> None:
+        """Store vintages that ``rows`` has, in one pass, over any remains of an earlier attempt."""
+        writer = rows.where(F.col("vintage").isin(*vintages)).write.partitionBy("vintage")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
+        for vintage in vintages:
+            self._folder.mark_committed(f"vintage={vintage}")
 
-        A vintage without rows is not stored, so that a later delivery of it is picked up.
-        """
-        wanted, stored = set(vintages), self.stored()
-        if missing := sorted(wanted - stored):
-            stored |= self._store(produce().where(F.col("vintage").isin(missing)))
-        paths = [self._folder / f"vintage={vintage}" for vintage in sorted(wanted & stored)]
+    def read(self, vintages: Collection[int]) -> DataFrame:
+        """The rows of those of the vintages that are stored in full."""
+        paths = [self._folder / f"vintage={year}" for year in sorted(self.stored() & set(vintages))]
         if not paths:
             return self._empty
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(*self._empty.columns)
-
-    def _store(self, rows: DataFrame) -> set[int]:
-        """Write the vintages in one pass, over any remains of an interrupted attempt."""
-        seen = Observation()
-        (
-            rows.observe(seen, F.collect_set("vintage").alias("vintages"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("vintage")
-            .parquet(self._folder.path)
-        )
-        written = set(seen.get["vintages"])
-        for vintage in written:
-            self._folder.mark_committed(f"vintage={vintage}")
-        return written

@@ -74,8 +74,8 @@ class CacheRefresher(StreamJob):
         """The cache, with what is needed to weigh a stored answer against a late one."""
 
         def best(entries: DataFrame) -> DataFrame:
-            order = descending("fetched_at", "hud_tot_ratio", "res_ratio") + ascending("county_geoid")
-            return first_per_key(entries, ZIP_KEY, order)
+            strongest = descending("fetched_at", "hud_tot_ratio", "res_ratio")
+            return first_per_key(entries, ZIP_KEY, strongest + ascending("county_geoid"))
 
         return self.table("cache", f"{CACHE_SCHEMA}, fetched_at timestamp, res_ratio double", best)
 
@@ -144,8 +144,9 @@ class LookupWaits(StreamJob):
         arrivals = self.hold("arrivals", batch)
         answers = arrivals.where("answered_at IS NOT NULL")
         self.answers.merge(answers, batch_id)
-        due = self.hold("due", stack([self._new_waits(arrivals), self._waits_within_reach(answers)]))
-        relevant = lookup_join(self.answers.read(), due.select(*ZIP_KEY).distinct(), ZIP_KEY, "semi")
+        due = self.hold("due", stack([self._new_waits(arrivals), self._waits_near(answers)]))
+        due_zips = due.select(*ZIP_KEY).distinct()
+        relevant = self.answers.read(lambda rows: lookup_join(rows, due_zips, ZIP_KEY, "left_semi"))
         self.waits.merge(
             next_event_join(due, relevant, ZIP_KEY, "received_at", "answered_at", ANSWER_DEADLINE),
             batch_id,
@@ -157,17 +158,19 @@ class LookupWaits(StreamJob):
     def _new_waits(self, arrivals: DataFrame) -> DataFrame:
         agencies = arrivals.where("ccn IS NOT NULL AND zip IS NOT NULL").drop("zip5")
         corrected = self.study.correct(agencies)
-        return lookup_join(corrected, self.study.known_zips, ZIP_KEY, "anti").select(*self._WAIT_KEY)
+        unknown = lookup_join(corrected, self.study.known_zips, ZIP_KEY, "left_anti")
+        return unknown.select(*self._WAIT_KEY)
 
-    def _waits_within_reach(self, answers: DataFrame) -> DataFrame:
+    def _waits_near(self, answers: DataFrame) -> DataFrame:
         """The stored waits from the week before the first new answer for their ZIP to the last."""
         answered = F.unix_micros("answered_at")
         spans = answers.groupBy(*ZIP_KEY).agg(
             (F.min(answered) - ANSWER_DEADLINE // timedelta(microseconds=1)).alias("since"),
             F.max(answered).alias("until"),
         )
-        return (
-            lookup_join(self.waits.read(), spans, ZIP_KEY, "inner")
-            .where("unix_micros(received_at) BETWEEN since AND until")
-            .select(*self._WAIT_KEY)
-        )
+
+        def within_spans(waits: DataFrame) -> DataFrame:
+            spanned = lookup_join(waits, spans, ZIP_KEY, "inner")
+            return spanned.where("unix_micros(received_at) BETWEEN since AND until")
+
+        return self.waits.read(within_spans).select(*self._WAIT_KEY)

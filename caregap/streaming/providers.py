@@ -40,8 +40,6 @@ class AgencyIngest(StreamJob):
 class UploadLoader(StreamJob):
     """Loads each good uploaded file once and sets the others aside. The result is the load log."""
 
-    _LOG_KEY = ("registry", "received_on", "status")
-
     @cached_property
     def records(self) -> MergedTable:
         """The conformed records of all good files."""
@@ -56,8 +54,11 @@ class UploadLoader(StreamJob):
     @cached_property
     def log(self) -> MergedTable:
         """Files and loaded records per registry, day and status."""
-        schema = "registry string, received_on date, status string, n_files bigint, n_records bigint"
-        return self.table("log", schema, lambda rows: sum_by(rows, self._LOG_KEY))
+        return self.table(
+            "log",
+            "registry string, received_on date, status string, n_files bigint, n_records bigint",
+            lambda rows: sum_by(rows, ["registry", "received_on", "status"]),
+        )
 
     def source(self) -> DataFrame:
         return uploads.validate_files(self.stream("registry_files"))
@@ -80,16 +81,17 @@ class UploadLoader(StreamJob):
 class SupplyCounter(StreamJob):
     """Keeps the providers per county current from both registries.
 
-    A batch places only the providers whose kept row it changes: the old row is taken out of its
-    county's counts and the new one put in.
+    Nothing is recounted. When an arriving row takes over from a provider's kept row, the old row
+    is taken out of the county that it was counted in and the new one is put into its own.
     """
 
+    _KEPT = (*LISTING_KEY, *LISTING_DETAILS, "county_geoid")
     _COUNTS = ("hha_n", "snf_n", "providers_total", "n_rows")
 
     @cached_property
     def providers(self) -> MergedTable:
-        """The kept row of each provider."""
-        return self.table("providers", text_columns(LISTING_KEY + LISTING_DETAILS), _kept_rows)
+        """The kept row of each provider, with its county."""
+        return self.table("providers", text_columns(self._KEPT), _kept_rows)
 
     @cached_property
     def counts(self) -> MergedTable:
@@ -112,10 +114,11 @@ class SupplyCounter(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        swaps = self.hold("swaps", self._swaps(self.hold("arrived", _kept_rows(batch))))
+        arrived = self.hold("arrived", _kept_rows(batch.select(*LISTING_KEY, *LISTING_DETAILS)))
+        swaps = self.hold("swaps", self._swaps(arrived))
         # The counts go first: their changes can only be worked out while the providers lack the
         # batch, so a replay must never find the providers ahead of the counts.
-        self.counts.merge(self._count_changes(swaps), batch_id)
+        self.counts.merge(_count_changes(swaps), batch_id)
         self.providers.merge(swaps.where("sign = 1"), batch_id)
 
     def result(self) -> DataFrame:
@@ -129,23 +132,24 @@ class SupplyCounter(StreamJob):
         def concerned(rows: DataFrame) -> DataFrame:
             return rows.select("*", key).join(arrived.select(key), "key", "left_semi").drop("key")
 
+        agencies, facilities = (ingest.rows_of(arrived, r) for r in (AGENCIES, FACILITIES))
+        placed = self.study.place(self.study.correct(agencies), facilities).select(*self._KEPT)
         before = self.providers.read(concerned)
-        after = _kept_rows(stack([before, arrived]))
+        after = _kept_rows(stack([before, placed]))
         signed = stack([after.selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign")])
-        return sum_by(signed, LISTING_KEY + LISTING_DETAILS).where("sign != 0")
-
-    def _count_changes(self, swaps: DataFrame) -> DataFrame:
-        agencies, facilities = (ingest.rows_of(swaps, r) for r in (AGENCIES, FACILITIES))
-        placed = self.study.place(self.study.correct(agencies), facilities)
-        counted = "nvl2(ccn, sign, 0)"
-        return placed.where("county_geoid != ''").selectExpr(
-            *supply.COUNTY_KEY,
-            *[f"if(registry = '{r.code}', {counted}, 0) AS {r.code}_n" for r in REGISTRIES],
-            f"{counted} AS providers_total",
-            "sign AS n_rows",
-        )
+        return sum_by(signed, self._KEPT).where("sign != 0")
+
+
+def _kept_rows(listings: DataFrame) -> DataFrame:
+    """Each provider's row that sorts first by the columns after the key."""
+    return first_per_key(listings, LISTING_KEY, ascending(*listings.columns[len(LISTING_KEY) :]))
 
 
-def _kept_rows(rows: DataFrame) -> DataFrame:
-    listings = rows.select(*LISTING_KEY, *LISTING_DETAILS)
-    return first_per_key(listings, LISTING_KEY, ascending(*LISTING_DETAILS))
+def _count_changes(swaps: DataFrame) -> DataFrame:
+    counted = "nvl2(ccn, sign, 0)"
+    return swaps.where("county_geoid != ''").selectExpr(
+        *supply.COUNTY_KEY,
+        *[f"if(registry = '{r.code}', {counted}, 0) AS {r.code}_n" for r in REGISTRIES],
+        f"{counted} AS providers_total",
+        "sign AS n_rows",
+    )

@@ -42,7 +42,7 @@ def distance_km(lon_a: float, lat_a: float, lon_b: float, lat_b: float) -> float
 
     def vector(lon: float, lat: float) -> np.ndarray:
         lon, lat = math.radians(lon), math.radians(lat)
-        return np.array([math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)])
+        return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
     a, b = vector(lon_a, lat_a), vector(lon_b, lat_b)
     return 2 * 6371 * math.atan2(np.linalg.norm(a - b), np.linalg.norm(a + b))

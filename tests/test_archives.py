@@ -3,16 +3,17 @@
 from datetime import date
 
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from caregap import Study
 from caregap.jobs import archives
+from caregap.jobs.caches import PopulationCache
 from caregap.queries import files, lookups, quality
+from caregap.sources.outputs import Outputs
 from tests.expected import assert_same_table, rows_of
 
 
-def test_listings_do_not_depend_on_batch_order_or_replays(spark, sample_folder, plain_sql, tmp_path):
+def test_listings_ignore_batch_order_and_replays(spark, sample_folder, plain_sql, tmp_path):
     rows = Study.of(spark, sample_folder).cleaned_rows.where("ccn IS NOT NULL")
     listings, is_late = archives.current_listings(spark, tmp_path), F.month("received_at") > 6
     for batch in (rows.where(is_late), rows.where(~is_late), rows.where(is_late)):
@@ -27,6 +28,19 @@ def test_updating_the_zip_cache_again_changes_nothing(spark, sample_folder, plai
     assert_same_table(again, plain_sql.table("lookup_cache_upsert"))
 
 
+def test_each_population_vintage_is_stored_once_when_it_first_arrives(spark, tmp_path):
+    def cache_after_delivery(*lines: str) -> PopulationCache:
+        header = "geoid,vintage,dp05_0001e,dp05_0024e"
+        (tmp_path / "county_population.csv").write_text("\n".join([header, *lines]))
+        return PopulationCache(Study.of(spark, tmp_path), Outputs(spark, tmp_path / "output"))
+
+    first = cache_after_delivery("4800001,2022,10,1")
+    assert first.vintage(2023).isEmpty()
+    assert rows_of(first.vintage(2022), "total_pop") == [(10,)]
+    second = cache_after_delivery("4800001,2022,99,9", "4800001,2023,20,2")
+    assert rows_of(second.all_vintages(), "vintage", "total_pop") == [(2022, 10), (2023, 20)]
+
+
 def test_redoing_one_release_replaces_only_its_rows(spark, sample_folder, plain_sql, tmp_path):
     study = Study.of(spark, sample_folder)
     archives.backfill_tiers(study, str(tmp_path))

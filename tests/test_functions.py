@@ -19,12 +19,12 @@ TEXT_CASES = {
         " \tN/A ": None,
         "NULL": None,
         "n/a": "n/a",
-        " NA": "NA",
+        "\u00a0NA": "NA",
         "NA\n": "NA",
         "\n": "",
         "plain words": "plain words",
-        " a  b\t\r\nc  d\u0085": "a b c d",
-        "zero​width": "zero​width",
+        " a  b\t\r\nc\u00a0\u2003d\u0085": "a b c d",
+        "zero\u200bwidth": "zero\u200bwidth",
     },
     text.place_key: {
         None: None,
@@ -36,14 +36,14 @@ TEXT_CASES = {
         "ash-belm": "Ash-Belm",
         "McOrrel": "Mcorrel",
         "O'TARN": "O'tarn",
-        "ÉSKÉD": "Éskéd",
+        "E\u0301SKE\u0301D": "E\u0301ske\u0301d",
         "County": None,
     },
     text.tidy_place_name: {"County": "", "c.n.t.y": ""},
     codes.provider_key: {"45-E001": "45001", "007": "007", "none": None, "٣٤": None, None: None},
     codes.alphanumeric_key: {" 45-e001 ": "45E001"},
     codes.phone_digits: {"(100) 555-0101": "1005550101", "unlisted": "", " N/A": None, None: None},
-    codes.state_abbreviation: {" tx ": "TX", "NA": None, "na": "NA"},
+    codes.state_abbreviation: {" tx\u00a0": "TX", "NA": None, "na": "NA"},
     codes.strict_zip: {"75001-1234": "75001", "750011234": "75001", "501": None, "7500 1": None},
     codes.lenient_zip: {"75001-1234": "75001", "501": "00501", "7500 1": "75001", "abc": None},
     codes.pad_code: {"700001": "0700001", "480000123": "480000123", None: None},
@@ -67,7 +67,7 @@ TEXT_CASES = {
         "% Occupied": "percent_occupied",
         "Owner's Type": "owners_type",
         "Téléphone": "telephone",
-        "TéléPhone": "tele_phone",
+        "Te\u0301le\u0301Phone": "tele_phone",
         "2024 Rating": "x2024_rating",
         "zip5": "zip5",
         " ?": "x",
@@ -84,7 +84,7 @@ def test_text_function(table, function):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.lists(st.text("aAbB1 _%#'é́Éßİ\n", max_size=5)), min_size=20, max_size=40))
+@given(st.lists(st.lists(st.text("aAbB1 _%#'é\u0301Éßİ\n", max_size=5)), min_size=20, max_size=40))
 def test_headers_in_a_column_and_in_a_schema_get_the_same_names(table, header_rows):
     cleaned = table("raw array<string>", zip(header_rows)).select(
         "raw", headers.number_repeats(F.transform("raw", headers.snake_case))

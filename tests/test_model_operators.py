@@ -12,8 +12,8 @@ from tests.expected import rows_of
 def test_least_squares_is_null_without_variation(table):
     points = [("line", 1, 3), ("line", 2, 5), ("line", 3, 7), ("one x", 1, 1), ("one x", 1, 2)]
     points += [("one y", 1, 4), ("one y", 2, 4)]
-    fits = table("name string, x double, y double", points).groupBy("name")
-    assert rows_of(fits.agg(*[m.alias(n) for n, m in least_squares(F.col("y"), F.col("x")).items()])) == [
+    fit = least_squares(F.col("y"), F.col("x")).values()
+    assert rows_of(table("name string, x double, y double", points).groupBy("name").agg(*fit)) == [
         ("line", 2, 1, 1),
         ("one x", None, None, None),
         ("one y", 0, 4, None),
@@ -21,7 +21,8 @@ def test_least_squares_is_null_without_variation(table):
 
 
 def _poisson(table, rows):
-    return fit_poisson(table("n long, people double, a double, b double", rows), "n", "people", "ab")
+    counts = table("n long, people double, a double, b double", rows)
+    return fit_poisson(counts, "n", "people", ["a", "b"])
 
 
 def test_poisson_fit_recovers_known_coefficients(table):
@@ -51,7 +52,11 @@ def test_poisson_fit_with_redundant_features_reproduces_the_counts(table, rows):
 
 @pytest.mark.parametrize(
     "rows",
-    [[], [(0, 10, 1, 1), (0, 10, 2, 3)], [(5, 10, 0, 0), (3, 10, 0, 1), (0, 10, 1, 0), (0, 10, 2, 5)]],
+    [
+        [],
+        [(0, 10, 1, 1), (0, 10, 2, 3)],
+        [(5, 10, 0, 0), (3, 10, 0, 1), (0, 10, 1, 0), (0, 10, 2, 5)],
+    ],
     ids=["no rows", "all zero", "zeros separated"],
 )
 def test_poisson_fit_reports_that_no_maximum_exists(table, rows):
@@ -59,7 +64,8 @@ def test_poisson_fit_reports_that_no_maximum_exists(table, rows):
 
 
 def _groups(clustered) -> set[frozenset]:
-    return {frozenset(ids) for _, ids in clustered.groupBy("cluster").agg(F.array_agg("id")).collect()}
+    members = clustered.groupBy("cluster").agg(F.array_agg("id"))
+    return {frozenset(ids) for _, ids in members.collect()}
 
 
 def test_k_means_finds_a_tiny_far_group_in_any_partitioning(table):
@@ -68,9 +74,10 @@ def test_k_means_finds_a_tiny_far_group_in_any_partitioning(table):
     rows = [(n, *rng.normal(center, 0.1)) for center, ids in blobs.items() for n in ids]
     points = table("id int, x double, y double", rows)
     for layout in (points, points.repartition(5)):
-        assert _groups(k_means(layout, "id", "xy", 3, sample_size=50)) == set(map(frozenset, blobs.values()))
+        clustered = k_means(layout, "id", ["x", "y"], 3, sample_size=50)
+        assert _groups(clustered) == set(map(frozenset, blobs.values()))
 
 
 def test_k_means_makes_no_more_groups_than_distinct_points(table):
     points = table("id int, x double", [(1, 0), (2, 0), (3, 1)])
-    assert _groups(k_means(points, "id", "x", 5)) == {frozenset([1, 2]), frozenset([3])}
+    assert _groups(k_means(points, "id", ["x"], 5)) == {frozenset([1, 2]), frozenset([3])}

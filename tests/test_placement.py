@@ -5,8 +5,10 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from caregap import Inputs, Settings, Study
 from caregap.errors import InputError
 from caregap.plans import names, postal, supply, zip_sources
+from caregap.registries import LISTING_DETAILS, REGISTRIES
 from caregap.sources.tables import TABLES
 from tests.expected import rows_of
 
@@ -16,17 +18,37 @@ def states(table):
     return table("state string, state_code string", [("TX", "48"), ("OK", "40")])
 
 
+@pytest.mark.parametrize(
+    ("keep_letters", "keys"), [(False, ["45001", None]), (True, ["45E001", "45F001", None])]
+)
+def test_letters_tell_providers_apart_only_on_request(spark, tmp_path, keep_letters, keys):
+    numbers = ["45-e001", "45E001", "45F001", "N/A", "pending"]
+    feed = ["ccn,state,zip", *[f"{number},TX," for number in numbers]]
+    (tmp_path / "agency_feed.csv").write_text("\n".join(feed))
+    (tmp_path / "state_codes.csv").write_text("state,state_code\nTX,48")
+    study = Study(Inputs(spark, tmp_path), Settings(keep_key_letters=keep_letters))
+    assert rows_of(study.agencies, "ccn") == list(zip(keys))
+
+
+@pytest.mark.parametrize("registry", REGISTRIES, ids=lambda registry: registry.code)
+def test_the_common_order_of_details_keeps_each_registrys_own(registry):
+    own = [field.name for field in registry.details]
+    assert [name for name in LISTING_DETAILS if name in own] == own
+
+
 def test_names_match_within_their_state_through_one_alias(table, states):
     shapes = [("4800002", "DeVarn"), ("4800001", "Devarn"), ("4000001", "Ash"), ("4800003", "Old")]
-    aliases = [("TX", "de varn", "Zed"), ("TX", "De Varn County", "DeVarn"), ("TX", "Old", "De Varn")]
-    aliases += [("tx", "Ash", "Old"), ("TX", "County", "Old"), ("TX", "Ash", None)]
+    aliases = [("TX", "de varn", "Zed"), ("TX", "De Varn County", "DeVarn")]
+    aliases += [("TX", "Old", "De Varn"), ("tx", "Ash", "Old")]
+    aliases += [("TX", "County", "Old"), ("TX", "Ash", None)]
     lookup = names.name_lookup(
         names.name_crosswalk(table("geoid string, name string", shapes), states),
         names.alias_targets(table(TABLES["county_aliases"].schema, aliases)),
     )
     typed = ["Ash", "Cnty.", "DE  VARN Cnty.", "old", None]
     facilities = table("state string, county_raw string", [("TX", name) for name in typed])
-    assert rows_of(names.place_by_name(facilities, lookup), "county_raw", "county_name", "geoid") == [
+    placed = names.place_by_name(facilities, lookup)
+    assert rows_of(placed, "county_raw", "county_name", "geoid") == [
         ("Ash", "Ash", None),
         ("Cnty.", None, None),
         ("DE  VARN Cnty.", "Devarn", "4800001"),
@@ -117,7 +139,8 @@ def test_the_lowest_fitting_rule_corrects_a_zip_once(table, overrides):
         "state string, zip string, city string, address string",
         [("TX", "11111", *office) for office in offices],
     )
-    assert rows_of(postal.correct_zips(agencies, overrides), "city", "address", "zip5", "rule_id") == [
+    corrected = postal.correct_zips(agencies, overrides)
+    assert rows_of(corrected, "city", "address", "zip5", "rule_id") == [
         ("Ash", "12 Elm St", "22222", 3),
         ("Ash", "Rear, 112 Elmwood", "77777", 7),
         ("Ash", None, "11111", None),
@@ -132,17 +155,18 @@ def test_rules_are_skipped_without_an_address_but_a_zip_is_required(table, overr
         postal.correct_zips(agencies.drop("postal_code"), overrides)
 
 
-def test_the_first_source_that_knows_a_zip_wins(table):
-    overlaps = "state string, zcta5 string, county_geoid string, arealand_part double, areawater_part double"
+def test_the_first_source_that_knows_a_zip_wins(table, states):
+    overlaps = table(TABLES["zcta_overlaps"].schema, [("1", "48a", 1, 0), ("4", "40x", 1, 0)])
     entries = "state string, zip5 string, county_geoid string"
     lookup = postal.zip_lookup(
-        zip_sources.dominant_counties(table(overlaps, [("TX", "1", "a", 1, 0), ("OK", "4", "x", 1, 0)])),
+        zip_sources.dominant_counties(zip_sources.state_overlaps(overlaps, states)),
         table(entries, [("TX", "1", "b"), ("TX", "2", "c"), ("TX", "2", "c")]),
         table(entries, [("TX", "2", "d"), ("TX", "3", "e"), ("TX", None, "f")]),
     )
     agencies = table("state string, zip5 string", [("TX", code) for code in [*"1234", None]])
-    assert rows_of(postal.place_by_zip(agencies, lookup), "zip5", "county_geoid", "match_method") == [
-        ("1", "a", "census_zcta"),
+    placed = postal.place_by_zip(agencies, lookup)
+    assert rows_of(placed, "zip5", "county_geoid", "match_method") == [
+        ("1", "48a", "census_zcta"),
         ("2", "c", "hud_usps_cached"),
         ("3", "e", "hud_usps"),
         ("4", None, None),
@@ -155,6 +179,7 @@ def test_only_placed_providers_with_a_key_are_counted(table, code_column):
     placed = [("TX", "1", "a"), ("TX", None, "b"), ("TX", "2", ""), ("TX", "3", None)]
     agencies = table("state string, ccn string, county_geoid string", placed)
     providers = supply.stack_providers(agencies, agencies.toDF("state", "ccn", code_column))
-    assert rows_of(supply.count_providers(providers)) == [("TX", "a", 1, 1, 2), ("TX", "b", 0, 0, 0)]
+    counts = supply.count_providers(providers)
+    assert rows_of(counts) == [("TX", "a", 1, 1, 2), ("TX", "b", 0, 0, 0)]
     with pytest.raises(InputError, match="neither county_geoid nor geoid"):
         supply.stack_providers(agencies, agencies.drop("county_geoid"))

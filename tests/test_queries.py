@@ -4,31 +4,22 @@ A query with an exact result is compared with its plain SQL statement, and the o
 guarantees that they give. Whole runs have tests of their own.
 """
 
-import inspect
-import pkgutil
 import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from caregap import queries
+from caregap.catalog import ready_made_queries
 from caregap.queries import sql
+from caregap.registries import REGISTRIES
 from tests.brute_force import contains, edit_distance, mercator, winding
 from tests.expected import assert_same_table
 
-QUERIES = {
-    name: function
-    for module in pkgutil.iter_modules(queries.__path__, "caregap.queries.")
-    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if function.__module__ == module.name
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "input_folder"]
-    and not name.startswith("_")
-}
+QUERIES = ready_made_queries()
 
 
 def query(*names: str):
@@ -82,16 +73,31 @@ def test_plan_has_no_cross_join_python_or_global_window(running, name, capsys):
     assert "SinglePartition" not in plan or "Window " not in plan
 
 
+@query("qc_cleaning_effects")
+def test_cleaning_effects_account_for_every_value(result, sample_folder):
+    for registry in REGISTRIES:
+        feed = pq.read_table(sample_folder / f"{registry.feed}.parquet")
+        effects = result.to_pandas().query("registry == @registry.code").set_index("field")
+        counts = effects.drop(columns="registry")
+        assert counts.sum(axis=1).to_dict() == dict.fromkeys(registry.columns, feed.num_rows)
+
+        typed = feed["zip_code"].drop_null().to_pylist()
+        kept = sum(bool(re.fullmatch("[0-9]{5}", code)) for code in typed)
+        lost = sum(not re.search("[0-9]{5}", code) for code in typed)
+        absent, rewritten = feed.num_rows - len(typed), len(typed) - kept - lost
+        assert counts.loc["zip"].to_list() == [absent, kept, rewritten, lost]
+
+
 @query("alias_suggestions")
 def test_suggestions_are_the_nearest_names(result, plain_sql):
-    counties = [county for county in plain_sql.rows("area_name_crosswalk") if county["county_name"]]
+    counties = plain_sql.rows("area_name_crosswalk")
     expected = set()
     for state, typed, n, _ in map(dict.values, plain_sql.rows("qc_unmatched_names")):
         if typed is not None:
             scored = [
-                (edit_distance(typed.lower(), c["county_name"].lower()), c["geoid"], c["county_name"])
-                for c in counties
-                if c["state"] == state
+                (edit_distance(typed.lower(), known.lower()), geoid, known)
+                for county_state, geoid, _, known in map(dict.values, counties)
+                if county_state == state and known
             ]
             near = [candidate for candidate in scored if candidate[0] <= 2]
             distance, geoid, meant = min(near, default=(None, None, None))
@@ -101,8 +107,8 @@ def test_suggestions_are_the_nearest_names(result, plain_sql):
 
 @query("area_label_points")
 def test_each_zero_provider_county_is_labelled_inside(result, plain_sql, geometries):
-    labelled = {row["county_geoid"] for row in plain_sql.rows("zero_supply_areas")} & set(geometries)
-    assert sorted(result["county_geoid"].to_pylist()) == sorted(labelled)
+    labelled = {row["county_geoid"] for row in plain_sql.rows("zero_supply_areas")}
+    assert sorted(result["county_geoid"].to_pylist()) == sorted(labelled & set(geometries))
     for point in result.to_pylist():
         assert contains(geometries[point["county_geoid"]], point["lon"], point["lat"], mercator)
 
@@ -111,15 +117,15 @@ def test_each_zero_provider_county_is_labelled_inside(result, plain_sql, geometr
 def test_the_overview_shows_the_same_map_with_far_fewer_vertices(result, plain_sql, geometries):
     layer = plain_sql.rows("tier_map_layer")
     rings = [
-        (row["tier"], np.reshape(re.findall(r"[-\d.]+", row["wkt"]), (-1, 2)).astype(float).tolist())
+        (row["tier"], np.array(re.findall(r"([-\d.]+) ([-\d.]+)", row["wkt"]), float).tolist())
         for row in result.to_pylist()
     ]
     assert sum(len(ring) for _, ring in rings) < sum(county["n_vertices"] for county in layer) / 3
-    agreements = []
+    agreements, margin = [], (-0.005, 0.005)
     for county in layer:
         geometry = geometries[county["county_geoid"]]
         x, y = pd.DataFrame(geometry[0][0]).agg(["min", "max"]).mean()
-        if all(contains(geometry, x + dx, y + dy) for dx in (-0.005, 0.005) for dy in (-0.005, 0.005)):
+        if all(contains(geometry, x + dx, y + dy) for dx in margin for dy in margin):
             cover = Counter()
             for tier, ring in rings:
                 cover[tier] += winding(x, y, ring)
@@ -183,11 +189,12 @@ def test_the_audit_sample_covers_every_stratum(result, plain_sql):
 def test_expected_supply_maximizes_the_likelihood(result, plausible_counties):
     counties = plausible_counties
     fitted = result.to_pandas().set_index("county_geoid").loc[counties.index]
-    design = np.column_stack([np.ones(len(counties)), counties.aging_share, np.log(counties.total_pop)])
+    design = np.c_[np.ones(len(counties)), counties.aging_share, np.log(counties.total_pop)]
+    residuals = counties.providers_total - fitted.expected_providers
     log_rates = np.log(fitted.expected_providers / counties.pop_65p)
     assert result.num_rows == len(counties)
     assert np.allclose(design @ np.linalg.lstsq(design, log_rates)[0], log_rates)
-    assert np.allclose((counties.providers_total - fitted.expected_providers) @ design, 0, atol=1e-6)
+    assert np.allclose(residuals @ design, 0, atol=1e-6)
     assert np.allclose(fitted.supply_ratio, counties.providers_total / fitted.expected_providers)
 
 
@@ -211,7 +218,8 @@ def test_peer_groups_are_about_as_tight_as_any(result, plausible_counties):
 
     own = ((points - points.groupby(groups.peer_group).transform("mean")) ** 2).sum(axis=1)
     assert result.num_rows == len(counties)
-    assert [name == min(members.index) for name, members in groups.groupby("peer_group")] == [True] * 5
+    assert groups.peer_group.nunique() == 5
+    assert all(name == min(members.index) for name, members in groups.groupby("peer_group"))
     assert np.allclose(groups.squared_distance, own)
     assert np.isclose(distances(groups.peer_group).min(axis=1), own).mean() >= 0.98
     assert own.sum() <= 1.05 * min(map(rival, range(50)))

@@ -23,7 +23,8 @@ def test_first_per_key_sorts_nulls_last_and_keeps_the_null_key(table):
 
 def test_running_totals_continue_across_slices(table):
     rng = random.Random(1)
-    rows = [(rng.choice("aaaabc"), rng.choice([None, 1, 2, 3]), n, rng.randrange(9)) for n in range(600)]
+    grades = [None, 1, 2, 3]
+    rows = [(rng.choice("aaaabc"), rng.choice(grades), n, rng.randrange(9)) for n in range(600)]
     totals = running_totals(
         table("team string, grade int, id int, points int", rows),
         ["team"],
@@ -67,7 +68,8 @@ def test_quantiles_are_exact_however_coarse_the_sketch(table, accuracy):
 def test_lookup_join_never_matches_null_keys(table):
     rows = table("zip string, n int", [("1", 1), (None, 2), ("9", 3)])
     lookup = table("zip string, county string", [("1", "a"), (None, "b")])
-    assert rows_of(lookup_join(rows, lookup, ["zip"]), "n", "county") == [(1, "a"), (2, None), (3, None)]
+    joined = lookup_join(rows, lookup, ["zip"])
+    assert rows_of(joined, "n", "county") == [(1, "a"), (2, None), (3, None)]
 
 
 def test_lookup_join_refuses_keys_of_different_types(table):
@@ -112,10 +114,11 @@ def test_next_event_join_takes_the_first_event_within_the_deadline(table):
         "at",
         week,
     )
-    expected = [
-        next((n for n, (k, at) in enumerate(events) if k == key and asked <= at <= asked + week), None)
+    in_time = [
+        [n for n, (k, at) in enumerate(events) if k == key and asked <= at <= asked + week]
         for key, asked in rows
     ]
+    expected = [min(candidates, default=None) for candidates in in_time]
     assert rows_of(joined, "id", "event") == list(enumerate(expected))
 
 

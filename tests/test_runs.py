@@ -55,7 +55,7 @@ def test_the_map_layer_keeps_its_geometry_and_has_label_points(published, sample
 
 
 def test_a_second_run_leaves_the_same_rows(spark, sample_folder, output, plain_sql):
-    assert main([str(sample_folder), str(output)]) == 0
+    assert main(["run", str(sample_folder), str(output)]) == 0
     counts = {name: plain_sql.table(name).num_rows for name in filter(sql.exists, OUTPUTS)}
     counts["area_label_points"] = pc.count(plain_sql.table("tier_map_layer")["label"]).as_py()
     manifest = Run(spark, sample_folder, output).manifest()
@@ -99,11 +99,19 @@ def test_nothing_is_reused_under_other_settings(spark, sample_folder, published)
 
 
 def test_inputs_are_checked_before_anything_is_written(input_folder, tmp_path, spark, capsys):
-    assert main([str(input_folder("county_codes")), str(tmp_path / "output")]) == 1
+    assert main(["run", str(input_folder("county_codes")), str(tmp_path / "output")]) == 1
     assert "Missing input county_codes" in capsys.readouterr().err
     assert not (tmp_path / "output").exists()
 
 
+def test_any_query_can_be_listed_and_run_by_name(spark, sample_folder, plain_sql, tmp_path, capsys):
+    assert main(["list"]) == 0
+    assert "area_spine: Every county" in capsys.readouterr().out
+    for name in ("area_spine", "scan_overlap_file"):
+        assert main(["query", name, str(sample_folder), str(tmp_path)]) == 0
+        assert_same_table(Outputs(spark, tmp_path).read(Kind.ANSWER, name), plain_sql.table(name))
+
+
 def test_a_state_run_touches_nothing_but_its_own_outputs(spark, sample_folder, output, plain_sql):
     metrics = plain_sql.table("preparedness_metrics")
     state, before = pc.min(metrics["state"]).as_py(), _files(output)

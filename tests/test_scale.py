@@ -45,7 +45,9 @@ def test_a_zip_with_half_of_all_agencies_is_split_over_tasks(spark, configure):
         "if(id < 0, 'OK', 'TX') AS state",
         "string(id) AS zcta5",
         "string(id) AS county_geoid",
-        *("1D AS land_share", "1L AS n_counties", "false AS is_multicounty"),
+        "1D AS land_share",
+        "1L AS n_counties",
+        "false AS is_multicounty",
     )
     nothing = overlaps.withColumnRenamed("zcta5", "zip5").limit(0)
     placed = postal.place_by_zip(agencies, postal.zip_lookup(overlaps, nothing, nothing))
@@ -59,8 +61,11 @@ def test_many_rules_for_one_crowded_zip_are_not_tried_pair_by_pair(spark):
         "id", *locality, "'11111' AS zip", "concat('#', id, ' ELM ST') AS address"
     )
     rules = spark.range(0, 200_000, 4).selectExpr(
-        *("id AS rule_id", *locality, "concat('#', id, ' ELM') AS address_text"),
-        *("'11111' AS zip_from", "'22222' AS zip_to"),
+        "id AS rule_id",
+        *locality,
+        "concat('#', id, ' ELM') AS address_text",
+        "'11111' AS zip_from",
+        "'22222' AS zip_to",
     )
     corrected = postal.correct_zips(materialize(agencies), materialize(rules))
     totals = corrected.selectExpr("count(*)", "count(rule_id)", "count_if(rule_id = id)")
@@ -68,18 +73,28 @@ def test_many_rules_for_one_crowded_zip_are_not_tried_pair_by_pair(spark):
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, capsys):
-    plan = _plan(first_per_key(spark.range(9).selectExpr("id % 2 k", "id"), ["k"], ascending("id")), capsys)
+    rows = spark.range(9).selectExpr("id % 2 AS key", "id")
+    plan = _plan(first_per_key(rows, ["key"], ascending("id")), capsys)
     assert "Partial" in plan[plan.index("Exchange") :]
 
 
 def test_numbering_one_large_group_uses_many_tasks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 32})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.shuffle.partitions": 32})
     rows = spark.range(50_000).selectExpr("'TX' AS state", "id")
     numbered = number_rows(rows, ["state"], ascending("id"))
     assert numbered.where("position != id + 1").isEmpty()
     assert _largest_task_share(numbered) < 0.2
 
 
+def test_the_rates_read_each_feed_once(spark, sample_folder, capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    rates = Study.of(spark, sample_folder).rates
+    rates.collect()
+    executed = _plan(rates, capsys).partition("== Initial Plan ==")[0]
+    assert executed.count("agency_feed") == executed.count("facility_feed") == 1
+
+
 def test_a_name_lookup_does_not_read_the_geometry(spark, sample_folder, capsys):
     assert "geometry" not in _plan(Study.of(spark, sample_folder).name_lookup, capsys)
 
@@ -95,7 +110,8 @@ def test_crowded_zips_stand_out_among_more_zips_than_counters(spark):
     rows = spark.range(0, 500_000, 1, 5).selectExpr(
         "'TX' AS state", f"coalesce({planted}, string(id % 99991)) AS zip"
     )
-    assert rows_of(estimates.crowded_zips(rows)) == [("TX", "heavy", 500_000, pytest.approx(1000, abs=500))]
+    crowded = estimates.crowded_zips(rows)
+    assert rows_of(crowded) == [("TX", "heavy", 500_000, pytest.approx(1000, abs=500))]
 
 
 def test_sketches_count_a_provider_once_across_releases(spark):
@@ -112,7 +128,11 @@ def test_sketches_count_a_provider_once_across_releases(spark):
 
 def test_the_audit_sample_depends_on_the_seed_but_not_on_row_order(spark):
     placed = spark.range(2000).selectExpr(
-        "'TX' AS state", "string(id) AS ccn", "'hud_usps' AS match_method", "'1' zip5", "'1' county_geoid"
+        "'TX' AS state",
+        "string(id) AS ccn",
+        "'hud_usps' AS match_method",
+        "'11111' AS zip5",
+        "'4800001' AS county_geoid",
     )
     first = rows_of(estimates.audit_sample(placed))
     assert rows_of(estimates.audit_sample(placed.repartition(7))) == first

@@ -1,11 +1,12 @@
 """Reading inputs and storing tables, including what happens when a write is cut short."""
 
+import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from caregap import Inputs, Study
 from caregap.errors import InputError
@@ -48,14 +49,19 @@ def test_an_empty_report_keeps_its_header(spark, table, tmp_path):
 
 def test_a_feed_may_be_csv_under_other_headers(spark, sample_folder, input_folder, plain_sql):
     folder = input_folder("agency_feed")
-    renamed = {"cms_certification_number_ccn": "providerID", "state": "state.code", "zip_code": "ZIP5"}
+    renamed = {
+        "cms_certification_number_ccn": "providerID",
+        "state": "state.code",
+        "zip_code": "ZIP5",
+    }
     feed = spark.read.parquet(str(sample_folder / "agency_feed.parquet")).repartition(3)
     write_csv(feed.withColumnsRenamed(renamed), str(folder / "agency_feed.csv"))
     assert_same_table(Study.of(spark, folder).agencies, plain_sql.table("ingest_agencies"))
 
 
 def test_a_csv_feed_may_have_unnamed_and_repeated_headers(spark, tmp_path):
-    (tmp_path / "facility_feed.csv").write_text("﻿CCN,,Name,Name,State,County\r\n01,x,A,B,TX,C\r\n")
+    content = "\ufeffCCN,,Name,Name,State,County\r\n01,x,A,B,TX,C\r\n"
+    (tmp_path / "facility_feed.csv").write_text(content, encoding="utf-8")
     feed = Inputs(spark, tmp_path)["facility_feed"]
     assert rows_of(feed, "ccn", "provider_name", "county_raw", "zip") == [("01", "A", "C", None)]
 
@@ -93,6 +99,18 @@ def test_a_population_file_needs_only_one_layout(spark, tmp_path, pair, layout):
     assert rows_of(Study.of(spark, tmp_path).population) == [("0700001", 2023, layout, 1000, None)]
 
 
+def test_boundaries_may_be_geojson(spark, sample_folder, tmp_path):
+    def feature(geoid: str, name: str, geometry: list) -> str:
+        parts = [[[[v["x"], v["y"]] for v in ring] for ring in polygon] for polygon in geometry]
+        kind, coordinates = ("Polygon", parts[0]) if len(parts) == 1 else ("MultiPolygon", parts)
+        shape = {"type": kind, "coordinates": coordinates}
+        return json.dumps({"properties": {"GEOID": geoid, "NAME": name}, "geometry": shape})
+
+    shapes = pq.read_table(sample_folder / "county_shapes.parquet").sort_by("geoid").to_pylist()
+    (tmp_path / "county_shapes.geojsonl").write_text("\n".join(feature(**s) for s in shapes))
+    assert Study.of(spark, tmp_path).shapes.orderBy("geoid").toArrow().to_pylist() == shapes
+
+
 def test_an_absent_zip_cache_is_empty(spark, tmp_path, plain_sql):
     no_rows = plain_sql.table("scan_lookup_cache").slice(0, 0)
     assert_same_table(Study.of(spark, tmp_path).cached_zips, no_rows)
@@ -125,7 +143,7 @@ def test_merged_table_never_removes_what_an_earlier_run_wrote(spark, table, tmp_
 def test_a_failed_merge_leaves_the_earlier_table(spark, table, tmp_path):
     totals, batch = _totals(spark, tmp_path), table("key string, n long", [("a", 1)])
     totals.merge(batch, 0)
-    failing = spark.range(1).select(F.raise_error("made up").cast("string").alias("key"), F.expr("id n"))
+    failing = spark.range(1).selectExpr("string(raise_error('made up')) AS key", "id AS n")
     with pytest.raises(SPARK_ERRORS):
         totals.merge(failing, 1)
     assert rows_of(totals.read()) == [("a", 1)]
@@ -133,19 +151,13 @@ def test_a_failed_merge_leaves_the_earlier_table(spark, table, tmp_path):
     assert rows_of(totals.read()) == [("a", 2)]
 
 
-def test_a_vintage_is_stored_once_and_only_reused_when_whole(spark, table, tmp_path):
+def test_a_vintage_counts_only_when_it_is_whole(spark, table, tmp_path):
     schema = "vintage int, people int"
     store = VintageStore(spark, tmp_path, schema)
-
-    def delivery(people: int, *vintages: int):
-        return lambda: table(schema, [(vintage, people) for vintage in vintages])
-
-    assert store.get([2023], delivery(1, 2021)).isEmpty()
-    assert rows_of(store.get([2021, 2022], delivery(1, 2021, 2022))) == [(2021, 1), (2022, 1)]
-    assert rows_of(store.get([2021], lambda: pytest.fail("the source was read"))) == [(2021, 1)]
+    assert store.read([2021]).isEmpty()
+    store.add(table(schema, [(2021, 1), (2022, 1), (2023, 1)]), [2021, 2022])
     (tmp_path / "vintage=2022/_SUCCESS").unlink()
-    assert rows_of(store.get([2021, 2022, 2023], delivery(2, 2021, 2022, 2023))) == [
-        (2021, 1),
-        (2022, 2),
-        (2023, 2),
-    ]
+    assert store.stored() == {2021}
+    assert rows_of(store.read([2021, 2022, 2023])) == [(2021, 1)]
+    store.add(table(schema, [(2021, 2), (2022, 2), (2023, 2)]), [2022, 2023])
+    assert rows_of(store.read([2021, 2022, 2023])) == [(2021, 1), (2022, 2), (2023, 2)]

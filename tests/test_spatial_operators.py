@@ -51,9 +51,9 @@ def test_points_are_located_in_their_shape(table, shapes):
     rng = random.Random(1)
     points = [(rng.uniform(-28, 18), rng.uniform(-2, 25)) for _ in range(900)]
     points += [(-0.995, -0.995), (1.0, 2.0), (-6.0, 22.0), (-8.0, 22.0), (39.2, 83.0)]
-    located = locate_points(table("lon double, lat double", [*points, *points, (None, None)]), shapes)
-    expected = [(*p, geoid) for p in points for geoid, shape in SHAPES.items() if contains(shape, *p)]
-    assert rows_of(located) == sorted(expected)
+    repeated = table("lon double, lat double", [*points, *points, (None, None)])
+    expected = [(*p, geoid) for p in points for geoid in SHAPES if contains(SHAPES[geoid], *p)]
+    assert rows_of(locate_points(repeated, shapes)) == sorted(expected)
 
 
 def test_nearest_sites_anywhere_on_the_globe(table):

@@ -13,7 +13,7 @@ from caregap import Study
 from caregap.sources.merged_table import MergedTable
 from caregap.streaming.lookups import CacheRefresher, LookupWaits, MatchMonitor
 from caregap.streaming.providers import AgencyIngest, SupplyCounter, UploadLoader
-from tests.expected import assert_same_table
+from tests.expected import assert_same_table, rows_of
 
 DELIVERIES = 3
 
@@ -63,9 +63,10 @@ def test_no_row_is_lost_or_doubled(
 
     _deliver(sample_folder, arrivals, tables, 1)
     for after in crashes:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(MergedTable, "merge", _crashing_merge(after))
-            restart().catch_up()
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                restart().catch_up()
 
     _deliver(sample_folder, arrivals, tables, 2)
     assert_same_table(restart().catch_up(), plain_sql.table(name))
@@ -88,4 +89,4 @@ def test_a_running_loader_stores_good_uploads_and_sets_bad_ones_aside(
     is_good = [file_id not in bad for file_id in records["file_id"].to_pylist()]
     assert len(list(tmp_path.glob("records/*"))) == DELIVERIES
     assert_same_table(loader.records.read(), records.filter(is_good))
-    assert sorted(loader.rejected.read().select("file_id", "status").collect()) == sorted(bad.items())
+    assert rows_of(loader.rejected.read(), "file_id", "status") == sorted(bad.items())

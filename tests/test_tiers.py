@@ -57,8 +57,9 @@ def test_a_rate_on_a_cut_falls_in_the_lower_quartile(table, rates):
         "state string, q1_cut double, q2_cut double, q3_cut double",
         [("TX", 5.360283468661384, 7.4183976261127595, 10.103139207605963)],
     )
-    metrics = tiers.assign_tiers(rates({str(case): case for case in cases}), cuts, 1000).collect()
-    assert {(m.pop_65p, m.providers_total): (m.provider_density_quartile, m.tier) for m in metrics} == cases
+    metrics = tiers.assign_tiers(rates({str(case): case for case in cases}), cuts, 1000)
+    rows = rows_of(metrics, "pop_65p", "providers_total", "provider_density_quartile", "tier")
+    assert {row[:2]: row[2:] for row in rows} == cases
 
 
 def test_equal_rates_share_a_quartile(rates):
@@ -68,7 +69,7 @@ def test_equal_rates_share_a_quartile(rates):
 
 def test_the_legend_keeps_empty_tiers_and_names_the_minimum(rates):
     legend = maps.tier_legend(_metrics(rates({"a": (2499, 1), "b": (2500, 0)}), 2500), 2500)
-    assert [(entry.tier, entry.preparedness_4cat, entry.n_counties) for entry in legend.collect()] == [
+    assert legend.drop("fill_color").collect() == [
         (1, "Zero providers (≥2,500 residents age 65+)", 1),
         (2, "Low density (lowest quartile, >0 providers)", 0),
         (3, "Higher capacity (upper 75%)", 0),
@@ -77,8 +78,9 @@ def test_the_legend_keeps_empty_tiers_and_names_the_minimum(rates):
 
 
 def test_a_small_states_extremes_overlap_and_break_ties_by_size(rates):
-    extremes = rankings.extreme_counties(_metrics(rates({"a": (3000, 0), "b": (1000, 0), "c": (16000, 1)})))
-    assert [row[2:] for row in rows_of(extremes, "rank_group", "position", "county_geoid", supply.RATE)] == [
+    metrics = _metrics(rates({"a": (3000, 0), "b": (1000, 0), "c": (16000, 1)}))
+    extremes = rankings.extreme_counties(metrics).orderBy("rank_group", "position")
+    assert extremes.select("county_geoid", supply.RATE).collect() == [
         *[("b", 0), ("a", 0), ("c", 0.62)],
         *[("c", 0.62), ("a", 0), ("b", 0)],
     ]
@@ -86,7 +88,8 @@ def test_a_small_states_extremes_overlap_and_break_ties_by_size(rates):
 
 def test_the_shortfall_lifts_a_county_strictly_above_the_cut(table, rates):
     cut = 3 / 4044 * 10_000
-    counties = {str(older): (older, 0) for older in [*range(1348, 1348 * 60, 1348), 1000, 4043, 4045]}
+    on_the_cut = range(1348, 1348 * 60, 1348)
+    counties = {str(older): (older, 0) for older in [*on_the_cut, 1000, 4043, 4045]}
     cuts = table("state string, q1_cut double, q2_cut double, q3_cut double", [("TX", cut, 9, 9)])
     shortfall = rankings.provider_shortfall(tiers.assign_tiers(rates(counties), cuts, 1000), cuts)
     needs = rows_of(shortfall, "pop_65p", "providers_needed")
