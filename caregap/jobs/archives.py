@@ -14,10 +14,15 @@ from caregap.registries import LISTING_DETAILS, LISTING_KEY
 from caregap.session import map_concurrently, materialize, scratch_folder
 from caregap.sources.files import Folder
 from caregap.sources.merged_table import MergedTable
+from caregap.sources.partitioned_table import PartitionedTable
 
 _LISTING_SCHEMA = (
     f"{text_columns(LISTING_KEY + LISTING_DETAILS)}, release_date date, received_at timestamp"
 )
+_RELEASE_TIER_SCHEMA = (
+    "release_date date, state string, county_geoid string, hha_n bigint, snf_n bigint, "
+    f"{supply.RATE} double, tier int"
+)
 
 
 def current_listings(spark: SparkSession, path: str) -> MergedTable:
@@ -48,26 +53,28 @@ def backfill_tiers(study: Study, path: str, releases: Sequence[date] | None = No
     one release cannot leave the next one stale.
     """
     releases = history.release_dates(study) if releases is None else releases
-    computed = history.tiers_per_release(study, releases)
-    writer = computed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("release_date").parquet(path)
-    stored = study.inputs.spark.read.schema(computed.schema).parquet(path)
-    return history.with_previous_tier(stored.select(*computed.columns))
+    table = PartitionedTable(study.inputs.spark, path, _RELEASE_TIER_SCHEMA, "release_date")
+    table.store(history.tiers_per_release(study, releases), releases)
+    return history.with_previous_tier(table.read())
+
 
+def tier_snapshots(study: Study, path: str, earlier_vintage: int) -> tuple[DataFrame, DataFrame]:
+    """The stored metrics under an earlier population vintage and under the study's own.
 
-def tier_snapshots(study: Study, path: str, vintages: Sequence[int]) -> list[DataFrame]:
-    """The stored metrics under each population vintage. A published snapshot is never rewritten."""
+    The study's own are computed anew. The earlier ones are computed only if they were never
+    published, and are otherwise left as they are.
+    """
     spark, minimum = study.inputs.spark, study.settings.min_pop_65p
-    folder = Folder(spark, path)
-    missing = [vintage for vintage in vintages if not folder.is_committed(f"vintage={vintage}")]
-    if missing:
-        counts = materialize(study.supply)
+    folder, counts = Folder(spark, path), materialize(study.supply)
 
-        def publish(vintage: int) -> None:
+    def snapshot(vintage: int) -> DataFrame:
+        name = f"vintage={vintage}"
+        if vintage != earlier_vintage or not folder.is_committed(name):
             residents = study.population_in(vintage)
             rates = materialize(supply.county_rates(study.counties, residents, counts))
             metrics = tiers.assign_tiers(rates, tiers.quartile_cuts(rates, minimum), minimum)
-            metrics.write.mode("overwrite").parquet(folder / f"vintage={vintage}")
+            metrics.write.parquet(folder.vacate(name))
+        return spark.read.parquet(folder / name)
 
-        map_concurrently(spark, publish, missing)
-    return [spark.read.parquet(folder / f"vintage={vintage}") for vintage in vintages]
+    old, new = map_concurrently(spark, snapshot, [earlier_vintage, study.settings.vintage])
+    return old, new

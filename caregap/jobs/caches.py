@@ -1,13 +1,16 @@
 """What a run keeps for later runs: answered ZIP lookups and converted population vintages."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caregap.plans.population import POPULATION_SCHEMA, vintages_in
 from caregap.plans.study import Study
 from caregap.plans.zip_sources import CACHE_SCHEMA, newest_entries
 from caregap.sources.merged_table import MergedTable
 from caregap.sources.outputs import Outputs
-from caregap.sources.vintages import VintageStore
+from caregap.sources.partitioned_table import PartitionedTable
 
 
 def zip_cache(outputs: Outputs) -> MergedTable:
@@ -21,24 +24,20 @@ class PopulationCache:
 
     def __init__(self, study: Study, outputs: Outputs):
         self._study = study
-        self._store = VintageStore(
-            outputs.spark, outputs.folder / "cache/population", POPULATION_SCHEMA
+        self._table = PartitionedTable(
+            outputs.spark, outputs.folder / "cache/population", POPULATION_SCHEMA, "vintage"
         )
 
     def vintage(self, vintage: int) -> DataFrame:
         """One vintage, stored first if it is new. It has no rows until the source delivers it."""
-        if vintage not in self._store.stored():
-            self._store_new({vintage} & self._delivered())
-        return self._store.read([vintage])
+        self._store_if_new([vintage])
+        return self._table.read().where(F.col("vintage") == vintage)
 
     def all_vintages(self) -> DataFrame:
         """Every vintage that is stored or that the source has."""
-        self._store_new(self._delivered())
-        return self._store.read(self._store.stored())
-
-    def _delivered(self) -> set[int]:
-        return vintages_in(self._study.inputs["county_population"])
+        self._store_if_new(vintages_in(self._study.inputs["county_population"]))
+        return self._table.read()
 
-    def _store_new(self, vintages: set[int]) -> None:
-        if new := vintages - self._store.stored():
-            self._store.add(self._study.population, new)
+    def _store_if_new(self, vintages: Iterable[int]) -> None:
+        if new := [vintage for vintage in vintages if not self._table.has(vintage)]:
+            self._table.store(self._study.population, new)

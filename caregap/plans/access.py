@@ -48,6 +48,24 @@ def check_against_coordinates(placed: DataFrame, shapes: DataFrame) -> DataFrame
     )
 
 
+def repaired_locations(placed: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The facilities whose coordinates fall in their named county once a typing slip is undone."""
+    readings = placed.where("geoid IS NOT NULL").selectExpr(
+        "state",
+        "ccn",
+        "geoid",
+        """stack(3,
+            'swapped', true, latitude, longitude,
+            'lost_sign', true, concat('-', longitude), latitude,
+            'decimal_comma', contains(longitude || latitude, ','),
+                replace(longitude, ',', '.'), replace(latitude, ',', '.')
+        ) AS (repair, applies, longitude, latitude)""",
+    )
+    trials = materialize(with_location(readings.where("applies")).where("lon IS NOT NULL"))
+    confirmed = lookup_join(trials, locate_points(trials, shapes), ["lon", "lat", "geoid"], "inner")
+    return confirmed.select("state", "ccn", "geoid", "repair", "lon", "lat")
+
+
 def nearest_facilities(facilities: DataFrame, shapes: DataFrame) -> DataFrame:
     """The facility nearest to the middle of each county's bounding box, however far away."""
     centers = shape_boxes(shapes).selectExpr(

@@ -56,6 +56,23 @@ def key_collisions(feed: DataFrame, registry: Registry, states: DataFrame) -> Da
     return tagged(collisions.select(*PROVIDER_KEY, "n_ids", "source_ids", "n_rows"), registry)
 
 
+def shared_keys(rows: DataFrame) -> DataFrame:
+    """The keys listed in several states or both registries. Supply counts each listing."""
+    return (
+        rows.where("ccn IS NOT NULL")
+        .groupBy("ccn", "state", "registry")
+        .count()
+        .groupBy("ccn")
+        .agg(
+            F.count("*").alias("n_listings"),
+            # At most one entry per registry and state.
+            F.expr("array_join(sort_array(collect_list(registry || ' ' || state)), ',') listings"),
+            F.sum("count").alias("n_rows"),
+        )
+        .where("n_listings > 1")
+    )
+
+
 def recovered_keys(rows: DataFrame) -> DataFrame:
     """For rows without a key, the key of the rows with the same name and ZIP, if there is one."""
     identity = ["registry", "state", "name_key", "zip"]

@@ -119,6 +119,7 @@ def tiers_per_release(study: Study, releases: Sequence[date]) -> DataFrame:
     per, release = ["release_date"], F.col("release_date")
 
     def providers(registry: Registry) -> DataFrame:
+        # Left to itself, Spark adds the null test to one use of the rows and then scans twice.
         rows = study.cleaned(registry).where(release.isNotNull() & release.isin(*releases))
         return ingest.one_row_per_provider(rows, registry, per)
 

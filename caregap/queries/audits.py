@@ -21,6 +21,11 @@ def key_collision_audit(spark: SparkSession, input_folder: str) -> DataFrame:
     return stack(audits.key_collisions(study.inputs[r.feed], r, study.states) for r in REGISTRIES)
 
 
+def shared_key_audit(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Provider keys that count more than once, as they are in two states or both registries."""
+    return audits.shared_keys(Study.of(spark, input_folder).cleaned_rows)
+
+
 def recover_missing_keys(spark: SparkSession, input_folder: str) -> DataFrame:
     """The likely key of rows that lack one, from rows with the same name and ZIP."""
     return audits.recovered_keys(Study.of(spark, input_folder).cleaned_rows)

@@ -40,6 +40,12 @@ def geocode_by_coordinates(spark: SparkSession, input_folder: str) -> DataFrame:
     return access.check_against_coordinates(study.placed_facilities, study.shapes)
 
 
+def recoverable_coordinates(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Swapped, unsigned or comma-typed coordinates whose repair the named county confirms."""
+    study = Study.of(spark, input_folder)
+    return access.repaired_locations(study.placed_facilities, study.shapes)
+
+
 def nearest_facility(spark: SparkSession, input_folder: str) -> DataFrame:
     """The distance from each county to its nearest nursing facility, wherever that is."""
     study = Study.of(spark, input_folder)

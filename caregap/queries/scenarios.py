@@ -37,5 +37,5 @@ def snapshot_consistency(
 ) -> DataFrame:
     """The counties whose standing changed with the latest population. Stores both snapshots."""
     study = Study.of(spark, input_folder)
-    path, latest = open_outputs(spark, output_folder).folder / "snapshots", study.settings.vintage
-    return scenarios.tier_changes(*tier_snapshots(study, path, [latest - 1, latest]))
+    path = open_outputs(spark, output_folder).folder / "snapshots"
+    return scenarios.tier_changes(*tier_snapshots(study, path, study.settings.vintage - 1))

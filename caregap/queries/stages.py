@@ -18,8 +18,8 @@ from caregap.sources.outputs import Kind
 DEFAULT_STATE = "TX"
 
 
-def _new_run(spark: SparkSession, input_folder: str, output_folder: str | None) -> Run:
-    return Run(spark, input_folder, open_outputs(spark, output_folder).folder.path)
+def _new_run(spark: SparkSession, input_folder: str, output_folder: str | None, **options) -> Run:
+    return Run(spark, input_folder, open_outputs(spark, output_folder).folder.path, **options)
 
 
 def _run_stage(run: Run, stage: str, **starts_from: DataFrame) -> None:
@@ -147,9 +147,14 @@ def summary_chart_tables(
     return run.outputs.chart("summary_chart_tables")
 
 
-def full_run(spark: SparkSession, input_folder: str, output_folder: str | None = None) -> DataFrame:
+def full_run(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str | None = None,
+    settings: Settings | None = None,
+) -> DataFrame:
     """Run every stage for all states, and list the outputs with their row counts."""
-    run = _new_run(spark, input_folder, output_folder)
+    run = _new_run(spark, input_folder, output_folder, settings=settings)
     run.start()
     return run.manifest()
 
@@ -161,7 +166,7 @@ def single_state_run(
     state: str = DEFAULT_STATE,
 ) -> DataFrame:
     """Run every stage for one state, leaving the others' outputs alone, and return its metrics."""
-    run = Run(spark, input_folder, open_outputs(spark, output_folder).folder.path, state=state)
+    run = _new_run(spark, input_folder, output_folder, state=state)
     run.start()
     return run.outputs.dataset("preparedness_metrics")
 

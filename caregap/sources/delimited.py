@@ -20,17 +20,16 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
-    """Write CSV files with a header, even without rows. Null and empty text are both empty."""
+    """Write a new CSV folder, with a header even if it has no rows. Null is an empty field."""
     _writer(rows, len(rows.columns)).csv(path, sep=sep)
 
 
 def write_csv_folders(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Like :func:`write_csv`, with a subfolder per value of a column. Returns what was stored."""
-    writer = _writer(rows, len(rows.columns) - 1).option("partitionOverwriteMode", "static")
-    writer.partitionBy(column).csv(path)
+    _writer(rows, len(rows.columns) - 1).partitionBy(column).csv(path)
     written = read_csv(rows.sparkSession, path, schema=rows.schema)
     if not written.inputFiles():
-        write_csv(rows.limit(0), path)
+        _writer(rows.limit(0), len(rows.columns)).csv(path, mode="append")
     return written.select(*rows.columns)
 
 
@@ -74,5 +73,6 @@ def read_text_columns(
 def _writer(rows: DataFrame, fields_per_line: int) -> DataFrameWriter:
     # A lone empty field needs quotes, or its line would be skipped as blank.
     empty = '""' if fields_per_line == 1 else ""
-    writer = rows.write.mode("overwrite")
-    return writer.options(**_DIALECT, header=True, lineSep="\n", emptyValue=empty, nullValue=empty)
+    return rows.write.options(
+        **_DIALECT, header=True, lineSep="\n", emptyValue=empty, nullValue=empty
+    )

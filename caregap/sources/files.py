@@ -1,11 +1,16 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import re
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
 
+# Where replaced outputs are kept. Spark's readers skip names that start with an underscore.
+SUPERSEDED = "_superseded"
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path."""
@@ -33,7 +38,7 @@ class Folder:
 
     def committed(self) -> list[str]:
         """The sorted names of the subfolders whose write ran to its end."""
-        pattern = self._hadoop_path(f"{escape_glob(self.path)}/*/{COMMIT_MARKER}")
+        pattern = self._hadoop_path(f"{escape_glob(self.path)}/[^_]*/{COMMIT_MARKER}")
         markers = self._files.globStatus(pattern) or []
         return sorted(marker.getPath().getParent().getName() for marker in markers)
 
@@ -57,6 +62,24 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another, unused name."""
+        target = self._hadoop_path(self / new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._hadoop_path(self / name), target):
+            raise OSError(f"Could not move {self / name} to {self / new_name}")
+
+    def vacate(self, name: str) -> str:
+        """Free a name for a new write and return its path.
+
+        Whatever had the name is kept under ``_superseded``, so that a run with a wrong folder or
+        bad inputs destroys nothing.
+        """
+        if self.has(name):
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+            self.move(name, f"{SUPERSEDED}/{name}/{stamp}")
+        return self / name
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         path = self._hadoop_path(self.path)

@@ -68,7 +68,8 @@ class Inputs:
         typed = f"{name}.parquet"
         if not self.folder.has(typed):
             raise InputError(f"Missing input {name}: found no {typed} in {self.folder.path}")
-        # A file stream takes a folder or a pattern; the braces make a lone file a pattern.
+        # A file stream takes a folder or a pattern; the braces make a lone file a pattern. By
+        # default it would skip a file dated a week before the newest.
         return (
             self.spark.readStream.schema(TABLES[name].schema)
             .option("maxBytesPerTrigger", max_bytes_per_batch)

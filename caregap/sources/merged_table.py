@@ -76,7 +76,7 @@ class MergedTable:
             rows = self._scan(parts).unionByName(rows)
         if self._combine:
             rows = self._combine(rows)
-        rows.to(self._empty.schema).write.mode("overwrite").parquet(self._folder / part.name)
+        rows.to(self._empty.schema).write.parquet(self._folder.vacate(part.name))
         self._written.append(part)
         if part.is_snapshot:
             self._remove_own_parts_before(parts[0])

@@ -1,6 +1,6 @@
 """The folder in which a run publishes its datasets, reports and chart tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from enum import StrEnum
@@ -23,6 +23,10 @@ class Kind(StrEnum):
     CHART = "chart"
     ANSWER = "answer"
 
+    def location(self, name: str) -> str:
+        """Where in the output folder an output of this kind goes."""
+        return f"{self}s/{name}"
+
 
 class Outputs:
     """Published results, each in a subfolder of its own that the next run replaces.
@@ -38,15 +42,11 @@ class Outputs:
 
     def path(self, kind: Kind, name: str) -> str:
         """Where an output is stored."""
-        return self.folder / f"{kind}s/{name}"
-
-    def csv_copy_path(self, name: str) -> str:
-        """Where the CSV copy of a dataset is stored."""
-        return self.folder / f"datasets_csv/{name}"
+        return self.folder / kind.location(name)
 
     def has(self, kind: Kind, name: str) -> bool:
         """Whether an output is stored in full."""
-        return self.folder.is_committed(f"{kind}s/{name}")
+        return self.folder.is_committed(kind.location(name))
 
     def dataset(self, name: str) -> DataFrame:
         """Read a stored dataset."""
@@ -69,8 +69,8 @@ class Outputs:
 
     def write_table(self, kind: Kind, name: str, rows: DataFrame) -> DataFrame:
         """Store an output as Parquet, and return the stored table."""
-        path = self.path(kind, name)
-        rows.write.mode("overwrite").parquet(path)
+        path = self.folder.vacate(kind.location(name))
+        rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     @contextmanager
@@ -93,7 +93,7 @@ class Publisher:
     def dataset(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a dataset typed and as CSV, and return the stored table."""
         stored = self._outputs.write_table(Kind.DATASET, name, rows)
-        self.alongside(lambda: write_csv(stored, self._outputs.csv_copy_path(name)))
+        self._start_csv(stored, f"datasets_csv/{name}")
         return stored
 
     def chart(self, name: str, rows: DataFrame) -> DataFrame:
@@ -104,14 +104,13 @@ class Publisher:
         """Store a report as CSV with a header, each file in reading order."""
         order = [column for column in _READING_ORDER if column in rows.columns]
         ordered = rows.sortWithinPartitions(*dict.fromkeys([*order, *rows.columns]))
-        self.alongside(lambda: write_csv(ordered, self._outputs.path(Kind.REPORT, name)))
-
-    def alongside(self, work: Callable[[], object]) -> None:
-        """Start work whose result the caller does not need."""
-        in_job_group = inheritable_thread_target(self._outputs.spark)
-        self._pending.append(self._pool.submit(in_job_group(work)))
+        self._start_csv(ordered, Kind.REPORT.location(name))
 
     def wait(self) -> None:
         """Wait for everything started alongside, and raise the first error."""
         for future in self._pending:
             future.result()
+
+    def _start_csv(self, rows: DataFrame, location: str) -> None:
+        write = inheritable_thread_target(self._outputs.spark)(write_csv)
+        self._pending.append(self._pool.submit(write, rows, self._outputs.folder.vacate(location)))

@@ -5,7 +5,7 @@ from datetime import date
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from caregap import Study
+from caregap import Settings, Study
 from caregap.jobs import archives
 from caregap.jobs.caches import PopulationCache
 from caregap.queries import files, lookups, quality
@@ -44,19 +44,19 @@ def test_each_population_vintage_is_stored_once_when_it_first_arrives(spark, tmp
 def test_redoing_one_release_replaces_only_its_rows(spark, sample_folder, plain_sql, tmp_path):
     study = Study.of(spark, sample_folder)
     archives.backfill_tiers(study, str(tmp_path))
-    before = set(tmp_path.rglob("*.parquet"))
+    before = set(tmp_path.glob("release_date=*/*.parquet"))
     redone = archives.backfill_tiers(study, str(tmp_path), [date(2024, 4, 1)])
-    changed = before ^ set(tmp_path.rglob("*.parquet"))
+    changed = before ^ set(tmp_path.glob("release_date=*/*.parquet"))
     assert {path.parent.name for path in changed} == {"release_date=2024-04-01"}
     assert_same_table(redone, plain_sql.table("tiers_by_release"))
 
 
 def test_a_published_snapshot_is_left_as_it_is(spark, sample_folder, plain_sql, tmp_path):
     study = Study.of(spark, sample_folder)
-    archives.tier_snapshots(study, tmp_path, [2022])
-    published = set(tmp_path.rglob("*.parquet"))
-    _, latest = archives.tier_snapshots(study, tmp_path, [2022, 2023])
-    assert set(tmp_path.glob("vintage=2022/*.parquet")) == published
+    archives.tier_snapshots(Study(study.inputs, Settings(vintage=2022)), tmp_path, 2021)
+    published = set(tmp_path.glob("vintage=2022/*.parquet"))
+    _, latest = archives.tier_snapshots(study, tmp_path, 2022)
+    assert set(tmp_path.glob("vintage=2022/*.parquet")) == published != set()
     assert_same_table(latest, plain_sql.table("preparedness_metrics"))
 
 

@@ -35,7 +35,8 @@ def test_nearest_sources_prefer_the_lowest_of_equally_near_ones(table):
     rng = random.Random(2)
     edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(70)]
     edges += [*pairwise(range(100, 109)), (200, 201)]
-    sources = [3, 17, 42, 100, 108, 300]
+    edges += [(rung, rung + step) for rung in range(400, 460) for step in (1, 2)]
+    sources = [3, 17, 42, 100, 108, 300, 400, 401]
     reach = {source: hop_counts(edges, source) for source in sources}
     expected = [
         (node, *min((hops[node], source) for source, hops in reach.items() if node in hops))

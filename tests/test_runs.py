@@ -4,6 +4,7 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -16,12 +17,36 @@ from caregap.errors import InputError, StageError
 from caregap.jobs.stages import STAGES
 from caregap.queries import sql, stages
 from caregap.sources.outputs import Kind, Outputs
-from tests.expected import assert_same_table, rows_of
+from caregap.sources.tables import TABLES
+from tests.expected import PlainSql, assert_same_table, rows_of
+
+UNRELIABLE = ("agency_feed", "facility_feed", "county_aliases", "zip_lookup_cache")
 
 STAGE_NAMES = [stage.name for stage in STAGES]
 OUTPUTS = {name.partition("/")[0]: kind for stage in STAGES for name, kind in stage.outputs.items()}
 
 
+@pytest.fixture(scope="module")
+def sample_folder(sample_folder, tmp_path_factory) -> Path:
+    """The sample tables made worse for these tests: extra nulls, repeats and a random order."""
+    folder, rng = tmp_path_factory.mktemp("rough"), np.random.default_rng(0)
+    for name in TABLES:
+        rows = pq.read_table(sample_folder / f"{name}.parquet")
+        if name in UNRELIABLE:
+            for index, field in enumerate(rows.schema):
+                if pa.types.is_string(field.type):
+                    blanked = pc.if_else(rng.random(rows.num_rows) < 0.03, None, rows[index])
+                    rows = rows.set_column(index, field, blanked)
+            rows = rows.take(rng.permutation(rows.num_rows * 11 // 10) % rows.num_rows)
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def plain_sql(sample_folder) -> PlainSql:
+    return PlainSql(sample_folder)
+
+
 @pytest.fixture(scope="module")
 def published(spark, sample_folder, tmp_path_factory) -> Path:
     """The output folder of a finished run, for tests that only read."""

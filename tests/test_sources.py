@@ -11,9 +11,11 @@ from pyspark.errors import PySparkException
 from caregap import Inputs, Study
 from caregap.errors import InputError
 from caregap.operators.columns import sum_by
+from caregap.queries.files import export_provider_directory
 from caregap.sources.delimited import read_csv, write_csv, write_csv_folders
 from caregap.sources.merged_table import MergedTable
-from caregap.sources.vintages import VintageStore
+from caregap.sources.outputs import Kind, Outputs
+from caregap.sources.partitioned_table import PartitionedTable
 from tests.expected import assert_same_table, rows_of
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -34,11 +36,16 @@ def test_csv_export_reads_back_without_loss(table, tmp_path):
     assert {path.name for path in tmp_path.glob("export/state=*")} == {"state=07", "state=TX"}
 
 
-def test_an_empty_export_replaces_the_last_and_keeps_its_header(table, tmp_path):
-    rows = table("state string, text string", [("TX", "old")])
-    write_csv_folders(rows, str(tmp_path / "export"), "state")
-    assert write_csv_folders(rows.limit(0), str(tmp_path / "export"), "state").isEmpty()
-    assert _csv_text(tmp_path) == "state,text\n"
+def test_an_empty_export_replaces_the_last_and_keeps_its_header(
+    spark, sample_folder, input_folder, tmp_path
+):
+    no_providers = input_folder("agency_feed", "facility_feed")
+    for feed in ("agency_feed", "facility_feed"):
+        (no_providers / f"{feed}.csv").write_text("ccn,state,zip,county\n")
+    assert not export_provider_directory(spark, sample_folder, tmp_path).isEmpty()
+    exported = export_provider_directory(spark, no_providers, tmp_path)
+    assert exported.isEmpty()
+    assert _csv_text(tmp_path / "exports") == ",".join(exported.columns) + "\n"
 
 
 def test_an_empty_report_keeps_its_header(spark, table, tmp_path):
@@ -151,13 +158,22 @@ def test_a_failed_merge_leaves_the_earlier_table(spark, table, tmp_path):
     assert rows_of(totals.read()) == [("a", 2)]
 
 
-def test_a_vintage_counts_only_when_it_is_whole(spark, table, tmp_path):
+def test_a_partition_counts_only_when_it_is_whole(spark, table, tmp_path):
     schema = "vintage int, people int"
-    store = VintageStore(spark, tmp_path, schema)
-    assert store.read([2021]).isEmpty()
-    store.add(table(schema, [(2021, 1), (2022, 1), (2023, 1)]), [2021, 2022])
+    vintages = PartitionedTable(spark, tmp_path, schema, "vintage")
+    assert vintages.read().isEmpty()
+    vintages.store(table(schema, [(2021, 1), (2022, 1), (2023, 1)]), [2020, 2021, 2022])
     (tmp_path / "vintage=2022/_SUCCESS").unlink()
-    assert store.stored() == {2021}
-    assert rows_of(store.read([2021, 2022, 2023])) == [(2021, 1)]
-    store.add(table(schema, [(2021, 2), (2022, 2), (2023, 2)]), [2022, 2023])
-    assert rows_of(store.read([2021, 2022, 2023])) == [(2021, 1), (2022, 2), (2023, 2)]
+    assert list(filter(vintages.has, range(2020, 2024))) == [2021]
+    assert rows_of(vintages.read()) == [(2021, 1)]
+    vintages.store(table(schema, [(2021, 2), (2022, 2), (2023, 2)]), [2022, 2023])
+    assert rows_of(vintages.read()) == [(2021, 1), (2022, 2), (2023, 2)]
+
+
+def test_a_replaced_output_is_set_aside_and_not_deleted(spark, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    outputs.write_table(Kind.DATASET, "numbers", spark.range(3))
+    outputs.write_table(Kind.DATASET, "numbers", spark.range(1))
+    (earlier,) = tmp_path.glob("_superseded/datasets/numbers/*")
+    assert outputs.dataset("numbers").count() == 1
+    assert pq.read_table(earlier).num_rows == 3
