@@ -118,12 +118,11 @@ def tiers_per_release(study: Study, releases: Sequence[date]) -> DataFrame:
     """
     per, release = ["release_date"], F.col("release_date")
 
-    def providers(registry: Registry) -> DataFrame:
+    def released(registry: Registry) -> DataFrame:
         # Left to itself, Spark adds the null test to one use of the rows and then scans twice.
-        rows = study.cleaned(registry).where(release.isNotNull() & release.isin(*releases))
-        return ingest.one_row_per_provider(rows, registry, per)
+        return study.cleaned(registry).where(release.isNotNull() & release.isin(*releases))
 
-    counts = study.supply_of(providers(AGENCIES), providers(FACILITIES), *per)
+    counts = study.supply_of(released(AGENCIES), released(FACILITIES), *per)
     counties = study.counties.withColumn(
         "release_date", F.explode(F.lit(list(releases)).cast("array<date>"))
     )

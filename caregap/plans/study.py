@@ -22,7 +22,8 @@ class Study:
     """Every intermediate table of the analysis, derived from the inputs when it is first used.
 
     A study publishes nothing and opens only the inputs that the requested table needs. Use it
-    for ad hoc questions, and :class:`caregap.Run` to publish results.
+    for ad hoc questions, and :class:`caregap.Run` to publish results. Assigning to a table, such
+    as ``study.supply``, makes everything that is derived afterwards start from yours.
     """
 
     def __init__(self, inputs: Inputs, settings: Settings | None = None):
@@ -98,6 +99,13 @@ class Study:
         self.inputs.require(FACILITIES.feed, *NAME_INPUTS)
         return names.place_by_name(self.facilities, self.name_lookup)
 
+    @cached_property
+    def facility_counties(self) -> DataFrame:
+        """:attr:`placed_facilities` without city, ZIP and coordinates, and cheaper for it."""
+        self.inputs.require(FACILITIES.feed, *NAME_INPUTS)
+        kept = ingest.one_row_per_provider(self.cleaned(FACILITIES), FACILITIES.for_placement())
+        return names.place_by_name(kept, self.name_lookup)
+
     @cached_property
     def overlaps(self) -> DataFrame:
         """The area that each ZIP area shares with each county."""
@@ -157,12 +165,14 @@ class Study:
             names.place_by_name(facilities, self.name_lookup),
         )
 
-    def supply_of(self, agencies: DataFrame, facilities: DataFrame, *per: str) -> DataFrame:
-        """Count any clean providers per county, separately for each value of ``per``.
+    def supply_of(self, agency_rows: DataFrame, facility_rows: DataFrame, *per: str) -> DataFrame:
+        """Count the providers in any cleaned rows per county, apart for each value of ``per``.
 
         Providers are tallied by ZIP or county name first and only the tallies are placed, so a
         crowded ZIP is one row by the time it is joined.
         """
+        agencies = ingest.one_row_per_provider(agency_rows, AGENCIES.for_placement(), per)
+        facilities = ingest.one_row_per_provider(facility_rows, FACILITIES.for_placement(), per)
         tallies = self.place(
             supply.tally(self.correct(agencies), *per, "zip5"),
             supply.tally(facilities, *per, "county_raw"),
@@ -179,7 +189,7 @@ class Study:
     def supply(self) -> DataFrame:
         """Provider counts of the counties that have any."""
         self.inputs.require(*FEEDS, *NAME_INPUTS, *ZIP_INPUTS)
-        return self.supply_of(self.agencies, self.facilities)
+        return self.supply_of(self.cleaned(AGENCIES), self.cleaned(FACILITIES))
 
     @cached_property
     def counties(self) -> DataFrame:

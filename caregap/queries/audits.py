@@ -42,7 +42,7 @@ def crosswalk_disagreement(spark: SparkSession, input_folder: str) -> DataFrame:
 def alias_suggestions(spark: SparkSession, input_folder: str) -> DataFrame:
     """The county that each unmatched name probably means, as a proposal for the alias list."""
     study = Study.of(spark, input_folder)
-    return audits.suggest_aliases(quality.unmatched_names(study.placed_facilities), study.crosswalk)
+    return audits.suggest_aliases(quality.unmatched_names(study.facility_counties), study.crosswalk)
 
 
 def alias_closure(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def qc_alias_usage(spark: SparkSession, input_folder: str) -> DataFrame:
 def qc_shadowed_counties(spark: SparkSession, input_folder: str) -> DataFrame:
     """The counties that lose all their facilities to a county of the same name and state."""
     study = Study.of(spark, input_folder)
-    return upkeep.shadowed_counties(study.crosswalk, study.placed_facilities)
+    return upkeep.shadowed_counties(study.crosswalk, study.facility_counties)
 
 
 def qc_population_pulls(spark: SparkSession, input_folder: str) -> DataFrame:

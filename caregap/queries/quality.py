@@ -25,12 +25,12 @@ def top_values(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def qc_name_match(spark: SparkSession, input_folder: str) -> DataFrame:
     """How many of each state's facilities were placed by county name."""
-    return quality.name_match_summary(Study.of(spark, input_folder).placed_facilities)
+    return quality.name_match_summary(Study.of(spark, input_folder).facility_counties)
 
 
 def qc_unmatched_names(spark: SparkSession, input_folder: str) -> DataFrame:
     """The county names that matched no county, most frequent first."""
-    return quality.ranked_unmatched_names(Study.of(spark, input_folder).placed_facilities)
+    return quality.ranked_unmatched_names(Study.of(spark, input_folder).facility_counties)
 
 
 def qc_postal_match(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -51,7 +51,8 @@ def qc_unmatched_postal_codes(spark: SparkSession, input_folder: str) -> DataFra
 def qc_rollup_reconciliation(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each state's placed provider rows beside the providers counted in its counties."""
     study = Study.of(spark, input_folder)
-    providers = materialize(study.providers.select("registry", "state", "ccn", "county_geoid"))
+    placed = supply.stack_providers(study.placed_agencies, study.facility_counties)
+    providers = materialize(placed.select("registry", "state", "ccn", "county_geoid"))
     return quality.rollup_reconciliation(providers, supply.count_providers(providers))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caregap.jobs.runner import Run
 from caregap.plans import quality, rankings
-from caregap.plans.supply import COUNTY_KEY, RATE
+from caregap.plans.supply import COUNTY_KEY, RATE, count_providers, stack_providers
 from caregap.queries import open_outputs
 from caregap.registries import PROVIDER_KEY
 from caregap.session import map_concurrently, materialize
@@ -138,7 +138,8 @@ def summary_chart_tables(
     """The bars of the eligibility, largest-gap and match-method charts, from the CSV reports."""
     run = _new_run(spark, input_folder, output_folder)
     study = run.study
-    study.store("agencies", "zip_lookup")
+    study.store("placed_agencies")
+    study.supply = count_providers(stack_providers(study.placed_agencies, study.facility_counties))
     with run.outputs.publishing() as publish:
         publish.report("qc_match_methods", quality.match_methods(study.placed_agencies))
         publish.report("qc_tier_counts", quality.tier_counts(study.stored_metrics))

@@ -1,7 +1,7 @@
 """What the provider registries hold, what their columns may be called and how each is cleaned."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 
@@ -48,6 +48,14 @@ class Registry:
         """The names of all fields."""
         return [field.name for field in self.fields]
 
+    def for_placement(self) -> "Registry":
+        """The registry without the details after the locator.
+
+        Those only choose between rows that are placed alike, so a job that needs no more than
+        each provider's county is spared reading, cleaning and shuffling them.
+        """
+        return replace(self, details=self.details[: self.details.index(self.locator) + 1])
+
 
 # Header spellings that the registries have used for each field.
 CCN = Field(

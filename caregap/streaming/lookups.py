@@ -51,10 +51,11 @@ class MatchMonitor(StreamJob):
         # JSON would cut the arrival time to milliseconds.
         exact = F.struct(*raw.columns).withField("received_at", F.unix_micros("received_at"))
         digest = F.unhex(F.sha2(F.to_json(exact), 256))
-        return self.clean(raw.withColumn("digest", digest).dropDuplicates(["digest"]), AGENCIES)
+        cleaned = self.clean(raw.withColumn("digest", digest).dropDuplicates(["digest"]), AGENCIES)
+        return cleaned.select("state", "address", "city", "zip", "received_at")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.hold("rows", batch.select("state", "address", "city", "zip", "received_at"))
+        rows = self.hold("rows", batch)
         counts = (
             postal.place_by_zip(self.study.correct(rows), self.study.zip_lookup)
             .groupBy("state", utc_date("received_at").alias("received_on"))
