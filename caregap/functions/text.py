@@ -58,11 +58,15 @@ def title_case(text: ColumnOrName) -> Column:
     return F.initcap(F.collate(text, "UNICODE")).cast("string")
 
 
-def tidy_place_name(name: ColumnOrName, stop_words: Sequence[str] = PLACE_STOP_WORDS) -> Column:
-    """A place name without periods, stop words or stray spacing, in title case. May be empty."""
+def bare_place_name(name: ColumnOrName, stop_words: Sequence[str] = PLACE_STOP_WORDS) -> Column:
+    """A place name in lower case, without periods, stop words or stray spacing. May be empty."""
     whole_word = rf"(?U)\b(?<!\w['’])(?:{'|'.join(stop_words)})\b(?!['’]\w)"
-    bare = F.replace(F.lower(name), F.lit("."))
-    return title_case(squish(F.regexp_replace(bare, whole_word, "")))
+    return squish(F.regexp_replace(F.replace(F.lower(name), F.lit(".")), whole_word, ""))
+
+
+def tidy_place_name(name: ColumnOrName) -> Column:
+    """:func:`bare_place_name` in title case."""
+    return title_case(bare_place_name(name))
 
 
 def place_key(name: ColumnOrName) -> Column:

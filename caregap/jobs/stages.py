@@ -3,8 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from caregap.jobs.caches import PopulationCache, zip_cache
 from caregap.operators.columns import stack
 from caregap.plans import charts, maps, names, population, postal, quality, rankings, supply, tiers
@@ -46,17 +44,19 @@ class Stage:
 
 def ingest_facilities(study: Study, _: Outputs, publish: Publisher) -> None:
     """Clean and deduplicate the nursing facility registry."""
-    _profile_feed(study.cleaned(FACILITIES), FACILITIES, publish)
+    _profile_feed(study, FACILITIES, publish)
     publish.dataset("ingest_facilities", study.facilities)
 
 
 def ingest_agencies(study: Study, _: Outputs, publish: Publisher) -> None:
     """Clean and deduplicate the home health agency registry."""
-    _profile_feed(study.cleaned(AGENCIES), AGENCIES, publish)
+    _profile_feed(study, AGENCIES, publish)
     publish.dataset("ingest_agencies", study.agencies)
 
 
-def _profile_feed(cleaned: DataFrame, registry: Registry, publish: Publisher) -> None:
+def _profile_feed(study: Study, registry: Registry, publish: Publisher) -> None:
+    study.inputs.parse_once(registry.feed)
+    cleaned = study.cleaned(registry)
     publish.report(f"qc_ingest_profile/{registry.code}", quality.ingest_profile(cleaned, registry))
     publish.report(f"top_values/{registry.code}", quality.top_locations(cleaned, registry))
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from caregap.functions.numbers import double_literal
 
 _MAX_STEPS = 100
-_CONVERGED = 1e-7
-_COLLINEAR = 1e-12
-_SINGULAR = 1e13
+_CONVERGED_STEP = 1e-7
+_COLLINEAR_VARIANCE = 1e-12
+_SINGULAR_CONDITION = 1e13
+_SUMMATION_NOISE = 1e-9
 
 
 def least_squares(y: Column, x: Column) -> dict[str, Column]:
@@ -58,14 +59,14 @@ def fit_poisson(
     step, best = np.zeros(len(terms)), -math.inf
     for _ in range(_MAX_STEPS):
         likelihood, gradient, curvature = _poisson_sums(design, terms, weights + step)
-        if not likelihood >= best - abs(best) * 1e-12:
+        if math.isnan(likelihood) or likelihood < best - abs(best) * _SUMMATION_NOISE:
             step /= 2
             continue
-        if np.linalg.cond(curvature) > _SINGULAR:
+        if np.linalg.cond(curvature) > _SINGULAR_CONDITION:
             return None
         weights, best = weights + step, likelihood
         step = np.linalg.solve(curvature, gradient)
-        if np.abs(step).max() < _CONVERGED:
+        if np.abs(step).max() < _CONVERGED_STEP:
             return ((weights + step) @ basis).tolist()
     return None
 
@@ -88,7 +89,7 @@ def _independent_basis(
     if overall_rate is None:
         return constant, None
     variances, directions = np.linalg.eigh(np.reshape(covariance, (len(features), -1)))
-    varies = variances > _COLLINEAR * max(variances.max(), 1.0)
+    varies = variances > _COLLINEAR_VARIANCE * max(variances.max(), 1.0)
     whitening = (directions[:, varies] / np.sqrt(variances[varies])).T
     return np.vstack([constant, np.column_stack([-whitening @ means, whitening])]), overall_rate
 

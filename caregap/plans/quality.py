@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregap.functions.numbers import rounded_ratio
-from caregap.functions.text import empty_to_null, is_missing, place_key
-from caregap.operators.columns import stack
+from caregap.functions.text import bare_place_name, is_missing, place_key
+from caregap.operators.columns import stack, sum_by
 from caregap.operators.ranking import ascending, descending, number_rows, top_per_group
 from caregap.plans.ingest import tagged
 from caregap.plans.postal import UNMATCHED, agencies_per_zip
@@ -30,7 +30,7 @@ def ingest_profile(cleaned: DataFrame, registry: Registry) -> DataFrame:
     """
     not_reported = F.lit(None).cast("bigint")
     if registry.locator == COUNTY:
-        missing_county, missing_city = _count_missing(place_key("county_raw")), not_reported
+        missing_county, missing_city = _count_missing(bare_place_name("county_raw")), not_reported
     else:
         missing_county, missing_city = not_reported, _count_missing(F.col("city"))
     profile = cleaned.groupBy("state").agg(
@@ -46,10 +46,11 @@ def ingest_profile(cleaned: DataFrame, registry: Registry) -> DataFrame:
 
 def top_locations(cleaned: DataFrame, registry: Registry, limit: int = TOP_VALUES) -> DataFrame:
     """Each state's most frequent counties or ZIPs, whichever the registry is placed by."""
-    as_value = place_key if registry.locator == COUNTY else empty_to_null
-    counts = cleaned.groupBy("state", as_value(registry.locator.name).alias("value")).agg(
+    counts = cleaned.groupBy("state", F.col(registry.locator.name).alias("value")).agg(
         F.count("*").alias("n")
     )
+    if registry.locator == COUNTY:
+        counts = sum_by(counts.withColumn("value", place_key("value")), ["state", "value"])
     top = top_per_group(counts, ["state"], descending("n") + ascending("value"), limit)
     return tagged(top.select("state", "position", "value", "n"), registry)
 

@@ -7,7 +7,7 @@ from caregap.errors import InputError
 from caregap.functions.headers import clean_column_names
 from caregap.operators.columns import empty_table, first_among, require_columns
 from caregap.registries import ARRIVAL_COLUMNS, CCN, REGISTRIES, STATE, Registry
-from caregap.session import map_concurrently
+from caregap.session import map_concurrently, materialize
 from caregap.sources import geojson
 from caregap.sources.delimited import read_text_columns
 from caregap.sources.files import Folder, escape_glob
@@ -49,6 +49,11 @@ class Inputs:
         unopened = [name for name in dict.fromkeys(names) if name not in self._tables]
         map_concurrently(self.spark, self.__getitem__, unopened)
 
+    def parse_once(self, name: str) -> None:
+        """If a table is text, work from a Parquet copy, so that later reads can skip columns."""
+        if not self.folder.has(f"{name}.parquet"):
+            self._tables[name] = materialize(self[name])
+
     def raw(self, name: str) -> DataFrame:
         """A table with all the rows and columns that it was delivered with."""
         table = TABLES[name]

@@ -36,7 +36,7 @@ class MergedTable:
     Args:
         schema: The columns, as a DDL string.
         combine: Reduces rows to one per key, and gives the same result however the rows were
-            split into batches: a minimum or a sum, say. Without it batches are only appended.
+            split into batches: a minimum or a sum, say.
     """
 
     def __init__(
@@ -44,7 +44,7 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        combine: Transform | None = None,
+        combine: Transform,
         snapshot_every: int = 8,
     ):
         self._spark = spark
@@ -61,7 +61,7 @@ class MergedTable:
         """
         parts = self._live_parts()
         rows = choose_keys(self._scan(parts)) if choose_keys else self._scan(parts)
-        return self._combine(rows) if self._combine and len(parts) > 1 else rows
+        return self._combine(rows) if len(parts) > 1 else rows
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch in. Rising ``batch_id`` values, if given, make a replay harmless."""
@@ -70,13 +70,11 @@ class MergedTable:
         batch_id = next_id if batch_id is None else batch_id
         if batch_id < next_id:
             return
-        part = _Part(batch_id, self._combine is not None and len(parts) >= self._snapshot_every)
+        part = _Part(batch_id, is_snapshot=len(parts) >= self._snapshot_every)
         rows = batch.select(*self._empty.columns)
         if part.is_snapshot:
             rows = self._scan(parts).unionByName(rows)
-        if self._combine:
-            rows = self._combine(rows)
-        rows.to(self._empty.schema).write.parquet(self._folder.vacate(part.name))
+        self._combine(rows).to(self._empty.schema).write.parquet(self._folder.vacate(part.name))
         self._written.append(part)
         if part.is_snapshot:
             self._remove_own_parts_before(parts[0])

@@ -69,7 +69,7 @@ class StreamJob(ABC):
         """Raw feed rows, cleaned and filtered exactly as the batch run does."""
         return self.study.clean(registry_columns(raw, registry), registry)
 
-    def table(self, name: str, schema: str, combine: Transform | None = None) -> MergedTable:
+    def table(self, name: str, schema: str, combine: Transform) -> MergedTable:
         """One of this job's stored tables."""
         return MergedTable(self.spark, f"{self.folder}/{name}", schema, combine)
 

@@ -10,6 +10,7 @@ from caregap.operators.columns import stack, sum_by, text_columns
 from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans import ingest, supply, uploads
 from caregap.registries import AGENCIES, FACILITIES, LISTING_DETAILS, LISTING_KEY, REGISTRIES
+from caregap.sources.appended_table import AppendedTable
 from caregap.sources.merged_table import MergedTable
 from caregap.sources.tables import TABLES
 from caregap.streaming.job import StreamJob
@@ -41,15 +42,17 @@ class UploadLoader(StreamJob):
     """Loads each good uploaded file once and sets the others aside. The result is the load log."""
 
     @cached_property
-    def records(self) -> MergedTable:
+    def records(self) -> AppendedTable:
         """The conformed records of all good files."""
         fields = text_columns(["registry", *uploads.RECORD_FIELDS])
-        return self.table("records", f"file_id bigint, record_no bigint, {fields}")
+        schema = f"file_id bigint, record_no bigint, {fields}"
+        return AppendedTable(self.spark, f"{self.folder}/records", schema)
 
     @cached_property
-    def rejected(self) -> MergedTable:
+    def rejected(self) -> AppendedTable:
         """The files that were not loaded, whole, with their status."""
-        return self.table("rejected", f"{TABLES['registry_files'].schema}, status string")
+        schema = f"{TABLES['registry_files'].schema}, status string"
+        return AppendedTable(self.spark, f"{self.folder}/rejected", schema)
 
     @cached_property
     def log(self) -> MergedTable:
@@ -65,8 +68,8 @@ class UploadLoader(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         files, is_ok = self.hold("files", batch), F.col("status") == uploads.OK
-        self.records.merge(uploads.conform_files(files.where(is_ok)), batch_id)
-        self.rejected.merge(files.where(~is_ok), batch_id)
+        self.records.append(uploads.conform_files(files.where(is_ok)), batch_id)
+        self.rejected.append(files.where(~is_ok), batch_id)
         entries = {
             "received_on": utc_date("received_at"),
             "n_files": F.lit(1).cast("bigint"),

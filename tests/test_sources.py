@@ -12,6 +12,7 @@ from caregap import Inputs, Study
 from caregap.errors import InputError
 from caregap.operators.columns import sum_by
 from caregap.queries.files import export_provider_directory
+from caregap.queries.stages import ingest_agencies
 from caregap.sources.delimited import read_csv, write_csv, write_csv_folders
 from caregap.sources.merged_table import MergedTable
 from caregap.sources.outputs import Kind, Outputs
@@ -63,7 +64,7 @@ def test_a_feed_may_be_csv_under_other_headers(spark, sample_folder, input_folde
     }
     feed = spark.read.parquet(str(sample_folder / "agency_feed.parquet")).repartition(3)
     write_csv(feed.withColumnsRenamed(renamed), str(folder / "agency_feed.csv"))
-    assert_same_table(Study.of(spark, folder).agencies, plain_sql.table("ingest_agencies"))
+    assert_same_table(ingest_agencies(spark, folder), plain_sql.table("ingest_agencies"))
 
 
 def test_a_csv_feed_may_have_unnamed_and_repeated_headers(spark, tmp_path):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caregap import Study
+from caregap.sources.appended_table import AppendedTable
 from caregap.sources.merged_table import MergedTable
 from caregap.streaming.lookups import CacheRefresher, LookupWaits, MatchMonitor
 from caregap.streaming.providers import AgencyIngest, SupplyCounter, UploadLoader
@@ -17,7 +18,7 @@ from tests.expected import assert_same_table, rows_of
 
 DELIVERIES = 3
 
-# The query that each job must end up equal to, the tables it streams, and the merges after which
+# The query that each job must end up equal to, the tables it streams, and the writes after which
 # it crashes: between the two tables of a batch, or after the last and before Spark's commit.
 JOBS = [
     (AgencyIngest, "stream_ingest_agencies", ["agency_feed"], [1]),
@@ -38,15 +39,19 @@ def _deliver(source: Path, target: Path, tables: list[str], delivery: int) -> No
         pq.write_table(rows.take(share), target / f"{name}.parquet" / f"{delivery}.parquet")
 
 
-def _crashing_merge(after: int) -> Callable:
-    merge, calls = MergedTable.merge, count(1)
+def _crash_after(writes: int, patch: pytest.MonkeyPatch) -> None:
+    calls = count(1)
 
-    def merge_then_crash(*args) -> None:
-        merge(*args)
-        if next(calls) == after:
-            raise OSError("made-up crash")
+    def then_crash(write: Callable) -> Callable:
+        def wrapped(*args) -> None:
+            write(*args)
+            if next(calls) == writes:
+                raise OSError("made-up crash")
 
-    return merge_then_crash
+        return wrapped
+
+    patch.setattr(MergedTable, "merge", then_crash(MergedTable.merge))
+    patch.setattr(AppendedTable, "append", then_crash(AppendedTable.append))
 
 
 @pytest.mark.parametrize(("job", "name", "tables", "crashes"), JOBS, ids=[job[1] for job in JOBS])
@@ -64,7 +69,7 @@ def test_no_row_is_lost_or_doubled(
     _deliver(sample_folder, arrivals, tables, 1)
     for after in crashes:
         with monkeypatch.context() as patch:
-            patch.setattr(MergedTable, "merge", _crashing_merge(after))
+            _crash_after(after, patch)
             with pytest.raises(StreamingQueryException, match="made-up crash"):
                 restart().catch_up()
 
