@@ -7,7 +7,7 @@ import sys
 from collections.abc import Sequence
 
 from caregap.catalog import ready_made_queries
-from caregap.errors import InputError, StageError
+from caregap.errors import InputError
 from caregap.jobs.runner import Run
 from caregap.jobs.stages import STAGES
 from caregap.session import build_session
@@ -101,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("caregap").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (InputError, StageError) as error:
+    except InputError as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -1,15 +1,15 @@
 """Joins that stay linear and parallel when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregap.functions.dates import utc_date
 from caregap.operators.columns import stack
-from caregap.operators.ranking import ascending, descending, first_per_key
+
+# A year has about 50,000 slots, which is all that one task ever sees of a whole key.
+_SLOT_SECONDS = 600
 
 
 def lookup_join(
@@ -76,31 +76,23 @@ def next_event_join(
 
     Rows without such an event stay, with nulls. There must be one event per key and time.
 
-    The distinct times of rows and events are merged into a timeline per key and day, so a hot key
-    is spread over its days and no row is paired with more than one event. Each day's first event
-    is copied to the earlier days that can reach it.
+    No row is paired with more than one event. The distinct times of rows and events form a
+    timeline per key, which is cut into short slots so that a hot key spreads over many tasks. A
+    time takes the next event of its own slot, or else the first of a later one.
     """
-    details = [name for name in events.columns if name not in on]
+    details = [name for name in events.columns if name not in (*on, event_time)]
     marks = events.select(
-        *on,
-        utc_date(event_time).alias("_day"),
-        F.col(event_time).alias(row_time),
-        F.struct(*details).alias("_event"),
-    )
-    days_back = max(math.ceil(within / timedelta(days=1)), 1)
-    carried = first_per_key(marks, [*on, "_day"], ascending(row_time)).withColumn(
-        "_day", F.explode(F.sequence(F.date_sub("_day", days_back), F.date_sub("_day", 1)))
+        *on, F.col(event_time).alias(row_time), F.struct(event_time, *details).alias("_event")
     )
-    instants = rows.select(*on, row_time).distinct().withColumn("_day", utc_date(row_time))
-    latest_first = (
-        Window.partitionBy(*on, "_day")
-        .orderBy(*descending(row_time), "_is_row")
-        .rowsBetween(Window.unboundedPreceding, 0)
+    timeline = stack([marks, rows.select(*on, row_time).distinct()]).withColumns(
+        {"_slot": F.floor(F.unix_seconds(row_time) / _SLOT_SECONDS), "_is_row": F.isnull("_event")}
     )
-    following = (
-        stack([marks, carried, instants])
-        .withColumn("_is_row", F.isnull("_event"))
-        .withColumn("_event", F.last("_event", ignorenulls=True).over(latest_first))
+    slot, start = [*on, "_slot"], Window.unboundedPreceding
+    later_slots = Window.partitionBy(*on).orderBy(F.desc("_slot")).rowsBetween(start, -1)
+    from_here = Window.partitionBy(*slot).orderBy(F.desc(row_time), "_is_row").rowsBetween(start, 0)
+    beyond = timeline.groupBy(*slot).agg(F.min(F.min("_event")).over(later_slots).alias("_beyond"))
+    following = timeline.join(beyond, slot).withColumn(
+        "_event", F.coalesce(F.min("_event").over(from_here), "_beyond")
     )
     delay = F.unix_micros(f"_event.{event_time}") - F.unix_micros(row_time)
     in_time = following.where(F.col("_is_row") & (delay <= within // timedelta(microseconds=1)))

@@ -31,7 +31,11 @@ def with_location(facilities: DataFrame) -> DataFrame:
 
 
 def check_against_coordinates(placed: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Compare each facility's county by name with the county that its coordinates lie in."""
+    """Compare each facility's county by name with the county that its coordinates lie in.
+
+    The ``verdict`` is ``agree`` or ``differ`` where both are known, and ``recovered`` where only
+    the point has a county. Otherwise there are ``no_coordinates`` or they lie ``outside`` the map.
+    """
     facilities = materialize(
         with_location(placed).selectExpr("state", "ccn", "geoid AS name_geoid", "lon", "lat")
     )

@@ -29,6 +29,9 @@ class Fates(NamedTuple):
 def trace_rows(study: Study) -> Fates:
     """Follow each feed row through the state filter, deduplication and placement.
 
+    A row is lost to an ``unknown_state``, as a ``duplicate`` of the kept row, or, if kept, for
+    having ``no_county``, ``no_key`` or an ``unlisted_county``. All others are ``counted``.
+
     Rows get a number of their own to be traced by. Joining on the provider key instead would send
     all copies of a much repeated provider to one task.
     """

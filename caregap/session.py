@@ -16,8 +16,14 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A run compiles several hundred classes; the default cache of 100 would keep evicting them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a later operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -27,17 +33,19 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A run compiles several hundred classes; the default cache of 100 would keep evicting them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings; ``conf`` overrides them."""
-    settings = {**SESSION_DEFAULTS, **(conf or {})}
+    """Start or join a session. ``conf`` and the cluster's settings override the SQL defaults."""
+    settings = {**STARTUP_SETTINGS, **(conf or {})}
     builder = SparkSession.builder.appName("caregap").config(map=settings)
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not chosen.contains(key) and key not in settings:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -103,7 +103,8 @@ def test_next_event_join_takes_the_first_event_within_the_deadline(table):
     def instant() -> datetime:
         return datetime(2024, 3, 1, tzinfo=UTC) + timedelta(hours=rng.randrange(0, 2400, 3))
 
-    events = sorted({(rng.choice("aab"), instant()) for _ in range(40)})
+    events = {(rng.choice("aab"), instant()) for _ in range(40)}
+    events = sorted(events | {(key, at + timedelta(seconds=9)) for key, at in events})
     rows = [(rng.choice("aabc"), instant()) for _ in range(300)]
     rows += [(key, at - gap) for key, at in events for gap in (-tick, 0 * tick, week, week + tick)]
     joined = next_event_join(
