@@ -9,7 +9,7 @@ from caregap.plans import charts, maps, names, population, postal, quality, rank
 from caregap.plans.study import NAME_INPUTS, ZIP_INPUTS, Study
 from caregap.plans.zip_sources import newest_entries
 from caregap.registries import AGENCIES, FACILITIES, Registry
-from caregap.session import materialize
+from caregap.session import concurrently, materialize
 from caregap.sources.outputs import Kind, Outputs, Publisher
 
 
@@ -65,7 +65,7 @@ def geocode_by_name(study: Study, stored: Outputs, publish: Publisher) -> None:
     """Place the facilities in counties by name, and list the names that matched none."""
     facilities = stored.dataset("ingest_facilities")
     crosswalk = publish.dataset("area_name_crosswalk", study.crosswalk)
-    lookup = names.name_lookup(crosswalk, study.aliases)
+    lookup = materialize(names.name_lookup(crosswalk, study.aliases))
     placed = publish.dataset("geocode_by_name", names.place_by_name(facilities, lookup))
     publish.report("qc_name_match", quality.name_match_summary(placed))
     publish.report("qc_unmatched_names", quality.ranked_unmatched_names(placed))
@@ -77,12 +77,16 @@ def geocode_by_postal_code(study: Study, stored: Outputs, publish: Publisher) ->
     Only an offline run reads what earlier runs cached. Otherwise a repeated run would report its
     own earlier lookups as cache hits, and so differ from the first.
     """
-    corrected = study.correct(stored.dataset("ingest_agencies"))
-    cache, cached, fresh = zip_cache(stored), study.cached_zips, materialize(study.fresh_zips)
+    corrected, fresh, dominant = concurrently(
+        stored.spark,
+        lambda: study.correct(stored.dataset("ingest_agencies"), stored=True),
+        lambda: materialize(study.fresh_zips),
+        lambda: publish.dataset("dominant_overlap", study.dominant_overlaps),
+    )
+    cache, cached = zip_cache(stored), study.cached_zips
     if study.settings.offline:
         cached = newest_entries(stack([cached, cache.read()]))
-    dominant = publish.dataset("dominant_overlap", study.dominant_overlaps)
-    lookup = postal.zip_lookup(dominant, cached, fresh)
+    lookup = materialize(postal.zip_lookup(dominant, cached, fresh))
     placed = publish.dataset("geocode_by_postal_code", postal.place_by_zip(corrected, lookup))
     publish.report("qc_postal_match", quality.postal_match_summary(placed))
     publish.report("qc_match_methods", quality.match_methods(placed))
@@ -136,18 +140,18 @@ def preparedness_metrics(study: Study, stored: Outputs, publish: Publisher) -> N
 def tier_map_layer(study: Study, stored: Outputs, publish: Publisher) -> None:
     """Build the layer, label points and legend of the tier map."""
     metrics = stored.dataset("preparedness_metrics")
-    labels = publish.chart("area_label_points", maps.label_points(metrics, study.shapes))
-    publish.chart("tier_map_layer", maps.tier_layer(metrics, study.shapes, labels))
     publish.chart("tier_map_legend", maps.tier_legend(metrics, study.settings.min_pop_65p))
+    labels = publish.chart("area_label_points", maps.label_points(metrics, study.shapes)).result()
+    publish.chart("tier_map_layer", maps.tier_layer(metrics, study.shapes, labels))
 
 
 def trend_chart_tables(study: Study, stored: Outputs, publish: Publisher) -> None:
     """Build the axes, points and trend of the chart of density against aging, and chart notes."""
     metrics = stored.dataset("preparedness_metrics")
-    limits = publish.chart("scatter_axes", charts.scatter_limits(metrics))
-    points = publish.chart("scatter_dataset", charts.scatter_points(metrics, limits))
-    publish.chart("linear_trend", charts.trend_lines(points))
+    limits = publish.chart("scatter_axes", charts.scatter_limits(metrics)).result()
     publish.chart("chart_notes", charts.chart_notes(metrics, limits, study.settings.min_pop_65p))
+    points = publish.chart("scatter_dataset", charts.scatter_points(metrics, limits)).result()
+    publish.chart("linear_trend", charts.trend_lines(points))
 
 
 def summary_chart_tables(_: Study, stored: Outputs, publish: Publisher) -> None:

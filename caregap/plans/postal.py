@@ -10,6 +10,7 @@ from caregap.operators.joins import lookup_join, substring_join
 from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans.zip_sources import ZIP_KEY
 from caregap.registries import ZIP_COLUMNS
+from caregap.session import materialize
 
 # Values of match_method, in the order in which the sources are tried.
 BY_OVERLAP = "census_zcta"
@@ -19,12 +20,15 @@ UNMATCHED = "unmatched"
 MATCH_METHODS = (BY_OVERLAP, BY_CACHE, BY_SERVICE, UNMATCHED)
 
 
-def correct_zips(agencies: DataFrame, overrides: DataFrame) -> DataFrame:
+def correct_zips(agencies: DataFrame, overrides: DataFrame, stored: bool = False) -> DataFrame:
     """Add ``zip_raw``, the corrected ``zip5`` and the ``rule_id`` that corrected it, if any.
 
     A rule applies to an agency of its state, city and ZIP whose address contains its text. The
     lowest such rule wins and the result is not corrected again. Without a state, city or address
     column no rule can apply.
+
+    The agencies are read twice. If they are ``stored``, the corrections are computed first, so
+    that Spark knows their size and need not shuffle the agencies when corrections are few.
     """
     zip_column = first_among(agencies.columns, ZIP_COLUMNS)
     if zip_column is None:
@@ -43,7 +47,7 @@ def correct_zips(agencies: DataFrame, overrides: DataFrame) -> DataFrame:
     )
     fitting = substring_join(keyed.select(*office), rules, locality, "address_key", "address_text")
     winners = first_per_key(fitting.drop("address_text"), office, ascending("rule_id"))
-    return lookup_join(keyed, winners, office).selectExpr(
+    return lookup_join(keyed, materialize(winners) if stored else winners, office).selectExpr(
         *agencies.columns, "zip_raw", "coalesce(zip_to, zip5) AS zip5", "rule_id"
     )
 

@@ -154,9 +154,9 @@ class Study:
         self.inputs.require(AGENCIES.feed, *ZIP_INPUTS)
         return postal.place_by_zip(self.corrected_agencies, self.zip_lookup)
 
-    def correct(self, agencies: DataFrame) -> DataFrame:
+    def correct(self, agencies: DataFrame, stored: bool = False) -> DataFrame:
         """Apply the manual ZIP corrections to any clean agencies."""
-        return postal.correct_zips(agencies, self.inputs["zip_overrides"])
+        return postal.correct_zips(agencies, self.inputs["zip_overrides"], stored)
 
     def place(self, corrected_agencies: DataFrame, facilities: DataFrame) -> DataFrame:
         """Place any agencies and facilities in counties, and stack them."""

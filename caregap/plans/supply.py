@@ -59,7 +59,7 @@ def tally(providers: DataFrame, *by: str) -> DataFrame:
 def count_providers(
     providers: DataFrame, per: Sequence[str] = (), weight: str = "nvl2(ccn, 1, 0)"
 ) -> DataFrame:
-    """Providers of each registry per county.
+    """Distinct providers of each registry per county, from rows that hold each provider once.
 
     ``weight`` is SQL for the number of providers that a row stands for. By default that is one,
     while a row without a key makes its county appear but is not counted.

@@ -1,5 +1,6 @@
 """Spark session set-up, shared scratch space and side-by-side job submission."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -102,3 +103,8 @@ def map_concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions side by side, and return their results in order."""
+    return map_concurrently(spark, operator.call, actions)

@@ -1,6 +1,6 @@
 """The folder in which a run publishes its datasets, reports and chart tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from enum import StrEnum
@@ -83,7 +83,7 @@ class Outputs:
 
 
 class Publisher:
-    """Writes outputs. Tables are stored at once; CSV files, which nothing waits for, alongside."""
+    """Writes outputs. A dataset is stored at once, and everything else in the background."""
 
     def __init__(self, outputs: Outputs, pool: ThreadPoolExecutor):
         self._outputs = outputs
@@ -96,9 +96,9 @@ class Publisher:
         self._start_csv(stored, f"datasets_csv/{name}")
         return stored
 
-    def chart(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a chart table and return the stored table."""
-        return self._outputs.write_table(Kind.CHART, name, rows)
+    def chart(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+        """Start storing a chart table. The future's result is the stored table."""
+        return self._start(self._outputs.write_table, Kind.CHART, name, rows)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Store a report as CSV with a header, each file in reading order."""
@@ -112,5 +112,9 @@ class Publisher:
             future.result()
 
     def _start_csv(self, rows: DataFrame, location: str) -> None:
-        write = inheritable_thread_target(self._outputs.spark)(write_csv)
-        self._pending.append(self._pool.submit(write, rows, self._outputs.folder.vacate(location)))
+        self._start(write_csv, rows, self._outputs.folder.vacate(location))
+
+    def _start(self, write: Callable, *args: object) -> Future:
+        future = self._pool.submit(inheritable_thread_target(self._outputs.spark)(write), *args)
+        self._pending.append(future)
+        return future

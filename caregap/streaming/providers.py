@@ -136,7 +136,8 @@ class SupplyCounter(StreamJob):
             return rows.select("*", key).join(arrived.select(key), "key", "left_semi").drop("key")
 
         agencies, facilities = (ingest.rows_of(arrived, r) for r in (AGENCIES, FACILITIES))
-        placed = self.study.place(self.study.correct(agencies), facilities).select(*self._KEPT)
+        corrected = self.study.correct(agencies, stored=True)
+        placed = self.study.place(corrected, facilities).select(*self._KEPT)
         before = self.providers.read(concerned)
         after = _kept_rows(stack([before, placed]))
         signed = stack([after.selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign")])

@@ -1,3 +1,5 @@
+"""Tests of caregap. ``TEST_DATA_DIR`` names the folder with the sample tables."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.expected")
