@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from caregap.jobs.caches import PopulationCache, zip_cache
 from caregap.operators.columns import stack
+from caregap.operators.joins import hot_key_join
 from caregap.plans import charts, maps, names, population, postal, quality, rankings, supply, tiers
 from caregap.plans.study import NAME_INPUTS, ZIP_INPUTS, Study
 from caregap.plans.zip_sources import newest_entries
@@ -66,7 +67,9 @@ def geocode_by_name(study: Study, stored: Outputs, publish: Publisher) -> None:
     facilities = stored.dataset("ingest_facilities")
     crosswalk = publish.dataset("area_name_crosswalk", study.crosswalk)
     lookup = materialize(names.name_lookup(crosswalk, study.aliases))
-    placed = publish.dataset("geocode_by_name", names.place_by_name(facilities, lookup))
+    placed = publish.dataset(
+        "geocode_by_name", names.place_by_name(facilities, lookup, hot_key_join)
+    )
     publish.report("qc_name_match", quality.name_match_summary(placed))
     publish.report("qc_unmatched_names", quality.ranked_unmatched_names(placed))
 
@@ -87,7 +90,9 @@ def geocode_by_postal_code(study: Study, stored: Outputs, publish: Publisher) ->
     if study.settings.offline:
         cached = newest_entries(stack([cached, cache.read()]))
     lookup = materialize(postal.zip_lookup(dominant, cached, fresh))
-    placed = publish.dataset("geocode_by_postal_code", postal.place_by_zip(corrected, lookup))
+    placed = publish.dataset(
+        "geocode_by_postal_code", postal.place_by_zip(corrected, lookup, hot_key_join)
+    )
     publish.report("qc_postal_match", quality.postal_match_summary(placed))
     publish.report("qc_match_methods", quality.match_methods(placed))
     publish.report("qc_unmatched_postal_codes", quality.ranked_unmatched_zips(placed))

@@ -1,12 +1,21 @@
 """Joins that stay linear and parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregap.operators.columns import stack
+from caregap.session import materialize
+
+# A key is hot from this many rows, if these are also a thousandth of all rows. That leaves at most
+# a thousand hot keys to broadcast.
+HOT_KEY_ROWS = 50_000
+_MOST_HOT_KEYS = 1_000
+
+# Either of the two left joins below.
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 # A year has about 50,000 slots, which is all that one task ever sees of a whole key.
 _SLOT_SECONDS = 600
@@ -29,8 +38,34 @@ def lookup_join(
     return joined.drop("_digest")
 
 
+def hot_key_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot_from: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """A left :func:`lookup_join` in which the rows of hot keys are never shuffled at all.
+
+    Adaptive execution judges skew in compressed bytes, and can miss a hot key of narrow rows. Here
+    the keys are counted, so ``rows`` should be stored. ``lookup`` must have one row per key.
+    """
+    total = rows.count()
+    if total < hot_from:
+        return lookup_join(rows, lookup, on)
+    is_hot = F.col("count") >= max(hot_from, total / _MOST_HOT_KEYS)
+    hot_keys = rows.groupBy(*on).count().where(is_hot).drop("count")
+    # As a struct, a null key equals itself, and so can be hot while still matching nothing.
+    key = F.struct(*on).alias("_key")
+    hot = materialize(hot_keys.join(lookup, list(on), "left").select("*", key).drop(*on))
+    keyed = rows.select("*", key)
+    others = lookup_join(keyed.join(F.broadcast(hot), "_key", "left_anti"), lookup, on)
+    return stack([others, keyed.join(F.broadcast(hot), "_key")]).drop("_key")
+
+
 def substring_join(
-    rows: DataFrame, patterns: DataFrame, on: Sequence[str], text: str, pattern: str
+    rows: DataFrame,
+    patterns: DataFrame,
+    on: Sequence[str],
+    text: str,
+    pattern: str,
+    join: Join = lookup_join,
 ) -> DataFrame:
     """Pair rows with the patterns of the same key that occur in their text, once per occurrence.
 
@@ -50,7 +85,8 @@ def substring_join(
         .agg(F.expr(f"collect_set(length({pattern})) AS _lengths"))
     )
     starts = (
-        lookup_join(rows, openings, on, "inner")
+        join(rows, openings, on)
+        .where("_shortest IS NOT NULL")
         .selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _start")
         .where(f"array_contains(_initials, substr({text}, _start, 1))")
         .selectExpr(*rows.columns, "_start", f"substr({text}, _start, _shortest) AS _stem")

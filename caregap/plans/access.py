@@ -8,7 +8,7 @@ from caregap.functions.geo import is_location
 from caregap.functions.numbers import parse_number, rate_per_population
 from caregap.operators.columns import with_costly_column
 from caregap.operators.graph import both_ways, connected_components, nearest_sources
-from caregap.operators.joins import lookup_join
+from caregap.operators.joins import hot_key_join, lookup_join
 from caregap.operators.nearest import nearest_sites
 from caregap.operators.polygons import locate_points, shape_boxes, shared_borders
 from caregap.plans.tiers import GAP_TIERS, HIGHER_CAPACITY, with_cuts
@@ -137,7 +137,7 @@ def connected_gaps(metrics: DataFrame, shapes: DataFrame) -> DataFrame:
         "region_providers": F.sum("providers_total"),
     }
     regions = members.groupBy("component").agg(*[t.alias(name) for name, t in totals.items()])
-    return lookup_join(members, regions, ["component"]).selectExpr(
+    return hot_key_join(members, regions, ["component"]).selectExpr(
         "state", "geoid AS county_geoid", *totals
     )
 

@@ -7,7 +7,7 @@ from caregap.functions.codes import alphanumeric_key, lenient_zip, pad_code, str
 from caregap.functions.text import clean_text
 from caregap.operators.columns import stack
 from caregap.operators.graph import connected_components, follow_chains
-from caregap.operators.joins import lookup_join
+from caregap.operators.joins import hot_key_join, lookup_join
 from caregap.operators.similarity import similar_texts
 from caregap.plans.ingest import clean_feed, tagged
 from caregap.plans.postal import agencies_per_zip
@@ -194,8 +194,9 @@ def networks(agencies: DataFrame) -> DataFrame:
         )
     )
     ties = members.select("node", F.explode("ties").alias("tie"))
-    shared = ties.groupBy("tie").agg(F.min("node").alias("hub"), F.count("*").alias("sharers"))
-    links = lookup_join(ties, shared.where("sharers > 1"), ["tie"], "inner").where("node != hub")
+    hubs = ties.groupBy("tie").agg(F.min("node").alias("hub"), F.count("*").alias("sharers"))
+    shared = materialize(hubs.where("sharers > 1"))
+    links = hot_key_join(ties, shared, ["tie"]).where("node != hub")
     labelled = materialize(
         members.join(connected_components(links.select("node", "hub")), "node", "left").selectExpr(
             *PROVIDER_KEY, "coalesce(component, node) AS component"
@@ -204,6 +205,6 @@ def networks(agencies: DataFrame) -> DataFrame:
     totals = labelled.groupBy("component").agg(
         F.min(F.struct(*PROVIDER_KEY)).alias("first"), F.count("*").alias("network_size")
     )
-    return lookup_join(labelled, totals, ["component"]).selectExpr(
+    return hot_key_join(labelled, totals, ["component"]).selectExpr(
         *PROVIDER_KEY, "first.state AS network_state", "first.ccn AS network_ccn", "network_size"
     )

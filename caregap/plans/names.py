@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caregap.functions.text import place_key
 from caregap.operators.columns import stack
-from caregap.operators.joins import lookup_join
+from caregap.operators.joins import Join, lookup_join
 from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans.states import with_state
 
@@ -41,11 +41,11 @@ def name_lookup(crosswalk: DataFrame, targets: DataFrame) -> DataFrame:
     return first_per_key(both, ["state", "spelling"], ascending("precedence")).drop("precedence")
 
 
-def place_by_name(facilities: DataFrame, lookup: DataFrame) -> DataFrame:
+def place_by_name(facilities: DataFrame, lookup: DataFrame, join: Join = lookup_join) -> DataFrame:
     """Add each facility's ``geoid``. A miss keeps its row and the name that was looked for."""
     facilities = facilities.drop("county_name")
     spelled = facilities.withColumn("spelling", place_key("county_raw"))
-    return lookup_join(spelled, lookup, ["state", "spelling"]).selectExpr(
+    return join(spelled, lookup, ["state", "spelling"]).selectExpr(
         *facilities.columns,
         "coalesce(county_name, spelling) AS county_name",
         "geoid",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caregap.errors import InputError
 from caregap.functions.codes import lenient_zip
 from caregap.operators.columns import first_among, stack
-from caregap.operators.joins import lookup_join, substring_join
+from caregap.operators.joins import Join, hot_key_join, lookup_join, substring_join
 from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans.zip_sources import ZIP_KEY
 from caregap.registries import ZIP_COLUMNS
@@ -45,7 +45,8 @@ def correct_zips(agencies: DataFrame, overrides: DataFrame, stored: bool = False
         [*locality, "address_text"],
         ascending("rule_id"),
     )
-    fitting = substring_join(keyed.select(*office), rules, locality, "address_key", "address_text")
+    offices, join = keyed.select(*office), hot_key_join if stored else lookup_join
+    fitting = substring_join(offices, rules, locality, "address_key", "address_text", join)
     winners = first_per_key(fitting.drop("address_text"), office, ascending("rule_id"))
     return lookup_join(keyed, materialize(winners) if stored else winners, office).selectExpr(
         *agencies.columns, "zip_raw", "coalesce(zip_to, zip5) AS zip5", "rule_id"
@@ -69,10 +70,10 @@ def zip_lookup(dominant: DataFrame, cached: DataFrame, fresh: DataFrame) -> Data
     return first_per_key(offers, ZIP_KEY, ascending("precedence")).drop("precedence")
 
 
-def place_by_zip(corrected: DataFrame, lookup: DataFrame) -> DataFrame:
+def place_by_zip(corrected: DataFrame, lookup: DataFrame, join: Join = lookup_join) -> DataFrame:
     """Add each agency's county and how it was found. A miss keeps its row."""
     agencies = corrected.drop("rule_id")
-    return lookup_join(agencies, lookup, ZIP_KEY).selectExpr(
+    return join(agencies, lookup, ZIP_KEY).selectExpr(
         *agencies.columns,
         "county_geoid",
         "land_share",

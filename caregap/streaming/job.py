@@ -19,7 +19,8 @@ class StreamJob(ABC):
 
     No job uses a watermark, so no row is ever too late. After a stop Spark replays the unfinished
     batch under its old number, and each table ignores a number that it already has, so a new job
-    on the same folder neither loses nor doubles a row. Lookup tables are read once per job.
+    on the same folder neither loses nor doubles a row. The checkpoint and the tables in that folder
+    therefore belong together; to start over, use a new folder. Lookup tables are read once per job.
     """
 
     def __init__(self, study: Study, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caregap.operators.joins import lookup_join, next_event_join, substring_join
+from caregap.operators.joins import hot_key_join, lookup_join, next_event_join, substring_join
 from caregap.operators.quantiles import Quantile, exact_quantiles
 from caregap.operators.ranking import ascending, descending, first_per_key, running_totals
 from caregap.operators.similarity import similar_texts
@@ -72,6 +72,20 @@ def test_lookup_join_never_matches_null_keys(table):
     assert rows_of(joined, "n", "county") == [(1, "a"), (2, None), (3, None)]
 
 
+@pytest.mark.parametrize("hot_from", [1, 5, 12, 100])
+def test_hot_key_join_is_a_left_join_whichever_keys_are_hot(table, hot_from):
+    zips = ["1"] * 10 + ["9"] * 6 + [None] * 6 + ["2", "8"]
+    counties = {"1": "a", "2": "b", "3": "c"}
+    joined = hot_key_join(
+        table("n int, zip string", enumerate(zips)),
+        table("zip string, county string", [*counties.items(), (None, "never")]),
+        ["zip"],
+        hot_from,
+    )
+    expected = [(n, code, counties.get(code)) for n, code in enumerate(zips)]
+    assert rows_of(joined, "n", "zip", "county") == expected
+
+
 def test_lookup_join_refuses_keys_of_different_types(table):
     with pytest.raises(TypeError):
         lookup_join(table("key int", [(1,)]), table("key long", [(1,)]), ["key"])

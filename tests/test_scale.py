@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregap import Study
+from caregap.operators.joins import hot_key_join
 from caregap.operators.ranking import ascending, first_per_key, number_rows
 from caregap.plans import estimates, postal
 from caregap.session import materialize, shared_folder
@@ -54,6 +55,14 @@ def test_a_zip_with_half_of_all_agencies_is_split_over_tasks(spark, configure):
     assert _largest_task_share(placed) < 0.1
 
 
+def test_hot_keys_stay_spread_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 5000 END AS key"
+    rows = spark.range(0, 180_000, 1, 16).selectExpr(key)
+    lookup = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    assert _largest_task_share(hot_key_join(rows, lookup, ["key"])) < 0.1
+
+
 def test_many_rules_for_one_crowded_zip_are_not_tried_pair_by_pair(spark):
     # Pair by pair, this would be ten billion comparisons.
     locality = ["'TX' AS state", "'ASH' AS city"]

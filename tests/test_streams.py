@@ -1,7 +1,7 @@
 """The streaming jobs with rows in random order, over several starts, and with a crash between."""
 
 from collections.abc import Callable
-from itertools import count
+from itertools import count, permutations
 from pathlib import Path
 
 import numpy as np
@@ -77,6 +77,21 @@ def test_no_row_is_lost_or_doubled(
     assert_same_table(restart().catch_up(), plain_sql.table(name))
 
 
+@pytest.mark.parametrize("order", list(permutations(["agency_feed", "zip_lookup_responses"])))
+def test_either_stream_may_arrive_wholly_before_the_other(
+    spark, sample_folder, input_folder, plain_sql, tmp_path, order
+):
+    arrivals = input_folder(*order)
+    for name in order:
+        (arrivals / f"{name}.parquet").mkdir()
+    job = LookupWaits(Study.of(spark, arrivals), str(tmp_path))
+    for name in order:
+        for delivery in range(DELIVERIES):
+            _deliver(sample_folder, arrivals, [name], delivery)
+        job.catch_up()
+    assert_same_table(job.result(), plain_sql.table("stream_lookup_wait"))
+
+
 def test_a_running_loader_stores_good_uploads_and_sets_bad_ones_aside(
     spark, sample_folder, input_folder, plain_sql, tmp_path
 ):
