@@ -1,19 +1,23 @@
 """Joins that stay linear and parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregap.operators.columns import stack
-from caregap.session import materialize
+from caregap.session import materialize, shuffle_partitions
 
 # A key is hot from this many rows, if these are also a thousandth of all rows. That leaves at most
 # a thousand hot keys to broadcast.
 HOT_KEY_ROWS = 50_000
 _MOST_HOT_KEYS = 1_000
 
+_ROWS_PER_SALT = 500
+_SALTS_PER_PARTITION = 4
+
 # Either of the two left joins below.
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -38,6 +42,47 @@ def lookup_join(
     return joined.drop("_digest")
 
 
+@dataclass(frozen=True)
+class SaltedKey:
+    """Join columns, and over how many tasks the rows of each crowded value are to be spread.
+
+    Adaptive execution judges skew in compressed bytes, by the session's thresholds, and can miss
+    a hot key of narrow rows. Here the keys are counted beforehand. The count shapes only the
+    plan, so it may come from any cheaper table whose keys are distributed alike.
+
+    Attributes:
+        on: The join columns.
+        salts: The number of salts for the digest of each of the most frequent values.
+    """
+
+    on: tuple[str, ...]
+    salts: Mapping[int, int]
+
+    @classmethod
+    def count(cls, rows: DataFrame, on: Sequence[str], weight: str = "1") -> "SaltedKey":
+        """Find the crowded values in ``rows``, each of which stands for ``weight`` rows."""
+        tally = rows.groupBy(F.xxhash64(*on)).agg(F.expr(f"sum({weight}) AS n"))
+        crowded = tally.where(f"n >= {2 * _ROWS_PER_SALT}").orderBy(F.desc("n"))
+        most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        salts = {key: min(n // _ROWS_PER_SALT, most) for key, n in crowded.take(_MOST_HOT_KEYS)}
+        return cls(tuple(on), salts)
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "left"
+    ) -> DataFrame:
+        """One :func:`lookup_join`, in which a crowded value's rows are split by ``spread_by``.
+
+        Only the lookup rows of crowded values are repeated, once for each salt.
+        """
+        if not self.salts:
+            return lookup_join(rows, lookup, self.on, how)
+        listed = ", ".join(f"{key}L, {salts}L" for key, salts in self.salts.items())
+        salts = F.coalesce(F.expr(f"map({listed})")[F.xxhash64(*self.on)], F.lit(1))
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup_join(salted, repeated, [*self.on, "_salt"], how).drop("_salt")
+
+
 def hot_key_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot_from: int = HOT_KEY_ROWS
 ) -> DataFrame:

@@ -28,6 +28,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._hadoop_path(self / name))
@@ -55,10 +60,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create or rewrite a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create or rewrite a small file."""
         stream = self._files.create(self._hadoop_path(self / name), True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
