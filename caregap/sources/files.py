@@ -52,10 +52,14 @@ class Folder:
         self.write_text(f"{name}/{COMMIT_MARKER}", "")
 
     def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path(self / name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
