@@ -54,9 +54,9 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(is_leftmost)
     induction = _Induction(text, smaller)
 
-    by_substring = induction.sort(leftmost[_grouped(text[leftmost])[1]])
-    ranked = by_substring[is_leftmost[by_substring]]
-    names = _name_substrings(text, leftmost, (is_leftmost.cumsum(dtype=np.int32) - 1)[ranked])
+    by_substring = induction.sort(_grouped(text[leftmost], leftmost)[1])
+    ranked = by_substring.compress(is_leftmost.take(by_substring))
+    names = _name_substrings(text, leftmost, is_leftmost.cumsum(dtype=np.int32).take(ranked) - 1)
     if names.max() + 1 < len(names):
         ranked = leftmost[_sort_suffixes(names)]
     return induction.sort(ranked)
@@ -90,7 +90,7 @@ class _Induction:
 
     def __init__(self, text: np.ndarray, smaller: np.ndarray):
         sizes = np.bincount(text)
-        larger_sizes = np.bincount(text[~smaller], minlength=len(sizes))
+        larger_sizes = np.bincount(text.compress(~smaller), minlength=len(sizes))
         self._text = text
         self._tails = sizes.cumsum()
         self._heads = self._tails - sizes
@@ -124,18 +124,20 @@ def _sweep(order: np.ndarray, bucket_before: np.ndarray, next_free: np.ndarray)
         gap = ahead.argmin()
         wave = ahead[:gap] if ahead[gap] == _UNFILLED else ahead
         done, reach = done + len(wave), 2 * len(wave) + 1024
-        buckets = bucket_before[wave]
+        buckets = bucket_before.take(wave)
         inducing = (buckets != 0).nonzero()[0]
         if len(inducing):
-            buckets, arrival = _grouped(buckets[inducing])
-            slots = next_free[buckets] + _places_in_runs(buckets)
-            order[slots] = wave[inducing[arrival]] - 1
+            buckets, origins = _grouped(buckets.take(inducing), inducing)
+            slots = next_free.take(buckets) + _places_in_runs(buckets)
+            order[slots] = wave.take(origins) - 1
             next_free[buckets] = slots + 1
 
 
-def _grouped(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols dealt into their buckets in order of arrival, and where each came from."""
-    keys = symbols.astype(np.int64) << 32 | np.arange(len(symbols))
+def _grouped(symbols: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and their ascending positions, dealt into the symbols' buckets."""
+    keys = symbols.astype(np.int64)
+    keys <<= 32
+    keys |= positions
     keys.sort()
     return keys >> 32, keys & 0xFFFFFFFF
 
@@ -143,6 +145,5 @@ def _grouped(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _places_in_runs(values: np.ndarray) -> np.ndarray:
     """For each value, how many equal ones stand directly before it."""
     places = np.arange(len(values))
-    run_starts = places.copy()
-    run_starts[1:] *= values[1:] != values[:-1]
-    return places - np.maximum.accumulate(run_starts)
+    places[1:] -= np.maximum.accumulate(places[1:] * (values[1:] != values[:-1]))
+    return places
