@@ -8,8 +8,9 @@ shards by anchor, where a suffix array decides on the bytes themselves which win
 Hashes only route, so a collision costs work and never changes the result.
 
 Equal texts and equal stretches are sent once, with their number of copies. An anchor that still
-draws more than a shard can hold, as at the edges of a passage quoted all over the corpus, is split
-by anchoring its stretches again with longer substrings, in the end with whole windows.
+draws more than a shard can hold, as at the edges of a passage quoted all over the corpus, is salted
+over several shards. Each of them settles its own repeats and passes on one of each kind of window.
+Those are anchored again with longer substrings, in the end whole, where no anchor can be crowded.
 """
 
 import math
@@ -18,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregap.llm.documents import digest, packed, stored, unpacked
@@ -28,7 +29,7 @@ from caregap.operators.joins import SaltedKey, lookup_join
 from caregap.session import shuffle_partitions
 
 WINDOW_BYTES = 400
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 
 # Never part of UTF-8. It keeps common prefixes short; the result does not depend on it.
 _SEPARATOR = 0xFF
@@ -119,21 +120,43 @@ def _repeated_ranges(
     )
     loads = stretches.groupBy("anchor").agg(F.sum("size").alias("load"))
     total, heaviest = loads.agg(F.zeroifnull(F.sum("load")), F.zeroifnull(F.max("load"))).first()
-    search = partial(_search_shards, length=length, shards=1 + total // shard_bytes)
+    shards = 1 + total // shard_bytes
     if longer and heaviest > shard_bytes:
-        crowded = stored(loads.where(F.col("load") > shard_bytes).select("anchor"))
-        overflow = stored(lookup_join(stretches, crowded, ["anchor"], "left_semi"))
-        found = search(lookup_join(stretches, crowded, ["anchor"], "left_anti")).unionByName(
-            _repeated_ranges(overflow, length, longer, shard_bytes)
-        )
+        salts = F.ceil(2 * F.col("load") / shard_bytes).alias("salts")
+        crowded = stored(loads.where(F.col("load") > shard_bytes).select("anchor", salts))
+        salted = lookup_join(stretches, crowded, ["anchor"])
+        runs = _search_shards(salted, F.pmod(F.xxhash64("key"), "salts"), length, shards)
+        found = _settled(runs).unionByName(_across_salts(runs, length, longer, shard_bytes))
     else:
-        found = search(stretches)
+        found = _settled(_search_shards(stretches, F.lit(None), length, shards))
     origins = sent.select("key", "offset", "stretch")
     return lookup_join(
         origins, found.withColumnRenamed("key", "stretch"), ["stretch"], "inner"
     ).selectExpr("key", "offset + start AS start", "offset + stop AS stop")
 
 
+def _settled(runs: DataFrame) -> DataFrame:
+    return runs.where("repeated").select("key", "start", "stop")
+
+
+def _across_salts(
+    runs: DataFrame, length: int, anchor_lengths: Sequence[int], shard_bytes: int
+) -> DataFrame:
+    """The windows that are alone in their shard, but equal one that another shard passed on."""
+    passed = runs.where("data IS NOT NULL").selectExpr(
+        "concat(key, binary(string(start))) AS key",
+        "data",
+        "1L + int(repeated) AS copies",
+        "key AS stretch",
+        "start AS offset",
+    )
+    return (
+        _repeated_ranges(passed.select("key", "data", "copies"), length, anchor_lengths, shard_bytes)
+        .join(passed.where("copies = 1"), "key")
+        .selectExpr("stretch AS key", "offset + start AS start", "offset + stop AS stop")
+    )
+
+
 def _shared_stretches(strings: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """The stretches whose anchor occurs twice or more, cut out of the strings."""
     find = partial(_stretches_of_all, length, anchor_length)
@@ -213,39 +236,61 @@ def _doublings(covered: int, length: int) -> list[int]:
     return shifts
 
 
-def _search_shards(stretches: DataFrame, length: int, shards: int) -> DataFrame:
+def _search_shards(stretches: DataFrame, salt: Column, length: int, shards: int) -> DataFrame:
+    """Runs of windows that are ``repeated`` in their shard, or whose ``data`` is passed on."""
+    shard = F.pmod(F.xxhash64("anchor", salt), shards).alias("shard")
+    schema = "key binary, start int, stop int, repeated boolean, data binary"
     return stored(
-        stretches.select("key", "data", "copies", F.pmod(F.xxhash64("anchor"), shards).alias("shard"))
+        stretches.select("key", "data", "copies", salt.isNotNull().alias("salted"), shard)
         .repartition(shuffle_partitions(stretches.sparkSession), "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _search_shard(shard, length), "key binary, start int, stop int")
+        .applyInArrow(lambda rows: _search_shard(rows, length), schema)
     )
 
 
 def _search_shard(shard: pa.Table, length: int) -> pa.Table:
-    """Suffixes that follow each other with ``length`` bytes in common start equal windows."""
     joined, bounds = flatten(shard["data"].combine_chunks().cast(pa.large_binary()))
-    data = np.insert(joined, bounds[1:], _SEPARATOR)
+    data, starts = np.insert(joined, bounds[1:], _SEPARATOR), bounds + np.arange(len(bounds))
+    extents = np.stack([np.diff(bounds) - length + 1, np.full(len(shard), length)], axis=1).ravel()
+
+    def per_window(values: np.ndarray) -> np.ndarray:
+        """Each stretch's value wherever one of its windows starts, and zero elsewhere."""
+        return np.repeat(np.stack([values, np.zeros_like(values)], axis=1).ravel(), extents)
+
     copies = np.minimum(shard["copies"].to_numpy(), 2).astype(np.int8)
-    # How often the window at each position occurs; none starts too close to a stretch's end.
-    weights = np.repeat(
-        np.stack([copies, np.zeros_like(copies)], axis=1).ravel(),
-        np.stack([np.diff(bounds) - length + 1, np.full(len(copies), length)], axis=1).ravel(),
-    )
-    order = suffix_array(data)
-    kinds = (permuted_common_prefixes(data, order) < length)[order].cumsum(dtype=np.int32)
-    is_window = weights[order] > 0
-    windows, kinds = order[is_window], kinds[is_window]
-    repeated = np.zeros(len(data), bool)
-    repeated[windows] = np.bincount(kinds, weights[windows])[kinds] > 1
-
-    firsts, afters = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    starts = bounds + np.arange(len(bounds))
+    repeated, is_first = _classify_windows(data, per_window(copies), length)
+    passed = is_first & per_window(shard["salted"].to_numpy())
+
+    edges = np.flatnonzero(np.diff(repeated, prepend=False) | np.diff(passed, prepend=False))
+    matters = (repeated | passed)[edges[:-1]]
+    firsts, stops = edges[:-1][matters], edges[1:][matters] + length - 1
     owners = np.searchsorted(starts, firsts, "right") - 1
+    contents = [
+        data[first:stop].tobytes() if passed[first] else None
+        for first, stop in zip(firsts.tolist(), stops.tolist(), strict=True)
+    ]
     return pa.table(
         {
             "key": shard["key"].take(owners),
             "start": (firsts - starts[owners]).astype(np.int32),
-            "stop": (afters - starts[owners] + length - 1).astype(np.int32),
+            "stop": (stops - starts[owners]).astype(np.int32),
+            "repeated": repeated[firsts],
+            "data": pa.array(contents, pa.binary()),
         }
     )
+
+
+def _classify_windows(data: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
+    """Per position: whether its window occurs twice, and whether it is the first of its kind.
+
+    Suffixes that follow each other with ``length`` bytes in common start equal windows.
+    """
+    order = suffix_array(data)
+    kinds = (permuted_common_prefixes(data, order) < length).take(order).cumsum(dtype=np.int32)
+    ranks = np.flatnonzero(copies.take(order) > 0)
+    windows, openings = order[ranks], np.flatnonzero(np.diff(kinds[ranks], prepend=0) != 0)
+    occurrences = np.add.reduceat(copies.take(windows), openings, dtype=np.int32)
+    verdicts = np.zeros((2, len(data)), bool)
+    verdicts[0].put(windows, np.repeat(occurrences > 1, np.diff(openings, append=len(windows))))
+    verdicts[1].put(np.minimum.reduceat(windows, openings), True)
+    return verdicts
