@@ -4,8 +4,10 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from caregap.errors import InputError
@@ -88,10 +90,19 @@ class PieceModel:
             squeezes_spaces=bool(normalizer.get("squeezes_spaces", True)),
         )
 
-    @property
-    def keeps_words_apart(self) -> bool:
-        """Whether no piece reaches from a word into the space after it."""
-        return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
+    def breaks(self) -> np.ndarray:
+        """For each pair of bytes, whether normalized text may be encoded apart between the two.
+
+        That is so before common blanks and punctuation, unless some piece spans the pair.
+        """
+        texts = {piece.text.replace(MARKER, " ") for piece in self.pieces}
+        breaks = np.zeros((256, 256), bool)
+        breaks[:, [ord(sign) for sign in " \n.,:;!?" if sign in texts or self.byte_fallback]] = True
+        for text in texts:
+            for pair in pairwise(text.encode()):
+                breaks[pair] = False
+        breaks[MARKER.encode()[-1]] &= breaks[ord(" ")]
+        return breaks
 
     def normalizer(self) -> normalizers.Normalizer:
         """What a whole text undergoes first: character map, surplus spaces, leading space."""

@@ -1,43 +1,42 @@
 """SentencePiece encoding and decoding of a corpus, with the ``tokenizers`` library as backend."""
 
-import os
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from caregap.llm.documents import packed, unpacked
 from caregap.llm.piece_model import MARKER, PieceModel
-from caregap.llm.tokenizing import encode_words, share_vocabulary
-from caregap.llm.word_memo import WordMemo, blanks_after_words
-from caregap.llm.workers import byte_slices, bytes_udf, cut, flatten, ship_library
+from caregap.llm.tokenizing import encode_words, share_vocabulary, use_task_threads
+from caregap.llm.word_memo import WordMemo
+from caregap.llm.workers import byte_slices, cut, flatten, ship_library
 
 _ID_BYTES = 4
+_ENCODED = "ids array<int>, parity boolean, round_trip boolean"
 
 
 def encode_pieces(docs: DataFrame, model_path: str, verify: bool = True) -> DataFrame:
-    """Add to every row the ``ids`` of its whole ``text``, and ``parity``.
+    """Add to every row the ``ids`` of its whole ``text``, ``parity`` and ``round_trip``.
 
-    ``parity`` says whether the ``sentencepiece`` library gives the very same ids for that text. It
-    is null if ``verify`` is off, which saves over half of the time. A null or empty text has no
-    ids. No start or end id is added, and the names of control pieces are ordinary text. Rows are
-    independent: repeats stay, and an empty table gives an empty one.
+    ``parity`` says whether the ``sentencepiece`` library gives the very same ids for that text, and
+    ``round_trip`` whether they decode to it again. Both are null if ``verify`` is off, which saves
+    over half of the time. A null text counts as empty and has no ids. No start or end id is added,
+    and the names of control pieces are ordinary text. Rows are independent: repeats stay, and an
+    empty table gives an empty one.
 
     A task encodes its batches on as many threads as ``spark.task.cpus`` grants it.
     """
-    model = _share_model(docs, model_path)
-    encode = bytes_udf(
-        docs.sparkSession,
-        partial(_encode, model, verify),
-        "struct<ids: array<int>, parity: boolean>",
-    )
-    encoded = packed(docs, encode("text").alias("encoded"))
-    return unpacked(encoded, {name: F.col("encoded")[name] for name in ("ids", "parity")})
+    rows = packed(docs)
+    schema = StructType([*rows.schema, *StructType.fromDDL(_ENCODED)])
+    encoded = rows.mapInArrow(partial(_encode, _share_model(docs, model_path), verify), schema)
+    return unpacked(encoded, {name: F.col(name) for name in schema.names[1:]})
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -52,7 +51,6 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     def decode_batch(ids: pa.Array) -> pa.Array:
         return _codec(model.value).decode(ids)
 
-    ship_library(rows.sparkSession)
     decode = F.arrow_udf(decode_batch, "string").asNondeterministic()
     return unpacked(packed(rows, decode("ids").alias("decoded")), {"decoded": F.col("decoded")})
 
@@ -68,18 +66,21 @@ class PieceCodec:
             return decoder.decode([surfaces[one] for one in memoryview(ids).cast("I")]).encode()
 
         self._normalizer = model.normalizer()
-        self._blanks = b" " if model.keeps_words_apart else b""
+        self._breaks = model.breaks().T.ravel()
         self._strips_prefix = model.adds_prefix or model.squeezes_spaces
         self._starts_word = np.array([surface.startswith(MARKER) for surface in surfaces])
         self._is_visible = np.array([surface != "" for surface in surfaces])
-        self._to_ids = WordMemo(partial(encode_words, model.encoder()))
-        self._to_text = WordMemo(lambda words: map(decode_word, words))
+        self._starts_character = ~np.isin(surfaces, [f"<0x{n:X}>" for n in range(0x80, 0xC0)])
+        self._to_ids = WordMemo(partial(encode_words, model.encoder()), megabytes=128)
+        self._to_text = WordMemo(lambda words: map(decode_word, words), megabytes=16)
         self._original = SentencePieceProcessor(model_proto=content, num_threads=threads)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
         normalized = pa.array(map(self._normalizer.normalize_str, texts), pa.large_binary())
-        word_starts = blanks_after_words(normalized, self._blanks)
+        data, _ = flatten(normalized)
+        pairs = data[:-1] | data[1:].astype(np.uint16) << 8
+        word_starts = np.flatnonzero(self._breaks.take(pairs)) + 1
         data, bounds = flatten(self._to_ids.apply(normalized, word_starts))
         return pa.ListArray.from_arrays(bounds // _ID_BYTES, data.view(np.int32))
 
@@ -98,8 +99,9 @@ class PieceCodec:
     def _decode(self, lists: pa.LargeBinaryArray) -> pa.StringArray:
         data, bounds = flatten(lists)
         ids = np.minimum(data.view(np.uint32), len(self._starts_word) - 1)
-        word_starts = np.flatnonzero(self._starts_word[ids]) * _ID_BYTES
-        texts = self._to_text.apply(cut(ids, bounds), word_starts).cast(pa.string())
+        # Only the bytes of one character must be decoded together.
+        starts = np.flatnonzero(self._starts_character.take(ids)) * _ID_BYTES
+        texts = self._to_text.apply(cut(ids, bounds), starts).cast(pa.string())
         if not self._strips_prefix:
             return texts
         visible = np.flatnonzero(self._is_visible[ids])
@@ -112,20 +114,27 @@ def _share_model(rows: DataFrame, model_path: str) -> Broadcast:
     """Broadcast a model file, and refuse it before any task starts if it cannot be rebuilt."""
     model = share_vocabulary(rows.sparkSession, model_path)
     PieceModel.parse(model.value)
+    ship_library(rows.sparkSession)
     return model
 
 
 @lru_cache(maxsize=1)
 def _codec(content: bytes) -> PieceCodec:
-    """This worker's codec. The library sizes its thread pool from the environment."""
-    threads = TaskContext.get().cpus()
-    os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-    return PieceCodec(content, threads)
-
-
-def _encode(model: Broadcast, verify: bool, values: pa.Array) -> pa.Array:
-    codec = _codec(model.value)
-    texts = [value.decode(errors="replace") for value in values.to_pylist()]
-    ids = codec.encode(texts)
-    parity = pa.array(codec.parity(texts, ids) if verify else [None] * len(texts), pa.bool_())
-    return pa.StructArray.from_arrays([ids, parity], ["ids", "parity"])
+    return PieceCodec(content, use_task_threads())
+
+
+def _encode(
+    model: Broadcast, verify: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codec = _codec(model.value)
+        for rows, values in byte_slices(batch["row"].field("text")):
+            texts = [value.decode(errors="replace") for value in values.to_pylist()]
+            ids = codec.encode(texts)
+            parity = round_trip = pa.nulls(len(texts), pa.bool_())
+            if verify:
+                parity = codec.parity(texts, ids)
+                round_trip = pc.equal(codec.decode(ids).cast(values.type), values)
+            yield pa.record_batch(
+                {"row": batch["row"][rows], "ids": ids, "parity": parity, "round_trip": round_trip}
+            )

@@ -67,13 +67,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's piece ids, whether they have parity, and whether they decode to the text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model = vocabulary_path(PIECE_MODEL)
-    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
-        "doc_id",
-        "ids",
-        "bigint(size(ids)) AS n_tokens",
-        "parity",
-        "decoded = coalesce(text, '') AS round_trip",
+    return encode_pieces(docs, vocabulary_path(PIECE_MODEL)).selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "parity", "round_trip"
     )
 
 

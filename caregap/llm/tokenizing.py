@@ -6,12 +6,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from caregap.errors import InputError
-from caregap.llm.word_memo import WordMemo, blanks_after_words
+from caregap.llm.word_memo import WordMemo, word_ends
 from caregap.llm.workers import flatten
 from caregap.sources.files import Folder
 
@@ -34,6 +34,14 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Folder(spark, folder).read_bytes(name))
 
 
+def use_task_threads() -> int:
+    """Keep the library to the cores that ``spark.task.cpus`` grants, and return their number."""
+    threads = TaskContext.get().cpus()
+    os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", str(threads > 1).lower())
+    return threads
+
+
 def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     """The ids of each UTF-8 word as 32-bit integers, encoded in batches on the library's threads."""
     texts = [word.decode(errors="replace") for word in words]
@@ -49,8 +57,8 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
 class TextEncoder:
     """Encodes texts as the tokenizer would, with the names of special tokens as ordinary text.
 
-    A plain byte-level tokenizer never merges a word with the white space after it, so its texts
-    are encoded word by word from a memo. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer never merges a word with the white space or punctuation after it,
+    so its texts are encoded word by word from a memo. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -66,12 +74,12 @@ class TextEncoder:
             and not splitter.add_prefix_space
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        self._blanks = b" \n\t" if keeps_words_apart else b""
-        self._memo = WordMemo(lambda words: encode_words(tokenizer, words))
+        self._breaks = (b" \n\t", b".,:;!?") if keeps_words_apart else (b"", b"")
+        self._memo = WordMemo(lambda words: encode_words(tokenizer, words), megabytes=160)
 
     def stream(self, texts: pa.LargeBinaryArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, with ``end_id`` after each text, and how many each text has."""
-        data, bounds = flatten(self._memo.apply(texts, blanks_after_words(texts, self._blanks)))
+        data, bounds = flatten(self._memo.apply(texts, word_ends(texts, *self._breaks)))
         bounds = bounds // ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), bounds[1:], end_id), np.diff(bounds) + 1
 
@@ -79,4 +87,5 @@ class TextEncoder:
 @lru_cache(maxsize=1)
 def text_encoder(definition: bytes) -> TextEncoder:
     """This process's encoder for a tokenizer file, whose memo then serves task after task."""
+    use_task_threads()
     return TextEncoder(definition)

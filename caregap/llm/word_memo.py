@@ -7,16 +7,16 @@ import pyarrow as pa
 
 from caregap.llm.workers import cut, flatten
 
-# What one memo may hold, and what an entry costs besides the bytes of its word and result.
-_CAPACITY_BYTES = 80 << 20
+# What an entry costs besides the bytes of its word and its result.
 _ENTRY_BYTES = 130
 
 
 class WordMemo:
     """Applies a conversion whose result for a text is the results for its words, end to end."""
 
-    def __init__(self, convert: Callable[[list[bytes]], Iterable[bytes]]):
+    def __init__(self, convert: Callable[[list[bytes]], Iterable[bytes]], megabytes: int):
         self._convert = convert
+        self._capacity = megabytes << 20
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
@@ -32,8 +32,8 @@ class WordMemo:
         return cut(converted, converted_edges[np.searchsorted(edges, bounds)])
 
     def _look_up(self, distinct: pa.LargeBinaryArray) -> list[bytes]:
-        if self._bytes > _CAPACITY_BYTES:
-            self._known, self._bytes = {}, 0
+        if self._bytes > self._capacity:
+            self._forget_newest()
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         results = list(map(self._known.get, words))
         new = [place for place, result in enumerate(results) if result is None]
@@ -42,15 +42,25 @@ class WordMemo:
             self._bytes += _ENTRY_BYTES + len(words[place]) + len(result)
         return results
 
+    def _forget_newest(self) -> None:
+        """Frequent words tend to be met early, so the older entries are the ones worth keeping."""
+        while self._bytes > 0.7 * self._capacity:
+            word, result = self._known.popitem()
+            self._bytes -= _ENTRY_BYTES + len(word) + len(result)
 
-def blanks_after_words(texts: pa.LargeBinaryArray, blanks: bytes) -> np.ndarray:
-    """The offsets of the ``blanks`` that follow a character which is surely no white space.
 
-    Those are printable ASCII and the characters from U+00C0 to U+07FF.
+def word_ends(texts: pa.LargeBinaryArray, blanks: bytes, stops: bytes = b"") -> np.ndarray:
+    """The offsets of ``blanks`` after what is surely no white space, and ``stops`` after a to z.
+
+    Sure to be no white space are printable ASCII and the characters from U+00C0 to U+07FF.
     """
     data, _ = flatten(texts)
-    is_blank = np.zeros(256, bool)
-    is_blank[list(blanks)] = True
-    found = np.flatnonzero(is_blank[data[2:]]) + 2
-    last, lead = data[found - 1], data[found - 2]
-    return found[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+    found = np.flatnonzero(data[2:] <= max(blanks + stops, default=0)) + 2
+    here, last, lead = data[found], data[found - 1], data[found - 2]
+    after_ink = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    return found.compress((_among(here, blanks) & after_ink) | (_among(here, stops) & after_letter))
+
+
+def _among(data: np.ndarray, members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members)).take(data)

@@ -17,7 +17,7 @@ from caregap.llm.tokenizing import vocabulary_path
 
 MODEL = vocabulary_path(queries.PIECE_MODEL)
 
-FRAGMENTS = ["a", "b", "ab", "the", " ", " " * 7, "\n", "é", "ﬁ", "漢", "🙂", "<s>", "<0x41>", "12"]
+FRAGMENTS = [*"ab \n.,)éﬁ漢🙂", "ab", "the", " " * 7, "<s>", "<0x41>", "12"]
 
 
 def varint(value: int) -> bytes:
@@ -90,7 +90,7 @@ def test_odd_rows_make_the_round_trip(odd_docs, no_docs):
     assert len(rows) == odd_docs.count()
     for row in rows:
         assert (row.ids, row.decoded) == (original.encode(row.text or ""), row.text or "")
-        assert (row.parity, row.row) == (True, "mine")
+        assert (row.parity, row.round_trip, row.row) == (True, True, "mine")
     assert decode_pieces(encode_pieces(no_docs, MODEL), MODEL).count() == 0
 
 

@@ -43,7 +43,7 @@ def run(spark, table, tmp_path):
 def test_every_stage_takes_effect_and_clean_documents_stay(run, table, odd_docs):
     docs = odd_docs.unionByName(table(DOCUMENTS, TOXIC + CLEAN + PLANTED), allowMissingColumns=True)
     result = run(docs)
-    assert result.columns == [*docs.columns, "n_chars", "parity"]
+    assert result.columns == [*docs.columns, "n_chars", "parity", "round_trip"]
     rows = result.collect()
     texts = {row.doc_id: row.text for row in rows if row.key is None}
     assert texts == dict(CLEAN) | {

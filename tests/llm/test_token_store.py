@@ -62,7 +62,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     with open(vocabulary_path(name), "rb") as definition:
         encoder, plain = TextEncoder(definition.read()), plain_encoder(definition.name)
 
-    @given(st.lists(st.text("as'1.é漢 \n\t\r  \x85\x1f", max_size=30), max_size=4))
+    @given(st.lists(st.text("as'1.,!é漢 \n\t\r  \x85\x1f", max_size=30), max_size=4))
     @settings(deadline=None, max_examples=300)
     def check(texts):
         ids, lengths = encoder.stream(pa.array(texts, pa.large_binary()), 0)
