@@ -1,5 +1,6 @@
 """K-means whose result does not depend on the order or partitioning of the rows."""
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,29 +9,28 @@ from pyspark.sql import functions as F
 
 from caregap.functions.numbers import double_literal
 
-SEED_SAMPLE = 1_000
-
 _RESTARTS = 24
 _MAX_PASSES = 200
 
+# A restart has shown what it is worth once a pass lowers its cost by less than this share.
+_STALLED = 1e-3
+
 # The share of rows that may still be nearer to another group's mean when refinement stops.
 _UNSETTLED = 0.005
 
 
-def k_means(
-    rows: DataFrame, key: str, features: Sequence[str], k: int, sample_size: int = SEED_SAMPLE
-) -> DataFrame:
+def k_means(rows: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
     """Add ``cluster``, one of ``k`` non-empty groups, or of fewer if the rows differ less.
 
-    Starting centers are the best of several tries on a sample of fixed size, drawn by hashing the
-    unique ``key``; MLlib draws them by partition, so its groups change with the file layout.
-    Lloyd's algorithm then refines the centers on all rows, one aggregation per pass. The features
+    Several restarts are seeded and improved side by side on all rows, one aggregation per pass,
+    and the best of them is refined until it settles. Seeds are drawn by hashing the unique
+    ``key``; MLlib draws them by partition, so its groups change with the file layout. The features
     should be standardized and ``rows`` stored.
     """
-    points, weights = _weighted_sample(rows, key, features, sample_size)
-    if len(points) <= 1:
+    seeds = _seed(rows, key, features, k)
+    if seeds.shape[1] <= 1:
         return rows.withColumn("cluster", F.lit(0))
-    centers = _starting_centers(points, weights, min(k, len(points)))
+    centers = _best_restart(rows, features, seeds)
     settled, is_complete = F.lit(-1), False
     for _ in range(_MAX_PASSES):
         nearest = _nearest(centers, features)
@@ -66,52 +66,53 @@ def _nearest(centers: np.ndarray, features: Sequence[str]) -> Column:
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _weighted_sample(
-    rows: DataFrame, key: str, features: Sequence[str], size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct points, each with the number of rows that it stands for.
+def _seed(rows: DataFrame, key: str, features: Sequence[str], k: int) -> np.ndarray:
+    """K-means++ for every restart: each center is a row drawn by its distance from the others."""
+    centers = np.empty((_RESTARTS, 0, len(features)))
+    for step in range(k):
+        uniform = f"(shiftrightunsigned(xxhash64({key}, restart, {step}), 12) + 0.5) / pow(2, 52)"
+        drawn = (
+            _per_restart(rows, features, centers)
+            .where("distance > 0")
+            .groupBy("restart")
+            .agg(F.expr(f"min_by(array({', '.join(features)}), -ln({uniform}) / distance)"))
+            .collect()
+        )
+        if not drawn:
+            break
+        centers = np.concatenate([centers, [[point] for _, point in sorted(drawn)]], axis=1)
+    return centers
 
-    Priority sampling (Duffield, Lund and Thorup, 2007) favors points far from the origin here,
-    because a few outliers can deserve a group of their own.
-    """
-    spread = " + ".join(f"pow({name}, 2)" for name in features)
-    uniform = "((shiftrightunsigned(xxhash64(first_key), 32) + 1) / pow(2, 32))"
-    drawn = (
-        rows.groupBy(*features)
-        .agg(F.count("*").alias("copies"), F.min(key).alias("first_key"))
-        .selectExpr("*", f"copies * (1 + ({spread}) / {len(features)}) AS importance")
-        .selectExpr(*features, "copies", "importance", f"importance / {uniform} AS priority")
-        .orderBy(F.desc("priority"), *features)
-        .take(size + 1)
+
+def _best_restart(rows: DataFrame, features: Sequence[str], centers: np.ndarray) -> np.ndarray:
+    """Run Lloyd's algorithm for each restart until it stalls, and return the cheapest's centers."""
+    costs, running = np.full(len(centers), np.inf), np.arange(len(centers))
+    while len(running):
+        groups = (
+            _per_restart(rows, features, centers[running])
+            .groupBy("restart", "cluster")
+            .agg(F.sum("distance").alias("cost"), F.array(*map(F.avg, features)).alias("mean"))
+        )
+        before, costs[running] = costs[running], 0.0
+        for group in sorted(groups.collect()):
+            centers[running[group.restart], group.cluster] = group.mean
+            costs[running[group.restart]] += group.cost
+        running = running[costs[running] < before * (1 - _STALLED)]
+    # The order of summation must not choose between restarts that are equally good.
+    return centers[np.isclose(costs, costs.min(), rtol=1e-9).argmax()]
+
+
+def _per_restart(rows: DataFrame, features: Sequence[str], centers: np.ndarray) -> DataFrame:
+    """Each row once per ``restart``, with its nearest ``cluster`` and squared ``distance`` there."""
+    # As data rather than as literals, new centers need no newly generated code.
+    given = F.from_json(F.lit(json.dumps(centers.tolist())), "array<array<array<double>>>")
+    distances = ", ".join(
+        " + ".join(f"pow({name} - centers[{n}][{axis}], 2)" for axis, name in enumerate(features))
+        for n in range(centers.shape[1])
+    )
+    return (
+        rows.select("*", F.posexplode(given).alias("restart", "centers"))
+        .withColumn("distances", F.expr(f"array({distances or '1D'})"))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("cluster", F.expr("array_position(distances, distance) - 1"))
     )
-    threshold = drawn[size].priority if len(drawn) > size else 0.0
-    points = np.array([row[: len(features)] for row in drawn[:size]])
-    weights = np.array([row.copies * max(1.0, threshold / row.importance) for row in drawn[:size]])
-    return points, weights
-
-
-def _starting_centers(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample."""
-    random = np.random.default_rng(0)
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centers) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centers, odds = np.empty((0, points.shape[1])), weights
-        while len(centers) < k:
-            centers = np.vstack([centers, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centers).min(axis=1)
-        before = None
-        for _ in range(_MAX_PASSES):
-            clusters = distances(centers).argmin(axis=1)
-            if np.array_equal(clusters, before):
-                break
-            for cluster in np.unique(clusters):
-                members = clusters == cluster
-                centers[cluster] = np.average(points[members], axis=0, weights=weights[members])
-            before = clusters
-        return centers
-
-    attempts = (attempt() for _ in range(_RESTARTS))
-    return min(attempts, key=lambda centers: weights @ distances(centers).min(axis=1))

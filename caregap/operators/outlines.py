@@ -8,6 +8,11 @@ from caregap.operators.graph import order_cycles
 from caregap.operators.polygons import edges, rings, shape_boxes
 from caregap.session import materialize
 
+_TWICE_SIGNED_AREA = (
+    "aggregate(sequence(1, size(ring) - 1), 0D,"
+    " (area, i) -> area + (ring[i - 1].x - ring[i].x) * (ring[i - 1].y + ring[i].y))"
+)
+
 
 def merged_outlines(shapes: DataFrame, by: str, resolution: int) -> DataFrame:
     """One row per ``ring`` of the area that the shapes with one value of ``by`` cover together.
@@ -20,8 +25,7 @@ def merged_outlines(shapes: DataFrame, by: str, resolution: int) -> DataFrame:
     Outer rings run counterclockwise and holes (``is_hole``) clockwise, so a class is drawn by
     filling all its rings as one path.
     """
-    extent = "greatest(max(east) - min(west), max(north) - min(south))"
-    cell = (shape_boxes(shapes).selectExpr(extent).first()[0] or 1.0) / resolution
+    cell = _cell_width(shapes, resolution)
     border = materialize(_border_edges(shapes.select(by, "geometry"), by, cell))
     walked = border.join(order_cycles(_successors(border, by)), "node")
     chained = walked.groupBy(by, F.col("cycle").alias("ring_id")).agg(
@@ -40,6 +44,32 @@ def merged_outlines(shapes: DataFrame, by: str, resolution: int) -> DataFrame:
     )
 
 
+def vanishing_shapes(shapes: DataFrame, by: str, resolution: int) -> DataFrame:
+    """The shapes that :func:`merged_outlines` may not show, counted per grid point and class.
+
+    Those are the ones smaller than a cell, and the ones so thin that snapping leaves them no area.
+    Each is counted in ``n_shapes`` at the grid point ``x``, ``y`` nearest to its first vertex.
+    """
+    cell = double_literal(_cell_width(shapes, resolution))
+
+    def cells_covered(snap: str) -> str:
+        vertex = f"named_struct('x', {snap}(v.x / {cell}), 'y', {snap}(v.y / {cell}))"
+        outer_rings = f"transform(geometry, polygon -> transform(polygon[0], v -> {vertex}))"
+        return f"aggregate({outer_rings}, 0D, (total, ring) -> total + abs({_TWICE_SIGNED_AREA}) / 2)"
+
+    point = [F.expr(f"rint(geometry[0][0][0].{axis} / {cell}) * {cell} AS {axis}") for axis in "xy"]
+    return (
+        shapes.where(f"{cells_covered('')} < 1 OR {cells_covered('rint')} = 0")
+        .groupBy(by, *point)
+        .agg(F.count("*").alias("n_shapes"))
+    )
+
+
+def _cell_width(shapes: DataFrame, resolution: int) -> float:
+    extent = "greatest(max(east) - min(west), max(north) - min(south))"
+    return (shape_boxes(shapes).selectExpr(extent).first()[0] or 1.0) / resolution
+
+
 def _border_edges(shapes: DataFrame, by: str, cell: float) -> DataFrame:
     """The snapped edges that have their class on the left only, each with an id in ``node``."""
 
@@ -47,12 +77,8 @@ def _border_edges(shapes: DataFrame, by: str, cell: float) -> DataFrame:
         x, y = (f"bigint(rint({end}.{axis} / {double_literal(cell)})) AS {axis}" for axis in "xy")
         return f"struct({x}, {y}) AS {end}"
 
-    signed_area = (
-        "aggregate(sequence(1, size(ring) - 1), 0D,"
-        " (area, i) -> area + (ring[i - 1].x - ring[i].x) * (ring[i - 1].y + ring[i].y))"
-    )
     oriented = rings(shapes).selectExpr(
-        by, "ring", f"({signed_area} > 0) = (ring_index = 0) AS inside_on_left"
+        by, "ring", f"({_TWICE_SIGNED_AREA} > 0) = (ring_index = 0) AS inside_on_left"
     )
     return (
         edges(oriented)

@@ -37,13 +37,14 @@ def linear_predictor(coefficients: Sequence[float], features: Sequence[str]) ->
 
 
 def fit_poisson(
-    rows: DataFrame, count: str, exposure: str, features: Sequence[str]
+    rows: DataFrame, count: str, exposure: str, features: Sequence[str], max_steps: int = _MAX_STEPS
 ) -> list[float] | None:
     """The coefficients under which ``exposure * exp(linear predictor)`` best explains the counts.
 
     Returns ``None`` if the likelihood has no maximum, as when all counts are zero or the features
     separate the zero counts from the rest. MLlib's solver returns numbers even then, which is why
     Newton's method is run here. Each step is one pass over ``rows``, which should be stored.
+    Running out of steps proves nothing either way, and is an error.
     """
     basis, overall_rate = _independent_basis(rows, count, exposure, features)
     if not overall_rate:
@@ -57,7 +58,7 @@ def fit_poisson(
     weights = np.zeros(len(terms))
     weights[0] = math.log(overall_rate)
     step, best = np.zeros(len(terms)), -math.inf
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         likelihood, gradient, curvature = _poisson_sums(design, terms, weights + step)
         if math.isnan(likelihood) or likelihood < best - abs(best) * _SUMMATION_NOISE:
             step /= 2
@@ -68,7 +69,7 @@ def fit_poisson(
         step = np.linalg.solve(curvature, gradient)
         if np.abs(step).max() < _CONVERGED_STEP:
             return ((weights + step) @ basis).tolist()
-    return None
+    raise RuntimeError(f"The Poisson fit neither converged nor diverged in {max_steps} steps")
 
 
 def _independent_basis(

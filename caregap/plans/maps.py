@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from caregap.functions.geo import latitude, longitude, mercator_x, mercator_y
 from caregap.functions.numbers import snap_to_zero
-from caregap.operators.outlines import merged_outlines
+from caregap.operators.outlines import merged_outlines, vanishing_shapes
 from caregap.operators.polygons import interior_points, vertices
 from caregap.plans.tiers import TIERS, ZERO_PROVIDERS, for_tier, tier_labels
+from caregap.session import materialize
 
 # Fill colors of the map, by tier.
 FILL_COLORS = ("#C65D57", "#E3A84A", "#5B7DAA", "#D9D9D9")
@@ -76,17 +77,29 @@ def overview_layer(
     """The outlines of each tier's territory, simplified for a map ``resolution`` cells wide.
 
     One row per ring, as well-known text. A tier's rings, holes included, fill as one path.
+    Counties too small for the grid are not lost: one point per grid cell and tier marks them, with
+    their number in ``n_hidden``.
     """
     tiers = metrics.selectExpr("county_geoid AS geoid", "tier")
-    outlines = merged_outlines(shapes.join(tiers, "geoid"), "tier", resolution)
+    tiered = materialize(shapes.join(tiers, "geoid").select("tier", "geometry"))
     points = "array_join(transform(ring, v -> format_string('%.6f %.6f', v.x, v.y)), ', ')"
-    return outlines.select(
-        *_tier_style(min_pop_65p),
+    outlines = merged_outlines(tiered, "tier", resolution).selectExpr(
+        "tier",
         "ring_id",
         "is_hole",
-        F.size("ring").alias("n_vertices"),
-        F.expr(f"concat('POLYGON ((', {points}, '))') AS wkt"),
+        "size(ring) AS n_vertices",
+        f"concat('POLYGON ((', {points}, '))') AS wkt",
+        "0L AS n_hidden",
     )
+    markers = vanishing_shapes(tiered, "tier", resolution).selectExpr(
+        "tier",
+        "xxhash64(tier, x, y) AS ring_id",
+        "false AS is_hole",
+        "1 AS n_vertices",
+        "format_string('POINT (%.6f %.6f)', x, y) AS wkt",
+        "n_shapes AS n_hidden",
+    )
+    return outlines.unionByName(markers).select(*_tier_style(min_pop_65p), *outlines.columns[1:])
 
 
 def _tier_style(min_pop_65p: int) -> list[Column]:

@@ -23,10 +23,12 @@ def tier_map_legend(spark: SparkSession, input_folder: str) -> DataFrame:
     return maps.tier_legend(study.metrics, study.settings.min_pop_65p)
 
 
-def overview_map_layer(spark: SparkSession, input_folder: str) -> DataFrame:
-    """Neighboring counties of one tier merged into simplified rings, for a map of all states."""
+def overview_map_layer(
+    spark: SparkSession, input_folder: str, resolution: int = maps.OVERVIEW_RESOLUTION
+) -> DataFrame:
+    """Counties of one tier merged into simplified rings, and markers for those too small to draw."""
     study = Study.of(spark, input_folder)
-    return maps.overview_layer(study.stored_metrics, study.shapes, study.settings.min_pop_65p)
+    return maps.overview_layer(study.metrics, study.shapes, study.settings.min_pop_65p, resolution)
 
 
 def county_adjacency(spark: SparkSession, input_folder: str) -> DataFrame:

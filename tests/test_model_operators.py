@@ -74,7 +74,7 @@ def test_k_means_finds_a_tiny_far_group_in_any_partitioning(table):
     rows = [(n, *rng.normal(center, 0.1)) for center, ids in blobs.items() for n in ids]
     points = table("id int, x double, y double", rows)
     for layout in (points, points.repartition(5)):
-        clustered = k_means(layout, "id", ["x", "y"], 3, sample_size=50)
+        clustered = k_means(layout, "id", ["x", "y"], 3)
         assert _groups(clustered) == set(map(frozenset, blobs.values()))
 
 
