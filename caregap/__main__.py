@@ -17,14 +17,7 @@ from caregap.sources.outputs import Kind, Outputs
 
 def _run(args: argparse.Namespace) -> None:
     settings = Settings(args.vintage, args.min_pop_65p, args.keep_key_letters, args.offline)
-    run = Run(
-        build_session(),
-        args.input_folder,
-        args.output_folder,
-        settings,
-        args.state,
-        multi_line=not args.single_line_csv,
-    )
+    run = Run(build_session(), args.input_folder, args.output_folder, settings, args.state)
     if args.stage:
         run.run_stage(args.stage)
     elif args.resume:
@@ -66,11 +59,6 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
     run.add_argument(
         "--offline", action="store_true", help="use the stored ZIP cache and no lookup responses"
     )
-    run.add_argument(
-        "--single-line-csv",
-        action="store_true",
-        help="promise that no CSV field holds a line break, so that large files can be split",
-    )
     extent = run.add_mutually_exclusive_group()
     extent.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     extent.add_argument("--stage", choices=[stage.name for stage in STAGES], help="run one stage")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from caregap.functions import ColumnOrName
 
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_WELL_FORMED_FILE = rf'\A\uFEFF?+(?:(?:{_QUOTED_FIELD}|[^",\n]*+)(?:,|\r?\n|\z))*+\z'
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_WELL_FORMED_FILE = rf'\A\uFEFF?+(?:(?:{QUOTED_FIELD}|[^",\n]*+)(?:,|\r?\n|\z))*+\z'
 _RECORD = r'(?:\A\uFEFF|(?!\A\uFEFF))((?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++)'
-_FIELD_AND_COMMA = rf'({_QUOTED_FIELD}|[^",]*+),'
+_FIELD_AND_COMMA = rf'({QUOTED_FIELD}|[^",]*+),'
 
 
 def is_well_formed(content: ColumnOrName) -> Column:

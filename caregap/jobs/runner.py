@@ -28,7 +28,6 @@ class Run:
     Args:
         state: Run for this state alone. Its outputs go to ``states/<state>`` in the output
             folder, so it neither reads nor replaces anything of other states.
-        multi_line: See :class:`~caregap.sources.inputs.Inputs`.
         stages: The stages, in order; pass more to extend the run.
     """
 
@@ -39,10 +38,9 @@ class Run:
         output_folder: str,
         settings: Settings | None = None,
         state: str | None = None,
-        multi_line: bool = True,
         stages: Sequence[Stage] = STAGES,
     ):
-        self.study = Study(Inputs(spark, input_folder, state, multi_line), settings)
+        self.study = Study(Inputs(spark, input_folder, state), settings)
         self.outputs = Outputs(spark, f"{output_folder}/states/{state}" if state else output_folder)
         self._spark = spark
         self._stages = list(stages)

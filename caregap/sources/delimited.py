@@ -2,7 +2,8 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caregap.errors import InputError
@@ -27,7 +28,8 @@ def write_csv(rows: DataFrame, path: str, sep: str = ",") -> None:
 def write_csv_folders(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Like :func:`write_csv`, with a subfolder per value of a column. Returns what was stored."""
     _writer(rows, len(rows.columns) - 1).partitionBy(column).csv(path)
-    written = read_csv(rows.sparkSession, path, schema=rows.schema)
+    multi_line = not _one_record_per_line(rows.sparkSession, path, ",")
+    written = read_csv(rows.sparkSession, path, schema=rows.schema, multiLine=multi_line)
     if not written.inputFiles():
         _writer(rows.limit(0), len(rows.columns)).csv(path, mode="append")
     return written.select(*rows.columns)
@@ -39,14 +41,20 @@ def read_csv(spark: SparkSession, path: str, **options: object) -> DataFrame:
     return reader.csv(path, mode="FAILFAST", **options)
 
 
-def read_text_columns(
-    spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True
-) -> DataFrame:
+def read_text_columns(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a file, or a folder of files with one header, as text under snake-case names.
 
-    Spark matches the columns of several files by position, so differing headers are an error.
-    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
+    The quoting is checked first, because Spark's parser would let one unclosed quote swallow the
+    rest of a file. If every line is a whole record, large files are split over many tasks. If
+    quoted fields hold line breaks, each file is read by one task.
+
+    Raises:
+        InputError: A file's quoting is broken, or the headers differ, as Spark matches the
+            columns of several files by position.
     """
+    multi_line = not _one_record_per_line(spark, path, sep)
+    if multi_line:
+        _require_sound_quoting(spark, path, sep)
 
     def reader() -> DataFrameReader:
         return spark.read.options(**_DIALECT, sep=sep, multiLine=multi_line)
@@ -70,6 +78,45 @@ def read_text_columns(
     return rows.toDF(*names)
 
 
+def _lines_with_quotes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True).where(F.col("value").contains('"'))
+
+
+def _record_pattern(sep: str, bare_quotes: bool) -> str:
+    """A whole record. With ``bare_quotes`` an unquoted field may hold quotes after its start."""
+    sep = rf"\x{{{ord(sep):x}}}"
+    unquoted = f'(?!")[^{sep}]*+' if bare_quotes else f'[^"{sep}]*+'
+    return rf'\A\uFEFF?+(?:(?:{QUOTED_FIELD}|{unquoted})(?:{sep}|\z))*+\z'
+
+
+def _one_record_per_line(spark: SparkSession, path: str, sep: str) -> bool:
+    is_record = F.col("value").rlike(_record_pattern(sep, bare_quotes=True))
+    return _lines_with_quotes(spark, path).where(~is_record).isEmpty()
+
+
+def _require_sound_quoting(spark: SparkSession, path: str, sep: str) -> None:
+    """Every line must be a record once the fields that it continues or leaves open are closed."""
+    in_file = Window.partitionBy("file").orderBy("block", "number")
+    quotes = F.regexp_count("value", F.lit('"'))
+    lines = (
+        _lines_with_quotes(spark, path)
+        .selectExpr(
+            "value",
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS number",
+        )
+        .withColumn("open_after", (F.sum(quotes).over(in_file) % 2).cast("int"))
+        .withColumn("open_before", (F.col("open_after") + quotes) % 2)
+        .withColumn("is_last", F.lead("number").over(in_file).isNull())
+    )
+    closed = F.expr("""repeat('"', open_before) || value || repeat('"', open_after)""")
+    is_sound = closed.rlike(_record_pattern(sep, bare_quotes=False))
+    broken = lines.where(~is_sound | F.expr("is_last AND open_after = 1"))
+    if line := broken.orderBy("file", "block", "number").first():
+        raise InputError(f"Broken quoting in {unquote(line.file)}, at or before: {line.value[:80]}")
+
+
 def _writer(rows: DataFrame, fields_per_line: int) -> DataFrameWriter:
     # A lone empty field needs quotes, or its line would be skipped as blank.
     empty = '""' if fields_per_line == 1 else ""

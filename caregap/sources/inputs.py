@@ -25,17 +25,12 @@ class Inputs:
     Args:
         state: Keep only this state's geography, and through it only this state's providers.
             A state that ``state_codes`` lacks is refused.
-        multi_line: Whether quoted text fields may hold line breaks. Turn it off for large files
-            that have none, so that Spark can split them.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, state: str | None = None, multi_line: bool = True
-    ):
+    def __init__(self, spark: SparkSession, path: str, state: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.state = state
-        self._multi_line = multi_line
         self._tables: dict[str, DataFrame] = {}
         self._state_code = None if state is None else self._code_of(state)
 
@@ -63,7 +58,7 @@ class Inputs:
         if self.folder.has(text):
             if table.suffix == geojson.SUFFIX:
                 return geojson.read_boundaries(self.spark, self.folder / text)
-            return read_text_columns(self.spark, self.folder / text, table.sep, self._multi_line)
+            return read_text_columns(self.spark, self.folder / text, table.sep)
         if table.optional:
             return empty_table(self.spark, table.schema)
         raise InputError(f"Missing input {name}: found no {typed} or {text} in {self.folder.path}")
