@@ -25,6 +25,8 @@ _ZIP_FIELDS = ("zip", "ZIP", "zipcode", "zip_code")
 _COUNTY_FIELDS = ("geoid", "GEOID")
 _RATIO_FIELDS = ("res_ratio", "bus_ratio", "oth_ratio", "tot_ratio")
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def state_overlaps(overlaps: DataFrame, states: DataFrame) -> DataFrame:
     """The land and water that ZIP areas share with the counties of the listed states."""
@@ -109,10 +111,16 @@ def lookup_candidates(responses: DataFrame, states: DataFrame) -> DataFrame:
 
 def _results(body: str) -> Column:
     """The array ``data.results`` of a body, or null if it has none or is not valid JSON."""
-    # Spark's parser stops after the first complete value and overlooks whatever follows. Inside
-    # an envelope, trailing text is a syntax error.
-    envelope = F.try_parse_json(F.concat(F.lit('{"body":['), body, F.lit("]}")))
-    return F.try_variant_get(envelope, "$.body[0].data.results", "array<map<string, string>>")
+    # Spark's parsers stop after the first complete value and overlook whatever follows. So the
+    # body is put in a list before its own digest, which comes second only if it is one value.
+    seal = F.md5(body)
+    sealed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
+    is_valid = F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1) == seal
+    usual = F.try_variant_get(F.try_parse_json(body), "$.data.results", "array<map<string, string>>")
+    # A variant cannot hold an object that names a field twice, which JSON allows.
+    as_text = F.from_json(body, "data struct<results: array<string>>").data.results
+    with_repeats = F.transform(as_text, lambda result: F.from_json(result, "map<string, string>"))
+    return F.when(is_valid, F.coalesce(usual, with_repeats))
 
 
 def candidate_preference() -> list[Column]:
