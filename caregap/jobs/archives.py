@@ -73,7 +73,7 @@ def tier_snapshots(study: Study, path: str, earlier_vintage: int) -> tuple[DataF
             residents = study.population_in(vintage)
             rates = materialize(supply.county_rates(study.counties, residents, counts))
             metrics = tiers.assign_tiers(rates, tiers.quartile_cuts(rates, minimum), minimum)
-            metrics.write.parquet(folder.vacate(name))
+            folder.write(name, metrics.write.parquet)
         return spark.read.parquet(folder / name)
 
     old, new = map_concurrently(spark, snapshot, [earlier_vintage, study.settings.vintage])

@@ -18,7 +18,7 @@ class AppendedTable:
         """Add a batch, unless one of this number is already there."""
         name = f"{batch_id:012d}"
         if not self._folder.is_committed(name):
-            batch.to(self._empty.schema).write.parquet(self._folder.vacate(name))
+            self._folder.write(name, batch.to(self._empty.schema).write.parquet)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -93,6 +94,20 @@ class Folder:
             self.move(name, f"{SUPERSEDED}/{name}/{stamp}")
         return self / name
 
+    def write(self, name: str, writer: Callable[[str], object]) -> str:
+        """Let ``writer`` fill a subfolder in place of any earlier one, and return its path.
+
+        The subfolder is then marked as complete, whether or not Spark is set to mark its outputs.
+        """
+        writer(self.vacate(name))
+        if not self.is_committed(name):
+            self.mark_committed(name)
+        return self / name
+
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         path = self._hadoop_path(self.path)

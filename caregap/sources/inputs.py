@@ -39,6 +39,10 @@ class Inputs:
             self._tables[name] = self._within_state(self._load(name), TABLES[name])
         return self._tables[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the table was delivered, in either form."""
+        return any(self.folder.has(f"{name}.{end}") for end in ("parquet", TABLES[name].suffix))
+
     def require(self, *names: str) -> None:
         """Open the tables side by side; raise :class:`InputError` for a missing table or column."""
         unopened = [name for name in dict.fromkeys(names) if name not in self._tables]
@@ -64,18 +68,24 @@ class Inputs:
         raise InputError(f"Missing input {name}: found no {typed} or {text} in {self.folder.path}")
 
     def stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
-        """The Parquet files of a table as a stream, with the declared raw columns."""
+        """The Parquet files of a table as a stream.
+
+        The files that are there decide the columns, which are found and checked as for a batch. A
+        registry's feed keeps its raw columns, for :func:`registry_columns` to resolve.
+        """
         typed = f"{name}.parquet"
         if not self.folder.has(typed):
             raise InputError(f"Missing input {name}: found no {typed} in {self.folder.path}")
+        files = self.spark.read.schema(TABLES[name].schema).parquet(self.folder / typed)
         # A file stream takes a folder or a pattern; the braces make a lone file a pattern. By
         # default it would skip a file dated a week before the newest.
-        return (
-            self.spark.readStream.schema(TABLES[name].schema)
+        arriving = (
+            self.spark.readStream.schema((self.raw(name) if files.inputFiles() else files).schema)
             .option("maxBytesPerTrigger", max_bytes_per_batch)
             .option("maxFileAge", "36500d")
             .parquet(f"{escape_glob(self.folder.path)}/{{{typed}}}")
         )
+        return arriving if name in _REGISTRY_OF_FEED else declared_columns(arriving, name)
 
     def _code_of(self, state: str) -> str:
         match = self._load("state_codes").where(F.col("state") == state).first()

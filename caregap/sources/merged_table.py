@@ -4,25 +4,44 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caregap.operators.columns import empty_table
 from caregap.sources.files import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_MOST_LISTED_VALUES = 1_000
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least those ``rows`` whose value in ``column`` is among the ``wanted`` rows' values.
+
+    A few values become a filter on the scan, which then skips most pages of a table that is sorted
+    by that column. With many, nearly every page would be needed, and all rows are returned.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
+    if len(values) > _MOST_LISTED_VALUES:
+        return rows
+    return rows.where(F.col(column).isin(set(values) - {None}) | F.isnull(column))
+
 
 class _Part(NamedTuple):
+    """The combined rows of the batches from ``since`` through ``batch_id``."""
+
     batch_id: int
-    is_snapshot: bool
+    since: int
 
     @classmethod
     def parse(cls, name: str) -> "_Part":
         batch_id, kind = name.split("-")
-        return cls(int(batch_id), kind == "snapshot")
+        since = {"snapshot": 0, "changes": batch_id}.get(kind, kind.removeprefix("since"))
+        return cls(int(batch_id), int(since))
 
     @property
     def name(self) -> str:
-        return f"{self.batch_id:012d}-{'snapshot' if self.is_snapshot else 'changes'}"
+        kind = {0: "snapshot", self.batch_id: "changes"}.get(self.since, f"since{self.since}")
+        return f"{self.batch_id:012d}-{kind}"
 
 
 class MergedTable:
@@ -30,8 +49,9 @@ class MergedTable:
 
     Every merge writes one new subfolder, which counts only once Spark has committed it. A stop
     at any point therefore leaves the earlier table readable. A merge normally writes just its own
-    rows; every ``snapshot_every`` batches it rewrites the table, to keep reads cheap. One writer
-    at a time is assumed.
+    rows. Once there are ``most_parts`` parts, it also takes in the newest ones, as far back as they
+    are of its own order of size, so small batches never rewrite a large table. One writer at a
+    time is assumed.
 
     Args:
         schema: The columns, as a DDL string.
@@ -45,13 +65,13 @@ class MergedTable:
         path: str,
         schema: str,
         combine: Transform,
-        snapshot_every: int = 8,
+        most_parts: int = 8,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._empty = empty_table(spark, schema)
         self._combine = combine
-        self._snapshot_every = snapshot_every
+        self._most_parts = most_parts
         self._written: list[_Part] = []
 
     def read(self, choose_keys: Transform | None = None) -> DataFrame:
@@ -70,27 +90,42 @@ class MergedTable:
         batch_id = next_id if batch_id is None else batch_id
         if batch_id < next_id:
             return
-        part = _Part(batch_id, is_snapshot=len(parts) >= self._snapshot_every)
+        folded = self._due_for_folding(parts)
         rows = batch.select(*self._empty.columns)
-        if part.is_snapshot:
-            rows = self._scan(parts).unionByName(rows)
-        self._combine(rows).to(self._empty.schema).write.parquet(self._folder.vacate(part.name))
+        if folded:
+            rows = self._scan(folded).unionByName(rows)
+        self._write(_Part(batch_id, folded[0].since if folded else batch_id), rows, parts)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table, in one step. They may derive from the table itself."""
+        parts = self._live_parts()
+        part = _Part(parts[-1].batch_id + 1 if parts else 0, since=0)
+        self._write(part, rows.select(*self._empty.columns), parts)
+
+    def _write(self, part: _Part, rows: DataFrame, live: list[_Part]) -> None:
+        """The parts that this one replaces stay until the next write, for running readers."""
+        self._folder.write(part.name, self._combine(rows).to(self._empty.schema).write.parquet)
+        for own in set(self._written) - set(live):
+            self._folder.remove(own.name)
+            self._written.remove(own)
         self._written.append(part)
-        if part.is_snapshot:
-            self._remove_own_parts_before(parts[0])
+
+    def _due_for_folding(self, parts: list[_Part]) -> list[_Part]:
+        if len(parts) < self._most_parts:
+            return []
+        sizes, first = [self._folder.size(part.name) for part in parts], len(parts) - 1
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return parts[first:]
 
     def _live_parts(self) -> list[_Part]:
-        parts = [_Part.parse(name) for name in self._folder.committed()]
-        start = max((index for index, part in enumerate(parts) if part.is_snapshot), default=0)
-        return parts[start:]
+        live: list[_Part] = []
+        for part in map(_Part.parse, self._folder.committed()):
+            live = [*(older for older in live if older.batch_id < part.since), part]
+        return live
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return self._empty
         paths = [self._folder / part.name for part in parts]
         return self._spark.read.schema(self._empty.schema).parquet(*paths)
-
-    def _remove_own_parts_before(self, oldest_kept: _Part) -> None:
-        """The parts that a snapshot has just replaced stay until the next, for running readers."""
-        while self._written[0] < oldest_kept:
-            self._folder.remove(self._written.pop(0).name)

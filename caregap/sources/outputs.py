@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from enum import StrEnum
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +70,7 @@ class Outputs:
 
     def write_table(self, kind: Kind, name: str, rows: DataFrame) -> DataFrame:
         """Store an output as Parquet, and return the stored table."""
-        path = self.folder.vacate(kind.location(name))
-        rows.write.parquet(path)
+        path = self.folder.write(kind.location(name), rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     @contextmanager
@@ -112,7 +112,7 @@ class Publisher:
             future.result()
 
     def _start_csv(self, rows: DataFrame, location: str) -> None:
-        self._start(write_csv, rows, self._outputs.folder.vacate(location))
+        self._start(self._outputs.folder.write, location, partial(write_csv, rows))
 
     def _start(self, write: Callable, *args: object) -> Future:
         future = self._pool.submit(inheritable_thread_target(self._outputs.spark)(write), *args)

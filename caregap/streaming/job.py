@@ -1,18 +1,27 @@
 """What all streaming jobs share: a checkpoint, stored tables and a way to run."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caregap.plans.study import Study
 from caregap.registries import Registry
-from caregap.session import scratch_folder
+from caregap.session import configured, scratch_folder
 from caregap.sources.inputs import registry_columns
 from caregap.sources.merged_table import MergedTable, Transform
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# Streaming state grows with the feed, so it belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream of input files that is folded, batch by batch, into tables in one folder.
@@ -49,13 +58,15 @@ class StreamJob(ABC):
         """Look for new files every ``interval``; without one, take what is there and end."""
         self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.source()
             .writeStream.foreachBatch(self.absorb)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A query takes its own copy of the session's settings when it starts.
+        with _STARTING, configured(self.spark, _STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived so far and return the result."""

@@ -13,7 +13,7 @@ from caregap.operators.ranking import ascending, descending, first_per_key
 from caregap.plans import postal, zip_sources
 from caregap.plans.zip_sources import CACHE_SCHEMA, ZIP_KEY, candidate_preference
 from caregap.registries import AGENCIES
-from caregap.sources.merged_table import MergedTable
+from caregap.sources.merged_table import MergedTable, narrowed
 from caregap.streaming.job import StreamJob
 
 ANSWER_DEADLINE = timedelta(hours=168)
@@ -105,7 +105,7 @@ class LookupWaits(StreamJob):
     instead, and a waiting row is looked at again whenever an answer arrives that could be its own.
     """
 
-    _WAIT_KEY = ("state", "received_at", "zip5", "ccn")
+    _WAIT_KEY = ("state", "received_at", "ccn", "zip5")
     _ANSWER = "answered_at timestamp, county_geoid string, tot_ratio double, res_ratio double"
 
     @cached_property
@@ -147,7 +147,9 @@ class LookupWaits(StreamJob):
         self.answers.merge(answers, batch_id)
         due = self.hold("due", stack([self._new_waits(arrivals), self._waits_near(answers)]))
         due_zips = due.select(*ZIP_KEY).distinct()
-        relevant = self.answers.read(lambda rows: lookup_join(rows, due_zips, ZIP_KEY, "left_semi"))
+        relevant = self.answers.read(
+            lambda rows: lookup_join(narrowed(rows, due, "zip5"), due_zips, ZIP_KEY, "left_semi")
+        )
         self.waits.merge(
             next_event_join(due, relevant, ZIP_KEY, "received_at", "answered_at", ANSWER_DEADLINE),
             batch_id,
@@ -171,7 +173,7 @@ class LookupWaits(StreamJob):
         )
 
         def within_spans(waits: DataFrame) -> DataFrame:
-            spanned = lookup_join(waits, spans, ZIP_KEY, "inner")
+            spanned = lookup_join(narrowed(waits, answers, "zip5"), spans, ZIP_KEY, "inner")
             return spanned.where("unix_micros(received_at) BETWEEN since AND until")
 
         return self.waits.read(within_spans).select(*self._WAIT_KEY)

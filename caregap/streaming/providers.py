@@ -11,7 +11,7 @@ from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans import ingest, supply, uploads
 from caregap.registries import AGENCIES, FACILITIES, LISTING_DETAILS, LISTING_KEY, REGISTRIES
 from caregap.sources.appended_table import AppendedTable
-from caregap.sources.merged_table import MergedTable
+from caregap.sources.merged_table import MergedTable, narrowed
 from caregap.sources.tables import TABLES
 from caregap.streaming.job import StreamJob
 
@@ -133,7 +133,8 @@ class SupplyCounter(StreamJob):
         key = F.struct(*LISTING_KEY).alias("key")
 
         def concerned(rows: DataFrame) -> DataFrame:
-            return rows.select("*", key).join(arrived.select(key), "key", "left_semi").drop("key")
+            likely = narrowed(rows, arrived, "ccn").select("*", key)
+            return likely.join(arrived.select(key), "key", "left_semi").drop("key")
 
         agencies, facilities = (ingest.rows_of(arrived, r) for r in (AGENCIES, FACILITIES))
         corrected = self.study.correct(agencies)
