@@ -5,18 +5,37 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregap.operators.columns import stack
+from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans.population import POPULATION_SCHEMA, vintages_in
 from caregap.plans.study import Study
-from caregap.plans.zip_sources import CACHE_SCHEMA, newest_entries
+from caregap.plans.zip_sources import CACHE_SCHEMA, ZIP_KEY, newest_entries
 from caregap.sources.merged_table import MergedTable
 from caregap.sources.outputs import Outputs
 from caregap.sources.partitioned_table import PartitionedTable
 
+_SOURCE = "county_population"
 
-def zip_cache(outputs: Outputs) -> MergedTable:
-    """The stored ZIP cache. A merge adds entries and never loses one."""
-    path = outputs.folder / "cache/zip_lookups"
-    return MergedTable(outputs.spark, path, CACHE_SCHEMA, newest_entries, snapshot_every=1)
+
+class ZipCache:
+    """The stored ZIP lookups. An entry that a run is given always wins over the stored one."""
+
+    def __init__(self, outputs: Outputs):
+        path = outputs.folder / "cache/zip_lookups"
+        self._table = MergedTable(outputs.spark, path, CACHE_SCHEMA, newest_entries)
+
+    def read(self) -> DataFrame:
+        """The stored entries."""
+        return self._table.read()
+
+    def behind(self, given: DataFrame) -> DataFrame:
+        """The given entries, and the stored ones of all other ZIPs."""
+        offers = stack([given.withColumn("given", F.lit(True)), self.read()])
+        return first_per_key(offers, ZIP_KEY, ascending("given")).drop("given")
+
+    def update(self, given: DataFrame) -> None:
+        """Store these entries, one per ZIP, and keep those of other ZIPs. A stop loses nothing."""
+        self._table.replace(self.behind(given))
 
 
 class PopulationCache:
@@ -33,9 +52,17 @@ class PopulationCache:
         self._store_if_new([vintage])
         return self._table.read().where(F.col("vintage") == vintage)
 
+    def require(self) -> None:
+        """Raise unless there is a usable source, or else a stored vintage to go on with."""
+        if self._study.inputs.has(_SOURCE) or not self._table.values():
+            self._study.inputs.require(_SOURCE)
+
     def all_vintages(self) -> DataFrame:
-        """Every vintage that is stored or that the source has."""
-        self._store_if_new(vintages_in(self._study.inputs["county_population"]))
+        """Every stored vintage, after storing any others that the source has, if it is there."""
+        self.require()
+        if self._study.inputs.has(_SOURCE):
+            is_stored = F.col("vintage").isin([int(year) for year in self._table.values()])
+            self._store_if_new(vintages_in(self._study.inputs[_SOURCE].where(~is_stored)))
         return self._table.read()
 
     def _store_if_new(self, vintages: Iterable[int]) -> None:

@@ -87,6 +87,8 @@ class Run:
 
     def _run(self, stages: Sequence[Stage]) -> None:
         self.study.inputs.require(*[table for stage in stages for table in stage.inputs])
+        for stage in stages:
+            stage.check(self.study, self.outputs)
         for stage in stages:
             self._require_stored(stage)
             earlier = {other.name for other in self._stages[: self._stages.index(stage)]}

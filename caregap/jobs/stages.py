@@ -3,12 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from caregap.jobs.caches import PopulationCache, zip_cache
+from pyspark.sql import DataFrame
+
+from caregap.jobs.caches import PopulationCache, ZipCache
 from caregap.operators.columns import stack
-from caregap.operators.joins import hot_key_join
+from caregap.operators.ranking import largest_first
 from caregap.plans import charts, maps, names, population, postal, quality, rankings, supply, tiers
 from caregap.plans.study import NAME_INPUTS, ZIP_INPUTS, Study
-from caregap.plans.zip_sources import newest_entries
 from caregap.registries import AGENCIES, FACILITIES, Registry
 from caregap.session import concurrently, materialize
 from caregap.sources.outputs import Kind, Outputs, Publisher
@@ -22,6 +23,7 @@ class Stage:
         inputs: Input tables that must exist.
         needs: Outputs of earlier stages that must be stored.
         datasets, reports, charts: The main outputs, which the run's manifest lists.
+        check: Raises if anything else is missing, before a run writes anything.
     """
 
     work: Callable[[Study, Outputs, Publisher], None]
@@ -30,6 +32,7 @@ class Stage:
     datasets: tuple[str, ...] = ()
     reports: tuple[str, ...] = ()
     charts: tuple[str, ...] = ()
+    check: Callable[[Study, Outputs], None] = lambda study, stored: None
 
     @property
     def name(self) -> str:
@@ -45,21 +48,25 @@ class Stage:
 
 def ingest_facilities(study: Study, _: Outputs, publish: Publisher) -> None:
     """Clean and deduplicate the nursing facility registry."""
-    _profile_feed(study, FACILITIES, publish)
-    publish.dataset("ingest_facilities", study.facilities)
+    _ingest(study, FACILITIES, "facilities", publish)
 
 
 def ingest_agencies(study: Study, _: Outputs, publish: Publisher) -> None:
     """Clean and deduplicate the home health agency registry."""
-    _profile_feed(study, AGENCIES, publish)
-    publish.dataset("ingest_agencies", study.agencies)
+    _ingest(study, AGENCIES, "agencies", publish)
 
 
-def _profile_feed(study: Study, registry: Registry, publish: Publisher) -> None:
+def _ingest(study: Study, registry: Registry, table: str, publish: Publisher) -> None:
+    """The feed is read once in full, and once narrowly for a tally that serves both reports."""
     study.inputs.parse_once(registry.feed)
-    cleaned = study.cleaned(registry)
-    publish.report(f"qc_ingest_profile/{registry.code}", quality.ingest_profile(cleaned, registry))
-    publish.report(f"top_values/{registry.code}", quality.top_locations(cleaned, registry))
+    providers, tally = concurrently(
+        study.inputs.spark,
+        lambda: publish.dataset(f"ingest_{table}", getattr(study, table)),
+        lambda: materialize(quality.feed_tally(study.cleaned(registry), registry)),
+    )
+    profile = quality.ingest_profile(tally, providers, registry)
+    publish.report(f"qc_ingest_profile/{registry.code}", profile)
+    publish.report(f"top_values/{registry.code}", quality.top_locations(tally, registry))
 
 
 def geocode_by_name(study: Study, stored: Outputs, publish: Publisher) -> None:
@@ -67,9 +74,7 @@ def geocode_by_name(study: Study, stored: Outputs, publish: Publisher) -> None:
     facilities = stored.dataset("ingest_facilities")
     crosswalk = publish.dataset("area_name_crosswalk", study.crosswalk)
     lookup = materialize(names.name_lookup(crosswalk, study.aliases))
-    placed = publish.dataset(
-        "geocode_by_name", names.place_by_name(facilities, lookup, hot_key_join)
-    )
+    placed = publish.dataset("geocode_by_name", names.place_by_name(facilities, lookup))
     publish.report("qc_name_match", quality.name_match_summary(placed))
     publish.report("qc_unmatched_names", quality.ranked_unmatched_names(placed))
 
@@ -77,37 +82,48 @@ def geocode_by_name(study: Study, stored: Outputs, publish: Publisher) -> None:
 def geocode_by_postal_code(study: Study, stored: Outputs, publish: Publisher) -> None:
     """Place the agencies in counties by ZIP, and cache the answers of the lookup service.
 
-    Only an offline run reads what earlier runs cached. Otherwise a repeated run would report its
-    own earlier lookups as cache hits, and so differ from the first.
+    What earlier runs cached is read only offline or if the settings ask for it. Otherwise a
+    repeated run would report its own earlier lookups as cache hits, and so differ from the first.
     """
-    corrected, fresh, dominant = concurrently(
+    cache = ZipCache(stored)
+    study.dominant_overlaps, _ = concurrently(
         stored.spark,
-        lambda: study.correct(stored.dataset("ingest_agencies"), stored=True),
-        lambda: materialize(study.fresh_zips),
         lambda: publish.dataset("dominant_overlap", study.dominant_overlaps),
+        lambda: study.store("fresh_zips"),
     )
-    cache, cached = zip_cache(stored), study.cached_zips
-    if study.settings.offline:
-        cached = newest_entries(stack([cached, cache.read()]))
-    lookup = materialize(postal.zip_lookup(dominant, cached, fresh))
-    placed = publish.dataset(
-        "geocode_by_postal_code", postal.place_by_zip(corrected, lookup, hot_key_join)
-    )
-    publish.report("qc_postal_match", quality.postal_match_summary(placed))
-    publish.report("qc_match_methods", quality.match_methods(placed))
-    publish.report("qc_unmatched_postal_codes", quality.ranked_unmatched_zips(placed))
-
-    unresolved = postal.unresolved_zips(placed, postal.known_zips(dominant, cached))
-    cache.merge(stack([cached, postal.new_cache_entries(unresolved, fresh)]))
+    place_and_cache(study, stored.dataset("ingest_agencies"), cache, publish)
     publish.dataset("lookup_cache_upsert", cache.read())
 
 
+def place_and_cache(study: Study, agencies: DataFrame, cache: ZipCache, publish: Publisher) -> None:
+    """Publish stored agencies with their counties and reports, and cache the answers they needed."""
+    cached, fresh, dominant = study.cached_zips, study.fresh_zips, study.dominant_overlaps
+    if study.settings.offline or study.settings.reuse_cache:
+        cached = cache.behind(cached)
+    crowded = postal.crowded_zips(agencies)
+    corrected, lookup = concurrently(
+        study.inputs.spark,
+        lambda: study.correct(agencies, crowded, stored=True),
+        lambda: materialize(postal.zip_lookup(dominant, cached, fresh)),
+    )
+    placed = postal.place_by_zip(corrected, lookup, crowded)
+    per_zip = materialize(postal.zip_outcomes(publish.dataset("geocode_by_postal_code", placed)))
+    unresolved = postal.unresolved_zips(per_zip, postal.known_zips(dominant, cached))
+    most_first = largest_first("state", "n", "match_method")
+    publish.report("qc_postal_match", quality.postal_match_summary(per_zip))
+    publish.report("qc_match_methods", quality.match_methods(per_zip), most_first)
+    publish.report("unresolved_keys", unresolved)
+    publish.report("qc_unmatched_postal_codes", quality.ranked_unmatched_zips(per_zip))
+    cache.update(stack([cached, postal.new_cache_entries(unresolved, fresh)]))
+
+
 def area_supply(_: Study, stored: Outputs, publish: Publisher) -> None:
     """Count the providers per county, and reconcile the counts with the rows that went in."""
     providers = supply.stack_providers(
         stored.dataset("geocode_by_postal_code"), stored.dataset("geocode_by_name")
     )
-    counts = publish.dataset("area_supply", supply.count_providers(providers))
+    most_first = largest_first("state", "providers_total", "county_geoid")
+    counts = publish.dataset("area_supply", supply.count_providers(providers), most_first)
     publish.report("qc_rollup_reconciliation", quality.rollup_reconciliation(providers, counts))
     publish.report("top_areas_by_supply", rankings.most_supplied(counts))
 
@@ -132,7 +148,8 @@ def supply_demand_rates(study: Study, stored: Outputs, publish: Publisher) -> No
 
 def preparedness_metrics(study: Study, stored: Outputs, publish: Publisher) -> None:
     """Sort each state's counties into tiers, and list the cuts, counts and extremes."""
-    rates, minimum = stored.dataset("supply_demand_rates"), study.settings.min_pop_65p
+    rates = supply.conform_rates(stored.dataset("supply_demand_rates"), study.settings.code_width)
+    minimum = study.settings.min_pop_65p
     cuts = materialize(tiers.quartile_cuts(rates, minimum))
     publish.report("qc_thresholds", quality.thresholds(cuts, minimum))
     metrics = publish.dataset("preparedness_metrics", tiers.assign_tiers(rates, cuts, minimum))
@@ -202,7 +219,11 @@ STAGES = (
         datasets=("area_supply",),
         reports=("qc_rollup_reconciliation", "top_areas_by_supply"),
     ),
-    Stage(population_snapshot, inputs=("county_population",), datasets=("population_snapshot",)),
+    Stage(
+        population_snapshot,
+        datasets=("population_snapshot",),
+        check=lambda study, stored: PopulationCache(study, stored).require(),
+    ),
     Stage(
         supply_demand_rates,
         inputs=("state_codes", "county_codes", "county_shapes"),

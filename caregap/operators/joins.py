@@ -1,6 +1,6 @@
 """Joins that stay linear and parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -18,9 +18,6 @@ _MOST_HOT_KEYS = 1_000
 _ROWS_PER_SALT = 500
 _SALTS_PER_PARTITION = 4
 
-# Either of the two left joins below.
-Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-
 # A year has about 50,000 slots, which is all that one task ever sees of a whole key.
 _SLOT_SECONDS = 600
 
@@ -68,19 +65,20 @@ class SaltedKey:
         return cls(tuple(on), salts)
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], how: str = "left"
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[str], also: Sequence[str] = ()
     ) -> DataFrame:
         """One :func:`lookup_join`, in which a crowded value's rows are split by ``spread_by``.
 
-        Only the lookup rows of crowded values are repeated, once for each salt.
+        Only the lookup rows of crowded values are repeated, once for each salt. The columns in
+        ``also`` must match as well.
         """
         if not self.salts:
-            return lookup_join(rows, lookup, self.on, how)
+            return lookup_join(rows, lookup, [*self.on, *also])
         listed = ", ".join(f"{key}L, {salts}L" for key, salts in self.salts.items())
         salts = F.coalesce(F.expr(f"map({listed})")[F.xxhash64(*self.on)], F.lit(1))
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return lookup_join(salted, repeated, [*self.on, "_salt"], how).drop("_salt")
+        return lookup_join(salted, repeated, [*self.on, *also, "_salt"]).drop("_salt")
 
 
 def hot_key_join(
@@ -110,7 +108,7 @@ def substring_join(
     on: Sequence[str],
     text: str,
     pattern: str,
-    join: Join = lookup_join,
+    crowded: SaltedKey | None = None,
 ) -> DataFrame:
     """Pair rows with the patterns of the same key that occur in their text, once per occurrence.
 
@@ -118,6 +116,7 @@ def substring_join(
     is cut into pieces that are matched by equality, so the work per row depends on its text and
     not on the number of patterns. Pieces are cut only where some pattern's first character stands,
     first to the length of the shortest pattern and then, where that stem is known, in full.
+    ``crowded`` may name the hot values of some of the key columns.
     """
     # Neither set grows with the patterns: one is bounded by the alphabet, one by their length.
     openings = patterns.groupBy(*on).agg(
@@ -129,8 +128,9 @@ def substring_join(
         .groupBy(*on, F.expr(f"left({pattern}, _shortest) AS _stem"))
         .agg(F.expr(f"collect_set(length({pattern})) AS _lengths"))
     )
+    key = crowded or SaltedKey(tuple(on), {})
     starts = (
-        join(rows, openings, on)
+        key.join(rows, openings, rows.columns, [name for name in on if name not in key.on])
         .where("_shortest IS NOT NULL")
         .selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS _start")
         .where(f"array_contains(_initials, substr({text}, _start, 1))")

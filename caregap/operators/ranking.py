@@ -18,6 +18,11 @@ def descending(*names: str) -> list[Column]:
     return [F.desc_nulls_last(name) for name in names]
 
 
+def largest_first(group: str, measure: str, tie_break: str) -> list[Column]:
+    """Group by group, and within each from the largest measure down."""
+    return ascending(group) + descending(measure) + ascending(tie_break)
+
+
 def top_per_group(
     rows: DataFrame,
     by: Sequence[str],

@@ -156,7 +156,7 @@ def final_names(targets: DataFrame) -> DataFrame:
 
 
 def orphan_codes(
-    county_codes: DataFrame, supply: DataFrame, population: DataFrame, shapes: DataFrame
+    county_codes: DataFrame, supply: DataFrame, population: DataFrame, shapes: DataFrame, width: int
 ) -> DataFrame:
     """The codes that the county list lacks, and the listed code that lost zeros would explain."""
     listed = county_codes.selectExpr("concat(state_code, county_code) AS county_geoid").distinct()
@@ -168,7 +168,7 @@ def orphan_codes(
             shapes.selectExpr("'boundaries' AS source", "geoid AS county_geoid", "1L AS n"),
         ]
     )
-    is_padded_form = F.col("padded_geoid") == pad_code("county_geoid")
+    is_padded_form = F.col("padded_geoid") == pad_code("county_geoid", width)
     return (
         mentions.groupBy("source", "county_geoid")
         .agg(F.sum("n").alias("n"))

@@ -51,7 +51,7 @@ def trace_rows(study: Study) -> Fates:
         order = ingest.preference(registry) + ascending("row_id")
         return first_per_key(own.select("row_id", *registry.columns), PROVIDER_KEY, order)
 
-    placed = study.place(study.correct(kept(AGENCIES)), kept(FACILITIES))
+    placed = study.place(materialize(kept(AGENCIES)), materialize(kept(FACILITIES)))
     listed = study.counties.selectExpr(*COUNTY_KEY, "true AS is_listed")
     outcome = (
         F.when(is_missing(F.col("county_geoid")), "no_county")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caregap.functions.text import place_key
 from caregap.operators.columns import stack
-from caregap.operators.joins import Join, lookup_join
+from caregap.operators.joins import SaltedKey, lookup_join
 from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans.states import with_state
 
@@ -41,12 +41,24 @@ def name_lookup(crosswalk: DataFrame, targets: DataFrame) -> DataFrame:
     return first_per_key(both, ["state", "spelling"], ascending("precedence")).drop("precedence")
 
 
-def place_by_name(facilities: DataFrame, lookup: DataFrame, join: Join = lookup_join) -> DataFrame:
-    """Add each facility's ``geoid``. A miss keeps its row and the name that was looked for."""
-    facilities = facilities.drop("county_name")
-    spelled = facilities.withColumn("spelling", place_key("county_raw"))
-    return join(spelled, lookup, ["state", "spelling"]).selectExpr(
-        *facilities.columns,
+def place_by_name(facilities: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add each facility's ``geoid``. A miss keeps its row and the name that was looked for.
+
+    Each distinct name is normalized and resolved once, and a crowded one is joined back over many
+    tasks. The names are read apart from the rows, so ``facilities`` should be stored.
+    """
+    typed = ["state", "county_raw"]
+    resolved = resolve_names(facilities.select(*typed).distinct(), lookup)
+    rows = facilities.drop("county_name")
+    placed = SaltedKey.count(rows, typed).join(rows, resolved, rows.columns)
+    return placed.select(*rows.columns, *resolved.columns[len(typed) :])
+
+
+def resolve_names(typed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """:func:`place_by_name` for a table in which each ``county_raw`` has but a few rows."""
+    spelled = typed.withColumn("spelling", place_key("county_raw"))
+    return lookup_join(spelled, lookup, ["state", "spelling"]).selectExpr(
+        *typed.columns,
         "coalesce(county_name, spelling) AS county_name",
         "geoid",
         "county_name_official",

@@ -1,12 +1,12 @@
 """Placing agencies in counties by ZIP: manual corrections, then a cascade of sources."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregap.errors import InputError
 from caregap.functions.codes import lenient_zip
 from caregap.operators.columns import first_among, stack
-from caregap.operators.joins import Join, hot_key_join, lookup_join, substring_join
+from caregap.operators.joins import SaltedKey, substring_join
 from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans.zip_sources import ZIP_KEY
 from caregap.registries import ZIP_COLUMNS
@@ -19,13 +19,27 @@ BY_SERVICE = "hud_usps"
 UNMATCHED = "unmatched"
 MATCH_METHODS = (BY_OVERLAP, BY_CACHE, BY_SERVICE, UNMATCHED)
 
+_UNCROWDED = SaltedKey(tuple(ZIP_KEY), {})
 
-def correct_zips(agencies: DataFrame, overrides: DataFrame, stored: bool = False) -> DataFrame:
+
+def crowded_zips(agencies: DataFrame) -> SaltedKey:
+    """The ZIPs, the missing one among them, whose clean rows are too many for one task."""
+    return SaltedKey.count(agencies.selectExpr("state", "zip AS zip5"), ZIP_KEY)
+
+
+def correct_zips(
+    agencies: DataFrame,
+    overrides: DataFrame,
+    crowded: SaltedKey = _UNCROWDED,
+    stored: bool = False,
+    as_patterns: bool = False,
+) -> DataFrame:
     """Add ``zip_raw``, the corrected ``zip5`` and the ``rule_id`` that corrected it, if any.
 
     A rule applies to an agency of its state, city and ZIP whose address contains its text. The
     lowest such rule wins and the result is not corrected again. Without a state, city or address
-    column no rule can apply.
+    column no rule can apply. With ``as_patterns`` a rule's text is a regular expression, which
+    must be tried on every agency of the rule's city and ZIP.
 
     The agencies are read twice. If they are ``stored``, the corrections are computed first, so
     that Spark knows their size and need not shuffle the agencies when corrections are few.
@@ -45,10 +59,15 @@ def correct_zips(agencies: DataFrame, overrides: DataFrame, stored: bool = False
         [*locality, "address_text"],
         ascending("rule_id"),
     )
-    offices, join = keyed.select(*office), hot_key_join if stored else lookup_join
-    fitting = substring_join(offices, rules, locality, "address_key", "address_text", join)
-    winners = first_per_key(fitting.drop("address_text"), office, ascending("rule_id"))
-    return lookup_join(keyed, materialize(winners) if stored else winners, office).selectExpr(
+    offices = keyed.select(*office, *{"ccn"}.intersection(keyed.columns))
+    if as_patterns:
+        nearby = crowded.join(offices, rules, offices.columns, ["city_key"])
+        fitting = nearby.where("regexp_like(address_key, address_text)")
+    else:
+        fitting = substring_join(offices, rules, locality, "address_key", "address_text", crowded)
+    winners = first_per_key(fitting.drop("address_text", "ccn"), office, ascending("rule_id"))
+    winners = materialize(winners) if stored else winners
+    return crowded.join(keyed, winners, offices.columns, ["city_key", "address_key"]).selectExpr(
         *agencies.columns, "zip_raw", "coalesce(zip_to, zip5) AS zip5", "rule_id"
     )
 
@@ -70,10 +89,13 @@ def zip_lookup(dominant: DataFrame, cached: DataFrame, fresh: DataFrame) -> Data
     return first_per_key(offers, ZIP_KEY, ascending("precedence")).drop("precedence")
 
 
-def place_by_zip(corrected: DataFrame, lookup: DataFrame, join: Join = lookup_join) -> DataFrame:
+def place_by_zip(
+    corrected: DataFrame, lookup: DataFrame, crowded: SaltedKey = _UNCROWDED
+) -> DataFrame:
     """Add each agency's county and how it was found. A miss keeps its row."""
     agencies = corrected.drop("rule_id")
-    return join(agencies, lookup, ZIP_KEY).selectExpr(
+    spread_by = ["ccn"] if "ccn" in agencies.columns else agencies.columns
+    return crowded.join(agencies, lookup, spread_by).selectExpr(
         *agencies.columns,
         "county_geoid",
         "land_share",
@@ -83,10 +105,22 @@ def place_by_zip(corrected: DataFrame, lookup: DataFrame, join: Join = lookup_jo
     )
 
 
+def zip_outcomes(placed: DataFrame) -> DataFrame:
+    """``n_agencies`` per state and ZIP, the missing one too, with the county and method it got."""
+    outcome = [*ZIP_KEY, "county_geoid", "match_method"]
+    return placed.groupBy(*outcome).agg(F.count("*").alias("n_agencies"))
+
+
+def agency_count(rows: DataFrame, condition: str = "true") -> Column:
+    """An aggregate that counts agencies, whether ``rows`` lists them or is a tally of them."""
+    weight = "n_agencies" if "n_agencies" in rows.columns else "1"
+    return F.expr(f"sum(if({condition}, {weight}, 0))")
+
+
 def agencies_per_zip(corrected: DataFrame) -> DataFrame:
     """``n_agencies`` for each state and ZIP in use."""
     with_zip = corrected.where("zip5 IS NOT NULL")
-    return with_zip.groupBy(*ZIP_KEY).agg(F.count("*").alias("n_agencies"))
+    return with_zip.groupBy(*ZIP_KEY).agg(agency_count(corrected).alias("n_agencies"))
 
 
 def known_zips(dominant: DataFrame, cached: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from caregap.functions.text import bare_place_name, is_missing, place_key
 from caregap.operators.columns import stack, sum_by
 from caregap.operators.ranking import ascending, descending, number_rows, top_per_group
 from caregap.plans.ingest import tagged
-from caregap.plans.postal import UNMATCHED, agencies_per_zip
+from caregap.plans.postal import UNMATCHED, agencies_per_zip, agency_count
 from caregap.plans.states import with_state
 from caregap.plans.supply import RATE_OF
 from caregap.plans.tiers import CUT_PROBABILITIES
@@ -23,32 +23,44 @@ def _count_missing(text: Column) -> Column:
     return F.count_if(is_missing(text))
 
 
-def ingest_profile(cleaned: DataFrame, registry: Registry) -> DataFrame:
-    """Rows, distinct providers and missing fields per state, before deduplication.
+def feed_tally(cleaned: DataFrame, registry: Registry) -> DataFrame:
+    """A feed's ``n`` rows per state and county or ZIP (``value``), and those with missing fields."""
+    return cleaned.groupBy("state", F.col(registry.locator.name).alias("value")).agg(
+        F.count("*").alias("n"),
+        *[_count_missing(F.col(name)).alias(f"no_{name}") for name in ("ccn", "zip", "city")],
+    )
+
+
+def ingest_profile(tally: DataFrame, providers: DataFrame, registry: Registry) -> DataFrame:
+    """Rows and missing fields per state from a :func:`feed_tally`, and its distinct ``providers``.
 
     A registry that is placed by county reports missing counties; the other, missing cities.
     """
     not_reported = F.lit(None).cast("bigint")
     if registry.locator == COUNTY:
-        missing_county, missing_city = _count_missing(bare_place_name("county_raw")), not_reported
+        unnamed = F.when(is_missing(bare_place_name("value")), F.col("n"))
+        missing_county, missing_city = F.zeroifnull(F.sum(unnamed)), not_reported
     else:
-        missing_county, missing_city = not_reported, _count_missing(F.col("city"))
-    profile = cleaned.groupBy("state").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("ccn").alias("distinct_ccn"),
-        _count_missing(F.col("ccn")).alias("missing_ccn"),
-        _count_missing(F.col("zip")).alias("missing_zip"),
-        missing_county.alias("missing_county"),
-        missing_city.alias("missing_city"),
+        missing_county, missing_city = not_reported, F.sum("no_city")
+    keys = providers.groupBy("state").agg(F.count("ccn").alias("keys"))
+    profile = (
+        stack([tally, keys])
+        .groupBy("state")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum("keys").alias("distinct_ccn"),
+            F.sum("no_ccn").alias("missing_ccn"),
+            F.sum("no_zip").alias("missing_zip"),
+            missing_county.alias("missing_county"),
+            missing_city.alias("missing_city"),
+        )
     )
     return tagged(profile, registry)
 
 
-def top_locations(cleaned: DataFrame, registry: Registry, limit: int = TOP_VALUES) -> DataFrame:
-    """Each state's most frequent counties or ZIPs, whichever the registry is placed by."""
-    counts = cleaned.groupBy("state", F.col(registry.locator.name).alias("value")).agg(
-        F.count("*").alias("n")
-    )
+def top_locations(tally: DataFrame, registry: Registry, limit: int = TOP_VALUES) -> DataFrame:
+    """Each state's most frequent counties or ZIPs in a :func:`feed_tally`."""
+    counts = tally.select("state", "value", "n")
     if registry.locator == COUNTY:
         counts = sum_by(counts.withColumn("value", place_key("value")), ["state", "value"])
     top = top_per_group(counts, ["state"], descending("n") + ascending("value"), limit)
@@ -81,13 +93,14 @@ def ranked_unmatched_names(facilities: DataFrame) -> DataFrame:
 
 def postal_match_summary(agencies: DataFrame) -> DataFrame:
     """How many of each state's agencies were placed, as a share of those that have a ZIP."""
-    with_zip, matched = F.count("zip5"), F.count("county_geoid")
+    total, with_zip = agency_count(agencies), agency_count(agencies, "zip5 IS NOT NULL")
+    matched = agency_count(agencies, "county_geoid IS NOT NULL")
     return agencies.groupBy("state").agg(
-        F.count("*").alias("total_rows"),
+        total.alias("total_rows"),
         with_zip.alias("rows_with_zip5"),
         matched.alias("matched_to_county_geoid"),
-        F.expr("count_if(zip5 IS NOT NULL AND county_geoid IS NULL) AS unmatched_zip_rows"),
-        F.expr("count_if(zip5 IS NULL) AS missing_or_invalid_zip5_rows"),
+        (with_zip - matched).alias("unmatched_zip_rows"),
+        (total - with_zip).alias("missing_or_invalid_zip5_rows"),
         rounded_ratio(matched, with_zip, 2).alias("match_rate_among_rows_with_zip5"),
     )
 
@@ -95,7 +108,7 @@ def postal_match_summary(agencies: DataFrame) -> DataFrame:
 def match_methods(agencies: DataFrame) -> DataFrame:
     """The agencies placed by each source, which shows how much rests on the fallbacks."""
     labelled = agencies.fillna(UNMATCHED, ["match_method"])
-    return labelled.groupBy("state", "match_method").agg(F.count("*").alias("n"))
+    return labelled.groupBy("state", "match_method").agg(agency_count(agencies).alias("n"))
 
 
 def unmatched_zips(agencies: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregap.operators.columns import empty_table, stack
+from caregap.operators.joins import SaltedKey
 from caregap.plans import ingest, names, population, postal, supply, tiers, zip_sources
 from caregap.registries import AGENCIES, FACILITIES, REGISTRIES, Registry
 from caregap.session import map_concurrently, materialize
@@ -97,14 +98,14 @@ class Study:
     def placed_facilities(self) -> DataFrame:
         """The facilities with their county."""
         self.inputs.require(FACILITIES.feed, *NAME_INPUTS)
-        return names.place_by_name(self.facilities, self.name_lookup)
+        return names.place_by_name(materialize(self.facilities), self.name_lookup)
 
     @cached_property
     def facility_counties(self) -> DataFrame:
         """:attr:`placed_facilities` without city, ZIP and coordinates, and cheaper for it."""
         self.inputs.require(FACILITIES.feed, *NAME_INPUTS)
         kept = ingest.one_row_per_provider(self.cleaned(FACILITIES), FACILITIES.for_placement())
-        return names.place_by_name(kept, self.name_lookup)
+        return names.place_by_name(materialize(kept), self.name_lookup)
 
     @cached_property
     def overlaps(self) -> DataFrame:
@@ -143,26 +144,36 @@ class Study:
         """The county that each known ZIP resolves to."""
         return postal.zip_lookup(self.dominant_overlaps, self.cached_zips, self.fresh_zips)
 
+    @cached_property
+    def crowded_zips(self) -> SaltedKey:
+        """The ZIPs that joins must spread over many tasks, from two columns of the feed."""
+        return postal.crowded_zips(self.cleaned(AGENCIES))
+
     @cached_property
     def corrected_agencies(self) -> DataFrame:
         """The agencies after the manual ZIP corrections."""
-        return self.correct(self.agencies)
+        return self.correct(self.agencies, self.crowded_zips)
 
     @cached_property
     def placed_agencies(self) -> DataFrame:
         """The agencies with their county and the source that gave it."""
         self.inputs.require(AGENCIES.feed, *ZIP_INPUTS)
-        return postal.place_by_zip(self.corrected_agencies, self.zip_lookup)
+        return postal.place_by_zip(self.corrected_agencies, self.zip_lookup, self.crowded_zips)
 
-    def correct(self, agencies: DataFrame, stored: bool = False) -> DataFrame:
+    def correct(self, agencies: DataFrame, crowded: SaltedKey, stored: bool = False) -> DataFrame:
         """Apply the manual ZIP corrections to any clean agencies."""
-        return postal.correct_zips(agencies, self.inputs["zip_overrides"], stored)
+        rules, as_patterns = self.inputs["zip_overrides"], self.settings.override_patterns
+        return postal.correct_zips(agencies, rules, crowded, stored, as_patterns)
+
+    def place_agencies(self, agencies: DataFrame) -> DataFrame:
+        """Correct and place any clean, stored agencies."""
+        crowded = postal.crowded_zips(agencies)
+        return postal.place_by_zip(self.correct(agencies, crowded), self.zip_lookup, crowded)
 
-    def place(self, corrected_agencies: DataFrame, facilities: DataFrame) -> DataFrame:
-        """Place any agencies and facilities in counties, and stack them."""
+    def place(self, agencies: DataFrame, facilities: DataFrame) -> DataFrame:
+        """Place any clean, stored agencies and facilities in counties, and stack them."""
         return supply.stack_providers(
-            postal.place_by_zip(corrected_agencies, self.zip_lookup),
-            names.place_by_name(facilities, self.name_lookup),
+            self.place_agencies(agencies), names.place_by_name(facilities, self.name_lookup)
         )
 
     def supply_of(self, agency_rows: DataFrame, facility_rows: DataFrame, *per: str) -> DataFrame:
@@ -173,9 +184,10 @@ class Study:
         """
         agencies = ingest.one_row_per_provider(agency_rows, AGENCIES.for_placement(), per)
         facilities = ingest.one_row_per_provider(facility_rows, FACILITIES.for_placement(), per)
-        tallies = self.place(
-            supply.tally(self.correct(agencies), *per, "zip5"),
-            supply.tally(facilities, *per, "county_raw"),
+        per_zip = supply.tally(self.correct(agencies, self.crowded_zips), *per, "zip5")
+        tallies = supply.stack_providers(
+            postal.place_by_zip(per_zip, self.zip_lookup),
+            names.resolve_names(supply.tally(facilities, *per, "county_raw"), self.name_lookup),
         )
         return supply.count_providers(tallies, per, "weight")
 

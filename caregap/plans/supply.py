@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregap.errors import InputError
-from caregap.functions.numbers import rate_per_population
+from caregap.functions.codes import pad_code
+from caregap.functions.numbers import parse_number, rate_per_population
 from caregap.operators.columns import first_among, require_columns, stack
 from caregap.plans.ingest import tagged
 from caregap.plans.states import with_state
@@ -100,3 +101,18 @@ def county_rates(
         .fillna(0, _COUNTS)
         .withColumns({rate: rate_per_population(F.col(n), older) for n, rate in RATE_OF.items()})
     )
+
+
+def conform_rates(rates: DataFrame, code_width: int) -> DataFrame:
+    """:func:`county_rates` as it comes back from other tools: codes padded, text read as numbers."""
+    needed = [*COUNTY_KEY, "total_pop", "pop_65p", "providers_total", RATE]
+    require_columns(rates, needed, "The table of rates")
+    kinds = dict.fromkeys(["total_pop", "pop_65p", *RATE_OF.values()], "double")
+    kinds |= dict.fromkeys(_COUNTS, "bigint")
+    numbers = {
+        name: (parse_number(name) if given == "string" else F.col(name)).try_cast(kinds[name])
+        for name, given in rates.dtypes
+        if kinds.get(name, given) != given
+    }
+    code = pad_code(F.col("county_geoid").cast("string"), code_width)
+    return rates.withColumns({"county_geoid": code, **numbers})

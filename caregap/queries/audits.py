@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caregap.operators.columns import stack
+from caregap.functions.codes import GEOID_WIDTH
 from caregap.plans import audits, population, quality, upkeep
 from caregap.plans.study import Study
 from caregap.registries import AGENCIES, REGISTRIES
@@ -50,12 +51,14 @@ def alias_closure(spark: SparkSession, input_folder: str) -> DataFrame:
     return audits.final_names(Study.of(spark, input_folder).aliases)
 
 
-def qc_orphan_codes(spark: SparkSession, input_folder: str) -> DataFrame:
+def qc_orphan_codes(
+    spark: SparkSession, input_folder: str, code_width: int = GEOID_WIDTH
+) -> DataFrame:
     """County codes in supply, population or boundaries that the rates would silently drop."""
     study = Study.of(spark, input_folder)
     inputs = study.inputs
     return audits.orphan_codes(
-        inputs["county_codes"], study.supply, inputs["county_population"], study.shapes
+        inputs["county_codes"], study.supply, inputs["county_population"], study.shapes, code_width
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregap.jobs.caches import zip_cache
+from caregap.jobs.caches import ZipCache
 from caregap.operators.columns import stack
 from caregap.plans import postal
 from caregap.plans.study import Study
@@ -45,9 +45,16 @@ def override_values(spark: SparkSession, input_folder: str) -> DataFrame:
     return corrected.select("state", "ccn", "zip_raw", "zip5", "rule_id")
 
 
-def unresolved_keys(spark: SparkSession, input_folder: str) -> DataFrame:
-    """The ZIPs to send to the lookup service, since neither overlaps nor cache know them."""
+def unresolved_keys(
+    spark: SparkSession, input_folder: str, earlier_outputs: str | None = None
+) -> DataFrame:
+    """The ZIPs to send to the lookup service, since neither overlaps nor cache know them.
+
+    Given the output folder of earlier runs, the ZIPs that those have cached count as known too.
+    """
     study = Study.of(spark, input_folder)
+    if earlier_outputs:
+        study.cached_zips = ZipCache(open_outputs(spark, earlier_outputs)).behind(study.cached_zips)
     return postal.unresolved_zips(study.corrected_agencies, study.known_zips)
 
 
@@ -55,7 +62,7 @@ def lookup_cache_upsert(
     spark: SparkSession, input_folder: str, output_folder: str | None = None
 ) -> DataFrame:
     """Add the newly answered ZIPs to the stored cache, and return the cache as read back."""
-    study, cache = Study.of(spark, input_folder), zip_cache(open_outputs(spark, output_folder))
+    study, cache = Study.of(spark, input_folder), ZipCache(open_outputs(spark, output_folder))
     unresolved = postal.unresolved_zips(study.corrected_agencies, study.known_zips)
-    cache.merge(stack([study.cached_zips, postal.new_cache_entries(unresolved, study.fresh_zips)]))
+    cache.update(stack([study.cached_zips, postal.new_cache_entries(unresolved, study.fresh_zips)]))
     return cache.read()

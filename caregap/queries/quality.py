@@ -6,7 +6,7 @@ from caregap.operators.columns import stack
 from caregap.plans import fates, quality, supply
 from caregap.plans.study import Study
 from caregap.queries import open_outputs
-from caregap.registries import REGISTRIES
+from caregap.registries import PROVIDER_KEY, REGISTRIES
 from caregap.session import materialize
 from caregap.sources.outputs import Kind
 
@@ -14,13 +14,19 @@ from caregap.sources.outputs import Kind
 def qc_ingest_profile(spark: SparkSession, input_folder: str) -> DataFrame:
     """Rows, distinct providers and missing fields per registry and state, before deduplication."""
     study = Study.of(spark, input_folder)
-    return stack(quality.ingest_profile(study.cleaned(r), r) for r in REGISTRIES)
+    feeds = {registry: study.cleaned(registry) for registry in REGISTRIES}
+    return stack(
+        quality.ingest_profile(quality.feed_tally(rows, r), rows.select(*PROVIDER_KEY).distinct(), r)
+        for r, rows in feeds.items()
+    )
 
 
 def top_values(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each state's 25 most frequent facility counties and agency ZIPs, before deduplication."""
     study = Study.of(spark, input_folder)
-    return stack(quality.top_locations(study.cleaned(r), r) for r in REGISTRIES)
+    return stack(
+        quality.top_locations(quality.feed_tally(study.cleaned(r), r), r) for r in REGISTRIES
+    )
 
 
 def qc_name_match(spark: SparkSession, input_folder: str) -> DataFrame:

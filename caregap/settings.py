@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from caregap.errors import InputError
+from caregap.functions.codes import GEOID_WIDTH
 
 
 @dataclass(frozen=True)
@@ -14,12 +15,19 @@ class Settings:
         min_pop_65p: Fewest residents aged 65 or over that a county needs to be ranked.
         keep_key_letters: Tell ``45E001`` from ``45F001``. By default only digits make the key.
         offline: Place agencies from the ZIP cache alone and ignore the lookup responses.
+        reuse_cache: Use what earlier runs cached as well as the responses. ZIPs then stay resolved
+            when the log of responses is rotated, and are reported as cache hits.
+        override_patterns: Read a ZIP correction's ``address_text`` as a regular expression.
+        code_width: The digits of a county code, for restoring lost leading zeros.
     """
 
     vintage: int = 2023
     min_pop_65p: int = 1000
     keep_key_letters: bool = False
     offline: bool = False
+    reuse_cache: bool = False
+    override_patterns: bool = False
+    code_width: int = GEOID_WIDTH
 
     def __post_init__(self) -> None:
         if self.min_pop_65p <= 0:

@@ -1,15 +1,15 @@
 """The folder in which a run publishes its datasets, reports and chart tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from enum import StrEnum
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from caregap.session import CONCURRENT_JOBS
+from caregap.session import CONCURRENT_JOBS, materialize
 from caregap.sources.delimited import read_csv, write_csv
 from caregap.sources.files import Folder
 
@@ -90,8 +90,15 @@ class Publisher:
         self._pool = pool
         self._pending: list[Future] = []
 
-    def dataset(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a dataset typed and as CSV, and return the stored table."""
+    def dataset(self, name: str, rows: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
+        """Store a dataset typed and as CSV, and return the stored table.
+
+        With an ``order``, the files of both copies follow it when read in the order of their names.
+        """
+        if order:
+            rows = materialize(rows).orderBy(*order)
+            self._start_csv(rows, f"datasets_csv/{name}")
+            return self._outputs.write_table(Kind.DATASET, name, rows)
         stored = self._outputs.write_table(Kind.DATASET, name, rows)
         self._start_csv(stored, f"datasets_csv/{name}")
         return stored
@@ -100,10 +107,11 @@ class Publisher:
         """Start storing a chart table. The future's result is the stored table."""
         return self._start(self._outputs.write_table, Kind.CHART, name, rows)
 
-    def report(self, name: str, rows: DataFrame) -> None:
-        """Store a report as CSV with a header, each file in reading order."""
-        order = [column for column in _READING_ORDER if column in rows.columns]
-        ordered = rows.sortWithinPartitions(*dict.fromkeys([*order, *rows.columns]))
+    def report(self, name: str, rows: DataFrame, order: Sequence[Column] = ()) -> None:
+        """Store a report as CSV with a header, in ``order`` or else each file in reading order."""
+        first = [column for column in _READING_ORDER if column in rows.columns]
+        by_columns = rows.sortWithinPartitions(*dict.fromkeys([*first, *rows.columns]))
+        ordered = rows.orderBy(*order) if order else by_columns
         self._start_csv(ordered, Kind.REPORT.location(name))
 
     def wait(self) -> None:

@@ -23,6 +23,10 @@ class PartitionedTable:
         """Whether the partition of this value is stored in full."""
         return self._folder.is_committed(self._name(value))
 
+    def values(self) -> list[str]:
+        """The values, as text, whose partitions are stored in full."""
+        return [name.partition("=")[2] for name in self._folder.committed()]
+
     def store(self, rows: DataFrame, values: Collection[object]) -> None:
         """Replace the partitions of these values with their ``rows``, in one pass.
 

@@ -57,7 +57,7 @@ class MatchMonitor(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.hold("rows", batch)
         counts = (
-            postal.place_by_zip(self.study.correct(rows), self.study.zip_lookup)
+            self.study.place_agencies(rows)
             .groupBy("state", utc_date("received_at").alias("received_on"))
             .agg(*[F.expr(f"count_if({test}) AS {name}") for name, test in self._OUTCOMES.items()])
         )
@@ -160,7 +160,7 @@ class LookupWaits(StreamJob):
 
     def _new_waits(self, arrivals: DataFrame) -> DataFrame:
         agencies = arrivals.where("ccn IS NOT NULL AND zip IS NOT NULL").drop("zip5")
-        corrected = self.study.correct(agencies)
+        corrected = self.study.correct(agencies, postal.crowded_zips(agencies))
         unknown = lookup_join(corrected, self.study.known_zips, ZIP_KEY, "left_anti")
         return unknown.select(*self._WAIT_KEY)
 

@@ -137,8 +137,7 @@ class SupplyCounter(StreamJob):
             return likely.join(arrived.select(key), "key", "left_semi").drop("key")
 
         agencies, facilities = (ingest.rows_of(arrived, r) for r in (AGENCIES, FACILITIES))
-        corrected = self.study.correct(agencies)
-        placed = self.study.place(corrected, facilities).select(*self._KEPT)
+        placed = self.study.place(agencies, facilities).select(*self._KEPT)
         before = self.providers.read(concerned)
         after = _kept_rows(stack([before, placed]))
         signed = stack([after.selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign")])
