@@ -1,6 +1,7 @@
 """Graph algorithms as repeated joins. Each pass is stored, so losing an executor costs little."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from caregap.operators.joins import lookup_join
 from caregap.session import materialize
 
 _JUMPS_PER_PASS = 3
+_HOPS_PER_FOLD = 6
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -57,24 +59,30 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``hops`` to the nearest ``source`` for each ``node`` that can reach one; ties to the lowest.
 
-    A breadth-first search from all the nodes in the one-column table ``sources`` at once.
+    A breadth-first search from all the nodes in the one-column table ``sources`` at once. Every
+    few hops the links into settled nodes are dropped and the finished layers stored as one, so
+    later hops join ever fewer links.
     """
     frontier = sources.toDF("node").selectExpr("node", "node AS source", "0 AS hops")
-    links = materialize(
-        lookup_join(both_ways(edges), sources.toDF("neighbor"), ["neighbor"], "left_anti")
-    )
-    layers = [frontier]
-    while True:
-        reached = (
+    links, settled, layers = both_ways(edges), [], [frontier]
+    for hops in count(1):
+        if hops % _HOPS_PER_FOLD == 1:
+            settled.append(materialize(stack(layers)))
+            reached = settled[-1].selectExpr("node AS neighbor")
+            links, layers = materialize(lookup_join(links, reached, ["neighbor"], "left_anti")), []
+        frontier = (
             lookup_join(links, frontier, ["node"], "inner")
             .groupBy(F.col("neighbor").alias("node"))
-            .agg(F.min("source").alias("source"), F.lit(len(layers)).alias("hops"))
+            .agg(F.min("source").alias("source"), F.lit(hops).alias("hops"))
         )
-        # Along undirected edges a step can lead back one layer at most.
-        frontier = materialize(reached.join(stack(layers[-2:]), "node", "left_anti"))
+        if layers:
+            # Along undirected edges a step can lead back one layer at most.
+            frontier = frontier.join(stack(layers[-2:]), "node", "left_anti")
+        frontier = materialize(frontier)
         if frontier.isEmpty():
-            return stack(layers)
+            break
         layers.append(frontier)
+    return stack(settled + layers)
 
 
 def follow_chains(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
