@@ -1,13 +1,15 @@
-"""The command line: ``python -m caregap run|query|list``, or the same through ``spark-submit``."""
+"""The command line: ``python -m caregap run|tier|query|list``, also through ``spark-submit``."""
 
 import argparse
 import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 
 from caregap.catalog import ready_made_queries
 from caregap.errors import InputError
+from caregap.jobs.imports import tier_imported_rates
 from caregap.jobs.runner import Run
 from caregap.jobs.stages import STAGES
 from caregap.session import build_session
@@ -16,7 +18,7 @@ from caregap.sources.outputs import Kind, Outputs
 
 
 def _run(args: argparse.Namespace) -> None:
-    settings = Settings(args.vintage, args.min_pop_65p, args.keep_key_letters, args.offline)
+    settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
     run = Run(build_session(), args.input_folder, args.output_folder, settings, args.state)
     if args.stage:
         run.run_stage(args.stage)
@@ -26,6 +28,11 @@ def _run(args: argparse.Namespace) -> None:
         run.start()
 
 
+def _tier(args: argparse.Namespace) -> None:
+    settings = Settings(min_pop_65p=args.min_pop_65p, code_width=args.code_width)
+    tier_imported_rates(args.rates, Outputs(build_session(), args.output_folder), settings)
+
+
 def _query(args: argparse.Namespace) -> None:
     spark, query = build_session(), ready_made_queries()[args.name]
     folders = [args.input_folder]
@@ -39,6 +46,21 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _add_tier_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--min-pop-65p",
+        type=int,
+        default=Settings.min_pop_65p,
+        help="fewest residents aged 65+ that a ranked county has (default: %(default)s)",
+    )
+    command.add_argument(
+        "--code-width",
+        type=int,
+        default=Settings.code_width,
+        help="digits of a county code, for restoring lost zeros (default: %(default)s)",
+    )
+
+
 def _add_run_options(run: argparse.ArgumentParser) -> None:
     run.add_argument("--state", help="run for this state alone, for example TX")
     run.add_argument(
@@ -47,18 +69,20 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
         default=Settings.vintage,
         help="year of the population estimates (default: %(default)s)",
     )
-    run.add_argument(
-        "--min-pop-65p",
-        type=int,
-        default=Settings.min_pop_65p,
-        help="fewest residents aged 65+ that a ranked county has (default: %(default)s)",
-    )
     run.add_argument(
         "--keep-key-letters", action="store_true", help="keep the letters of certification numbers"
     )
     run.add_argument(
         "--offline", action="store_true", help="use the stored ZIP cache and no lookup responses"
     )
+    run.add_argument(
+        "--reuse-cache", action="store_true", help="use the stored ZIP cache beside the responses"
+    )
+    run.add_argument(
+        "--override-patterns",
+        action="store_true",
+        help="read the address of a ZIP correction as a regular expression",
+    )
     extent = run.add_mutually_exclusive_group()
     extent.add_argument("--resume", action="store_true", help="skip the stages that have finished")
     extent.add_argument("--stage", choices=[stage.name for stage in STAGES], help="run one stage")
@@ -72,6 +96,12 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="publish all datasets, reports and chart tables")
     run.set_defaults(command=_run)
     _add_run_options(run)
+    _add_tier_options(run)
+    tier = commands.add_parser("tier", help="tier the counties of a CSV table of rates")
+    tier.set_defaults(command=_tier)
+    tier.add_argument("rates", help="CSV file or folder, laid out like supply_demand_rates")
+    tier.add_argument("output_folder", help="folder to write to")
+    _add_tier_options(tier)
     query = commands.add_parser("query", help="store the answer to one ready-made query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see 'list'")

@@ -43,6 +43,12 @@ def rounded_ratio(part: Column, whole: Column, decimals: int, base: int = 100) -
     return F.rint(ratio(part * float(base * unit), whole)) / unit
 
 
+def percent_label(share: ColumnOrName) -> Column:
+    """A share as a whole percent, with halves going to the even digit: 0.125 is ``12%``."""
+    share = F.col(share) if isinstance(share, str) else share
+    return F.concat(F.rint(share * 100).try_cast("bigint"), F.lit("%"))
+
+
 def snap_to_zero(number: Column, tolerance: float) -> Column:
     """Replace floating-point noise around zero with zero."""
     return F.when(F.abs(number) <= tolerance, 0.0).otherwise(number)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregap.functions.geo import great_circle_km, unit_vector
+from caregap.functions.geo import EARTH_RADIUS_KM, great_circle_km, unit_vector
 from caregap.operators.columns import stack
 from caregap.operators.joins import lookup_join
 from caregap.operators.ranking import ascending, first_per_key
@@ -68,6 +68,26 @@ def nearest_sites(
     return first_per_key(measured, [origin_key], ascending("distance_km", *site_key))
 
 
+def pairs_within(origins: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Each origin (``lon``, ``lat``) with every site (``site_lon``, ``site_lat``) in its radius.
+
+    Sites are filed in cubes as wide as the radius, and an origin asks only its own cube and those
+    around it, so the pairs that are measured are a fixed multiple of those that are found.
+    """
+    width = radius_km / EARTH_RADIUS_KM + _SLACK
+
+    def cube(lon: str, lat: str) -> dict[str, Column]:
+        axes = unit_vector(F.col(lon), F.col(lat)).values()
+        return {cell: F.floor(axis / width) for cell, axis in zip(_CELL, axes)}
+
+    asking = origins.withColumns(cube("lon", "lat"))
+    for cell in _CELL:
+        asking = asking.withColumn(cell, F.explode(F.expr(f"sequence({cell} - 1, {cell} + 1)")))
+    nearby = lookup_join(sites.withColumns(cube("site_lon", "site_lat")), asking, _CELL, "inner")
+    distance = great_circle_km(*map(F.col, ("lon", "lat", "site_lon", "site_lat")))
+    return nearby.where(distance <= radius_km).drop(*_CELL)
+
+
 def _cell(level: int) -> dict[str, Column]:
     """The cube around a unit vector. Level 0 has the eight octants, numbered -1 and 0."""
     per_unit = 2 ** (level * _BITS_PER_LEVEL - 1)

@@ -7,13 +7,16 @@ from caregap.functions.codes import state_code_of
 from caregap.functions.geo import is_location
 from caregap.functions.numbers import parse_number, rate_per_population
 from caregap.operators.columns import with_costly_column
+from caregap.operators.covering import greedy_cover
 from caregap.operators.graph import both_ways, connected_components, nearest_sources
 from caregap.operators.joins import hot_key_join, lookup_join
-from caregap.operators.nearest import nearest_sites
+from caregap.operators.nearest import nearest_sites, pairs_within
 from caregap.operators.polygons import locate_points, shape_boxes, shared_borders
 from caregap.plans.tiers import GAP_TIERS, HIGHER_CAPACITY, with_cuts
 from caregap.session import materialize
 
+SERVICE_RADIUS_KM = 30.0
+
 
 def adjacency(shapes: DataFrame) -> DataFrame:
     """Each pair of counties with a common border, in any states."""
@@ -72,9 +75,7 @@ def repaired_locations(placed: DataFrame, shapes: DataFrame) -> DataFrame:
 
 def nearest_facilities(facilities: DataFrame, shapes: DataFrame) -> DataFrame:
     """The facility nearest to the middle of each county's bounding box, however far away."""
-    centers = shape_boxes(shapes).selectExpr(
-        "geoid", "(west + east) / 2 AS lon", "(south + north) / 2 AS lat"
-    )
+    centers = _centers(shapes)
     sites = with_location(facilities).selectExpr(
         "state AS facility_state", "ccn AS facility_ccn", "lon", "lat"
     )
@@ -82,6 +83,69 @@ def nearest_facilities(facilities: DataFrame, shapes: DataFrame) -> DataFrame:
     return shapes.select("geoid").join(nearest, "geoid", "left")
 
 
+def _centers(shapes: DataFrame) -> DataFrame:
+    return shape_boxes(shapes).selectExpr(
+        "geoid", "(west + east) / 2 AS lon", "(south + north) / 2 AS lat"
+    )
+
+
+def catchment_shares(
+    counties: DataFrame, facilities: DataFrame, shapes: DataFrame, radius_km: float
+) -> DataFrame:
+    """Each populated county's share of the facilities within a radius of its center.
+
+    This is the two-step floating catchment (Luo and Wang, 2003): a facility is divided among all
+    the older residents that it reaches, and a county adds up its shares.
+    """
+    centers = _centers(shapes).withColumnRenamed("geoid", "county_geoid")
+    populated = materialize(counties.where("pop_65p > 0").join(centers, "county_geoid"))
+    site = ["site_lon", "site_lat"]
+    located = with_location(facilities).dropna(subset=["ccn", "lon"])
+    sites = located.groupBy("lon", "lat").count().toDF(*site, "n")
+    pairs = materialize(pairs_within(populated.drop("state"), sites, radius_km).drop("lon", "lat"))
+    loads = pairs.groupBy(*site).agg(F.sum("pop_65p").alias("load"))
+    totals = {
+        "n_in_reach": F.sum("n"),
+        "access_per_10k_65p": F.sum(rate_per_population(F.col("n"), F.col("load"))),
+    }
+    shares = (
+        lookup_join(pairs, loads, site)
+        .groupBy("county_geoid")
+        .agg(*[total.alias(name) for name, total in totals.items()])
+    )
+    return (
+        populated.join(shares, "county_geoid", "left")
+        .fillna(0, list(totals))
+        .select("state", "county_geoid", "pop_65p", *totals)
+    )
+
+
+def site_plan(metrics: DataFrame, borders: DataFrame) -> DataFrame:
+    """For each gap county, the new site in it or next door that is to serve it.
+
+    Sites are chosen in the order of the older residents in gap counties that they newly reach.
+    """
+    gaps = metrics.where(F.col("tier").isin(*GAP_TIERS)).selectExpr(
+        "state", "county_geoid AS item", "pop_65p"
+    )
+    sites = metrics.selectExpr("county_geoid AS site")
+    next_door = both_ways(borders.select("geoid_a", "geoid_b")).toDF("site", "item")
+    reach = next_door.join(sites, "site", "left_semi").union(gaps.select("item", "item"))
+    # Decimals add up alike in any order, so that equal gains really tie.
+    weighted = reach.join(gaps, "item").selectExpr(
+        "site", "item", "cast(pop_65p AS decimal(28, 6)) AS weight"
+    )
+    return gaps.join(greedy_cover(weighted), "item").selectExpr(
+        "state",
+        "item AS county_geoid",
+        "pop_65p",
+        "site AS site_geoid",
+        "position AS site_rank",
+        "n_items AS site_counties",
+        "double(gain) AS site_pop_65p",
+    )
+
+
 def pooled_rates(metrics: DataFrame, cuts: DataFrame, borders: DataFrame) -> DataFrame:
     """Each county's rate together with its neighbors.
 

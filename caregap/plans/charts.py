@@ -1,9 +1,10 @@
 """The tables behind the charts. Drawing them is left to any plotting tool."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregap.functions.numbers import is_finite, snap_to_zero
+from caregap.functions.numbers import is_finite, percent_label, snap_to_zero
+from caregap.operators.columns import stack
 from caregap.operators.quantiles import Quantile, exact_quantiles
 from caregap.operators.ranking import ascending, descending, top_per_group
 from caregap.operators.regression import least_squares
@@ -26,12 +27,31 @@ POINT_COLORS = ("#C65D57", "#E3A84A", "#5B7DAA", "#BDBDBD")
 TREND_CAPTION = (
     "Eligible counties trend: slope = %.2f providers per 10k 65+ per +1.0 in aging share; R² = %.3f"
 )
-MAP_NOTE = "County facility presence for HHAs + SNFs. Eligibility threshold: ≥%s residents age 65+."
-SCATTER_NOTE = "Y-axis capped at 95th percentile (%s). Not ranked: < %s residents age 65+."
-ELIGIBILITY_NOTE = "Zero-provider eligible counties: %d"
+MAP_NOTE = "Agencies and nursing facilities count alike. Counties are ranked from %s older residents."
+SCATTER_NOTE = "The top twentieth of rates, above %s, is left out. Gray: under %s older residents."
+ELIGIBILITY_NOTE = "%d of the ranked counties have no provider at all."
 ELIGIBLE_LABEL = "Eligible (ranked)"
 INELIGIBLE_LABEL = "Not eligible / not ranked"
 
+# For each figure: its title, with a blank for the state, the titles of both axes and a caveat.
+FIGURE_LABELS = {
+    "tier_map": (
+        "Where %s has few long-term-care providers for its older residents",
+        None,
+        None,
+        "Counts show that providers are present, not their beds, their use or how far they reach.",
+    ),
+    "scatter": (
+        "Provider density against aging in the counties of %s",
+        "Share of residents aged 65+",
+        "Providers per 10,000 residents aged 65+",
+        None,
+    ),
+    "eligibility": ("Counties of %s that are large enough to rank", "Counties", None, None),
+    "zero_provider": ("Largest counties of %s with no provider", "Residents aged 65+", None, None),
+    "match_method": ("How the agencies of %s were placed in counties", "Method", "Records", None),
+}
+
 _NOISE = 1e-9
 
 
@@ -112,6 +132,47 @@ def chart_notes(metrics: DataFrame, limits: DataFrame, min_pop_65p: int) -> Data
     )
 
 
+def figure_labels(figures: DataFrame, limits: DataFrame, states: DataFrame) -> DataFrame:
+    """The titles, caveat and percent labels of each ``state`` and ``figure`` in ``figures``."""
+
+    def wording(part: int) -> Column:
+        texts = {name: F.lit(own[part]).cast("string") for name, own in FIGURE_LABELS.items()}
+        return F.coalesce(*[F.when(F.col("figure") == name, text) for name, text in texts.items()])
+
+    def axis_end(name: str) -> Column:
+        return F.when(F.col("figure") == "scatter", percent_label(name)).alias(f"{name}_label")
+
+    return (
+        figures.distinct()
+        .join(F.broadcast(states), "state")
+        .join(limits, "state", "left")
+        .select(
+            "state",
+            "figure",
+            F.printf(wording(0), "state_name").alias("title"),
+            wording(1).alias("x_title"),
+            wording(2).alias("y_title"),
+            wording(3).alias("caveat"),
+            axis_end("x_low"),
+            axis_end("x_high"),
+        )
+    )
+
+
+def figures_drawn(
+    metrics: DataFrame, shapes: DataFrame, limits: DataFrame, agencies: DataFrame
+) -> DataFrame:
+    """A ``state`` and ``figure`` for everything that some figure shows."""
+    shown = {
+        "tier_map": metrics.join(shapes.selectExpr("geoid AS county_geoid"), "county_geoid"),
+        "scatter": scatter_points(metrics, limits),
+        "eligibility": metrics,
+        "zero_provider": metrics.where("zero_provider_eligible"),
+        "match_method": agencies,
+    }
+    return stack(rows.select("state", F.lit(name).alias("figure")) for name, rows in shown.items())
+
+
 def eligibility_bars(tier_counts: DataFrame) -> DataFrame:
     """Two bars per state: the counties that are ranked and those that are not."""
     bars = tier_counts.selectExpr(

@@ -111,6 +111,17 @@ def release_dates(study: Study) -> list[date]:
     return sorted(row.release_date for row in dates.distinct().collect())
 
 
+def latest_supply(study: Study) -> DataFrame:
+    """The providers per county in each registry's latest release, with the dates of both."""
+    latest = {r: study.inputs[r.feed].agg(F.max("release_date")).first()[0] for r in REGISTRIES}
+    dates = {registry: F.lit(day).cast("date") for registry, day in latest.items()}
+    agencies, facilities = (
+        study.cleaned(r).where(F.col("release_date") == dates[r]) for r in (AGENCIES, FACILITIES)
+    )
+    counts = study.supply_of(agencies, facilities)
+    return counts.withColumns({f"{registry.code}_release": day for registry, day in dates.items()})
+
+
 def tiers_per_release(study: Study, releases: Sequence[date]) -> DataFrame:
     """Every county's supply and tier as each release alone would have given them.
 

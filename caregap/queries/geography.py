@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregap.plans import access, maps
+from caregap.plans import access, maps, namesakes
 from caregap.plans.study import Study
 
 
@@ -71,3 +71,24 @@ def hops_to_capacity(spark: SparkSession, input_folder: str) -> DataFrame:
     """The county borders that residents must cross to reach a well-supplied county."""
     study = Study.of(spark, input_folder)
     return access.borders_to_capacity(study.stored_metrics, access.adjacency(study.shapes))
+
+
+def settle_namesakes(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Each facility's county, with coordinates or ZIP deciding between counties of one name."""
+    return namesakes.settle(Study.of(spark, input_folder))
+
+
+def catchment_access(
+    spark: SparkSession, input_folder: str, radius_km: float = access.SERVICE_RADIUS_KM
+) -> DataFrame:
+    """Each county's access to the facilities in reach, each shared among all whom it reaches."""
+    study = Study.of(spark, input_folder)
+    residents = study.population_in(study.settings.vintage).select("county_geoid", "pop_65p")
+    counties = study.counties.drop("county_name").join(residents, "county_geoid")
+    return access.catchment_shares(counties, study.facilities, study.shapes, radius_km)
+
+
+def new_site_plan(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Where to open providers, most useful first, until every gap county has one next door."""
+    study = Study.of(spark, input_folder)
+    return access.site_plan(study.stored_metrics, access.adjacency(study.shapes))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregap.jobs import archives
+from caregap.jobs import archives, releases
+from caregap.operators.ranking import largest_first
 from caregap.plans import history
 from caregap.plans.study import Study
 from caregap.queries import open_outputs
@@ -39,3 +40,23 @@ def tiers_by_release(
     """Store and return each county's supply and tier in every release, with its previous tier."""
     path = open_outputs(spark, output_folder).folder / "tiers_by_release"
     return archives.backfill_tiers(Study.of(spark, input_folder), path)
+
+
+def current_supply(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None
+) -> DataFrame:
+    """Store and return the providers per county in the latest releases, without closed ones."""
+    counts = history.latest_supply(Study.of(spark, input_folder))
+    most_first = largest_first("state", "providers_total", "county_geoid")
+    with open_outputs(spark, output_folder).publishing() as publish:
+        return publish.dataset("current_supply", counts, most_first)
+
+
+def geocode_successive_runs(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None
+) -> DataFrame:
+    """Place the agencies release by release, each run with the cache that the last one left."""
+    study, outputs = Study.of(spark, input_folder), open_outputs(spark, output_folder)
+    return releases.place_each_release(study, outputs).select(
+        "release_date", "state", "ccn", "zip5", "county_geoid", "match_method"
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caregap.jobs import gate
 from caregap.operators.columns import stack
 from caregap.plans import fates, quality, supply
 from caregap.plans.study import Study
@@ -91,3 +92,18 @@ def qc_thresholds(spark: SparkSession, input_folder: str) -> DataFrame:
 def qc_tier_counts(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each state's ranked, unranked, zero-provider and lowest-quartile counties."""
     return quality.tier_counts(Study.of(spark, input_folder).metrics)
+
+
+def gated_publish(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str | None = None,
+    min_percent: float = gate.MIN_PERCENT,
+) -> DataFrame:
+    """Publish the tiers of the states whose data reconcile, and say why others were held back."""
+    study = Study.of(spark, input_folder)
+    placed = supply.stack_providers(study.placed_agencies, study.facility_counties)
+    providers = materialize(placed.select("registry", "state", "ccn", "zip5", "county_geoid"))
+    study.supply = supply.count_providers(providers)
+    outputs = open_outputs(spark, output_folder)
+    return gate.publish_if_sound(providers, study.stored_metrics, outputs, min_percent)

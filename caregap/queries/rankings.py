@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caregap.plans import charts, rankings
 from caregap.plans.study import Study
+from caregap.queries import open_outputs
+from caregap.registries import AGENCIES
+from caregap.session import materialize
+from caregap.sources.outputs import Kind
 
 
 def top_areas_by_supply(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -58,3 +62,15 @@ def chart_notes(spark: SparkSession, input_folder: str) -> DataFrame:
     study = Study.of(spark, input_folder)
     limits = charts.scatter_limits(study.stored_metrics)
     return charts.chart_notes(study.stored_metrics, limits, study.settings.min_pop_65p)
+
+
+def figure_labels(
+    spark: SparkSession, input_folder: str, output_folder: str | None = None
+) -> DataFrame:
+    """The titles, axis titles and percent labels of each state's figures, stored with the charts."""
+    study = Study.of(spark, input_folder)
+    metrics = study.stored_metrics
+    limits = materialize(charts.scatter_limits(metrics))
+    drawn = charts.figures_drawn(metrics, study.shapes, limits, study.cleaned(AGENCIES))
+    labels = charts.figure_labels(drawn, limits, study.states)
+    return open_outputs(spark, output_folder).write_table(Kind.CHART, "figure_labels", labels)

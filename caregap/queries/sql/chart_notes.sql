@@ -1,13 +1,14 @@
 -- uses: qc_tier_counts, scatter_axes
 SELECT state, 'tier_map' AS chart,
-    'County facility presence for HHAs + SNFs. Eligibility threshold: ≥1,000 residents age 65+.'
+    'Agencies and nursing facilities count alike. Counties are ranked from 1,000 older residents.'
         AS note
 FROM qc_tier_counts
 UNION ALL
 SELECT state, 'scatter',
-    'Y-axis capped at 95th percentile (' || replace(printf('%.1f', y_high), '.0', '')
-        || '). Not ranked: < 1,000 residents age 65+.'
+    'The top twentieth of rates, above ' || replace(printf('%.1f', y_high), '.0', '')
+        || ', is left out. Gray: under 1,000 older residents.'
 FROM scatter_axes
 UNION ALL
-SELECT state, 'eligibility', 'Zero-provider eligible counties: ' || zero_provider_eligible_counties
+SELECT state, 'eligibility',
+    zero_provider_eligible_counties || ' of the ranked counties have no provider at all.'
 FROM qc_tier_counts
