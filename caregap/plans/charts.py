@@ -27,7 +27,7 @@ POINT_COLORS = ("#C65D57", "#E3A84A", "#5B7DAA", "#BDBDBD")
 TREND_CAPTION = (
     "Eligible counties trend: slope = %.2f providers per 10k 65+ per +1.0 in aging share; R² = %.3f"
 )
-MAP_NOTE = "Agencies and nursing facilities count alike. Counties are ranked from %s older residents."
+MAP_NOTE = "Agencies and nursing facilities count alike. Ranked from %s older residents."
 SCATTER_NOTE = "The top twentieth of rates, above %s, is left out. Gray: under %s older residents."
 ELIGIBILITY_NOTE = "%d of the ranked counties have no provider at all."
 ELIGIBLE_LABEL = "Eligible (ranked)"
@@ -149,7 +149,7 @@ def figure_labels(figures: DataFrame, limits: DataFrame, states: DataFrame) -> D
         .select(
             "state",
             "figure",
-            F.printf(wording(0), "state_name").alias("title"),
+            F.printf(wording(0), F.coalesce("state_name", "state")).alias("title"),
             wording(1).alias("x_title"),
             wording(2).alias("y_title"),
             wording(3).alias("caveat"),

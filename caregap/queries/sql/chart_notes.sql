@@ -1,6 +1,6 @@
 -- uses: qc_tier_counts, scatter_axes
 SELECT state, 'tier_map' AS chart,
-    'Agencies and nursing facilities count alike. Counties are ranked from 1,000 older residents.'
+    'Agencies and nursing facilities count alike. Ranked from 1,000 older residents.'
         AS note
 FROM qc_tier_counts
 UNION ALL

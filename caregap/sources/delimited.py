@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caregap.errors import InputError
+from caregap.functions.csv_text import QUOTED_FIELD
 from caregap.functions.headers import clean_column_names
 from caregap.session import map_concurrently
 from caregap.sources.files import escape_glob

@@ -70,7 +70,9 @@ TABLES = {
         {"file_id": "bigint", "received_at": "timestamp"}
         | _text("registry", "file_name", "content")
     ),
-    "state_codes": Table(_text("state", "state_code"), state_key="state"),
+    "state_codes": Table(
+        _text("state", "state_code", "state_name"), dispensable=("state_name",), state_key="state"
+    ),
     "county_codes": Table(_text("state_code", "county_code", "county"), code_key="state_code"),
     "county_shapes": Table(
         _text("geoid", "name") | {"geometry": GEOMETRY_TYPE},

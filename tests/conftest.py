@@ -33,7 +33,9 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", 2)
+    return Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SAMPLE", "sf0.01")
 
 
 @pytest.fixture(scope="session")

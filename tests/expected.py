@@ -60,5 +60,9 @@ def _same_value(got: object, wanted: object) -> bool:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a small result as sorted tuples, nulls last."""
-    rows = [tuple(row) for row in frame.select(*columns or frame.columns).collect()]
+    return in_order([tuple(row) for row in frame.select(*columns or frame.columns).collect()])
+
+
+def in_order(rows: list[tuple]) -> list[tuple]:
+    """Tuples sorted with nulls last."""
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])

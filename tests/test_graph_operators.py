@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+from caregap.operators.covering import greedy_cover
 from caregap.operators.graph import (
     connected_components,
     follow_chains,
@@ -71,3 +72,26 @@ def test_cycles_are_put_in_order(table):
         for place, node in enumerate(cycle)
     ]
     assert rows_of(order_cycles(table("node int, target int", links))) == sorted(expected)
+
+
+def test_hops_are_counted_along_a_long_ring(table):
+    ring = table("a int, b int", [(node, (node + 1) % 29) for node in range(29)])
+    found = nearest_sources(ring, table("id int", [(0,)]))
+    assert sorted(found.select("node", "hops").collect()) == [(n, min(n, 29 - n)) for n in range(29)]
+
+
+def test_the_parallel_cover_equals_choosing_one_site_at_a_time(table):
+    draw = random.Random(5)
+    weights = {item: draw.randint(1, 3) for item in range(60)}
+    reach = {site: set(draw.sample(range(60), 3)) for site in range(50)}
+    pairs = [(site, item, weights[item]) for site in reach for item in reach[site]]
+    expected, position = [], 0
+    while any(reach.values()):
+        gains = {site: sum(map(weights.get, items)) for site, items in reach.items()}
+        best, position = max(gains, key=gains.get), position + 1
+        served = reach[best]
+        expected += [(item, best, gains[best], len(served), position) for item in served]
+        reach = {site: items - served for site, items in reach.items()}
+    cover = greedy_cover(table("site int, item int, weight long", pairs))
+    rows = cover.select("item", "site", "gain", "n_items", "position").collect()
+    assert sorted(rows) == sorted(expected)

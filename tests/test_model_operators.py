@@ -81,3 +81,14 @@ def test_k_means_finds_a_tiny_far_group_in_any_partitioning(table):
 def test_k_means_makes_no_more_groups_than_distinct_points(table):
     points = table("id int, x double", [(1, 0), (2, 0), (3, 1)])
     assert _groups(k_means(points, "id", ["x"], 5)) == {frozenset([1, 2]), frozenset([3])}
+
+
+def test_k_means_gives_one_far_row_among_many_its_own_group(spark):
+    points = spark.range(20_000).selectExpr("id", "if(id = 777, 500, id % 2 + id / 1e6) AS x")
+    assert frozenset([777]) in _groups(k_means(points, "id", ["x"], 3))
+
+
+def test_a_poisson_fit_that_runs_out_of_steps_is_an_error(table):
+    rows = table("n int, people double, a double", [(1, 10, 0), (4, 10, 1), (30, 10, 2)])
+    with pytest.raises(RuntimeError, match="neither converged nor diverged"):
+        fit_poisson(rows, "n", "people", ["a"], max_steps=2)

@@ -88,10 +88,17 @@ def test_unusable_responses_give_no_candidates(table, states):
     # Bodies deliberately corrupted for the test.
     broken = [None, "<html>", good[:-1], good + "}", good + " junk", good.replace('"', "'"), "[]"]
     broken += ['{"data": {"results": {"zip": "1", "geoid": "4800001"}}}', '{"data": 3}']
+    broken += [f"{good},1", f"{good},{good}", f'{good}],"x":[1', f"{good}]", f"[{good}]"]
     responses = [(500, good), (None, good), *[(200, body) for body in broken]]
     assert _candidates(table, states, *responses).isEmpty()
 
 
+def test_a_body_may_repeat_a_field(table, states):
+    body = '{"note": 1, "note": 2, ' + _body(7, {"zip": 1, "geoid": "4800001", "tot_ratio": 0.5})[1:]
+    found = _candidates(table, states, (200, body))
+    assert rows_of(found, "position", "zip5", "tot_ratio") == [(2, "00001", 0.5)]
+
+
 def test_candidates_accept_any_known_field_name(table, states):
     body = _body(
         7,

@@ -11,6 +11,7 @@ from caregap.operators.joins import hot_key_join
 from caregap.operators.ranking import ascending, first_per_key, number_rows
 from caregap.plans import estimates, postal
 from caregap.session import materialize, shared_folder
+from tests import small_world
 from tests.expected import rows_of
 
 
@@ -63,6 +64,25 @@ def test_hot_keys_stay_spread_without_adaptive_execution(spark, configure):
     assert _largest_task_share(hot_key_join(rows, lookup, ["key"])) < 0.1
 
 
+def test_a_study_spreads_a_crowded_zip_and_county_without_help(spark, configure, tmp_path):
+    folder = small_world.write(tmp_path, agency_feed=None, facility_feed=None)
+    feed = spark.range(0, 60_000, 1, 4).selectExpr(
+        "string(id) AS ccn",
+        "'TX' AS state",
+        "'Ash' AS city",
+        "concat(id, ' Oak St') AS address",
+        "CASE id % 3 WHEN 0 THEN '11111' WHEN 1 THEN string(60000 + id % 5000) END AS zip",
+        "CASE id % 3 WHEN 0 THEN 'Ash' WHEN 1 THEN concat('Name ', id % 5000) END AS county",
+    )
+    for name in ("agency_feed", "facility_feed"):
+        feed.write.parquet(f"{folder}/{name}.parquet")
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    configure({"spark.sql.shuffle.partitions": 32})
+    study = Study.of(spark, folder)
+    assert _largest_task_share(study.placed_agencies) < 0.1
+    assert _largest_task_share(study.placed_facilities) < 0.1
+
+
 def test_many_rules_for_one_crowded_zip_are_not_tried_pair_by_pair(spark):
     # Pair by pair, this would be ten billion comparisons.
     locality = ["'TX' AS state", "'ASH' AS city"]

@@ -13,8 +13,10 @@ from caregap.errors import InputError
 from caregap.operators.columns import sum_by
 from caregap.queries.files import export_provider_directory
 from caregap.queries.stages import ingest_agencies
+from caregap.session import configured
+from caregap.sources.appended_table import AppendedTable
 from caregap.sources.delimited import read_csv, write_csv, write_csv_folders
-from caregap.sources.merged_table import MergedTable
+from caregap.sources.merged_table import MergedTable, narrowed
 from caregap.sources.outputs import Kind, Outputs
 from caregap.sources.partitioned_table import PartitionedTable
 from tests.expected import assert_same_table, rows_of
@@ -178,3 +180,57 @@ def test_a_replaced_output_is_set_aside_and_not_deleted(spark, tmp_path):
     (earlier,) = tmp_path.glob("_superseded/datasets/numbers/*")
     assert outputs.dataset("numbers").count() == 1
     assert pq.read_table(earlier).num_rows == 3
+
+
+def _feed_with_tenth_name(folder: Path, name: str) -> Path:
+    lines = [f'{n},{name if n == 10 else f"Care {n}"},TX,11111\n' for n in range(1, 1001)]
+    (folder / "agency_feed.csv").write_text("ccn,name,state,zip\n" + "".join(lines))
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("written", "read", "is_split"),
+    [('"A, ""B"""', 'A, "B"', True), ('12" Care', '12" Care', True), ('"A\n\nB"', "A\n\nB", False)],
+)
+def test_a_csv_file_is_read_whole_and_split_if_possible(
+    spark, configure, tmp_path, written, read, is_split
+):
+    configure({"spark.sql.files.maxPartitionBytes": 4096})
+    feed = Inputs(spark, _feed_with_tenth_name(tmp_path, written))["agency_feed"]
+    rows = feed.selectExpr("provider_name", "spark_partition_id() AS task").collect()
+    assert (len(rows), rows[9].provider_name) == (1000, read)
+    assert (len({row.task for row in rows}) > 1) == is_split
+
+
+# Quoting deliberately broken for the test.
+@pytest.mark.parametrize("name", ['"Unclosed', '"Unclosed,TX,1\n11,"Again', '"Closed" early'])
+def test_broken_quoting_is_refused_by_name(spark, tmp_path, name):
+    with pytest.raises(InputError, match="Broken quoting in .*agency_feed.csv"):
+        ingest_agencies(spark, _feed_with_tenth_name(tmp_path, name))
+
+
+def test_stored_tables_do_not_rely_on_sparks_success_markers(spark, table, tmp_path):
+    batch = table("key string, n long", [("a", 1)])
+    appended = AppendedTable(spark, tmp_path / "log", "key string, n long")
+    merged, outputs = _totals(spark, tmp_path / "totals"), Outputs(spark, tmp_path)
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        batch.write.parquet(str(tmp_path / "plain"))
+        appended.append(batch, 0)
+        merged.merge(batch)
+        outputs.write_table(Kind.DATASET, "numbers", batch)
+    assert not (tmp_path / "plain/_SUCCESS").exists()
+    assert rows_of(appended.read()) == rows_of(merged.read()) == [("a", 1)]
+    assert outputs.has(Kind.DATASET, "numbers")
+
+
+def test_small_batches_neither_rewrite_nor_read_all_of_a_large_table(spark, table, tmp_path, capsys):
+    totals, batch = _totals(spark, tmp_path), table("key string, n long", [("a", 1)])
+    totals.merge(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS n"))
+    for _ in range(5):
+        totals.merge(batch)
+    assert [path.name for path in tmp_path.glob("*snapshot")] == [f"{0:012d}-snapshot"]
+    assert totals.read().count() == 20_001
+    chosen = totals.read(lambda rows: narrowed(rows, batch, "key"))
+    assert rows_of(chosen) == [("a", 5)]
+    chosen.explain()
+    assert "EqualTo(key,a)" in capsys.readouterr().out

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caregap import Study
+from caregap.errors import InputError
 from caregap.sources.appended_table import AppendedTable
 from caregap.sources.merged_table import MergedTable
 from caregap.streaming.lookups import CacheRefresher, LookupWaits, MatchMonitor
@@ -110,3 +111,25 @@ def test_a_running_loader_stores_good_uploads_and_sets_bad_ones_aside(
     assert len(list(tmp_path.glob("records/*"))) == DELIVERIES
     assert_same_table(loader.records.read(), records.filter(is_good))
     assert rows_of(loader.rejected.read(), "file_id", "status") == sorted(bad.items())
+
+
+def test_a_stream_resolves_other_headers_or_refuses_the_feed(
+    spark, sample_folder, input_folder, plain_sql, tmp_path
+):
+    def job(key_header: str) -> AgencyIngest:
+        folder = input_folder("agency_feed")
+        feed = pq.read_table(sample_folder / "agency_feed.parquet")
+        renamed = feed.rename_columns({"cms_certification_number_ccn": key_header})
+        pq.write_table(renamed, folder / "agency_feed.parquet")
+        return AgencyIngest(Study.of(spark, folder), str(tmp_path / key_header))
+
+    assert_same_table(job("CCN").catch_up(), plain_sql.table("ingest_agencies"))
+    with pytest.raises(InputError, match="no ccn column"):
+        job("number").start()
+
+
+def test_a_job_keeps_its_state_on_disk_whatever_the_session_says(spark, sample_folder, tmp_path):
+    query = MatchMonitor(Study.of(spark, sample_folder), str(tmp_path)).start()
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics
+    assert "HDFSBacked" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
