@@ -37,5 +37,5 @@ def greedy_cover(reach: DataFrame) -> DataFrame:
         )
     assigned = materialize(stack(served))
     sites = assigned.select("site", "gain").distinct()
-    ranked = number_rows(sites, [], descending("gain") + ascending("site"))
+    ranked = materialize(number_rows(sites, [], descending("gain") + ascending("site")))
     return lookup_join(assigned, ranked.drop("gain"), ["site"])

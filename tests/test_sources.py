@@ -226,9 +226,10 @@ def test_stored_tables_do_not_rely_on_sparks_success_markers(spark, table, tmp_p
 def test_small_batches_neither_rewrite_nor_read_all_of_a_large_table(spark, table, tmp_path, capsys):
     totals, batch = _totals(spark, tmp_path), table("key string, n long", [("a", 1)])
     totals.merge(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS n"))
+    (large,) = tmp_path.iterdir()
     for _ in range(5):
         totals.merge(batch)
-    assert [path.name for path in tmp_path.glob("*snapshot")] == [f"{0:012d}-snapshot"]
+    assert [part for part in tmp_path.iterdir() if pq.read_table(part).num_rows > 1] == [large]
     assert totals.read().count() == 20_001
     chosen = totals.read(lambda rows: narrowed(rows, batch, "key"))
     assert rows_of(chosen) == [("a", 5)]
