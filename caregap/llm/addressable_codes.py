@@ -32,7 +32,7 @@ _WIDEST_CHUNK = 8
 
 
 def encode(values: np.ndarray) -> bytes:
-    """The content of a file of these unsigned 32-bit values, with the chunk widths that suit them."""
+    """A file of these unsigned 32-bit values, with the chunk widths that suit them."""
     widths = best_widths(values)
     header, body = [_HEADER.pack(_MAGIC, len(widths))], []
     for level, width in enumerate(widths, 1):

@@ -86,7 +86,7 @@ class SpacedSeeds:
         return self._verify(lined_up, items).distinct()
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Per document: ``doc_id``, ``contaminated``, the ``item_ids`` and the ``longest_overlap``."""
+        """Per document: ``doc_id``, ``contaminated``, ``item_ids`` and ``longest_overlap``."""
         found = (
             self.overlaps(docs, benchmark)
             .groupBy("key")
@@ -124,7 +124,11 @@ class SpacedSeeds:
         )
 
     def _verify(self, lined_up: DataFrame, items: DataFrame) -> DataFrame:
-        """Compare the words that face each other, and look for a window with enough equal ones."""
+        """Compare the words that face each other, and look for a window with enough equal ones.
+
+        ``equal`` lists the item's positions whose words agree, and ``dense`` the places in that
+        list from which enough of them lie within one window. Without any, the row drops out.
+        """
         return (
             lookup_join(lined_up, items.withColumnRenamed("key", "item"), ["item"], "inner")
             .selectExpr(
@@ -135,14 +139,16 @@ class SpacedSeeds:
                 f"if(span < {self.window}, span, span - {self.substitutions}) AS needed",
             )
             .selectExpr(
-                "*", "filter(sequence(first, stop - 1), i -> words[i] = doc_words[i + shift]) AS equal"
+                "*",
+                "filter(sequence(first, stop - 1), i -> words[i] = doc_words[i + shift]) AS equal",
             )
             .selectExpr(
                 "*",
                 """filter(sequence(0, size(equal)), i -> stop - first >= span
                           AND get(equal, i + needed - 1) - get(equal, i) < span) AS dense""",
             )
-            .selectExpr("*", "explode(slice(dense, 1, 1)) AS opening", "array_max(dense) AS closing")
+            .selectExpr("*", "explode(slice(dense, 1, 1)) AS opening")
+            .selectExpr("*", "array_max(dense) AS closing")
             .selectExpr(
                 "key",
                 "doc_id",

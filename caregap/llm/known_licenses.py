@@ -105,7 +105,12 @@ _NAMES = {
 }
 
 # The Creative Commons licenses are combinations of these conditions, in these versions.
-_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _CC_COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 

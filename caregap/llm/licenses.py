@@ -5,6 +5,7 @@ markers, copyright lines and equivalent spellings do not matter, and every other
 """
 
 import json
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +116,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def _canonical_lines() -> Column:
     """The canonical words of each line of ``text``, run together."""
-    spellings = F.create_map(*(F.lit(word) for pair in EQUIVALENT_SPELLINGS.items() for word in pair))
+    spellings = F.create_map(*map(F.lit, chain.from_iterable(EQUIVALENT_SPELLINGS.items())))
 
     def canonical(line: Column) -> Column:
         words = F.regexp_extract_all(line, F.lit(r"[\p{L}\p{N}]+"), 0)

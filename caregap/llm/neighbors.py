@@ -99,7 +99,9 @@ def _every_part(name: str, parts: str) -> str:
     return f"explode(sequence(0L, {parts} - 1)) AS {name}"
 
 
-def _search(shard: pa.Table, block: pa.Table, k: int, relaxation: float, leaf_size: int) -> pa.Table:
+def _search(
+    shard: pa.Table, block: pa.Table, k: int, relaxation: float, leaf_size: int
+) -> pa.Table:
     if not len(shard) or not len(block):
         no_ids = np.empty(0, np.int64)
         return pa.table({"query_id": no_ids, "vec_id": no_ids, "distance": np.empty(0)})

@@ -15,6 +15,8 @@ from caregap.errors import InputError
 # What stands for a space in the pieces.
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
+_UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
+
 
 class Algorithm(IntEnum):
     """The values of ``TrainerSpec.model_type`` that can be rebuilt."""
@@ -84,7 +86,7 @@ class PieceModel:
             pieces,
             algorithm,
             byte_fallback=bool(trainer.get("byte_fallback")),
-            unknown_text=trainer.get("unknown_text", " \N{DOUBLE QUESTION MARK} ".encode()).decode(),
+            unknown_text=trainer.get("unknown_text", _UNKNOWN_TEXT.encode()).decode(),
             character_map=normalizer.get("character_map", b""),
             adds_prefix=bool(normalizer.get("adds_prefix", True)),
             squeezes_spaces=bool(normalizer.get("squeezes_spaces", True)),

@@ -94,7 +94,8 @@ class PieceCodec:
         """The text of each list of ids."""
         bounds = np.append(0, ids.value_lengths().fill_null(0).to_numpy().cumsum()) * _ID_BYTES
         values = ids.flatten().cast(pa.int32()).fill_null(-1).to_numpy()
-        return pa.concat_arrays([self._decode(part) for _, part in byte_slices(cut(values, bounds))])
+        parts = byte_slices(cut(values, bounds))
+        return pa.concat_arrays([self._decode(part) for _, part in parts])
 
     def _decode(self, lists: pa.LargeBinaryArray) -> pa.StringArray:
         data, bounds = flatten(lists)

@@ -151,7 +151,7 @@ def _across_salts(
         "start AS offset",
     )
     return (
-        _repeated_ranges(passed.select("key", "data", "copies"), length, anchor_lengths, shard_bytes)
+        _repeated_ranges(passed.drop("stretch", "offset"), length, anchor_lengths, shard_bytes)
         .join(passed.where("copies = 1"), "key")
         .selectExpr("stretch AS key", "offset + start AS start", "offset + stop AS stop")
     )

@@ -43,7 +43,7 @@ def use_task_threads() -> int:
 
 
 def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """The ids of each UTF-8 word as 32-bit integers, encoded in batches on the library's threads."""
+    """The ids of each UTF-8 word as 32-bit integers, encoded in multithreaded batches."""
     texts = [word.decode(errors="replace") for word in words]
     return [
         array("I", encoding.ids).tobytes()

@@ -75,7 +75,8 @@ def test_odd_rows_on_both_sides(odd_docs, table):
 def test_empty_tables_contaminate_nothing(table, no_docs):
     rows = [(1, prose(1, 20))]
     assert SpacedSeeds().report(no_docs, table(BENCHMARK, rows)).count() == 0
-    assert SpacedSeeds().drop_contaminated(table(DOCUMENTS, rows), table(BENCHMARK, [])).count() == 1
+    kept = SpacedSeeds().drop_contaminated(table(DOCUMENTS, rows), table(BENCHMARK, []))
+    assert kept.count() == 1
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

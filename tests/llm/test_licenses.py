@@ -10,7 +10,7 @@ from tests.llm.corpora import DOCUMENTS, prose
 
 MIT, BSD = known_wordings()["MIT"][0], known_wordings()["BSD-3-Clause"][0]
 AS_COMMENT = "\r\n".join(f" * {line}" for line in textwrap.wrap(MIT.upper(), 37))
-BRITISH = MIT.replace("sublicense", "sublicence").replace("HOLDERS", "OWNERS").replace(" and ", " & ")
+BRITISH = MIT.replace("license", "licence").replace("HOLDERS", "OWNERS").replace(" and ", " & ")
 LETTERED = BSD.replace("1.", "(a)").replace("2.", "b)").replace("3.", "*")
 
 # The holders named here are made up. Each text is followed by its license and those it contains.
@@ -47,7 +47,8 @@ def test_odd_rows_have_a_digest_and_no_license(odd_docs, no_docs):
 
 def test_a_catalog_can_come_from_files(spark, table, tmp_path):
     # An invented license under two names, and a file without words.
-    for name, text in {"B-1.0": "Do as you like.", "A-1.0": "DO as\nyou like", "None": "--"}.items():
+    files = {"B-1.0": "Do as you like.", "A-1.0": "DO as\nyou like", "None": "--"}
+    for name, text in files.items():
         (tmp_path / f"{name}.txt").write_text(text)
     docs = table(DOCUMENTS, [(1, "Do, as you like!"), (2, ""), (3, MIT)])
     rows = sorted(scan_licenses(docs, read_catalog(spark, str(tmp_path))).collect())

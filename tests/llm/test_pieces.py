@@ -34,7 +34,7 @@ def field(number: int, value: int | float | bytes) -> bytes:
 
 def unigram_model(byte_fallback: bool, normalizer: bytes) -> bytes:
     """A model with invented scores, no two sums of which are equal."""
-    normal = ["▁", "a", "b", "t", "h", "e", "<", "s", ">", "f", "i", "ab", "▁a", "▁ab", "the", "▁th"]
+    normal = [*"▁abthe<s>fi", "ab", "▁a", "▁ab", "the", "▁th"]
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -((3 + 2 * n) ** 0.51), Kind.NORMAL) for n, text in enumerate(normal)]
@@ -78,7 +78,9 @@ def test_a_difference_is_reported():
     assert codec.parity(["one", "two"], codec.encode(["one", "three"])) == [True, False]
 
 
-@pytest.mark.parametrize("content", [b"", b"{}", MODELS["bpe"][:1000], field(2, field(3, 4))], ids=len)
+@pytest.mark.parametrize(
+    "content", [b"", b"{}", MODELS["bpe"][:1000], field(2, field(3, 4))], ids=len
+)
 def test_other_files_are_refused(content):
     with pytest.raises(InputError):
         PieceModel.parse(content)
@@ -101,5 +103,6 @@ def test_unusual_ids_decode(table):
 
 
 def test_the_query_has_parity_on_the_whole_sample(spark, sample_folder):
-    sound = queries.sentencepiece_round_trip(spark, str(sample_folder)).where("parity AND round_trip")
+    encoded = queries.sentencepiece_round_trip(spark, str(sample_folder))
+    sound = encoded.where("parity AND round_trip")
     assert sound.count() == queries.read_table(spark, sample_folder, "documents").count()

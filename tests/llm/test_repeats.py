@@ -73,7 +73,7 @@ def test_the_edges_of_a_match(table):
     assert outcome(cut) == by_counting(rows, 400)
     kept = dict(cut.select("doc_id", "kept_text").collect())
     assert kept[1] == f"<> <{passage[400:799]}>"
-    assert [kept[doc_id] for doc_id in (3, 4, 8, 9, 10)] == ["x" * 400, "", passage[800:], "aa", "bb"]
+    assert [kept[i] for i in (3, 4, 8, 9, 10)] == ["x" * 400, "", passage[800:], "aa", "bb"]
 
 
 @pytest.mark.parametrize(("length", "alphabet"), [(11, "ab"), (48, "abcd")])
@@ -94,9 +94,10 @@ def test_an_empty_table_stays_empty(no_docs):
 
 
 def test_the_query_covers_the_whole_sample(spark, sample_folder):
-    texts = dict(queries.read_table(spark, sample_folder, "documents")[["doc_id", "text"]].collect())
+    docs = queries.read_table(spark, sample_folder, "documents").select("doc_id", "text").collect()
+    sizes = {doc_id: len((text or "").encode()) for doc_id, text in docs}
     expected = {
-        (i, n := len(texts[i].encode()), n - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for i, spans, kept in by_counting(texts.items(), 400)
+        (i, sizes[i], sizes[i] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for i, spans, kept in by_counting(docs, 400)
     }
     assert set(bag(queries.repeated_passages(spark, str(sample_folder)))) == expected

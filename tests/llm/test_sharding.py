@@ -25,7 +25,8 @@ def test_every_shard_has_the_mixture_of_the_whole(table, configure, tmp_path):
     rows = placed.orderBy("shard", "slot").collect()
     assert_even_and_gapless(rows, 7)
     counts = Counter((row.shard, row.source) for row in rows)
-    assert all(abs(counts[s, source] - n / 7) < 2 for s in range(7) for source, n in MIXTURE.items())
+    for source, size in MIXTURE.items():
+        assert all(abs(counts[shard, source] - size / 7) < 2 for shard in range(7))
 
     seen, fractions = Counter(), []
     for row in rows:

@@ -83,7 +83,7 @@ def test_odd_rows_are_grouped(odd_docs):
 def test_one_whole_row_of_each_group_stays(odd_docs):
     kept = SimHash().keep_one_per_group(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 4, 4, None, 5, 9, -2, 2**40])
+    assert bag(kept, "doc_id") == Counter(zip([3, 4, 4, None, 5, 9, -2, 2**40]))
 
 
 def test_an_empty_table_has_no_groups(no_docs):

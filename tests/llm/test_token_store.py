@@ -14,6 +14,7 @@ from caregap.llm import queries
 from caregap.llm.addressable_codes import CodeFile, best_widths, encode
 from caregap.llm.token_store import TokenStore
 from caregap.llm.tokenizing import TextEncoder, vocabulary_path
+from caregap.llm.word_memo import WordMemo, word_ends
 from tests.llm.corpora import bag, odd_rows
 
 TOKENIZER = vocabulary_path(queries.BYTE_TOKENIZER)
@@ -72,6 +73,15 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize(("megabytes", "conversions"), [(1, 3), (0, 6)])
+def test_a_memo_converts_a_word_again_only_if_it_had_no_room(megabytes, conversions):
+    converted, texts = [], pa.array([b"to be or be", b"", b"to"], pa.large_binary())
+    memo = WordMemo(lambda words: converted.extend(words) or map(bytes.upper, words), megabytes)
+    for _ in range(2):
+        assert memo.apply(texts, word_ends(texts, b" ")).to_pylist() == [b"TO BE OR BE", b"", b"TO"]
+    assert len(converted) == conversions
+
+
 def test_a_store_holds_all_rows_in_id_order(odd_docs, table, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     folder, plain = str(tmp_path / "a 100% store"), plain_encoder(TOKENIZER)

@@ -55,7 +55,7 @@ def test_unlabelled_texts_are_told_apart(model, corpus):
 
 
 def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(model, corpus):
-    counts = [Counter(t for t in terms_of(labelled_text(i)) if t in model.terms) for i in range(400)]
+    counts = [Counter(terms_of(labelled_text(doc_id))) for doc_id in range(400)]
     idf = {term: 1 + math.log(401 / (1 + sum(term in c for c in counts))) for term in model.terms}
 
     def vector(doc_id: int) -> np.ndarray:
