@@ -96,7 +96,7 @@ def geocode_by_postal_code(study: Study, stored: Outputs, publish: Publisher) ->
 
 
 def place_and_cache(study: Study, agencies: DataFrame, cache: ZipCache, publish: Publisher) -> None:
-    """Publish stored agencies with their counties and reports, and cache the answers they needed."""
+    """Publish stored agencies with their counties and reports, and cache the new answers."""
     cached, fresh, dominant = study.cached_zips, study.fresh_zips, study.dominant_overlaps
     if study.settings.offline or study.settings.reuse_cache:
         cached = cache.behind(cached)

@@ -103,7 +103,7 @@ def _best_restart(rows: DataFrame, features: Sequence[str], centers: np.ndarray)
 
 
 def _per_restart(rows: DataFrame, features: Sequence[str], centers: np.ndarray) -> DataFrame:
-    """Each row once per ``restart``, with its nearest ``cluster`` and squared ``distance`` there."""
+    """Each row once per ``restart``, with its nearest ``cluster`` and squared ``distance``."""
     # As data rather than as literals, new centers need no newly generated code.
     given = F.from_json(F.lit(json.dumps(centers.tolist())), "array<array<array<double>>>")
     distances = ", ".join(

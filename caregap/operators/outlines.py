@@ -55,7 +55,8 @@ def vanishing_shapes(shapes: DataFrame, by: str, resolution: int) -> DataFrame:
     def cells_covered(snap: str) -> str:
         vertex = f"named_struct('x', {snap}(v.x / {cell}), 'y', {snap}(v.y / {cell}))"
         outer_rings = f"transform(geometry, polygon -> transform(polygon[0], v -> {vertex}))"
-        return f"aggregate({outer_rings}, 0D, (total, ring) -> total + abs({_TWICE_SIGNED_AREA}) / 2)"
+        area = f"abs({_TWICE_SIGNED_AREA}) / 2"
+        return f"aggregate({outer_rings}, 0D, (total, ring) -> total + {area})"
 
     point = [F.expr(f"rint(geometry[0][0][0].{axis} / {cell}) * {cell} AS {axis}") for axis in "xy"]
     return (

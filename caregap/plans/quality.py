@@ -24,7 +24,7 @@ def _count_missing(text: Column) -> Column:
 
 
 def feed_tally(cleaned: DataFrame, registry: Registry) -> DataFrame:
-    """A feed's ``n`` rows per state and county or ZIP (``value``), and those with missing fields."""
+    """A feed's ``n`` rows per state and county or ZIP (``value``), and their missing fields."""
     return cleaned.groupBy("state", F.col(registry.locator.name).alias("value")).agg(
         F.count("*").alias("n"),
         *[_count_missing(F.col(name)).alias(f"no_{name}") for name in ("ccn", "zip", "city")],

@@ -104,7 +104,7 @@ def county_rates(
 
 
 def conform_rates(rates: DataFrame, code_width: int) -> DataFrame:
-    """:func:`county_rates` as it comes back from other tools: codes padded, text read as numbers."""
+    """:func:`county_rates` back from other tools: codes padded, text read as numbers."""
     needed = [*COUNTY_KEY, "total_pop", "pop_65p", "providers_total", RATE]
     require_columns(rates, needed, "The table of rates")
     kinds = dict.fromkeys(["total_pop", "pop_65p", *RATE_OF.values()], "double")

@@ -116,7 +116,8 @@ def _results(body: str) -> Column:
     seal = F.md5(body)
     sealed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
     is_valid = F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1) == seal
-    usual = F.try_variant_get(F.try_parse_json(body), "$.data.results", "array<map<string, string>>")
+    parsed = F.try_parse_json(body)
+    usual = F.try_variant_get(parsed, "$.data.results", "array<map<string, string>>")
     # A variant cannot hold an object that names a field twice, which JSON allows.
     as_text = F.from_json(body, "data struct<results: array<string>>").data.results
     with_repeats = F.transform(as_text, lambda result: F.from_json(result, "map<string, string>"))

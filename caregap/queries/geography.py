@@ -26,7 +26,7 @@ def tier_map_legend(spark: SparkSession, input_folder: str) -> DataFrame:
 def overview_map_layer(
     spark: SparkSession, input_folder: str, resolution: int = maps.OVERVIEW_RESOLUTION
 ) -> DataFrame:
-    """Counties of one tier merged into simplified rings, and markers for those too small to draw."""
+    """Counties of one tier merged into simplified rings, with markers for the smallest."""
     study = Study.of(spark, input_folder)
     return maps.overview_layer(study.metrics, study.shapes, study.settings.min_pop_65p, resolution)
 

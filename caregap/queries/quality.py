@@ -7,7 +7,7 @@ from caregap.operators.columns import stack
 from caregap.plans import fates, quality, supply
 from caregap.plans.study import Study
 from caregap.queries import open_outputs
-from caregap.registries import PROVIDER_KEY, REGISTRIES
+from caregap.registries import PROVIDER_KEY, REGISTRIES, Registry
 from caregap.session import materialize
 from caregap.sources.outputs import Kind
 
@@ -15,11 +15,13 @@ from caregap.sources.outputs import Kind
 def qc_ingest_profile(spark: SparkSession, input_folder: str) -> DataFrame:
     """Rows, distinct providers and missing fields per registry and state, before deduplication."""
     study = Study.of(spark, input_folder)
-    feeds = {registry: study.cleaned(registry) for registry in REGISTRIES}
-    return stack(
-        quality.ingest_profile(quality.feed_tally(rows, r), rows.select(*PROVIDER_KEY).distinct(), r)
-        for r, rows in feeds.items()
-    )
+
+    def profile(registry: Registry) -> DataFrame:
+        rows = study.cleaned(registry)
+        providers = rows.select(*PROVIDER_KEY).distinct()
+        return quality.ingest_profile(quality.feed_tally(rows, registry), providers, registry)
+
+    return stack(map(profile, REGISTRIES))
 
 
 def top_values(spark: SparkSession, input_folder: str) -> DataFrame:

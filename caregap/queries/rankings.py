@@ -67,7 +67,7 @@ def chart_notes(spark: SparkSession, input_folder: str) -> DataFrame:
 def figure_labels(
     spark: SparkSession, input_folder: str, output_folder: str | None = None
 ) -> DataFrame:
-    """The titles, axis titles and percent labels of each state's figures, stored with the charts."""
+    """Store and return the titles, axis titles and percent labels of each state's figures."""
     study = Study.of(spark, input_folder)
     metrics = study.stored_metrics
     limits = materialize(charts.scatter_limits(metrics))

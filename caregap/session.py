@@ -3,9 +3,11 @@
 import operator
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +35,9 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+_configuring = Lock()
+_displaced: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``conf`` and the cluster's settings override the SQL defaults."""
@@ -48,18 +53,23 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings that a job depends on, and give the caller's back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings that a job depends on, and give the caller's back afterwards.
+
+    Jobs in several threads may overlap; a setting is given back when the last of them is done.
+    """
+    with _configuring:
         for key, value in settings.items():
+            _displaced[spark, key].append(spark.conf.get(key, None))
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _configuring:
+            for key in settings:
+                if (before := _displaced[spark, key].pop()) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

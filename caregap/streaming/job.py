@@ -1,7 +1,6 @@
 """What all streaming jobs share: a checkpoint, stored tables and a way to run."""
 
 from abc import ABC, abstractmethod
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +19,6 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     )
 }
-_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -65,7 +63,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A query takes its own copy of the session's settings when it starts.
-        with _STARTING, configured(self.spark, _STATE_ON_DISK):
+        with configured(self.spark, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

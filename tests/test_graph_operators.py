@@ -77,7 +77,8 @@ def test_cycles_are_put_in_order(table):
 def test_hops_are_counted_along_a_long_ring(table):
     ring = table("a int, b int", [(node, (node + 1) % 29) for node in range(29)])
     found = nearest_sources(ring, table("id int", [(0,)]))
-    assert sorted(found.select("node", "hops").collect()) == [(n, min(n, 29 - n)) for n in range(29)]
+    expected = [(node, min(node, 29 - node)) for node in range(29)]
+    assert sorted(found.select("node", "hops").collect()) == expected
 
 
 def test_the_parallel_cover_equals_choosing_one_site_at_a_time(table):

@@ -94,7 +94,8 @@ def test_unusable_responses_give_no_candidates(table, states):
 
 
 def test_a_body_may_repeat_a_field(table, states):
-    body = '{"note": 1, "note": 2, ' + _body(7, {"zip": 1, "geoid": "4800001", "tot_ratio": 0.5})[1:]
+    plain = _body(7, {"zip": 1, "geoid": "4800001", "tot_ratio": 0.5})
+    body = '{"note": 1, "note": 2, ' + plain[1:]
     found = _candidates(table, states, (200, body))
     assert rows_of(found, "position", "zip5", "tot_ratio") == [(2, "00001", 0.5)]
 

@@ -58,9 +58,9 @@ def test_stored_vintages_need_no_source(spark, world, tmp_path):
 
 def test_each_release_sees_its_own_responses_and_the_cache_so_far(spark, world, tmp_path):
     july, midnight = date(2024, 7, 1), datetime(2024, 4, 1, tzinfo=UTC)
-    zips = {"1": "44444", "2": "55555", "3": "55555"}
+    zips, releases = {"1": "44444", "2": "55555", "3": "55555"}, (JANUARY, APRIL, july)
     inputs = world(
-        agency_feed=[agency(n, "A", zips[n], release=r) for n in zips for r in (JANUARY, APRIL, july)],
+        agency_feed=[agency(n, "A", zips[n], release=r) for n in zips for r in releases],
         zip_lookup_responses=[
             response(1, "44444", CEDAR, midnight.replace(year=2023)),
             response(2, "44444", DUNE, midnight),
@@ -112,9 +112,10 @@ def test_five_digit_codes_from_a_spreadsheet_are_tiered(spark, tmp_path):
 
 
 def test_a_correction_can_be_a_pattern(spark, world):
-    inputs = Study.of(spark, world(zip_overrides=[(1, "TX", "ASH", r"^\d\s+OAK", "11111", "22222")]))
-    assert inputs.corrected_agencies.where("rule_id = 1").isEmpty()
-    with_patterns = Study(inputs.inputs, Settings(override_patterns=True))
+    rule = (1, "TX", "ASH", r"^\d\s+OAK", "11111", "22222")
+    literal = Study.of(spark, world(zip_overrides=[rule]))
+    assert literal.corrected_agencies.where("rule_id = 1").isEmpty()
+    with_patterns = Study(literal.inputs, Settings(override_patterns=True))
     assert rows_of(with_patterns.corrected_agencies.where("rule_id = 1"), "ccn") == [("3",)]
 
 

@@ -223,7 +223,7 @@ def test_stored_tables_do_not_rely_on_sparks_success_markers(spark, table, tmp_p
     assert outputs.has(Kind.DATASET, "numbers")
 
 
-def test_small_batches_neither_rewrite_nor_read_all_of_a_large_table(spark, table, tmp_path, capsys):
+def test_small_batches_neither_rewrite_nor_scan_a_large_table(spark, table, tmp_path, capsys):
     totals, batch = _totals(spark, tmp_path), table("key string, n long", [("a", 1)])
     totals.merge(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS n"))
     (large,) = tmp_path.iterdir()
