@@ -12,7 +12,7 @@ from caregap.operators.columns import stack
 from caregap.plans import ingest, zip_sources
 from caregap.plans.study import Study
 from caregap.registries import AGENCIES
-from caregap.session import concurrently, materialize, scratch_folder
+from caregap.session import concurrently, scratch_folder
 from caregap.sources.outputs import Outputs
 
 
@@ -45,9 +45,10 @@ def place_each_release(study: Study, outputs: Outputs) -> DataFrame:
         run = Outputs(spark, outputs.folder / name)
         if not outputs.folder.is_committed(name):
             best = zip_sources.best_candidates(answers.where(is_own))
-            study.fresh_zips = materialize(zip_sources.as_cache_entries(best))
+            study.fresh_zips = zip_sources.as_cache_entries(best)
+            own = agencies.where(is_own).drop("release_date")
             with run.publishing() as publish:
-                place_and_cache(study, agencies.where(is_own).drop("release_date"), cache, publish)
+                place_and_cache(study, own, lambda: study.store("fresh_zips"), cache, publish)
             outputs.folder.mark_committed(name)
         placed = run.dataset("geocode_by_postal_code")
         runs.append(placed.select(F.lit(release).alias("release_date"), "*"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from caregap.jobs.caches import PopulationCache, ZipCache
 from caregap.operators.columns import stack
+from caregap.operators.joins import SaltedKey
 from caregap.operators.ranking import largest_first
 from caregap.plans import charts, maps, names, population, postal, quality, rankings, supply, tiers
 from caregap.plans.study import NAME_INPUTS, ZIP_INPUTS, Study
@@ -86,26 +87,43 @@ def geocode_by_postal_code(study: Study, stored: Outputs, publish: Publisher) ->
     repeated run would report its own earlier lookups as cache hits, and so differ from the first.
     """
     cache = ZipCache(stored)
-    study.dominant_overlaps, _ = concurrently(
-        stored.spark,
-        lambda: publish.dataset("dominant_overlap", study.dominant_overlaps),
-        lambda: study.store("fresh_zips"),
-    )
-    place_and_cache(study, stored.dataset("ingest_agencies"), cache, publish)
+
+    def store_sources() -> None:
+        study.dominant_overlaps, _ = concurrently(
+            stored.spark,
+            lambda: publish.dataset("dominant_overlap", study.dominant_overlaps),
+            lambda: study.store("fresh_zips"),
+        )
+
+    place_and_cache(study, stored.dataset("ingest_agencies"), store_sources, cache, publish)
     publish.dataset("lookup_cache_upsert", cache.read())
 
 
-def place_and_cache(study: Study, agencies: DataFrame, cache: ZipCache, publish: Publisher) -> None:
-    """Publish stored agencies with their counties and reports, and cache the new answers."""
-    cached, fresh, dominant = study.cached_zips, study.fresh_zips, study.dominant_overlaps
+def place_and_cache(
+    study: Study,
+    agencies: DataFrame,
+    store_sources: Callable[[], None],
+    cache: ZipCache,
+    publish: Publisher,
+) -> None:
+    """Publish stored agencies with their counties and reports, and cache the new answers.
+
+    ``store_sources`` readies the study's overlaps and answers while the agencies are corrected.
+    """
+    cached = study.cached_zips
     if study.settings.offline or study.settings.reuse_cache:
         cached = cache.behind(cached)
-    crowded = postal.crowded_zips(agencies)
-    corrected, lookup = concurrently(
-        study.inputs.spark,
-        lambda: study.correct(agencies, crowded, stored=True),
-        lambda: materialize(postal.zip_lookup(dominant, cached, fresh)),
-    )
+
+    def correct() -> tuple[SaltedKey, DataFrame]:
+        crowded = postal.crowded_zips(agencies)
+        return crowded, study.correct(agencies, crowded, stored=True)
+
+    def look_up() -> DataFrame:
+        store_sources()
+        return materialize(postal.zip_lookup(study.dominant_overlaps, cached, study.fresh_zips))
+
+    (crowded, corrected), lookup = concurrently(study.inputs.spark, correct, look_up)
+    dominant, fresh = study.dominant_overlaps, study.fresh_zips
     placed = postal.place_by_zip(corrected, lookup, crowded)
     per_zip = materialize(postal.zip_outcomes(publish.dataset("geocode_by_postal_code", placed)))
     unresolved = postal.unresolved_zips(per_zip, postal.known_zips(dominant, cached))

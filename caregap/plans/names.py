@@ -55,7 +55,7 @@ def place_by_name(facilities: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def resolve_names(typed: DataFrame, lookup: DataFrame) -> DataFrame:
-    """:func:`place_by_name` for a table in which each ``county_raw`` has but a few rows."""
+    """:func:`place_by_name` in one plain join: for a small lookup, or few rows per name."""
     spelled = typed.withColumn("spelling", place_key("county_raw"))
     return lookup_join(spelled, lookup, ["state", "spelling"]).selectExpr(
         *typed.columns,

@@ -19,7 +19,7 @@ BY_SERVICE = "hud_usps"
 UNMATCHED = "unmatched"
 MATCH_METHODS = (BY_OVERLAP, BY_CACHE, BY_SERVICE, UNMATCHED)
 
-_UNCROWDED = SaltedKey(tuple(ZIP_KEY), {})
+UNCROWDED = SaltedKey(tuple(ZIP_KEY), {})
 
 
 def crowded_zips(agencies: DataFrame) -> SaltedKey:
@@ -30,7 +30,7 @@ def crowded_zips(agencies: DataFrame) -> SaltedKey:
 def correct_zips(
     agencies: DataFrame,
     overrides: DataFrame,
-    crowded: SaltedKey = _UNCROWDED,
+    crowded: SaltedKey = UNCROWDED,
     stored: bool = False,
     as_patterns: bool = False,
 ) -> DataFrame:
@@ -90,7 +90,7 @@ def zip_lookup(dominant: DataFrame, cached: DataFrame, fresh: DataFrame) -> Data
 
 
 def place_by_zip(
-    corrected: DataFrame, lookup: DataFrame, crowded: SaltedKey = _UNCROWDED
+    corrected: DataFrame, lookup: DataFrame, crowded: SaltedKey = UNCROWDED
 ) -> DataFrame:
     """Add each agency's county and how it was found. A miss keeps its row."""
     agencies = corrected.drop("rule_id")

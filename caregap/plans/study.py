@@ -98,14 +98,19 @@ class Study:
     def placed_facilities(self) -> DataFrame:
         """The facilities with their county."""
         self.inputs.require(FACILITIES.feed, *NAME_INPUTS)
-        return names.place_by_name(materialize(self.facilities), self.name_lookup)
+        return self._place_by_name(self.facilities)
 
     @cached_property
     def facility_counties(self) -> DataFrame:
         """:attr:`placed_facilities` without city, ZIP and coordinates, and cheaper for it."""
         self.inputs.require(FACILITIES.feed, *NAME_INPUTS)
         kept = ingest.one_row_per_provider(self.cleaned(FACILITIES), FACILITIES.for_placement())
-        return names.place_by_name(materialize(kept), self.name_lookup)
+        return self._place_by_name(kept)
+
+    def _place_by_name(self, facilities: DataFrame) -> DataFrame:
+        if self.inputs.are_small(*NAME_INPUTS):
+            return names.resolve_names(facilities.drop("county_name"), self.name_lookup)
+        return names.place_by_name(materialize(facilities), self.name_lookup)
 
     @cached_property
     def overlaps(self) -> DataFrame:
@@ -146,7 +151,12 @@ class Study:
 
     @cached_property
     def crowded_zips(self) -> SaltedKey:
-        """The ZIPs that joins must spread over many tasks, from two columns of the feed."""
+        """The ZIPs that joins must spread over many tasks, from two columns of the feed.
+
+        Where the lookups are broadcast no agency is shuffled by ZIP, and nothing is counted.
+        """
+        if self.inputs.are_small(*ZIP_INPUTS, "zip_lookup_responses"):
+            return postal.UNCROWDED
         return postal.crowded_zips(self.cleaned(AGENCIES))
 
     @cached_property

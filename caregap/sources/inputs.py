@@ -7,7 +7,7 @@ from caregap.errors import InputError
 from caregap.functions.headers import clean_column_names
 from caregap.operators.columns import empty_table, first_among, require_columns
 from caregap.registries import ARRIVAL_COLUMNS, CCN, REGISTRIES, STATE, Registry
-from caregap.session import map_concurrently, materialize
+from caregap.session import broadcast_limit, map_concurrently, materialize
 from caregap.sources import geojson
 from caregap.sources.delimited import read_text_columns
 from caregap.sources.files import Folder, escape_glob
@@ -15,6 +15,9 @@ from caregap.sources.tables import TABLES, Table
 
 _REGISTRY_OF_FEED = {registry.feed: registry for registry in REGISTRIES}
 
+# How much larger than its compressed files a lookup is taken to be in memory.
+_MOST_EXPANSION = 10
+
 
 class Inputs:
     """The input tables in one folder, checked and brought to their declared columns.
@@ -41,7 +44,12 @@ class Inputs:
 
     def has(self, name: str) -> bool:
         """Whether the table was delivered, in either form."""
-        return any(self.folder.has(f"{name}.{end}") for end in ("parquet", TABLES[name].suffix))
+        return bool(self._files_of(name))
+
+    def are_small(self, *names: str) -> bool:
+        """Whether Spark will broadcast any lookup that is made from these tables."""
+        size = sum(self.folder.size(file) for name in names for file in self._files_of(name))
+        return size * _MOST_EXPANSION <= broadcast_limit(self.spark)
 
     def require(self, *names: str) -> None:
         """Open the tables side by side; raise :class:`InputError` for a missing table or column."""
@@ -87,6 +95,9 @@ class Inputs:
         )
         return arriving if name in _REGISTRY_OF_FEED else declared_columns(arriving, name)
 
+    def _files_of(self, name: str) -> list[str]:
+        return list(filter(self.folder.has, [f"{name}.parquet", f"{name}.{TABLES[name].suffix}"]))
+
     def _code_of(self, state: str) -> str:
         match = self._load("state_codes").where(F.col("state") == state).first()
         if match is None:
