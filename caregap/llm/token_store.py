@@ -8,7 +8,6 @@ the whole corpus, its ``n_tokens``, its ``segment`` and its ``offset`` in that s
 from collections.abc import Callable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
