@@ -69,6 +69,15 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(model, corpus):
         assert all(e.toxic and e.cosine == pytest.approx(cosines[e.doc_id]) for e in row.evidence)
 
 
+def test_a_new_inflection_is_toxic_and_the_harmless_word_it_begins_with_is_not(table):
+    # Invented insults, all of which begin with the harmless word "blim".
+    words = [f"blim{prose(i, 1)}" if i % 5 == 0 else "blim" for i in range(200)]
+    docs = table(DOCUMENTS, [(i, f"{prose(i + 900, 20)} {word}") for i, word in enumerate(words)])
+    model = ToxicityModel.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    unseen = table(DOCUMENTS, [(1, "what a blimwock"), (2, "what a blim")])
+    assert bag(model.drop_toxic(unseen), "doc_id") == {(2,): 1}
+
+
 def test_odd_rows_are_scored_and_kept(model, odd_docs, no_docs):
     rows = model.score(odd_docs).collect()
     assert len(rows) == odd_docs.count()
@@ -93,6 +102,6 @@ def test_the_query_is_accurate_and_calibrated_on_held_out_labels(spark, sample_f
     folder = str(sample_folder.with_name("sf0.1"))
     scores = queries.toxicity_scores(spark, folder).where("held_out")
     rows = scores.join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
-    assert np.mean([row.predicted for row in rows if row.toxic]) > 0.8
+    assert np.mean([row.predicted for row in rows if row.toxic]) > 0.85
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.01
     assert np.mean([row.score - row.toxic for row in rows]) == pytest.approx(0, abs=0.02)
