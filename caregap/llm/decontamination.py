@@ -19,6 +19,15 @@ MOST_BROADCAST_SEEDS = 1_000_000
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
 
+# For each alignment, the document's words that face the item's, from the item's word `first` on.
+_FACING = """
+    transform(alignments, this -> named_struct(
+        'item', this.item,
+        'shift', this.shift,
+        'first', greatest(0, -this.shift),
+        'facing', slice(words, greatest(0, this.shift) + 1, this.length + least(0, this.shift))))
+"""
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -58,30 +67,33 @@ class SpacedSeeds:
         Beside the document's ``key``, ``doc_id`` and ``item_id`` it has the first word of the
         overlap in each, ``doc_start`` and ``item_start`` from 0, its ``n_words``, and how many of
         those are equal, ``n_equal``.
+
+        Only the words that face an item are sent to be compared with it, so a page that reprints
+        a whole benchmark travels about once and not once per item.
         """
         items = stored(
             benchmark.select(document_key("item_id"), "item_id", F.expr(_WORDS).alias("words"))
             .where("size(words) > 0")
             .distinct()
         )
-        item_seeds = stored(self._seeds(items).toDF("item", "item_position", "seed"))
+        item_seeds = stored(self._seeds(items).toDF("item", "length", "item_position", "seed"))
         known = stored(item_seeds.select("seed").distinct())
         if known.count() <= self.most_broadcast_seeds:
             known = F.broadcast(known)
 
         texts = docs.select(document_key(), "doc_id", "text")
-        seeds = self._seeds(texts.selectExpr("key", f"{_WORDS} AS words"))
+        seeds = self._seeds(texts.selectExpr("key", f"{_WORDS} AS words")).drop("length")
         hits = stored(seeds.join(known, "seed", "left_semi").distinct())
         alignments = stored(
             lookup_join(hits, item_seeds, ["seed"], "inner")
-            .selectExpr("key", "struct(item, position - item_position AS shift) AS alignment")
+            .withColumn("shift", F.col("position") - F.col("item_position"))
             .groupBy("key")
-            .agg(F.collect_set("alignment").alias("alignments"))
+            .agg(F.collect_set(F.struct("item", "length", "shift")).alias("alignments"))
         )
         lined_up = (
             texts.join(alignments, "key")
-            .selectExpr("key", "doc_id", "alignments", f"{_WORDS} AS doc_words")
-            .selectExpr("key", "doc_id", "doc_words", "inline(alignments)")
+            .selectExpr("key", "doc_id", "alignments", f"{_WORDS} AS words")
+            .selectExpr("key", "doc_id", f"inline({_FACING})")
         )
         return self._verify(lined_up, items).distinct()
 
@@ -109,7 +121,7 @@ class SpacedSeeds:
         return without(docs, stored(self.overlaps(docs, benchmark)))
 
     def _seeds(self, texts: DataFrame) -> DataFrame:
-        """``key``, ``position`` and ``seed`` for every mask at every position where it fits."""
+        """``key``, its ``length`` in words, ``position`` and ``seed``, wherever a mask fits."""
         under_masks = [
             f"if(position + {len(mask)} <= size(hashes), xxhash64({number}, "
             + ", ".join(f"hashes[position + {offset}]" for offset in _ones(mask))
@@ -118,8 +130,10 @@ class SpacedSeeds:
         ]
         return (
             texts.selectExpr("key", "transform(words, word -> xxhash64(word)) AS hashes")
-            .selectExpr("*", "explode(sequence(0, size(hashes))) AS position")
-            .selectExpr("key", "position", f"explode(array({', '.join(under_masks)})) AS seed")
+            .selectExpr("*", "size(hashes) AS length")
+            .selectExpr("*", "explode(sequence(0, length)) AS position")
+            .selectExpr("*", f"explode(array({', '.join(under_masks)})) AS seed")
+            .drop("hashes")
             .where("seed IS NOT NULL")
         )
 
@@ -133,14 +147,13 @@ class SpacedSeeds:
             lookup_join(lined_up, items.withColumnRenamed("key", "item"), ["item"], "inner")
             .selectExpr(
                 "*",
-                "greatest(0, -shift) AS first",
-                "least(size(words), size(doc_words) - shift) AS stop",
+                "first + size(facing) AS stop",
                 f"least(size(words), {self.window}) AS span",
                 f"if(span < {self.window}, span, span - {self.substitutions}) AS needed",
             )
             .selectExpr(
                 "*",
-                "filter(sequence(first, stop - 1), i -> words[i] = doc_words[i + shift]) AS equal",
+                "filter(sequence(first, stop - 1), i -> words[i] = facing[i - first]) AS equal",
             )
             .selectExpr(
                 "*",

@@ -56,6 +56,16 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(table):
     assert bag(found.drop("key")) == {(1, 9, 3, 4, 20, 19): 1}
 
 
+def test_a_page_that_reprints_a_whole_benchmark_overlaps_every_item(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    items = [prose(number, 30) for number in range(3000)]
+    page = table(DOCUMENTS, [(1, " ".join(" ".join(items).split()[5:-5]))])
+    found = SpacedSeeds().overlaps(page, table(BENCHMARK, enumerate(items)))
+    whole = [(number, 30 * number - 5, 0, 30) for number in range(1, 2999)]
+    expected = [(0, 0, 5, 25), *whole, (2999, 30 * 2999 - 5, 0, 25)]
+    assert bag(found, "item_id", "doc_start", "item_start", "n_words") == Counter(expected)
+
+
 def test_odd_rows_on_both_sides(odd_docs, table):
     ending = " ".join(prose(5, 70_000).split()[-13:])
     items = [(1, prose(3, 30)), (1, prose(3, 30)), (None, prose(4, 15)), (2, ending), (3, None)]
