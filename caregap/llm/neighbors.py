@@ -1,19 +1,39 @@
-"""Nearest neighbors by Euclidean distance, from one vantage-point tree per shard of the vectors."""
+"""Nearest neighbors by Euclidean distance, from one vantage-point tree per shard of the vectors.
+
+A tree over a sample divides space into regions, and every vector goes to a shard of its region. A
+query first searches its own region. The k-th distance found there rules out whole regions by the
+triangle inequality, and the query is sent only to those that are left.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caregap.llm.documents import stored
 from caregap.llm.vantage_tree import VantageTree
 from caregap.llm.workers import ship_library
+from caregap.operators.joins import lookup_join
 from caregap.operators.ranking import ascending, first_per_key, top_per_group
 from caregap.session import shuffle_partitions
 
+Rows = pa.Table | pa.RecordBatch
+
 SHARD_VALUES = 1 << 19
+SAMPLE_VALUES = 1 << 22
 LEAF_SIZE = 64
 
+_SAMPLED_PER_SHARD = 32
+_REGION = ["length", "region"]
+_CELL = [*_REGION, "shard", "block"]
+
 _USABLE = """
     vec_id IS NOT NULL
     AND exists(embedding, value -> value != 0)
@@ -28,6 +48,7 @@ def nearest_neighbors(
     relaxation: float = 1.0,
     shard_values: int = SHARD_VALUES,
     leaf_size: int = LEAF_SIZE,
+    sample_values: int = SAMPLE_VALUES,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``distance`` of each query's ``k`` nearest.
 
@@ -43,31 +64,41 @@ def nearest_neighbors(
     for its least vector. An empty table on either side gives no rows.
 
     A task holds one shard of the vectors and one block of the queries, each of about
-    ``shard_values`` numbers. Both are dealt by id, so equal vectors do not crowd.
+    ``shard_values`` numbers at most. Within a region both are dealt by id, so equal vectors do not
+    crowd. The regions are drawn from a sample of at most ``sample_values`` numbers, which bounds
+    what is broadcast. Every vector is indexed, and exact search does not depend on the sample.
     """
-    if relaxation < 1 or min(k, shard_values, leaf_size) < 1:
-        raise ValueError("k, relaxation, shard_values and leaf_size must be at least 1")
+    if relaxation < 1 or min(k, shard_values, leaf_size, sample_values) < 1:
+        raise ValueError("k, relaxation and all sizes must be at least 1")
     spark = vectors.sparkSession
     ship_library(spark)
-    candidates = stored(_usable(vectors))
-    asked = stored(first_per_key(_usable(queries), ["vec_id"], ascending("embedding")))
-    shards, blocks = (_parts(side, shard_values) for side in (candidates, asked))
-    cell = ["length", "shard", "block"]
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        spread = rows.selectExpr("*", own, other).repartition(shuffle_partitions(spark), *cell)
-        return spread.groupBy(*cell)
+    atlas = spark.sparkContext.broadcast(_atlas(_usable(vectors), shard_values, sample_values))
+    candidates = stored(_at_home(_usable(vectors), atlas))
+    distinct = first_per_key(_usable(queries), ["vec_id"], ascending("embedding"))
+    asked = stored(_at_home(distinct, atlas))
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(shard, block, k, relaxation, leaf_size)
 
-    found = (
-        dealt(candidates, _own_part("shard", shards), _every_part("block", blocks))
-        .cogroup(dealt(asked, _own_part("block", blocks), _every_part("shard", shards)))
-        .applyInArrow(search_shard, "query_id long, vec_id long, distance double")
+    def search(visits: DataFrame) -> DataFrame:
+        shards, blocks = _cells(candidates, visits, shard_values)
+        schema = "query_id long, vec_id long, distance double"
+        return shards.cogroup(blocks).applyInArrow(search_shard, schema)
+
+    def nearest(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], ascending("distance", "vec_id"), k, "rank")
+
+    nearby = stored(nearest(search(asked.withColumn("limit", F.lit(math.inf)))))
+    limits = nearby.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "distance AS limit")
+    reaching = (
+        asked.withColumnRenamed("region", "home")
+        .join(limits, "vec_id", "left")
+        .fillna(math.inf, "limit")
+        .withColumn("reach", F.col("limit") / relaxation)
     )
-    nearest = top_per_group(found, ["query_id"], ascending("distance", "vec_id"), k, "rank")
-    return nearest.select("query_id", "rank", "vec_id", "distance")
+    further = search(stored(_routed(reaching, atlas).where("region != home")))
+    found = nearest(nearby.drop("rank").unionByName(further))
+    return found.select("query_id", "rank", "vec_id", "distance")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -84,19 +115,62 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _parts(rows: DataFrame, values_per_part: int) -> str:
-    """An expression for the number of parts into which the rows of each ``length`` are dealt."""
-    counts = {0: 0} | dict(rows.groupBy("length").count().collect())
-    parts = (f"{length}, {1 + length * n // values_per_part}L" for length, n in counts.items())
-    return f"coalesce(map({', '.join(parts)})[length], 1L)"
-
-
-def _own_part(name: str, parts: str) -> str:
-    return f"pmod(xxhash64(vec_id, embedding), {parts}) AS {name}"
-
-
-def _every_part(name: str, parts: str) -> str:
-    return f"explode(sequence(0L, {parts} - 1)) AS {name}"
+def _atlas(rows: DataFrame, shard_values: int, sample_values: int) -> dict[int, VantageTree]:
+    """For each vector length in the sample, a tree whose leaves are regions of about one shard."""
+    count, values, longest = rows.selectExpr("count(*)", "sum(length)", "max(length)").first()
+    if not count or values <= shard_values:
+        return {}
+    size = min(count, _SAMPLED_PER_SHARD * values // shard_values, sample_values // longest)
+    draw = F.pmod(F.xxhash64("vec_id", "embedding"), 1 << 52) / (1 << 52)
+    # Thinning first keeps the task that picks the lowest draws from growing with the vectors.
+    sample = rows.where(draw * count < 2 * size).distinct().orderBy(draw).limit(size).toArrow()
+    return {
+        length: VantageTree(
+            np.arange(len(own)), _matrix(own), math.ceil(size / count * shard_values / length)
+        )
+        for length, own in _by_length(sample)
+    }
+
+
+def _at_home(rows: DataFrame, atlas: Broadcast) -> DataFrame:
+    """Each row with the one ``region`` that it falls into."""
+    return _routed(rows.withColumn("reach", F.lit(-math.inf)), atlas).drop("reach")
+
+
+def _routed(rows: DataFrame, atlas: Broadcast) -> DataFrame:
+    """Each row once for its own ``region`` and once for every other within its ``reach``."""
+    return rows.mapInArrow(partial(_route, atlas), StructType([*rows.schema]).add("region", "long"))
+
+
+def _route(atlas: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors of a length that has no tree form a single region."""
+    for length, rows in (part for batch in batches for part in _by_length(batch)):
+        visits = [(0, np.arange(len(rows)))]
+        if tree := atlas.value.get(length):
+            visits = tree.leaves_near(_matrix(rows), rows["reach"].to_numpy())
+        for region, visitors in visits:
+            yield rows.take(visitors).append_column("region", pa.repeat(region, len(visitors)))
+
+
+def _cells(
+    candidates: DataFrame, visits: DataFrame, shard_values: int
+) -> tuple[GroupedData, GroupedData]:
+    """Each visited region's shards of candidates and blocks of queries, ready to be paired."""
+    needed = F.ceil(F.sum("length") / shard_values)
+    shards = candidates.groupBy(*_REGION).agg(needed.alias("shards"))
+    parts = stored(visits.groupBy(*_REGION).agg(needed.alias("blocks")).join(shards, _REGION))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            lookup_join(rows, parts, _REGION, "inner")
+            .withColumn(own, F.pmod(F.xxhash64("embedding", "vec_id"), f"{own}s"))
+            .withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
+            .drop("shards", "blocks")
+            .repartition(shuffle_partitions(rows.sparkSession), *_CELL)
+            .groupBy(*_CELL)
+        )
+
+    return dealt(candidates, "shard", "block"), dealt(visits, "block", "shard")
 
 
 def _search(
@@ -105,8 +179,9 @@ def _search(
     if not len(shard) or not len(block):
         no_ids = np.empty(0, np.int64)
         return pa.table({"query_id": no_ids, "vec_id": no_ids, "distance": np.empty(0)})
-    query_ids, queries = _as_arrays(block)
-    search = VantageTree(*_as_arrays(shard), leaf_size).search(query_ids, queries, k, relaxation)
+    query_ids = block["vec_id"].to_numpy()
+    tree = VantageTree(shard["vec_id"].to_numpy(), _matrix(shard), leaf_size)
+    search = tree.search(query_ids, _matrix(block), k, relaxation, block["limit"].to_numpy())
     known = np.isfinite(search.distances)
     return pa.table(
         {
@@ -117,6 +192,10 @@ def _search(
     )
 
 
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
+def _by_length(rows: Rows) -> Iterator[tuple[int, Rows]]:
+    lengths = rows["length"].to_numpy()
+    return ((length, rows.filter(lengths == length)) for length in np.unique(lengths).tolist())
+
+
+def _matrix(rows: Rows) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)

@@ -1,5 +1,6 @@
 """A vantage-point tree (Yianilos, 1993) over one shard, searched by many queries at once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,14 +30,44 @@ class VantageTree:
         by_id = np.argsort(ids, kind="stable")
         self._root = _grow(ids[by_id], vectors[by_id], leaf_size)
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> "Search":
-        """Find each query's ``k`` nearest vectors among those with another id than its own."""
-        search = Search(ids, queries, k, relaxation)
+    def search(
+        self,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        relaxation: float,
+        limits: np.ndarray | float = np.inf,
+    ) -> "Search":
+        """Find each query's ``k`` nearest vectors among those with another id than its own.
+
+        Vectors that are further from a query than its entry in ``limits`` are of no interest.
+        """
+        search = Search(ids, queries, k, relaxation, np.broadcast_to(limits, len(queries)))
         everyone = np.arange(len(queries))
         search.descend(self._root, everyone)
         search.backtrack(self._root, everyone, np.zeros(len(queries)), np.ones(len(queries), bool))
         return search
 
+    def leaves_near(
+        self, points: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Leaves, each named by its first id, with the numbers of the points that come to it.
+
+        The leaves divide all of space. A point comes to the one that it falls into, and to those
+        that the triangle inequality cannot put beyond its ``reach``.
+        """
+        pending = [(self._root, np.arange(len(points)))]
+        while pending:
+            node, active = pending.pop()
+            if isinstance(node, _Leaf):
+                yield int(node.ids[0]), active
+                continue
+            distances = _distances(points[active], node.vantage)
+            gap = np.abs(distances - node.radius) - _SLACK * (distances + node.radius)
+            is_inside, crosses = distances <= node.radius, gap <= reach[active]
+            halves = (node.inside, is_inside | crosses), (node.outside, ~is_inside | crosses)
+            pending += [(half, active[comes]) for half, comes in halves if comes.any()]
+
 
 def _grow(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> _Fork | _Leaf:
     if len(ids) <= leaf_size:
@@ -58,8 +89,11 @@ class Search:
         compared: How many pairs of a query and a vector were not pruned.
     """
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
+    def __init__(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float, limits: np.ndarray
+    ):
         self._ids, self._queries, self._relaxation = ids, queries, relaxation
+        self._limits = limits.copy()
         self.distances = np.full((len(queries), k), np.inf)
         self.neighbors = np.zeros((len(queries), k), np.int64)
         self.compared = 0
@@ -77,7 +111,7 @@ class Search:
         self, node: _Fork | _Leaf, active: np.ndarray, at_least: np.ndarray, at_home: np.ndarray
     ) -> None:
         """Scan the other leaves, except where the triangle inequality puts them too far away."""
-        hopeful = at_least * self._relaxation <= self.distances[active, -1]
+        hopeful = at_least * self._relaxation <= self._limits[active]
         active, at_least, at_home = active[hopeful], at_least[hopeful], at_home[hopeful]
         if isinstance(node, _Leaf):
             self._scan(node, active[~at_home])
@@ -96,7 +130,7 @@ class Search:
         self.compared += len(active) * len(leaf.ids)
         norms = np.square(queries).sum(axis=1)[:, None] + np.square(leaf.vectors).sum(axis=1)
         rough = norms * (1 - _SLACK) - 2 * queries @ leaf.vectors.T
-        contends = rough <= np.square(self.distances[active, -1:])
+        contends = rough <= np.square(self._limits[active, None])
         contends &= self._ids[active, None] != leaf.ids
         changed = contends.any(axis=1)
         active, rows, columns = active[changed], *contends[changed].nonzero()
@@ -104,12 +138,14 @@ class Search:
         for part in np.array_split(np.arange(len(rows)), 1 + len(rows) // len(self._queries)):
             pairs = self._queries[active[rows[part]]], leaf.vectors[columns[part]]
             exact[rows[part], columns[part]] = _distances(*pairs)
+        exact[exact > self._limits[active, None]] = np.inf
 
         distances = np.hstack([self.distances[active], exact])
         neighbors = np.hstack([self.neighbors[active], np.broadcast_to(leaf.ids, exact.shape)])
         best = np.lexsort((neighbors, distances))[:, : self.distances.shape[1]]
         self.distances[active] = np.take_along_axis(distances, best, axis=1)
         self.neighbors[active] = np.take_along_axis(neighbors, best, axis=1)
+        self._limits[active] = np.minimum(self._limits[active], self.distances[active, -1])
 
 
 def _distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:

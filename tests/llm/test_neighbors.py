@@ -47,6 +47,32 @@ def test_factor_one_is_exact_across_shards_with_ties_and_a_crowd(table):
     assert_same(found, brute_force(rows, rows[::3], 10))
 
 
+def test_a_query_skips_most_regions_but_none_that_holds_a_neighbor():
+    vectors = np.random.default_rng(3).random((4000, 4))
+    atlas = VantageTree(np.arange(512), vectors[:512], 4)
+    homes = np.full(len(vectors), -1)
+    for region, members in atlas.leaves_near(vectors, np.full(len(vectors), -np.inf)):
+        assert (homes[members] == -1).all()
+        homes[members] = region
+    routes = atlas.leaves_near(vectors[:100], np.full(100, 0.1))
+    visits = {(query, region) for region, visitors in routes for query in visitors}
+    close = np.linalg.norm(vectors[:100, None] - vectors, axis=2) <= 0.1
+    assert {(query, homes[other]) for query, other in np.argwhere(close)} <= visits
+    assert len(visits) < 0.15 * 100 * len(set(homes))
+
+
+@pytest.mark.parametrize("sample_values", [1, 10_000])
+def test_exact_search_does_not_depend_on_the_sample(table, sample_values):
+    draw = np.random.default_rng(4)
+    flat, solid = (
+        list(enumerate(draw.integers(1, 99, (120, length)).astype(float).tolist(), 1000 * length))
+        for length in (2, 3)
+    )
+    vectors = table(VECTORS, flat + solid)
+    found = nearest_neighbors(vectors, vectors, shard_values=30, sample_values=sample_values)
+    assert_same(found, brute_force(flat, flat, 10) + brute_force(solid, solid, 10))
+
+
 def test_unusable_vectors_take_no_part(table):
     usable = [(1, [1.0, 0.0]), (2, [0.0, 2.0]), (2, [0.0, 2.0]), (3, [4.0, 4.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
