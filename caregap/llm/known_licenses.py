@@ -85,6 +85,43 @@ _TEXTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The standard header of the GNU licenses, and the names and versions that fill it.
+_GNU_HEADER = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{name} as published by the Free Software Foundation, either version {version} of the License, or (at
+your option) any later version.
+"""
+_GNU_LICENSES = {
+    "AGPL-3.0-or-later": ("Affero General Public License", "3"),
+    "GPL-2.0-or-later": ("General Public License", "2"),
+    "GPL-3.0-or-later": ("General Public License", "3"),
+    "LGPL-2.1-or-later": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser General Public License", "3"),
+}
+
+# The `digest` that the scan reports for the entire published text of each long license.
+LONG_LICENSE_DIGESTS = {
+    "4b1b74ddbefacab54af5af90a0b7c358": "Apache-2.0",
+    "7505990f5741d0952f5e7b8b1b65322f": "Apache-2.0",  # without the appendix
+    "174d6ece3e93e7b370586b3400dc8a13": "Artistic-1.0-Perl",
+    "8287ae498c8dc8968787f4c2509df80a": "CC0-1.0",
+    "7fdb82471f273ed9ee5b51bc88ccadfb": "GFDL-1.2-only",
+    "421254e3adcddb49041da01a8109bf09": "GFDL-1.3-only",
+    "da164cb860ea482e1acac4c236903f6d": "GPL-1.0-only",
+    "abe7b4a5967e612236d65f42710d0427": "GPL-1.0-only",  # without the appendix
+    "b7acb4605369b97dc2d2577283354977": "GPL-2.0-only",
+    "5022ffed095793ad54b29f26af63a9ae": "GPL-2.0-only",  # without the appendix
+    "8e1c6ce1e4f75fe181fad2624ef58ca9": "GPL-3.0-only",
+    "c3c1735f8d510b37e1b6a654f8b996d2": "GPL-3.0-only",  # without the appendix
+    "3d07409341aedff7707e730600a6b625": "LGPL-2.0-only",
+    "89096563f57012c6a37a8724131205d1": "LGPL-2.0-only",  # without the appendix
+    "8f4310fdd06ac4d1157d7b1de47ddff8": "LGPL-2.1-only",
+    "d0b5901191e32c134820991fadde58a5": "LGPL-2.1-only",  # without the appendix
+    "70d056ace03353d26c4fb644b1c5a231": "LGPL-3.0-only",
+    "f70cded8dbbc2ccd9b9a3fb042df7311": "MPL-1.1",
+    "1e732a580cf4d5062c680663d88f79dd": "MPL-2.0",
+}
+
 # What licenses are called in titles and notices, besides their identifier.
 _NAMES = {
     "0BSD": "BSD Zero Clause License",
@@ -129,6 +166,11 @@ def known_wordings() -> dict[str, list[str]]:
         texts += ["\n".join(parts) for parts in product(titles, texts)]
         texts += map(" ".join, product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, [license_id, name]))
         texts.append(f"SPDX-License-Identifier: {license_id}")
+    for license_id, (name, version) in _GNU_LICENSES.items():
+        wordings[license_id] = [
+            _GNU_HEADER.format(work=work, name=name, version=version)
+            for work in ("program", "library", "file")
+        ]
     return wordings
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregap.llm.documents import digest, document_key, stored
-from caregap.llm.known_licenses import known_wordings
+from caregap.llm.known_licenses import LONG_LICENSE_DIGESTS, known_wordings
 
 # A few megabytes. A larger catalog is joined by a shuffle.
 MOST_BROADCAST_DIGESTS = 100_000
@@ -57,8 +57,8 @@ _IGNORED = rf"(?m)^[^\p{{L}}\p{{N}}\n©(]*+(?:{_COPYRIGHT_LINE}|\(?{_LIST_MARKER
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, in a catalog of wordings.
 
-    ``catalog`` has a ``license`` and a ``text`` per wording; by default it is
-    :func:`known_licenses`. The result has, per document:
+    ``catalog`` has a ``license`` and a ``text`` per wording. Without one, :func:`known_licenses`
+    and the digests of long licenses such as the GPL are used. The result has, per document:
 
     - ``doc_id``;
     - ``digest``: that of the entire canonical text, in hexadecimal, to tally unknown licenses by;
@@ -69,13 +69,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     Null and empty texts have the digest of nothing and no license. Rows that repeat both id and
     text count once. Catalog rows with a null or without any words are ignored.
     """
-    catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    wordings = catalog.select("license", F.concat_ws("", _canonical_lines()).alias("wording"))
-    digests = stored(
-        wordings.where("license IS NOT NULL AND wording != ''")
-        .select("license", digest(F.col("wording")).alias("digest"))
-        .distinct()
-    )
+    digests = _known_digests(docs.sparkSession) if catalog is None else _digests_of(catalog)
+    digests = stored(digests.distinct())
     if digests.count() <= MOST_BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
 
@@ -114,6 +109,20 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _digests_of(catalog: DataFrame) -> DataFrame:
+    return (
+        catalog.select("license", F.concat_ws("", _canonical_lines()).alias("wording"))
+        .where("license IS NOT NULL AND wording != ''")
+        .select("license", digest(F.col("wording")).alias("digest"))
+    )
+
+
+def _known_digests(spark: SparkSession) -> DataFrame:
+    listed = F.create_map(*map(F.lit, chain.from_iterable(LONG_LICENSE_DIGESTS.items())))
+    long = spark.range(0, 1, 1, 1).select(F.explode(listed).alias("hex", "license"))
+    return _digests_of(known_licenses(spark)).union(long.select("license", F.unhex("hex")))
+
+
 def _canonical_lines() -> Column:
     """The canonical words of each line of ``text``, run together."""
     spellings = F.create_map(*map(F.lit, chain.from_iterable(EQUIVALENT_SPELLINGS.items())))

@@ -2,6 +2,9 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from caregap.llm import queries
 from caregap.llm.known_licenses import known_wordings
@@ -35,6 +38,24 @@ def test_equivalent_wordings_match_and_changed_ones_do_not(table):
     assert [row[2:] for row in sorted(scan.collect())] == [case[1:] for case in CASES]
 
 
+def test_long_licenses_and_their_headers_are_known_without_a_catalog(table):
+    folder = Path("/usr/share/common-licenses")
+    if not folder.is_dir():
+        pytest.skip("this system keeps no license texts")
+    apache, gpl, mpl = ((folder / name).read_text() for name in ("Apache-2.0", "GPL-3", "MPL-2.0"))
+    header = next(part for part in gpl.split("\n\n") if "This program is free software" in part)
+    cases = [
+        (apache.replace("[yyyy] [name of copyright owner]", "2020 Example"), "Apache-2.0"),
+        (apache.partition("APPENDIX")[0], "Apache-2.0"),
+        (gpl.replace("https:", "http:").replace("\n", "\r\n"), "GPL-3.0-only"),
+        (mpl.upper().replace("LICENSE ", "LICENCE "), "MPL-2.0"),
+        (textwrap.indent(header, "# "), "GPL-3.0-or-later"),
+        (gpl.replace("You may convey", "You may not convey", 1), None),
+    ]
+    scan = scan_licenses(table(DOCUMENTS, enumerate(text for text, _ in cases)))
+    assert [row.text_license for row in sorted(scan.collect())] == [name for _, name in cases]
+
+
 def test_odd_rows_have_a_digest_and_no_license(odd_docs, no_docs):
     rows = scan_licenses(odd_docs).collect()
     assert len(rows) == 12
