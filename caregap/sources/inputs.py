@@ -1,5 +1,7 @@
 """Access to the folder of input tables."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,26 +77,6 @@ class Inputs:
             return empty_table(self.spark, table.schema)
         raise InputError(f"Missing input {name}: found no {typed} or {text} in {self.folder.path}")
 
-    def stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
-        """The Parquet files of a table as a stream.
-
-        The files that are there decide the columns, which are found and checked as for a batch. A
-        registry's feed keeps its raw columns, for :func:`registry_columns` to resolve.
-        """
-        typed = f"{name}.parquet"
-        if not self.folder.has(typed):
-            raise InputError(f"Missing input {name}: found no {typed} in {self.folder.path}")
-        files = self.spark.read.schema(TABLES[name].schema).parquet(self.folder / typed)
-        # A file stream takes a folder or a pattern; the braces make a lone file a pattern. By
-        # default it would skip a file dated a week before the newest.
-        arriving = (
-            self.spark.readStream.schema((self.raw(name) if files.inputFiles() else files).schema)
-            .option("maxBytesPerTrigger", max_bytes_per_batch)
-            .option("maxFileAge", "36500d")
-            .parquet(f"{escape_glob(self.folder.path)}/{{{typed}}}")
-        )
-        return arriving if name in _REGISTRY_OF_FEED else declared_columns(arriving, name)
-
     def _files_of(self, name: str) -> list[str]:
         return list(filter(self.folder.has, [f"{name}.parquet", f"{name}.{TABLES[name].suffix}"]))
 
@@ -119,6 +101,58 @@ class Inputs:
         return rows
 
 
+class Arrivals:
+    """The Parquet files of an input table, to which more keep being added.
+
+    The files that are there at first decide the columns, which are found and checked as for a
+    batch. A registry's feed keeps its raw columns, for :func:`registry_columns` to resolve.
+    """
+
+    def __init__(self, inputs: Inputs, name: str):
+        self._spark, self._folder, self._name = inputs.spark, inputs.folder, name
+        self._typed = f"{name}.parquet"
+        if not self._folder.has(self._typed):
+            raise InputError(f"Missing input {name}: found no {self._typed} in {self._folder.path}")
+        files = self._listed()
+        self._schema = (inputs.raw(name) if files.inputFiles() else files).schema
+        self._checked: set[str] = set()
+
+    def stream(self, max_bytes_per_batch: int) -> DataFrame:
+        """The rows of all files, as they land."""
+        # A file stream takes a folder or a pattern; the braces make a lone file a pattern. By
+        # default it would skip a file dated a week before the newest.
+        rows = (
+            self._spark.readStream.schema(self._schema)
+            .option("maxBytesPerTrigger", max_bytes_per_batch)
+            .option("maxFileAge", "36500d")
+            .parquet(f"{escape_glob(self._folder.path)}/{{{self._typed}}}")
+        )
+        return rows if self._name in _REGISTRY_OF_FEED else declared_columns(rows, self._name)
+
+    def check_new_files(self) -> None:
+        """Raise :class:`InputError` for a file whose renamed columns would be read as nulls.
+
+        Only footers are read, and singly only if all new ones together differ from the stream.
+        Columns that are merely added are ignored, and ones that are merely left out are null.
+        """
+        new = sorted(set(self._listed().inputFiles()) - self._checked)
+        expected = {column.lower() for column in self._schema.names}
+        if new and self._columns_of(*new) != expected:
+            layouts = map_concurrently(self._spark, self._columns_of, new)
+            for file, columns in zip(new, layouts, strict=True):
+                if (unknown := columns - expected) and (missing := expected - columns):
+                    raise InputError(f"{file} has {sorted(unknown)} in place of {sorted(missing)}")
+        self._checked.update(new)
+
+    def _listed(self) -> DataFrame:
+        reader = self._spark.read.schema(TABLES[self._name].schema)
+        return reader.parquet(self._folder / self._typed)
+
+    def _columns_of(self, *uris: str) -> set[str]:
+        paths = [escape_glob(unquote(uri)) for uri in uris]
+        return set(map(str.lower, self._spark.read.parquet(*paths, mergeSchema=True).columns))
+
+
 def declared_columns(rows: DataFrame, name: str) -> DataFrame:
     """The declared columns of an input table. A value of the wrong type becomes null.
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caregap.plans.study import Study
 from caregap.registries import Registry
 from caregap.session import configured, scratch_folder
-from caregap.sources.inputs import registry_columns
+from caregap.sources.inputs import Arrivals, registry_columns
 from caregap.sources.merged_table import MergedTable, Transform
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -28,6 +28,9 @@ class StreamJob(ABC):
     batch under its old number, and each table ignores a number that it already has, so a new job
     on the same folder neither loses nor doubles a row. The checkpoint and the tables in that folder
     therefore belong together; to start over, use a new folder. Lookup tables are read once per job.
+
+    A file with renamed columns stops the job before its batch is stored. Deliver it again under
+    the same name with the usual headers, and start the job anew.
     """
 
     def __init__(self, study: Study, folder: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH):
@@ -36,6 +39,7 @@ class StreamJob(ABC):
         self.folder = folder
         self._max_bytes_per_batch = max_bytes_per_batch
         self._scratch = scratch_folder(self.spark)
+        self._arrivals: dict[str, Arrivals] = {}
 
     def prepare(self) -> None:
         """Do what must be done before the first batch of each start; by default nothing."""
@@ -58,7 +62,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.source()
-            .writeStream.foreachBatch(self.absorb)
+            .writeStream.foreachBatch(self._check_and_absorb)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
@@ -73,7 +77,8 @@ class StreamJob(ABC):
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
-        return self.study.inputs.stream(name, self._max_bytes_per_batch)
+        self._arrivals[name] = Arrivals(self.study.inputs, name)
+        return self._arrivals[name].stream(self._max_bytes_per_batch)
 
     def clean(self, raw: DataFrame, registry: Registry) -> DataFrame:
         """Raw feed rows, cleaned and filtered exactly as the batch run does."""
@@ -88,3 +93,8 @@ class StreamJob(ABC):
         path = f"{self._scratch}/{name}"
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _check_and_absorb(self, batch: DataFrame, batch_id: int) -> None:
+        for arrivals in self._arrivals.values():
+            arrivals.check_new_files()
+        self.absorb(batch, batch_id)

@@ -128,6 +128,26 @@ def test_a_stream_resolves_other_headers_or_refuses_the_feed(
         job("number").start()
 
 
+def test_a_later_file_with_renamed_columns_stops_the_job_until_it_is_mended(
+    spark, sample_folder, input_folder, plain_sql, tmp_path
+):
+    folder, feed = input_folder("agency_feed"), pq.read_table(sample_folder / "agency_feed.parquet")
+    landing = folder / "agency_feed.parquet"
+    landing.mkdir()
+    pq.write_table(feed[:100], landing / "early.parquet")
+    job = AgencyIngest(Study.of(spark, folder), str(tmp_path))
+    before = job.catch_up().count()
+
+    late = landing / "late delivery.parquet"
+    pq.write_table(feed[100:].rename_columns({"cms_certification_number_ccn": "ccn"}), late)
+    with pytest.raises(StreamingQueryException, match="delivery.parquet has .'ccn'. in place of"):
+        job.catch_up()
+    assert job.result().count() == before
+
+    pq.write_table(feed.append_column("remark", feed["state"])[100:], late)
+    assert_same_table(job.catch_up(), plain_sql.table("ingest_agencies"))
+
+
 def test_a_job_keeps_its_state_on_disk_whatever_the_session_says(spark, sample_folder, tmp_path):
     query = MatchMonitor(Study.of(spark, sample_folder), str(tmp_path)).start()
     query.awaitTermination()
