@@ -50,16 +50,10 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     if len(text) == 1:
         return np.zeros(1, np.int32)
     smaller = _is_smaller_than_next(text)
-    is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    leftmost = np.flatnonzero(is_leftmost)
-    induction = _Induction(text, smaller)
-
-    by_substring = induction.sort(_grouped(text[leftmost], leftmost)[1])
-    ranked = by_substring.compress(is_leftmost.take(by_substring))
-    names = _name_substrings(text, leftmost, is_leftmost.cumsum(dtype=np.int32).take(ranked) - 1)
-    if names.max() + 1 < len(names):
-        ranked = leftmost[_sort_suffixes(names)]
-    return induction.sort(ranked)
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    names = _name_substrings(text, leftmost)
+    ranking = _sort_suffixes(names) if names.max() + 1 < len(names) else names.argsort()
+    return _induce(text, smaller, leftmost.take(ranking))
 
 
 def _is_smaller_than_next(text: np.ndarray) -> np.ndarray:
@@ -69,48 +63,55 @@ def _is_smaller_than_next(text: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(rises, np.diff(run_ends, prepend=-1)), True)
 
 
-def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ranking: np.ndarray) -> np.ndarray:
-    """The dense rank of each substring from one leftmost-smaller position through the next."""
-    starts, lengths = leftmost[ranking], np.diff(leftmost, append=leftmost[-1])[ranking] + 1
-    is_new = np.ones(len(starts), bool)
-    undecided, offset = np.flatnonzero(lengths[1:] == lengths[:-1]) + 1, 0
-    while len(undecided):
-        agree = text[starts[undecided] + offset] == text[starts[undecided - 1] + offset]
-        undecided, offset = undecided[agree], offset + 1
-        complete = lengths[undecided] == offset
-        is_new[undecided[complete]] = False
-        undecided = undecided[~complete]
-    names = np.empty(len(starts), np.int32)
-    names[ranking] = is_new.cumsum() - 1
-    return names
-
-
-class _Induction:
-    """Induces the order of all suffixes of a text from that of its leftmost-smaller ones."""
-
-    def __init__(self, text: np.ndarray, smaller: np.ndarray):
-        sizes = np.bincount(text)
-        larger_sizes = np.bincount(text.compress(~smaller), minlength=len(sizes))
-        self._text = text
-        self._tails = sizes.cumsum()
-        self._heads = self._tails - sizes
-        # A symbol's bucket holds its larger suffixes first, then its smaller ones.
-        runs = np.stack([larger_sizes, sizes - larger_sizes], axis=1).ravel()
-        self._is_smaller_slot = np.repeat(np.tile([False, True], len(sizes)), runs)
-        # The bucket of the suffix before each one, if that is of the class; otherwise zero.
-        self._smaller_before = np.roll(text * smaller, 1)
-        self._larger_before = np.roll(text, 1) - self._smaller_before
-
-    def sort(self, seeds: np.ndarray) -> np.ndarray:
-        """Put the sorted seeds at their buckets' tails, then sweep right and sweep left."""
-        order = np.where(self._is_smaller_slot, np.int32(0), np.int32(_UNFILLED))
-        symbols = self._text[seeds][::-1]
-        order[self._tails[symbols] - 1 - _places_in_runs(symbols)] = seeds[::-1]
-        _sweep(order, self._larger_before, self._heads.copy())
-        mirrored = np.where(self._is_smaller_slot, np.int32(_UNFILLED), order)[::-1].copy()
-        mirrored[-1] = order[0]
-        _sweep(mirrored, self._smaller_before, len(order) - self._tails)
-        return mirrored[::-1]
+def _name_substrings(text: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """The dense rank of each substring from one leftmost-smaller position through the next.
+
+    Each pass sorts the substrings that are still tied by as many further symbols as fit one
+    number, which for most is all of them. A substring sorts after those that it is a prefix of,
+    since it ends in a smaller suffix where they have a larger one.
+    """
+    # Leaves room for a value of all ones, which stands for what lies past a substring's end.
+    bits = int(text.max() + 1).bit_length()
+    lengths = np.diff(leftmost, append=leftmost[-1]) + 1
+    ranks = np.zeros(len(leftmost), np.int64)
+    tied, compared = np.arange(len(leftmost)), 0
+    while len(tied):
+        keys, starts, left = ranks[tied], leftmost[tied] + compared, lengths[tied] - compared
+        width = (63 - int(keys.max()).bit_length()) // bits
+        for offset in range(width):
+            keys <<= bits
+            keys |= text.take(starts + offset, mode="clip")
+        keys |= (1 << bits * np.maximum(width - left, 0)) - 1
+        by_key, compared = keys.argsort(), compared + width
+        tied, equal_before = tied[by_key], _places_in_runs(keys[by_key])
+        ranks[tied] += _places_in_runs(ranks[tied]) - equal_before
+        has_equal = (equal_before > 0) | np.append(equal_before[1:] > 0, False)
+        tied = tied[has_equal & (lengths[tied] >= compared)]
+    return (np.bincount(ranks) > 0).cumsum(dtype=np.int32).take(ranks) - 1
+
+
+def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The order of all suffixes, from that of the leftmost-smaller ones.
+
+    These ``seeds`` go to the tails of their buckets. A sweep to the right then places the larger
+    suffixes, and a sweep to the left the smaller ones.
+    """
+    # A symbol's bucket holds its larger suffixes first, then its smaller ones.
+    runs = np.bincount(2 * text + smaller, minlength=2 * text.max() + 2)
+    is_smaller_slot = np.repeat(np.tile([False, True], len(runs) // 2), runs)
+    tails = runs.cumsum()[1::2]
+    # The bucket of the suffix before each one, if that is of the class; otherwise zero.
+    smaller_before = np.roll(text * smaller, 1)
+    larger_before = np.roll(text, 1) - smaller_before
+
+    order = np.where(is_smaller_slot, np.int32(0), np.int32(_UNFILLED))
+    symbols = text[seeds][::-1]
+    order[tails[symbols] - 1 - _places_in_runs(symbols)] = seeds[::-1]
+    _sweep(order, larger_before, np.append(0, tails[:-1]))
+    mirrored = np.where(is_smaller_slot, np.int32(_UNFILLED), order)[::-1].copy()
+    mirrored[-1] = order[0]
+    _sweep(mirrored, smaller_before, len(order) - tails)
+    return mirrored[::-1]
 
 
 def _sweep(order: np.ndarray, bucket_before: np.ndarray, next_free: np.ndarray) -> None:

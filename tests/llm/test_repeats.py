@@ -36,6 +36,14 @@ def outcome(cut) -> Counter:
     return Counter((r.doc_id, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in cut.collect())
 
 
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 254, 255]), st.integers(1, 40)), max_size=12))
+@settings(deadline=None, max_examples=200)
+def test_substrings_too_long_for_one_pass_are_told_apart(runs):
+    text = b"".join(bytes([symbol]) * length for symbol, length in runs) * 2
+    order = suffix_array(np.frombuffer(text, np.uint8))
+    assert order.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+
+
 @given(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=60).map(bytes), st.integers(1, 5))
 @settings(deadline=None, max_examples=200)
 def test_induced_sorting_equals_plain_sorting(unit, times):
