@@ -83,7 +83,9 @@ def pairs_within(origins: DataFrame, sites: DataFrame, radius_km: float) -> Data
     asking = origins.withColumns(cube("lon", "lat"))
     for cell in _CELL:
         asking = asking.withColumn(cell, F.explode(F.expr(f"sequence({cell} - 1, {cell} + 1)")))
-    nearby = lookup_join(sites.withColumns(cube("site_lon", "site_lat")), asking, _CELL, "inner")
+    filed = sites.withColumns(cube("site_lon", "site_lat"))
+    # Spark sizes the origins as they were before exploding, and would broadcast all 27 copies.
+    nearby = lookup_join(filed, asking.hint("merge"), _CELL, "inner")
     distance = great_circle_km(*map(F.col, ("lon", "lat", "site_lon", "site_lat")))
     return nearby.where(distance <= radius_km).drop(*_CELL)
 
