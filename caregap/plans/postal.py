@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caregap.errors import InputError
 from caregap.functions.codes import lenient_zip
 from caregap.operators.columns import first_among, stack
-from caregap.operators.joins import SaltedKey, substring_join
+from caregap.operators.joins import SaltedKey, lookup_join, substring_join
 from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans.zip_sources import ZIP_KEY
 from caregap.registries import ZIP_COLUMNS
@@ -65,9 +65,14 @@ def correct_zips(
         fitting = nearby.where("regexp_like(address_key, address_text)")
     else:
         fitting = substring_join(offices, rules, locality, "address_key", "address_text", crowded)
-    winners = first_per_key(fitting.drop("address_text", "ccn"), office, ascending("rule_id"))
+    # A correction takes the salts of the agencies that it fits. Repeated for every salt of their
+    # ZIP, the corrections of a crowded ZIP would grow with the square of its agencies.
+    salting = crowded.salting(offices.columns)
+    key = [*salting, *office]
+    salted = fitting.withColumns(salting).drop("address_text", "ccn")
+    winners = first_per_key(salted, key, ascending("rule_id"))
     winners = materialize(winners) if stored else winners
-    return crowded.join(keyed, winners, offices.columns, ["city_key", "address_key"]).selectExpr(
+    return lookup_join(keyed.withColumns(salting), winners, key).selectExpr(
         *agencies.columns, "zip_raw", "coalesce(zip_to, zip5) AS zip5", "rule_id"
     )
 

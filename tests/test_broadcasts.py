@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from caregap.operators.nearest import pairs_within
+from caregap.plans import postal
 from caregap.session import materialize
 from tests.expected import rows_of
 
@@ -19,3 +20,26 @@ def test_origins_are_not_broadcast_once_per_cube(table, capsys):
     pairs = pairs_within(origins, sites, 30).select("lon", "site_lon")
     assert "Broadcast" not in _executed_plan(pairs, capsys)
     assert rows_of(pairs) == [(10.0, 10.1)]
+
+
+def test_corrections_are_not_repeated_for_every_salt_of_their_zip(spark, monkeypatch):
+    locality = ["'TX' AS state", "'ASH' AS city"]
+    # Fifty offices have one agency each, and one more holds all the others.
+    address = "concat('#', least(id, 50), ' ELM ST') AS address"
+    listed = spark.range(5000).selectExpr("id AS ccn", *locality, "'11111' AS zip", address)
+    rules = spark.range(0, 51, 2).selectExpr(
+        "id AS rule_id",
+        *locality,
+        "concat('#', id, ' ELM') AS address_text",
+        "'11111' AS zip_from",
+        "'22222' AS zip_to",
+    )
+    agencies, joined, join = materialize(listed), [], type(listed).join
+    crowded = postal.crowded_zips(agencies)
+    monkeypatch.setattr(type(listed), "join", lambda *args: joined.append(args[1]) or join(*args))
+    corrected = postal.correct_zips(agencies, materialize(rules), crowded, stored=True)
+    assert list(crowded.salts.values()) == [10]
+    assert joined[-1].count() == 25 + 10
+    assert rows_of(corrected, "ccn", "zip5", "rule_id") == [
+        (n, "11111", None) if min(n, 50) % 2 else (n, "22222", min(n, 50)) for n in range(5000)
+    ]
