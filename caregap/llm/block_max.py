@@ -14,6 +14,10 @@ class SparseVector(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
 
+    def split(self, chosen: np.ndarray) -> tuple["SparseVector", "SparseVector"]:
+        """The entries that a mask marks, and the others."""
+        return tuple(SparseVector(self.terms[own], self.weights[own]) for own in (chosen, ~chosen))
+
 
 class BlockMaxIndex:
     """Posting lists cut into blocks of consecutive rows, each with its largest weight.
@@ -38,21 +42,30 @@ class BlockMaxIndex:
         self._run_maxima = np.maximum.reduceat(self._weights, starts)
         self._term_bounds = np.searchsorted(run_terms, np.arange(n_terms + 1))
 
-    def top(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and scores of the ``k`` best rows above 0; ties go to lower numbers."""
+    def top(
+        self, query: SparseVector, k: int, head_start: Sequence[float] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and scores of the ``k`` best rows above 0; ties go to lower numbers.
+
+        ``head_start`` is what each row has scored on terms outside this index.
+        """
+        ahead = np.zeros((self._n_blocks, self._block_size))
+        ahead.ravel()[: len(head_start)] = head_start
         runs, factors = _expand(self._term_bounds, query.terms, query.weights)
         run_blocks = self._run_blocks[runs]
         bounds = np.bincount(run_blocks, factors * self._run_maxima[runs], self._n_blocks)
-        queue = np.argsort(-bounds, kind="stable")
+        bounds = bounds + ahead.max(axis=1)
+        queue = np.argsort(-bounds)
         turns = np.argsort(queue)[run_blocks]
         rows, scores = np.empty(0, np.int64), np.empty(0)
         done, hopeful = 0, np.count_nonzero(bounds)
         while done < hopeful:
-            until = min(hopeful, 4 * done + 4)
+            until = min(hopeful, 4 * done + k)
             due = (turns >= done) & (turns < until)
             postings, origins = _expand(self._run_bounds, runs[due], np.flatnonzero(due))
             cells = (turns[origins] - done) * self._block_size + self._places[postings]
-            totals = np.bincount(cells, factors[origins] * self._weights[postings])
+            totals = ahead[queue[done:until]].ravel()
+            totals += np.bincount(cells, factors[origins] * self._weights[postings], len(totals))
             found = np.flatnonzero(totals >= scores[-1] if len(scores) == k else totals)
             turn, place = np.divmod(found, self._block_size)
             rows = np.append(rows, queue[done + turn] * self._block_size + place)

@@ -3,13 +3,15 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 
 from caregap.llm import queries
 from caregap.llm.block_max import BlockMaxIndex, SparseVector
-from caregap.llm.toxicity import ToxicityModel, terms_of
+from caregap.llm.dot_products import DotProducts
+from caregap.llm.toxicity import EMPHASIS, ToxicityModel, terms_of
 from tests.llm.corpora import DOCUMENTS, bag, prose
 
 LABELS = "doc_id long, toxic int"
@@ -48,6 +50,27 @@ def test_the_index_finds_the_exact_best_rows(block_size):
         assert (found.tolist(), scores.tolist()) == (best, products[best].tolist())
 
 
+@pytest.mark.parametrize("dense_terms", [0, 3, 20])
+def test_the_best_rows_count_the_terms_outside_the_index(dense_terms):
+    draw = np.random.default_rng(dense_terms)
+    dense = draw.integers(1, 4, (300, 12)) * (draw.random((300, 12)) < 0.2) / 4
+    rows = [SparseVector(np.flatnonzero(row), row[row > 0]) for row in dense]
+    inside, outside = zip(*(row.split(row.terms < 4) for row in rows), strict=True)
+    index, head_starts = BlockMaxIndex(inside, 4, 4), DotProducts(outside, 12, dense_terms)
+    for query, ahead, sums in zip(inside, head_starts.of(outside), dense @ dense.T, strict=True):
+        best = sorted(np.flatnonzero(sums), key=(-sums).__getitem__)[:7]
+        found, scores = index.top(query, 7, ahead)
+        assert (found.tolist(), scores.tolist()) == (best, sums[best].tolist())
+
+
+def test_a_text_of_ordinary_words_finds_the_example_that_it_quotes(model, table):
+    words = {word for doc_id in range(300) for word in prose(doc_id + 100, 40).split()}
+    assert words <= set(model.terms)
+    quotes = table(DOCUMENTS, [(doc_id, prose(doc_id + 100, 20)) for doc_id in (2, 3, 4)])
+    nearest = model.score(quotes).selectExpr("doc_id", "get(evidence, 0).doc_id")
+    assert bag(nearest) == {(2, 2): 1, (3, 3): 1, (4, 4): 1}
+
+
 def test_unlabelled_texts_are_told_apart(model, corpus):
     rows = model.score(corpus.where("doc_id >= 300")).collect()
     assert all(row.score > 0.9 if row.doc_id % 5 == 0 else row.score < 0.1 for row in rows)
@@ -57,7 +80,10 @@ def test_unlabelled_texts_are_told_apart(model, corpus):
 def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(model, corpus):
     counts = [Counter(terms_of(labelled_text(doc_id))) for doc_id in range(400)]
     idf = {term: 1 + math.log(401 / (1 + sum(term in c for c in counts))) for term in model.terms}
+    for term in model.terms[: model.examples.n_telling]:
+        idf[term] *= EMPHASIS
 
+    @cache
     def vector(doc_id: int) -> np.ndarray:
         own = counts[doc_id]
         weights = np.array([own[term] and (1 + math.log(own[term])) * idf[term] for term in idf])
@@ -81,7 +107,13 @@ def test_a_new_inflection_is_toxic_and_the_harmless_word_it_begins_with_is_not(t
 def test_odd_rows_are_scored_and_kept(model, odd_docs, no_docs):
     rows = model.score(odd_docs).collect()
     assert len(rows) == odd_docs.count()
-    assert all(0 < row.score < 0.1 and row.evidence == [] for row in rows)
+    known = set(model.terms)
+    examples = [known.intersection(terms_of(labelled_text(doc_id))) for doc_id in range(300)]
+    for row in rows:
+        own = set(terms_of(row.text or ""))
+        sharing = {doc_id for doc_id, terms in enumerate(examples) if terms & own}
+        assert 0 < row.score < 0.1 and len(row.evidence) == min(15, len(sharing))
+        assert {e.doc_id for e in row.evidence} <= sharing
     assert bag(model.drop_toxic(odd_docs)) == bag(odd_docs)
     assert model.score(no_docs).count() == 0
 
