@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregap.llm.documents import digest, packed, stored, unpacked
-from caregap.operators.joins import SaltedKey, lookup_join
+from caregap.operators.joins import HOT_KEY_ROWS, SaltedKey, lookup_join
 from caregap.operators.ranking import ascending, first_per_key, number_rows
+from caregap.sources.files import escape_glob
 
 
 def interleave(docs: DataFrame, shards: int, stratum: str = "source", seed: int = 0) -> DataFrame:
@@ -28,7 +29,7 @@ def interleave(docs: DataFrame, shards: int, stratum: str = "source", seed: int
     strata = F.struct(F.col("row")[stratum].alias("value")).alias("stratum")
     distinct = stored(rows.groupBy("key", strata, "row.doc_id").count())
     sizes = stored(distinct.groupBy("stratum").agg(F.sum("count").alias("size")))
-    total = sizes.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    total, most_copies = (n or 0 for n in distinct.agg(F.sum("count"), F.max("count")).first())
 
     drawn = distinct.selectExpr("*", "explode(sequence(1L, count)) AS copy").select(
         "stratum", F.xxhash64(F.lit(seed), "doc_id", "copy").alias("draw"), "key", "copy"
@@ -45,14 +46,21 @@ def interleave(docs: DataFrame, shards: int, stratum: str = "source", seed: int
         .selectExpr("*", f"place * {shards} DIV {total} AS shard")
         .selectExpr("*", f"place - (shard * {total} + {shards - 1}) DIV {shards} AS slot")
     )
-    placed = lookup_join(places, first_per_key(rows, ["key"], ascending("key")), ["key"])
+    originals = first_per_key(rows, ["key"], ascending("key")).hint("merge")
+    # Only a row with very many copies is worth the second shuffle of the texts that splits it.
+    if most_copies >= HOT_KEY_ROWS:
+        placed = lookup_join(places, originals, ["key"])
+    else:
+        placed = places.join(originals, "key", "left")
     return unpacked(placed, {"shard": F.col("shard").cast("int"), "slot": F.col("slot")})
 
 
-def write_shards(placed: DataFrame, folder: str) -> None:
+def write_shards(placed: DataFrame, folder: str) -> DataFrame:
     """Write the result of :func:`interleave` as Parquet to a new folder, a subfolder per shard.
 
-    A shard is written by many tasks. Its files, taken by name, are in slot order.
+    A shard is written by many tasks. Its files, taken by name, are in slot order. Returns the rows
+    as read from those files. ``placed`` is read twice, so it should be stored.
     """
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
+    return placed.sparkSession.read.schema(placed.schema).parquet(escape_glob(folder))

@@ -1,12 +1,14 @@
 """Stratified shards: even, gapless, mixed like the corpus and reproducible."""
 
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from caregap.llm import queries
 from caregap.llm.sharding import interleave, write_shards
-from tests.llm.corpora import bag
+from tests.llm.corpora import bag, prose
 
 MIXTURE = {"web": 1500, "books": 333, None: 160, "rare": 9}
 
@@ -59,3 +61,21 @@ def test_the_query_places_the_whole_sample(spark, sample_folder):
     docs = queries.read_table(spark, sample_folder, "documents").collect()
     assert_even_and_gapless(rows, queries.SHARDS)
     assert {r.doc_id: r.size for r in rows} == {d.doc_id: len(d.text.encode()) + 1 for d in docs}
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_the_query_writes_whole_texts_and_describes_the_files(
+    spark, table, tmp_path, monkeypatch, count
+):
+    docs = [(i, prose(i, i - 1) if i else None, f"source {i % 3}") for i in range(count)]
+    given = table("doc_id long, text string, source string", docs)
+    given.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "scratch_folder", lambda _: str(tmp_path))
+    result = queries.stratified_shards(spark, str(tmp_path))
+    written = pq.read_table(tmp_path / "shards").to_pylist()
+    assert sorted((row["doc_id"], row["text"], row["source"]) for row in written) == docs
+    data = [(row["text"] or "").encode() for row in written]
+    assert bag(result, "doc_id", "shard", "slot", "size", "text_crc32") == Counter(
+        (row["doc_id"], row["shard"], row["slot"], len(own) + 1, zlib.crc32(own))
+        for row, own in zip(written, data, strict=True)
+    )
