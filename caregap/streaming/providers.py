@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caregap.functions.dates import utc_date
 from caregap.operators.columns import stack, sum_by, text_columns
+from caregap.operators.joins import shuffled_if_long
 from caregap.operators.ranking import ascending, first_per_key
 from caregap.plans import ingest, supply, uploads
 from caregap.registries import AGENCIES, FACILITIES, LISTING_DETAILS, LISTING_KEY, REGISTRIES
@@ -109,6 +110,8 @@ class SupplyCounter(StreamJob):
 
     def prepare(self) -> None:
         self.study.store("zip_lookup", "name_lookup")
+        self.study.zip_lookup = shuffled_if_long(self.study.zip_lookup)
+        self.study.name_lookup = shuffled_if_long(self.study.name_lookup)
 
     def source(self) -> DataFrame:
         return stack(

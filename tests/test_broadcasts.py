@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from caregap import Study
+from caregap.operators import joins
 from caregap.operators.nearest import pairs_within
 from caregap.plans import postal
 from caregap.session import materialize
+from caregap.streaming.providers import SupplyCounter
+from tests import small_world
 from tests.expected import rows_of
 
 
@@ -43,3 +47,12 @@ def test_corrections_are_not_repeated_for_every_salt_of_their_zip(spark, monkeyp
     assert rows_of(corrected, "ccn", "zip5", "rule_id") == [
         (n, "11111", None) if min(n, 50) % 2 else (n, "22222", min(n, 50)) for n in range(5000)
     ]
+
+
+def test_the_supply_stream_does_not_broadcast_long_lookups(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 2)
+    study = Study.of(spark, small_world.write(tmp_path / "inputs"))
+    SupplyCounter(study, str(tmp_path / "job")).prepare()
+    rows = spark.range(1).selectExpr("if(id = 0, 'TX', 'OK') AS state")
+    for lookup in (study.zip_lookup, study.name_lookup):
+        assert "Broadcast" not in _executed_plan(joins.lookup_join(rows, lookup, ["state"]), capsys)
