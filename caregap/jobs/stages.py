@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from caregap.jobs.caches import PopulationCache, ZipCache
 from caregap.operators.columns import stack
-from caregap.operators.joins import SaltedKey
+from caregap.operators.joins import SaltedKey, shuffled_if_long
 from caregap.operators.ranking import largest_first
 from caregap.plans import charts, maps, names, population, postal, quality, rankings, supply, tiers
 from caregap.plans.study import NAME_INPUTS, ZIP_INPUTS, Study
@@ -120,7 +120,8 @@ def place_and_cache(
 
     def look_up() -> DataFrame:
         store_sources()
-        return materialize(postal.zip_lookup(study.dominant_overlaps, cached, study.fresh_zips))
+        counties = postal.zip_lookup(study.dominant_overlaps, cached, study.fresh_zips)
+        return shuffled_if_long(materialize(counties))
 
     (crowded, corrected), lookup = concurrently(study.inputs.spark, correct, look_up)
     dominant, fresh = study.dominant_overlaps, study.fresh_zips

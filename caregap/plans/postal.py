@@ -135,7 +135,8 @@ def known_zips(dominant: DataFrame, cached: DataFrame) -> DataFrame:
 
 def unresolved_zips(corrected: DataFrame, known: DataFrame) -> DataFrame:
     """The ZIPs that must be sent to the lookup service, with the agencies waiting for each."""
-    return agencies_per_zip(corrected).join(known, ZIP_KEY, "left_anti")
+    # Both sides have about a row per ZIP, so a broadcast would cost much memory and save little.
+    return agencies_per_zip(corrected).join(known.hint("merge"), ZIP_KEY, "left_anti")
 
 
 def new_cache_entries(unresolved: DataFrame, fresh: DataFrame) -> DataFrame:

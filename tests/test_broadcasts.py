@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from caregap import Study
+from caregap.jobs import releases
 from caregap.operators import joins
 from caregap.operators.nearest import pairs_within
 from caregap.plans import postal
 from caregap.session import materialize
+from caregap.sources.outputs import Outputs
 from caregap.streaming.providers import SupplyCounter
 from tests import small_world
 from tests.expected import rows_of
@@ -56,3 +58,16 @@ def test_the_supply_stream_does_not_broadcast_long_lookups(spark, tmp_path, monk
     rows = spark.range(1).selectExpr("if(id = 0, 'TX', 'OK') AS state")
     for lookup in (study.zip_lookup, study.name_lookup):
         assert "Broadcast" not in _executed_plan(joins.lookup_join(rows, lookup, ["state"]), capsys)
+
+
+def test_a_release_does_not_broadcast_long_lists_of_zips(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 2)
+    used, place = [], postal.place_by_zip
+    monkeypatch.setattr(postal, "place_by_zip", lambda *args: used.append(args[1]) or place(*args))
+    feed = [small_world.agency("1", "Alpha", "22222")]
+    study = Study.of(spark, small_world.write(tmp_path / "inputs", agency_feed=feed))
+    placed = releases.place_each_release(study, Outputs(spark, str(tmp_path / "outputs")))
+    assert rows_of(placed, "ccn", "county_geoid") == [("1", small_world.BIRCH)]
+    (lookup,), zips = used, placed.select("state", "zip5")
+    assert "Broadcast" not in _executed_plan(place(zips, lookup), capsys)
+    assert "Broadcast" not in _executed_plan(postal.unresolved_zips(zips, zips), capsys)
