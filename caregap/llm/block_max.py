@@ -7,6 +7,8 @@ import numpy as np
 
 BLOCK_SIZE = 32
 
+_LEAST_SCORE = np.nextafter(0, 1)
+
 
 class SparseVector(NamedTuple):
     """Ascending term numbers and their positive weights."""
@@ -51,14 +53,19 @@ class BlockMaxIndex:
         """
         ahead = np.zeros((self._n_blocks, self._block_size))
         ahead.ravel()[: len(head_start)] = head_start
+        bounds = np.maximum.reduceat(ahead.ravel(), np.arange(0, ahead.size, self._block_size))
+        # Each block has a row that scores at least its best head start, so k rows reach the floor.
+        floor = max(np.partition(bounds, -k)[-k] if k <= len(bounds) else 0, _LEAST_SCORE)
+        if not len(query.terms):
+            rows = np.flatnonzero(ahead.ravel() >= floor)
+            return _best(rows, ahead.ravel()[rows], k)
         runs, factors = _expand(self._term_bounds, query.terms, query.weights)
         run_blocks = self._run_blocks[runs]
-        bounds = np.bincount(run_blocks, factors * self._run_maxima[runs], self._n_blocks)
-        bounds = bounds + ahead.max(axis=1)
+        bounds += np.bincount(run_blocks, factors * self._run_maxima[runs], self._n_blocks)
         queue = np.argsort(-bounds)
         turns = np.argsort(queue)[run_blocks]
         rows, scores = np.empty(0, np.int64), np.empty(0)
-        done, hopeful = 0, np.count_nonzero(bounds)
+        done, hopeful = 0, np.count_nonzero(bounds >= floor)
         while done < hopeful:
             until = min(hopeful, 4 * done + k)
             due = (turns >= done) & (turns < until)
@@ -66,17 +73,22 @@ class BlockMaxIndex:
             cells = (turns[origins] - done) * self._block_size + self._places[postings]
             totals = ahead[queue[done:until]].ravel()
             totals += np.bincount(cells, factors[origins] * self._weights[postings], len(totals))
-            found = np.flatnonzero(totals >= scores[-1] if len(scores) == k else totals)
+            found = np.flatnonzero(totals >= floor)
             turn, place = np.divmod(found, self._block_size)
             rows = np.append(rows, queue[done + turn] * self._block_size + place)
             scores = np.append(scores, totals[found])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores, done = rows[best], scores[best], until
+            (rows, scores), done = _best(rows, scores, k), until
             if len(scores) == k:
-                hopeful = np.count_nonzero(bounds >= scores[-1])
+                floor = scores[-1]
+                hopeful = np.count_nonzero(bounds >= floor)
         return rows, scores
 
 
+def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    chosen = np.lexsort((rows, -scores))[:k]
+    return rows[chosen], scores[chosen]
+
+
 def _expand(bounds: np.ndarray, chosen: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]:
     """All positions in the ``chosen`` ranges between ``bounds``, each with its range's tag."""
     starts = bounds[chosen]

@@ -5,8 +5,10 @@ from functools import cached_property
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 
 from caregap.llm.block_max import SparseVector
+from caregap.llm.workers import cut, flatten
 
 DENSE_TERMS = 192
 
@@ -50,17 +52,22 @@ class DotProducts:
                 own[self._lines[dense.terms]] = dense.weights
             for products, (_, listed) in zip(factors @ self._dense, parts, strict=True):
                 if len(listed.terms):
-                    products += self._from_lists(listed)
+                    self._add_lists(listed, products)
                 yield products
 
     @cached_property
     def _dense(self) -> np.ndarray:
         return self._frequent.astype(np.float64)
 
-    def _from_lists(self, query: SparseVector) -> np.ndarray:
-        starts, stops = self._bounds[query.terms], self._bounds[query.terms + 1]
-        lists = list(map(slice, starts.tolist(), stops.tolist()))
-        rows = np.concatenate([self._rows[own] for own in lists])
-        shares = np.concatenate([self._weights[own] for own in lists]).astype(np.float64)
-        shares *= np.repeat(query.weights, stops - starts)
-        return np.bincount(rows, shares, self._dense.shape[1])
+    @cached_property
+    def _lists(self) -> list[pa.LargeBinaryArray]:
+        """Each term's rows and its weights as one value, uncopied, for Arrow to gather at once."""
+        bounds = self._bounds.astype(np.int64)
+        return [cut(a.view(np.uint8), bounds * a.itemsize) for a in (self._rows, self._weights)]
+
+    def _add_lists(self, query: SparseVector, products: np.ndarray) -> None:
+        terms = pa.array(query.terms)
+        rows, weights = (flatten(lists.take(terms))[0] for lists in self._lists)
+        shares = np.repeat(query.weights, self._bounds[query.terms + 1] - self._bounds[query.terms])
+        shares *= weights.view(np.float32)
+        np.add.at(products, rows.view(self._rows.dtype).astype(np.intp), shares)

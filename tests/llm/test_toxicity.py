@@ -1,17 +1,21 @@
 """The block-max index against scoring every row, and the classifier on held-out labels."""
 
 import math
+import pickle
 import random
+import sys
 from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from caregap.llm import queries
 from caregap.llm.block_max import BlockMaxIndex, SparseVector
 from caregap.llm.dot_products import DotProducts
 from caregap.llm.toxicity import EMPHASIS, ToxicityModel, terms_of
+from caregap.llm.vocabulary import Vocabulary
 from tests.llm.corpora import DOCUMENTS, bag, prose
 
 LABELS = "doc_id long, toxic int"
@@ -63,6 +67,29 @@ def test_the_best_rows_count_the_terms_outside_the_index(dense_terms):
         assert (found.tolist(), scores.tolist()) == (best, sums[best].tolist())
 
 
+@pytest.mark.parametrize("step", [1, 3, 1000])
+def test_a_vocabulary_counts_the_words_and_stems_that_it_knows(step):
+    # Made up for the test, the broken UTF-8 included.
+    made_up = ["", "Grobniks, grob GROBNIK_s grobniks", "ΟΔΟΣ.Α İris—Éclair’s", "…", "字句 𝒜𝒷𝒸𝒹😀x9"]
+    texts = [text.encode() for text in made_up] + [b"grob\xffnik\xc3", prose(1, 50).encode(), b""]
+    expected = [Counter(terms_of(text.decode(errors="replace"))) for text in texts]
+    known = sorted(set().union(*expected))[step - 1 :: step]
+    bounds, numbers, counts = Vocabulary(pa.array(known, pa.string())).tally(pa.array(texts))
+    for own, start, stop in zip(expected, bounds[:-1], bounds[1:], strict=True):
+        found = list(zip(numbers[start:stop], counts[start:stop], strict=True))
+        assert found == [(number, own[term]) for number, term in enumerate(known) if term in own]
+
+
+def test_a_worker_holds_no_python_object_per_term(table):
+    texts = [(i, " ".join(f"w{i}x{n}" for n in range(1000))) for i in range(20)]
+    docs = table(DOCUMENTS, texts)
+    sent = pickle.dumps(ToxicityModel.fit(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic")))
+    before = sys.getallocatedblocks()
+    received = pickle.loads(sent)
+    assert sys.getallocatedblocks() - before < 2000
+    assert len(received.terms) == 20_000
+
+
 def test_a_text_of_ordinary_words_finds_the_example_that_it_quotes(model, table):
     words = {word for doc_id in range(300) for word in prose(doc_id + 100, 40).split()}
     assert words <= set(model.terms)
