@@ -148,7 +148,7 @@ def forecast_demand(
         )
     )
     return (
-        rates.join(growth, "county_geoid", "left")
+        rates.join(growth.hint("merge"), "county_geoid", "left")
         .fillna(0, ["n_vintages"])
         .select(
             *COUNTY_KEY,

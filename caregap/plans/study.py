@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregap.operators.columns import empty_table, stack
-from caregap.operators.joins import SaltedKey
+from caregap.operators.joins import SaltedKey, shuffled_if_long
 from caregap.plans import ingest, names, population, postal, supply, tiers, zip_sources
 from caregap.registries import AGENCIES, FACILITIES, REGISTRIES, Registry
-from caregap.session import map_concurrently, materialize
+from caregap.session import concurrently, map_concurrently, materialize
 from caregap.settings import Settings
 from caregap.sources.inputs import Inputs
 
@@ -44,6 +44,21 @@ class Study:
 
         map_concurrently(self.inputs.spark, replace, tables)
 
+    @cached_property
+    def _is_small(self) -> bool:
+        return self.inputs.are_small(*ZIP_INPUTS, "zip_lookup_responses")
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        """A step of the study, computed now unless all ZIP lookups are small.
+
+        The driver holds a plan's broadcasts until its last stage ends, and a new copy of the plan
+        for every shuffle in it. A large study therefore runs as several short plans.
+        """
+        return rows if self._is_small else materialize(rows)
+
+    def _staged_lookup(self, lookup: DataFrame) -> DataFrame:
+        return lookup if self._is_small else shuffled_if_long(materialize(lookup))
+
     @property
     def states(self) -> DataFrame:
         """The states under study."""
@@ -155,7 +170,7 @@ class Study:
 
         Where the lookups are broadcast no agency is shuffled by ZIP, and nothing is counted.
         """
-        if self.inputs.are_small(*ZIP_INPUTS, "zip_lookup_responses"):
+        if self._is_small:
             return postal.UNCROWDED
         return postal.crowded_zips(self.cleaned(AGENCIES))
 
@@ -194,12 +209,23 @@ class Study:
         """
         agencies = ingest.one_row_per_provider(agency_rows, AGENCIES.for_placement(), per)
         facilities = ingest.one_row_per_provider(facility_rows, FACILITIES.for_placement(), per)
-        per_zip = supply.tally(self.correct(agencies, self.crowded_zips), *per, "zip5")
+        per_zip, zip_lookup, per_name, name_lookup = concurrently(
+            self.inputs.spark,
+            lambda: self._tally_by_zip(agencies, *per),
+            lambda: self._staged_lookup(self.zip_lookup),
+            lambda: self._staged(supply.tally(facilities, *per, "county_raw")),
+            lambda: self._staged_lookup(self.name_lookup),
+        )
         tallies = supply.stack_providers(
-            postal.place_by_zip(per_zip, self.zip_lookup),
-            names.resolve_names(supply.tally(facilities, *per, "county_raw"), self.name_lookup),
+            postal.place_by_zip(per_zip, zip_lookup), names.resolve_names(per_name, name_lookup)
         )
-        return supply.count_providers(tallies, per, "weight")
+        return self._staged(supply.count_providers(tallies, per, "weight"))
+
+    def _tally_by_zip(self, agencies: DataFrame, *per: str) -> DataFrame:
+        agencies = self._staged(agencies)
+        crowded = postal.UNCROWDED if self._is_small else postal.crowded_zips(agencies)
+        corrected = self.correct(agencies, crowded, stored=not self._is_small)
+        return self._staged(supply.tally(corrected, *per, "zip5"))
 
     @cached_property
     def providers(self) -> DataFrame:

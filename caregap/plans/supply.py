@@ -94,9 +94,10 @@ def county_rates(
     require_columns(supply, [*COUNTY_KEY, *_COUNTS], "The supply table")
     residents = population.select("county_geoid", "total_pop", "pop_65p")
     older = F.col("pop_65p")
+    # Each side has about a row per county, so a broadcast would cost much memory and save little.
     return (
-        counties.join(residents, "county_geoid", "left")
-        .join(supply, ["county_geoid", "state", *per], "left")
+        counties.join(residents.hint("merge"), "county_geoid", "left")
+        .join(supply.hint("merge"), ["county_geoid", "state", *per], "left")
         .select(*per, *COUNTY_KEY, "county_name", "total_pop", "pop_65p", *_COUNTS)
         .fillna(0, _COUNTS)
         .withColumns({rate: rate_per_population(F.col(n), older) for n, rate in RATE_OF.items()})

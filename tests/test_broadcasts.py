@@ -1,13 +1,17 @@
 """Tables that grow with the providers or ZIPs must stay off the driver, however small they look."""
 
+import re
+
+import pytest
 from pyspark.sql import DataFrame
 
 from caregap import Study
 from caregap.jobs import releases
 from caregap.operators import joins
 from caregap.operators.nearest import pairs_within
-from caregap.plans import postal
+from caregap.plans import access, audits, charts, maps, models, postal
 from caregap.session import materialize
+from caregap.sources.inputs import Inputs
 from caregap.sources.outputs import Outputs
 from caregap.streaming.providers import SupplyCounter
 from tests import small_world
@@ -20,6 +24,28 @@ def _executed_plan(frame: DataFrame, capsys) -> str:
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
+def _broadcast_keys(frame: DataFrame, capsys) -> set[str]:
+    broadcast = re.findall("BroadcastHashJoin.*", _executed_plan(frame, capsys))
+    return set(re.findall(r"(\w+)#", " ".join(broadcast)))
+
+
+class LargeInputs(Inputs):
+    """Tables that are treated as large, whatever their size."""
+
+    def are_small(self, *names: str) -> bool:
+        return False
+
+
+@pytest.fixture(scope="module")
+def world(spark, tmp_path_factory) -> str:
+    return small_world.write(tmp_path_factory.mktemp("world"))
+
+
+@pytest.fixture(scope="module")
+def large(spark, world) -> Study:
+    return Study(LargeInputs(spark, world))
+
+
 def test_origins_are_not_broadcast_once_per_cube(table, capsys):
     origins = materialize(table("lon double, lat double", [(10.0, 50.0), (20.0, 50.0)]))
     sites = materialize(table("site_lon double, site_lat double", [(10.1, 50.0), (15.0, 50.0)]))
@@ -71,3 +97,11 @@ def test_a_release_does_not_broadcast_long_lists_of_zips(spark, tmp_path, monkey
     (lookup,), zips = used, placed.select("state", "zip5")
     assert "Broadcast" not in _executed_plan(place(zips, lookup), capsys)
     assert "Broadcast" not in _executed_plan(postal.unresolved_zips(zips, zips), capsys)
+
+
+def test_a_large_forecast_starts_from_stored_supply_and_broadcasts_no_counties(large, capsys):
+    forecast = models.forecast_demand(large.rates, large.population)
+    assert not [file for file in forecast.inputFiles() if "_feed" in file]
+    assert "county_geoid" not in _broadcast_keys(forecast, capsys)
+    providers = dict(rows_of(forecast, "county_geoid", "providers_total"))
+    assert providers == dict(zip(small_world.COUNTIES, (4, 3, 1, 0, 0, 0), strict=True))
