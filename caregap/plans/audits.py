@@ -169,11 +169,12 @@ def orphan_codes(
         ]
     )
     is_padded_form = F.col("padded_geoid") == pad_code("county_geoid", width)
+    # Codes compress so well that Spark would take a list of millions for small, and broadcast it.
     return (
         mentions.groupBy("source", "county_geoid")
         .agg(F.sum("n").alias("n"))
-        .join(listed, "county_geoid", "left_anti")
-        .join(listed.toDF("padded_geoid"), is_padded_form, "left")
+        .join(listed.hint("merge"), "county_geoid", "left_anti")
+        .join(listed.toDF("padded_geoid").hint("merge"), is_padded_form, "left")
         .select("source", "county_geoid", "n", "padded_geoid")
     )
 

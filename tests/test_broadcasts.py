@@ -105,3 +105,10 @@ def test_a_large_forecast_starts_from_stored_supply_and_broadcasts_no_counties(l
     assert "county_geoid" not in _broadcast_keys(forecast, capsys)
     providers = dict(rows_of(forecast, "county_geoid", "providers_total"))
     assert providers == dict(zip(small_world.COUNTIES, (4, 3, 1, 0, 0, 0), strict=True))
+
+
+def test_the_search_for_orphan_codes_does_not_broadcast_the_county_list(large, capsys):
+    listed, population = large.inputs["county_codes"], large.inputs["county_population"]
+    orphans = audits.orphan_codes(listed, large.supply, population, large.shapes, 7)
+    assert not _broadcast_keys(orphans, capsys)
+    assert rows_of(orphans) == [("population", "4800099", 1, None)]
