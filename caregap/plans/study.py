@@ -174,6 +174,11 @@ class Study:
             return postal.UNCROWDED
         return postal.crowded_zips(self.cleaned(AGENCIES))
 
+    @cached_property
+    def _rules(self) -> DataFrame:
+        rules = self.inputs["zip_overrides"]
+        return rules if self.inputs.are_small("zip_overrides") else shuffled_if_long(rules)
+
     @cached_property
     def corrected_agencies(self) -> DataFrame:
         """The agencies after the manual ZIP corrections."""
@@ -187,8 +192,8 @@ class Study:
 
     def correct(self, agencies: DataFrame, crowded: SaltedKey, stored: bool = False) -> DataFrame:
         """Apply the manual ZIP corrections to any clean agencies."""
-        rules, as_patterns = self.inputs["zip_overrides"], self.settings.override_patterns
-        return postal.correct_zips(agencies, rules, crowded, stored, as_patterns)
+        as_patterns = self.settings.override_patterns
+        return postal.correct_zips(agencies, self._rules, crowded, stored, as_patterns)
 
     def place_agencies(self, agencies: DataFrame) -> DataFrame:
         """Correct and place any clean, stored agencies."""

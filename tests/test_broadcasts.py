@@ -112,3 +112,11 @@ def test_the_search_for_orphan_codes_does_not_broadcast_the_county_list(large, c
     orphans = audits.orphan_codes(listed, large.supply, population, large.shapes, 7)
     assert not _broadcast_keys(orphans, capsys)
     assert rows_of(orphans) == [("population", "4800099", 1, None)]
+
+
+def test_a_long_list_of_zip_corrections_is_not_broadcast(spark, world, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 1)
+    study = Study(LargeInputs(spark, world))
+    corrected = study.correct(study.agencies, postal.UNCROWDED)
+    assert "address_text" not in _broadcast_keys(corrected, capsys)
+    assert rows_of(corrected.where("rule_id IS NOT NULL"), "ccn", "zip5") == [("3", "22222")]
