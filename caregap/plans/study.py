@@ -182,7 +182,8 @@ class Study:
     @cached_property
     def corrected_agencies(self) -> DataFrame:
         """The agencies after the manual ZIP corrections."""
-        return self.correct(self.agencies, self.crowded_zips)
+        agencies = self._staged(self.agencies)
+        return self.correct(agencies, self.crowded_zips, stored=not self._is_small)
 
     @cached_property
     def placed_agencies(self) -> DataFrame:

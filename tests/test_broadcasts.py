@@ -120,3 +120,9 @@ def test_a_long_list_of_zip_corrections_is_not_broadcast(spark, world, monkeypat
     corrected = study.correct(study.agencies, postal.UNCROWDED)
     assert "address_text" not in _broadcast_keys(corrected, capsys)
     assert rows_of(corrected.where("rule_id IS NOT NULL"), "ccn", "zip5") == [("3", "22222")]
+
+
+def test_a_large_study_corrects_stored_agencies(large):
+    corrected = large.corrected_agencies
+    assert not [file for file in corrected.inputFiles() if re.search("_feed|_overrides", file)]
+    assert rows_of(corrected.where("rule_id IS NOT NULL"), "ccn", "zip5") == [("3", "22222")]
