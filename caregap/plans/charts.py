@@ -163,8 +163,10 @@ def figures_drawn(
     metrics: DataFrame, shapes: DataFrame, limits: DataFrame, agencies: DataFrame
 ) -> DataFrame:
     """A ``state`` and ``figure`` for everything that some figure shows."""
+    # Both sides have a row per county, however small their few columns look on disk.
+    outlined = shapes.selectExpr("geoid AS county_geoid").hint("merge")
     shown = {
-        "tier_map": metrics.join(shapes.selectExpr("geoid AS county_geoid"), "county_geoid"),
+        "tier_map": metrics.join(outlined, "county_geoid"),
         "scatter": scatter_points(metrics, limits),
         "eligibility": metrics,
         "zero_provider": metrics.where("zero_provider_eligible"),

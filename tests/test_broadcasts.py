@@ -126,3 +126,10 @@ def test_a_large_study_corrects_stored_agencies(large):
     corrected = large.corrected_agencies
     assert not [file for file in corrected.inputFiles() if re.search("_feed|_overrides", file)]
     assert rows_of(corrected.where("rule_id IS NOT NULL"), "ccn", "zip5") == [("3", "22222")]
+
+
+def test_listing_the_figures_broadcasts_no_counties(large, capsys):
+    limits = materialize(charts.scatter_limits(large.stored_metrics))
+    drawn = charts.figures_drawn(large.stored_metrics, large.shapes, limits, large.agencies)
+    assert "county_geoid" not in _broadcast_keys(drawn, capsys)
+    assert drawn.where("figure = 'tier_map'").count() == 6
