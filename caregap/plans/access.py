@@ -212,6 +212,6 @@ def borders_to_capacity(metrics: DataFrame, borders: DataFrame) -> DataFrame:
     reached = nearest_sources(borders.select("geoid_a", "geoid_b"), supplied).selectExpr(
         "node AS county_geoid", "hops", "source AS nearest_geoid"
     )
-    return metrics.join(reached, "county_geoid", "left").select(
+    return metrics.join(reached.hint("merge"), "county_geoid", "left").select(
         "state", "county_geoid", "tier", "hops", "nearest_geoid"
     )

@@ -133,3 +133,10 @@ def test_listing_the_figures_broadcasts_no_counties(large, capsys):
     drawn = charts.figures_drawn(large.stored_metrics, large.shapes, limits, large.agencies)
     assert "county_geoid" not in _broadcast_keys(drawn, capsys)
     assert drawn.where("figure = 'tier_map'").count() == 6
+
+
+def test_the_hops_of_all_counties_are_not_broadcast(large, capsys):
+    hops = access.borders_to_capacity(large.stored_metrics, access.adjacency(large.shapes))
+    assert not _broadcast_keys(hops, capsys)
+    expected = dict(zip(small_world.COUNTIES, (0, 0, 0, 1, 2, 3), strict=True))
+    assert dict(rows_of(hops, "county_geoid", "hops")) == expected
