@@ -128,7 +128,8 @@ def site_plan(metrics: DataFrame, borders: DataFrame) -> DataFrame:
     gaps = metrics.where(F.col("tier").isin(*GAP_TIERS)).selectExpr(
         "state", "county_geoid AS item", "pop_65p"
     )
-    sites = metrics.selectExpr("county_geoid AS site")
+    # The sites have a row per county, however small their one column looks on disk.
+    sites = metrics.selectExpr("county_geoid AS site").hint("merge")
     next_door = both_ways(borders.select("geoid_a", "geoid_b")).toDF("site", "item")
     reach = next_door.join(sites, "site", "left_semi").union(gaps.select("item", "item"))
     # Decimals add up alike in any order, so that equal gains really tie.

@@ -140,3 +140,11 @@ def test_the_hops_of_all_counties_are_not_broadcast(large, capsys):
     assert not _broadcast_keys(hops, capsys)
     expected = dict(zip(small_world.COUNTIES, (0, 0, 0, 1, 2, 3), strict=True))
     assert dict(rows_of(hops, "county_geoid", "hops")) == expected
+
+
+def test_the_possible_sites_are_not_broadcast(large, monkeypatch, capsys):
+    given, cover = [], access.greedy_cover
+    monkeypatch.setattr(access, "greedy_cover", lambda reach: given.append(reach) or cover(reach))
+    plan = access.site_plan(large.stored_metrics, access.adjacency(large.shapes))
+    assert "site" not in _broadcast_keys(given[0], capsys)
+    assert rows_of(plan, "county_geoid", "site_geoid") == [(small_world.DUNE, small_world.CEDAR)]
