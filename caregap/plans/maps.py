@@ -80,7 +80,8 @@ def overview_layer(
     Counties too small for the grid are not lost: one point per grid cell and tier marks them, with
     their number in ``n_hidden``.
     """
-    tiers = metrics.selectExpr("county_geoid AS geoid", "tier")
+    # The tiers have a row per county, however small their two columns look on disk.
+    tiers = metrics.selectExpr("county_geoid AS geoid", "tier").hint("merge")
     tiered = materialize(shapes.join(tiers, "geoid").select("tier", "geometry"))
     points = "array_join(transform(ring, v -> format_string('%.6f %.6f', v.x, v.y)), ', ')"
     outlines = merged_outlines(tiered, "tier", resolution).selectExpr(

@@ -148,3 +148,11 @@ def test_the_possible_sites_are_not_broadcast(large, monkeypatch, capsys):
     plan = access.site_plan(large.stored_metrics, access.adjacency(large.shapes))
     assert "site" not in _broadcast_keys(given[0], capsys)
     assert rows_of(plan, "county_geoid", "site_geoid") == [(small_world.DUNE, small_world.CEDAR)]
+
+
+def test_the_overview_does_not_broadcast_the_tiers(large, monkeypatch, capsys):
+    stored = []
+    monkeypatch.setattr(maps, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    maps.overview_layer(large.stored_metrics, large.shapes, large.settings.min_pop_65p)
+    assert not _broadcast_keys(stored[0], capsys)
+    assert rows_of(stored[0], "tier") == [(1,), (3,), (3,), (3,), (4,), (4,)]
