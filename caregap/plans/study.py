@@ -9,7 +9,7 @@ from caregap.operators.columns import empty_table, stack
 from caregap.operators.joins import SaltedKey, shuffled_if_long
 from caregap.plans import ingest, names, population, postal, supply, tiers, zip_sources
 from caregap.registries import AGENCIES, FACILITIES, REGISTRIES, Registry
-from caregap.session import concurrently, map_concurrently, materialize
+from caregap.session import concurrently, map_concurrently, materialize, small_tasks
 from caregap.settings import Settings
 from caregap.sources.inputs import Inputs
 
@@ -54,7 +54,12 @@ class Study:
         The driver holds a plan's broadcasts until its last stage ends, and a new copy of the plan
         for every shuffle in it. A large study therefore runs as several short plans.
         """
-        return rows if self._is_small else materialize(rows)
+        return rows if self._is_small else self._stored(rows, *FEEDS)
+
+    def _stored(self, rows: DataFrame, *sources: str) -> DataFrame:
+        """Compute ``rows`` now, in tasks that do not grow with the input tables behind them."""
+        with small_tasks(rows.sparkSession, self.inputs.size(*sources)):
+            return materialize(rows)
 
     def _staged_lookup(self, lookup: DataFrame) -> DataFrame:
         return lookup if self._is_small else shuffled_if_long(materialize(lookup))
