@@ -15,6 +15,7 @@ from caregap.sources.inputs import Inputs
 
 NAME_INPUTS = ("state_codes", "county_shapes", "county_aliases")
 ZIP_INPUTS = ("state_codes", "zcta_overlaps", "zip_lookup_cache", "zip_overrides")
+ZIP_SOURCES = (*ZIP_INPUTS, "zip_lookup_responses")
 COUNTY_INPUTS = ("state_codes", "county_codes", "county_population")
 FEEDS = tuple(registry.feed for registry in REGISTRIES)
 
@@ -46,7 +47,7 @@ class Study:
 
     @cached_property
     def _is_small(self) -> bool:
-        return self.inputs.are_small(*ZIP_INPUTS, "zip_lookup_responses")
+        return self.inputs.are_small(*ZIP_SOURCES)
 
     def _staged(self, rows: DataFrame) -> DataFrame:
         """A step of the study, computed now unless all ZIP lookups are small.
@@ -54,7 +55,7 @@ class Study:
         The driver holds a plan's broadcasts until its last stage ends, and a new copy of the plan
         for every shuffle in it. A large study therefore runs as several short plans.
         """
-        return rows if self._is_small else self._stored(rows, *FEEDS)
+        return rows if self._is_small else self._stored(rows, *FEEDS, *ZIP_SOURCES)
 
     def _stored(self, rows: DataFrame, *sources: str) -> DataFrame:
         """Compute ``rows`` now, in tasks that do not grow with the input tables behind them."""
@@ -62,7 +63,7 @@ class Study:
             return materialize(rows)
 
     def _staged_lookup(self, lookup: DataFrame) -> DataFrame:
-        return lookup if self._is_small else shuffled_if_long(materialize(lookup))
+        return lookup if self._is_small else shuffled_if_long(self._staged(lookup))
 
     @property
     def states(self) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from caregap.jobs.caches import ZipCache
 from caregap.operators.columns import stack
 from caregap.plans import postal
-from caregap.plans.study import Study
+from caregap.plans.study import ZIP_SOURCES, Study
 from caregap.queries import open_outputs
+from caregap.session import small_tasks
 
 
 def area_name_crosswalk(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -64,5 +65,7 @@ def lookup_cache_upsert(
     """Add the newly answered ZIPs to the stored cache, and return the cache as read back."""
     study, cache = Study.of(spark, input_folder), ZipCache(open_outputs(spark, output_folder))
     unresolved = postal.unresolved_zips(study.corrected_agencies, study.known_zips)
-    cache.update(stack([study.cached_zips, postal.new_cache_entries(unresolved, study.fresh_zips)]))
+    entries = stack([study.cached_zips, postal.new_cache_entries(unresolved, study.fresh_zips)])
+    with small_tasks(spark, study.inputs.size(*ZIP_SOURCES)):
+        cache.update(entries)
     return cache.read()

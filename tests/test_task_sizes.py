@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregap import Study, session
+from caregap.queries import lookups
 from tests import small_world
 from tests.expected import rows_of
 
@@ -64,3 +65,18 @@ def test_small_tasks_keep_finer_settings_and_give_the_others_back(spark, configu
             assert spark.conf.get(SPLIT_BYTES) == str(1 << 20)
             assert spark.conf.get(PARTITIONS) == partitions
         assert spark.conf.getAll == before
+
+
+def test_a_large_cache_is_updated_in_small_pieces(spark, scaled_down, tmp_path):
+    folder = small_world.write(tmp_path / "inputs", zip_lookup_cache=None)
+    entries = spark.range(8000).selectExpr(
+        "string(70000 + id) AS zip5",
+        f"'{small_world.BIRCH}' AS county_geoid",
+        "md5(string(id)) AS match_source",
+        "'TX' AS state",
+    )
+    _write(entries, folder, "zip_lookup_cache")
+    cache = lookups.lookup_cache_upsert(spark, folder, str(tmp_path / "outputs"))
+    kept = cache.where("zip5 BETWEEN '70000' AND '77999'")
+    assert rows_of(kept, *entries.columns) == rows_of(entries)
+    assert len(cache.inputFiles()) > 4
