@@ -74,8 +74,10 @@ def _seed(rows: DataFrame, key: str, features: Sequence[str], k: int) -> np.ndar
         drawn = (
             _per_restart(rows, features, centers)
             .where("distance > 0")
+            .withColumn("draw", F.expr(f"-ln({uniform}) / distance"))
             .groupBy("restart")
-            .agg(F.expr(f"min_by(array({', '.join(features)}), -ln({uniform}) / distance)"))
+            # Numbers are aggregated in place. For an array Spark would sort every restart's rows.
+            .agg(F.array(*[F.min_by(name, "draw") for name in features]))
             .collect()
         )
         if not drawn:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregap import Study, session
+from caregap.operators.clustering import k_means
 from caregap.queries import lookups
 from tests import small_world
 from tests.expected import rows_of
@@ -80,3 +81,14 @@ def test_a_large_cache_is_updated_in_small_pieces(spark, scaled_down, tmp_path):
     kept = cache.where("zip5 BETWEEN '70000' AND '77999'")
     assert rows_of(kept, *entries.columns) == rows_of(entries)
     assert len(cache.inputFiles()) > 4
+
+
+def test_k_means_does_not_sort_a_copy_of_the_rows_for_each_restart(spark, monkeypatch, capsys):
+    points = spark.range(40).selectExpr("id", "id % 2 * 10 + id / 100 AS x", "double(id % 2) AS y")
+    collect = type(points).collect
+    monkeypatch.setattr(type(points), "collect", lambda rows: rows.explain() or collect(rows))
+    clustered = k_means(points, "id", ["x", "y"], 2)
+    plans = capsys.readouterr().out
+    assert "min_by" in plans and "Sort" not in plans
+    members = clustered.groupBy("cluster").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    assert sorted(row.ids for row in members.collect()) == [[*range(n, 40, 2)] for n in (0, 1)]
