@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caregap.operators.columns import empty_table, stack
 from caregap.operators.joins import SaltedKey, shuffled_if_long
-from caregap.plans import ingest, names, population, postal, supply, tiers, zip_sources
+from caregap.plans import access, ingest, names, population, postal, supply, tiers, zip_sources
 from caregap.registries import AGENCIES, FACILITIES, REGISTRIES, Registry
 from caregap.session import concurrently, map_concurrently, materialize, small_tasks
 from caregap.settings import Settings
@@ -75,6 +75,12 @@ class Study:
         """The county boundaries."""
         return self.inputs["county_shapes"]
 
+    @cached_property
+    def borders(self) -> DataFrame:
+        """The pairs of neighboring counties, computed now unless the boundaries are small."""
+        pairs, source = access.adjacency(self.shapes), "county_shapes"
+        return pairs if self.inputs.are_small(source) else self._stored(pairs, source)
+
     def clean(self, feed: DataFrame, registry: Registry) -> DataFrame:
         """Clean any rows of a registry, and keep those of the states under study."""
         return ingest.clean_feed(feed, registry, self.states, self.settings.keep_key_letters)

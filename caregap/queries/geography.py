@@ -33,7 +33,7 @@ def overview_map_layer(
 
 def county_adjacency(spark: SparkSession, input_folder: str) -> DataFrame:
     """The pairs of counties that share a border."""
-    return access.adjacency(Study.of(spark, input_folder).shapes)
+    return Study.of(spark, input_folder).borders
 
 
 def geocode_by_coordinates(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def neighbor_pooled_rates(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each county's rate pooled with its neighbors', to tell which gaps nobody next door fills."""
     study = Study.of(spark, input_folder)
     study.store("cuts")
-    return access.pooled_rates(study.metrics, study.cuts, access.adjacency(study.shapes))
+    return access.pooled_rates(study.metrics, study.cuts, study.borders)
 
 
 def gap_regions(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def gap_regions(spark: SparkSession, input_folder: str) -> DataFrame:
 def hops_to_capacity(spark: SparkSession, input_folder: str) -> DataFrame:
     """The county borders that residents must cross to reach a well-supplied county."""
     study = Study.of(spark, input_folder)
-    return access.borders_to_capacity(study.stored_metrics, access.adjacency(study.shapes))
+    return access.borders_to_capacity(study.stored_metrics, study.borders)
 
 
 def settle_namesakes(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -91,4 +91,4 @@ def catchment_access(
 def new_site_plan(spark: SparkSession, input_folder: str) -> DataFrame:
     """Where to open providers, most useful first, until every gap county has one next door."""
     study = Study.of(spark, input_folder)
-    return access.site_plan(study.stored_metrics, access.adjacency(study.shapes))
+    return access.site_plan(study.stored_metrics, study.borders)

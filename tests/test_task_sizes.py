@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from caregap import Study, session
 from caregap.operators.clustering import k_means
-from caregap.queries import lookups
+from caregap.queries import geography, lookups
 from tests import small_world
 from tests.expected import rows_of
 
@@ -92,3 +92,15 @@ def test_k_means_does_not_sort_a_copy_of_the_rows_for_each_restart(spark, monkey
     assert "min_by" in plans and "Sort" not in plans
     members = clustered.groupBy("cluster").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     assert sorted(row.ids for row in members.collect()) == [[*range(n, 40, 2)] for n in (0, 1)]
+
+
+def test_the_edges_of_many_counties_are_matched_in_small_pieces(spark, scaled_down, tmp_path):
+    corners = ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))
+    ring = ", ".join(f"struct((id + {x}) / 100 AS x, {y}D AS y)" for x, y in corners)
+    squares = spark.range(8000).selectExpr(
+        "string(4800000 + id) AS geoid", "'Ash' AS name", f"array(array(array({ring}))) AS geometry"
+    )
+    _write(squares, str(tmp_path), "county_shapes")
+    borders = geography.county_adjacency(spark, str(tmp_path))
+    assert rows_of(borders) == [(str(n), str(n + 1), 1, True) for n in range(4800000, 4807999)]
+    assert _most_rows_in_a_task(borders) < 8000 / 2
