@@ -34,7 +34,9 @@ def label_points(metrics: DataFrame, shapes: DataFrame) -> DataFrame:
     labelled = metrics.where("zero_provider_eligible").selectExpr(
         "state", "county_geoid AS geoid", "county_name"
     )
-    return interior_points(shapes.select("geoid", "geometry").join(labelled, "geoid")).selectExpr(
+    # Spark would broadcast the boundaries of all counties for the few that get a label.
+    outlines = shapes.select("geoid", "geometry").hint("merge")
+    return interior_points(outlines.join(labelled, "geoid")).selectExpr(
         "state", "geoid AS county_geoid", "county_name", "lon", "lat"
     )
 

@@ -156,3 +156,9 @@ def test_the_overview_does_not_broadcast_the_tiers(large, monkeypatch, capsys):
     maps.overview_layer(large.stored_metrics, large.shapes, large.settings.min_pop_65p)
     assert not _broadcast_keys(stored[0], capsys)
     assert rows_of(stored[0], "tier") == [(1,), (3,), (3,), (3,), (4,), (4,)]
+
+
+def test_placing_the_labels_does_not_broadcast_the_boundaries(large, capsys):
+    labels = maps.label_points(large.metrics, large.shapes)
+    assert "geoid" not in _broadcast_keys(labels, capsys)
+    assert rows_of(labels, "county_geoid") == [(small_world.DUNE,)]
