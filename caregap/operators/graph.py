@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregap.operators.columns import stack
-from caregap.operators.joins import lookup_join
+from caregap.operators.joins import lookup_join, shuffled_if_long
 from caregap.session import materialize
 
 _JUMPS_PER_PASS = 3
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(both_ways(edges))
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(merges)))
+        leaders = shuffled_if_long(materialize(_leaders(links, seed=len(merges))))
         merges.append(leaders)
         ends = lookup_join(links, leaders, ["node"])
         ends = lookup_join(ends, leaders.toDF("neighbor", "other_leader"), ["neighbor"])

@@ -9,7 +9,7 @@ from caregap.functions.numbers import parse_number, rate_per_population
 from caregap.operators.columns import with_costly_column
 from caregap.operators.covering import greedy_cover
 from caregap.operators.graph import both_ways, connected_components, nearest_sources
-from caregap.operators.joins import hot_key_join, lookup_join
+from caregap.operators.joins import hot_key_join, lookup_join, shuffled_if_long
 from caregap.operators.nearest import nearest_sites, pairs_within
 from caregap.operators.polygons import locate_points, shape_boxes, shared_borders
 from caregap.plans.tiers import GAP_TIERS, HIGHER_CAPACITY, with_cuts
@@ -190,7 +190,7 @@ def connected_gaps(metrics: DataFrame, shapes: DataFrame) -> DataFrame:
     gaps = metrics.where(F.col("tier").isin(*GAP_TIERS)).selectExpr(
         "state", "county_geoid AS geoid", "pop_65p", "providers_total"
     )
-    borders = shared_borders(shapes.join(gaps, "geoid", "left_semi"))
+    borders = shared_borders(shapes.join(shuffled_if_long(gaps), "geoid", "left_semi"))
     labels = connected_components(borders.select("geoid_a", "geoid_b")).toDF("geoid", "component")
     members = materialize(
         gaps.join(labels, "geoid", "left").withColumn("component", F.coalesce("component", "geoid"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from caregap import Study
 from caregap.jobs import releases
-from caregap.operators import joins
+from caregap.operators import graph, joins
 from caregap.operators.nearest import pairs_within
 from caregap.plans import access, audits, charts, maps, models, postal
 from caregap.session import materialize
@@ -162,3 +162,14 @@ def test_placing_the_labels_does_not_broadcast_the_boundaries(large, capsys):
     labels = maps.label_points(large.metrics, large.shapes)
     assert "geoid" not in _broadcast_keys(labels, capsys)
     assert rows_of(labels, "county_geoid") == [(small_world.DUNE,)]
+
+
+def test_merging_many_gaps_broadcasts_neither_them_nor_their_labels(large, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 1)
+    stored = []
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    gaps = large.stored_rates.selectExpr("*", "1 AS tier")
+    regions = access.connected_gaps(gaps, large.shapes)
+    assert stored and not any(_broadcast_keys(rows, capsys) for rows in stored)
+    first = min(small_world.COUNTIES)
+    assert rows_of(regions, "region_id", "region_counties") == [(first, 6)] * 6
