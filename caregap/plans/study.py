@@ -1,5 +1,6 @@
 """The chain from the input tables to the county tiers, wired together once."""
 
+from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +60,12 @@ class Study:
 
     def _stored(self, rows: DataFrame, *sources: str) -> DataFrame:
         """Compute ``rows`` now, in tasks that do not grow with the input tables behind them."""
-        with small_tasks(rows.sparkSession, self.inputs.size(*sources)):
+        with self._small_tasks(*sources):
             return materialize(rows)
 
+    def _small_tasks(self, *sources: str) -> AbstractContextManager[None]:
+        return small_tasks(self.inputs.spark, self.inputs.size(*sources))
+
     def _staged_lookup(self, lookup: DataFrame) -> DataFrame:
         return lookup if self._is_small else shuffled_if_long(self._staged(lookup))
 
@@ -204,9 +208,13 @@ class Study:
         return postal.place_by_zip(self.corrected_agencies, self.zip_lookup, self.crowded_zips)
 
     def correct(self, agencies: DataFrame, crowded: SaltedKey, stored: bool = False) -> DataFrame:
-        """Apply the manual ZIP corrections to any clean agencies."""
+        """Apply the manual ZIP corrections to any clean agencies.
+
+        For ``stored`` agencies the fitting rules are found now, in small tasks.
+        """
         as_patterns = self.settings.override_patterns
-        return postal.correct_zips(agencies, self._rules, crowded, stored, as_patterns)
+        with self._small_tasks(*FEEDS, *ZIP_SOURCES) if stored else nullcontext():
+            return postal.correct_zips(agencies, self._rules, crowded, stored, as_patterns)
 
     def place_agencies(self, agencies: DataFrame) -> DataFrame:
         """Correct and place any clean, stored agencies."""

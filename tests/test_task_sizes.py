@@ -104,3 +104,28 @@ def test_the_edges_of_many_counties_are_matched_in_small_pieces(spark, scaled_do
     borders = geography.county_adjacency(spark, str(tmp_path))
     assert rows_of(borders) == [(str(n), str(n + 1), 1, True) for n in range(4800000, 4807999)]
     assert _most_rows_in_a_task(borders) < 8000 / 2
+
+
+def test_the_corrections_of_many_offices_are_found_in_small_pieces(
+    spark, scaled_down, tmp_path, monkeypatch
+):
+    folder = small_world.write(tmp_path, agency_feed=None, zip_overrides=None)
+    offices = spark.range(8000).selectExpr(
+        "id", "'TX' AS state", "'ASH' AS city", "upper(md5(string(id))) AS address"
+    )
+    _write(offices.selectExpr("*", "string(id) AS ccn", "'11111' AS zip"), folder, "agency_feed")
+    rules = offices.where("id % 2 = 0").toDF("rule_id", "state", "city", "address_text")
+    moves = rules.selectExpr("*", "'11111' AS zip_from", "'22222' AS zip_to")
+    _write(moves, folder, "zip_overrides")
+    found = []
+
+    def watched(rows: DataFrame) -> DataFrame:
+        found.append(_most_rows_in_a_task(rows))
+        return session.materialize(rows)
+
+    monkeypatch.setattr("caregap.plans.postal.materialize", watched)
+    corrected = Study.of(spark, folder).corrected_agencies
+    assert rows_of(corrected.selectExpr("int(ccn)", "zip5")) == [
+        (n, "11111" if n % 2 else "22222") for n in range(8000)
+    ]
+    assert max(found) < 4000 / 4
