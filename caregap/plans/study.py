@@ -289,7 +289,7 @@ class Study:
     @cached_property
     def stored_rates(self) -> DataFrame:
         """:attr:`rates`, computed now, so that reading it again does not reread the feeds."""
-        return materialize(self.rates)
+        return self._stored(self.rates, *COUNTY_INPUTS)
 
     @cached_property
     def cuts(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from caregap import Study, session
 from caregap.operators.clustering import k_means
 from caregap.queries import geography, lookups
+from caregap.settings import Settings
 from tests import small_world
 from tests.expected import rows_of
 
@@ -19,6 +20,11 @@ def _most_rows_in_a_task(frame: DataFrame) -> int:
     return max(tasks.value_counts().field("counts").to_pylist())
 
 
+def _most_rows_in_a_file(stored: DataFrame) -> int:
+    files = stored.select(F.input_file_name().alias("file")).toArrow()["file"]
+    return max(files.value_counts().field("counts").to_pylist())
+
+
 @pytest.fixture
 def scaled_down(configure, monkeypatch) -> None:
     """Sizes under which test tables are large, and Spark alone would give each to one task."""
@@ -37,6 +43,25 @@ def _write(rows: DataFrame, folder: str, name: str) -> None:
     in_row_groups.parquet(f"{folder}/{name}.parquet")
 
 
+@pytest.fixture
+def many_counties(spark, scaled_down, tmp_path, monkeypatch) -> str:
+    """8,000 ranked counties of one state, ever older. The even ones have one provider."""
+    folder = small_world.write(tmp_path, county_codes=None, county_population=None)
+    counties = spark.range(8000).selectExpr(
+        "id", "string(4800000 + id) AS geoid", "md5(string(id)) AS name"
+    )
+    codes = ["'48' AS state_code", "right(geoid, 5) AS county_code", "name AS county"]
+    _write(counties.selectExpr(*codes), folder, "county_codes")
+    vintage = f"{Settings().vintage} AS vintage"
+    residents = ["'50000' AS total_pope", "string(1000 + id) AS pop_65pe"]
+    _write(counties.selectExpr("geoid", "name", vintage, *residents), folder, "county_population")
+    supply = counties.where("id % 2 = 0").selectExpr(
+        "'TX' AS state", "geoid AS county_geoid", "1L AS hha_n", "0L AS snf_n"
+    )
+    monkeypatch.setattr(Study, "supply", supply.withColumn("providers_total", F.col("hha_n")))
+    return folder
+
+
 def test_a_large_feed_is_sorted_in_small_pieces(spark, scaled_down, tmp_path, monkeypatch):
     folder = small_world.write(tmp_path, agency_feed=None)
     feed = spark.range(8000).selectExpr(
@@ -129,3 +154,11 @@ def test_the_corrections_of_many_offices_are_found_in_small_pieces(
         (n, "11111" if n % 2 else "22222") for n in range(8000)
     ]
     assert max(found) < 4000 / 4
+
+
+def test_the_rates_of_many_counties_are_joined_in_small_pieces(spark, many_counties):
+    rates = Study.of(spark, many_counties).stored_rates
+    assert rows_of(rates, "county_geoid", "pop_65p", "providers_total") == [
+        (str(4800000 + n), 1000 + n, 1 - n % 2) for n in range(8000)
+    ]
+    assert _most_rows_in_a_file(rates) < 8000 / 4
