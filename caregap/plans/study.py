@@ -188,7 +188,11 @@ class Study:
         """
         if self._is_small:
             return postal.UNCROWDED
-        return postal.crowded_zips(self.cleaned(AGENCIES))
+        return self._count_crowded(self.cleaned(AGENCIES))
+
+    def _count_crowded(self, agencies: DataFrame) -> SaltedKey:
+        with self._small_tasks(*FEEDS, *ZIP_SOURCES):
+            return postal.crowded_zips(agencies)
 
     @cached_property
     def _rules(self) -> DataFrame:
@@ -249,7 +253,7 @@ class Study:
 
     def _tally_by_zip(self, agencies: DataFrame, *per: str) -> DataFrame:
         agencies = self._staged(agencies)
-        crowded = postal.UNCROWDED if self._is_small else postal.crowded_zips(agencies)
+        crowded = postal.UNCROWDED if self._is_small else self._count_crowded(agencies)
         corrected = self.correct(agencies, crowded, stored=not self._is_small)
         return self._staged(supply.tally(corrected, *per, "zip5"))
 

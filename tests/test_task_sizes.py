@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from caregap import Study, session
 from caregap.operators.clustering import k_means
+from caregap.operators.joins import SaltedKey
+from caregap.plans import postal
 from caregap.queries import geography, lookups
 from caregap.settings import Settings
 from tests import small_world
@@ -162,3 +164,22 @@ def test_the_rates_of_many_counties_are_joined_in_small_pieces(spark, many_count
         (str(4800000 + n), 1000 + n, 1 - n % 2) for n in range(8000)
     ]
     assert _most_rows_in_a_file(rates) < 8000 / 4
+
+
+def test_the_agencies_of_many_zips_are_counted_in_small_pieces(
+    spark, scaled_down, tmp_path, monkeypatch
+):
+    folder = small_world.write(tmp_path, agency_feed=None)
+    feed = spark.range(9000).selectExpr(
+        "md5(string(id)) AS ccn", "'TX' AS state", "string(70000 + least(id, 8000)) AS zip"
+    )
+    _write(feed, folder, "agency_feed")
+    tallied, count = [], postal.crowded_zips
+
+    def watched(agencies: DataFrame) -> SaltedKey:
+        tallied.append(_most_rows_in_a_task(agencies.groupBy(F.xxhash64("state", "zip")).count()))
+        return count(agencies)
+
+    monkeypatch.setattr(postal, "crowded_zips", watched)
+    assert list(Study.of(spark, folder).crowded_zips.salts.values()) == [2]
+    assert max(tallied) < 8000 / 2
