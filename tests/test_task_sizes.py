@@ -8,7 +8,7 @@ from caregap import Study, session
 from caregap.operators.clustering import k_means
 from caregap.operators.joins import SaltedKey
 from caregap.plans import postal
-from caregap.queries import geography, lookups
+from caregap.queries import geography, lookups, rankings
 from caregap.settings import Settings
 from tests import small_world
 from tests.expected import rows_of
@@ -183,3 +183,24 @@ def test_the_agencies_of_many_zips_are_counted_in_small_pieces(
     monkeypatch.setattr(postal, "crowded_zips", watched)
     assert list(Study.of(spark, folder).crowded_zips.salts.values()) == [2]
     assert max(tallied) < 8000 / 2
+
+
+def test_no_step_of_a_large_trend_sorts_in_tasks_that_grow(
+    spark, configure, tmp_path, monkeypatch, capsys
+):
+    folder = small_world.write(tmp_path)
+    expected = rows_of(rankings.linear_trend(spark, folder), "state", "n_points", "caption")
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    splits = []
+
+    def watched(rows: DataFrame) -> DataFrame:
+        rows.explain()
+        if "Sort" in capsys.readouterr().out:
+            splits.append(spark.conf.get(SPLIT_BYTES))
+        return session.materialize(rows)
+
+    for module in ("study", "postal"):
+        monkeypatch.setattr(f"caregap.plans.{module}.materialize", watched)
+    trend = watched(rankings.linear_trend(spark, folder))
+    assert expected and rows_of(trend, "state", "n_points", "caption") == expected
+    assert set(splits) == {str(session.SORT_TASK_BYTES)}
