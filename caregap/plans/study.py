@@ -1,5 +1,6 @@
 """The chain from the input tables to the county tiers, wired together once."""
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property
 
@@ -46,6 +47,13 @@ class Study:
 
         map_concurrently(self.inputs.spark, replace, tables)
 
+    def sorting_counties(self, analysis: Callable[..., DataFrame], *args: object) -> DataFrame:
+        """Call an analysis that sorts counties: at once and in small tasks, unless they are few."""
+        if self.inputs.are_small(*COUNTY_INPUTS):
+            return analysis(*args)
+        with self._small_tasks(*COUNTY_INPUTS):
+            return materialize(analysis(*args))
+
     @cached_property
     def _is_small(self) -> bool:
         return self.inputs.are_small(*ZIP_SOURCES)

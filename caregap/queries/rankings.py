@@ -22,7 +22,8 @@ def band_distribution(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def zero_supply_areas(spark: SparkSession, input_folder: str) -> DataFrame:
     """Every county that is large enough to be ranked and has no provider."""
-    return rankings.zero_supply_counties(Study.of(spark, input_folder).metrics)
+    study = Study.of(spark, input_folder)
+    return study.sorting_counties(rankings.zero_supply_counties, study.metrics)
 
 
 def top_bottom_areas(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def state_national_rollup(spark: SparkSession, input_folder: str) -> DataFrame:
 def providers_needed(spark: SparkSession, input_folder: str) -> DataFrame:
     """The providers that would lift each gap county out of its state's lowest quartile."""
     study = Study.of(spark, input_folder)
-    return rankings.provider_shortfall(study.metrics, study.cuts)
+    return study.sorting_counties(rankings.provider_shortfall, study.metrics, study.cuts)
 
 
 def scatter_axes(spark: SparkSession, input_folder: str) -> DataFrame:

@@ -204,3 +204,14 @@ def test_no_step_of_a_large_trend_sorts_in_tasks_that_grow(
     trend = watched(rankings.linear_trend(spark, folder))
     assert expected and rows_of(trend, "state", "n_points", "caption") == expected
     assert set(splits) == {str(session.SORT_TASK_BYTES)}
+
+
+def test_many_gaps_are_put_in_order_in_small_pieces(spark, many_counties):
+    needed = rankings.providers_needed(spark, many_counties)
+    assert rows_of(needed, "county_geoid", "priority", "cumulative_needed") == [
+        (str(4800001 + 2 * n), 4000 - n, 4000 - n) for n in range(4000)
+    ]
+    assert _most_rows_in_a_file(needed) < 4000 / 2
+    unserved = rankings.zero_supply_areas(spark, many_counties)
+    assert [n for _, n in rows_of(unserved, "county_name", "position")] == [*range(1, 4001)]
+    assert _most_rows_in_a_file(unserved) < 4000 / 2
