@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregap.operators.columns import stack
-from caregap.operators.joins import lookup_join
+from caregap.operators.joins import hot_key_join, lookup_join, shuffled_if_long
 from caregap.operators.quantiles import Quantile, exact_quantiles
 from caregap.operators.ranking import ascending, running_totals
 from caregap.plans.postal import BY_OVERLAP
@@ -44,11 +44,11 @@ def nationwide_tiers(metrics: DataFrame, min_pop_65p: int) -> DataFrame:
         ).withColumnRenamed("tier", "state_tier")
     )
     cuts = quartile_cuts(counties, min_pop_65p, ["scope"])
-    tiered = assign_tiers(counties, cuts, min_pop_65p, ["scope"])
     # Ranking the distinct rates keeps the many counties that share a rate, such as zero, apart.
     ties = counties.where(is_eligible(min_pop_65p)).groupBy("scope", RATE).count()
     ranks = running_totals(ties, ["scope"], ascending(RATE), {"at_or_below": F.col("count")})
-    return lookup_join(tiered, ranks.drop("scope"), [RATE]).selectExpr(
+    ranked = hot_key_join(counties, shuffled_if_long(materialize(ranks.drop("scope"))), [RATE])
+    return assign_tiers(ranked, cuts, min_pop_65p, ["scope"]).selectExpr(
         *COUNTY_KEY,
         RATE,
         "state_tier",

@@ -11,7 +11,8 @@ from caregap.queries import open_outputs
 def national_tiers(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each county's tier and rank against all states, beside its tier within its own."""
     study = Study.of(spark, input_folder)
-    return scenarios.nationwide_tiers(study.metrics, study.settings.min_pop_65p)
+    minimum = study.settings.min_pop_65p
+    return study.sorting_counties(scenarios.nationwide_tiers, study.metrics, minimum)
 
 
 def threshold_sensitivity(spark: SparkSession, input_folder: str) -> DataFrame:

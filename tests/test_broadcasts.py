@@ -9,7 +9,7 @@ from caregap import Study
 from caregap.jobs import releases
 from caregap.operators import graph, joins
 from caregap.operators.nearest import pairs_within
-from caregap.plans import access, audits, charts, maps, models, postal
+from caregap.plans import access, audits, charts, maps, models, postal, scenarios
 from caregap.session import materialize
 from caregap.sources.inputs import Inputs
 from caregap.sources.outputs import Outputs
@@ -173,3 +173,11 @@ def test_merging_many_gaps_broadcasts_neither_them_nor_their_labels(large, monke
     assert stored and not any(_broadcast_keys(rows, capsys) for rows in stored)
     first = min(small_world.COUNTIES)
     assert rows_of(regions, "region_id", "region_counties") == [(first, 6)] * 6
+
+
+def test_a_long_list_of_national_ranks_is_not_broadcast(large, monkeypatch, capsys):
+    expected = rows_of(scenarios.nationwide_tiers(large.metrics, large.settings.min_pop_65p))
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 1)
+    tiers = scenarios.nationwide_tiers(large.metrics, large.settings.min_pop_65p)
+    assert _broadcast_keys(tiers, capsys) == {"scope"}
+    assert rows_of(tiers) == expected

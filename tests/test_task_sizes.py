@@ -1,14 +1,16 @@
 """A larger input must be met with more tasks, not with tasks that hold more."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregap import Study, session
 from caregap.operators.clustering import k_means
-from caregap.operators.joins import SaltedKey
+from caregap.operators.joins import SaltedKey, hot_key_join
 from caregap.plans import postal
-from caregap.queries import geography, lookups, rankings
+from caregap.queries import geography, lookups, rankings, scenarios
 from caregap.settings import Settings
 from tests import small_world
 from tests.expected import rows_of
@@ -215,3 +217,13 @@ def test_many_gaps_are_put_in_order_in_small_pieces(spark, many_counties):
     unserved = rankings.zero_supply_areas(spark, many_counties)
     assert [n for _, n in rows_of(unserved, "county_name", "position")] == [*range(1, 4001)]
     assert _most_rows_in_a_file(unserved) < 4000 / 2
+
+
+def test_many_counties_are_ranked_nationwide_in_small_pieces(spark, many_counties, monkeypatch):
+    hot_join = partial(hot_key_join, hot_from=1000)
+    monkeypatch.setattr("caregap.plans.scenarios.hot_key_join", hot_join, raising=False)
+    tiers = scenarios.national_tiers(spark, many_counties)
+    assert rows_of(tiers, "county_geoid", "national_tier", "national_rank") == [
+        (str(4800000 + n), *((1, 1) if n % 2 else (3, 8000 - n // 2))) for n in range(8000)
+    ]
+    assert _most_rows_in_a_file(tiers) < 4000
